@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock import schemas
 from stopclock.functions.clock import local_date
 from stopclock.operators.causes import CauseNames
+from stopclock.schemas import SNAPSHOT_RECORDS
 from stopclock.session import checkpoint, run_together
 from stopclock.sources import layout
 from stopclock.sources.json_feeds import with_records
@@ -19,14 +19,6 @@ from stopclock.sources.warehouse import Table, Warehouse, days_of
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_RECORDS = {
-    "running_trains": schemas.JOURNEY,
-    "positions": schemas.POSITION,
-    "stations": schemas.STATION,
-    "cause_categories": schemas.CAUSE_CATEGORY,
-    "cause_details": schemas.CAUSE_DETAIL,
-}
-
 # The board still works without cause names, so these feeds may fail.
 OPTIONAL_FEEDS = ("cause_categories", "cause_details")
 
@@ -62,7 +54,7 @@ def land_snapshots(warehouse: Warehouse, pages: DataFrame) -> dict[str, DataFram
 
 def landed_cause_names(warehouse: Warehouse) -> CauseNames:
     """The cause lists as last landed."""
-    return CauseNames(*(warehouse[layout.snapshot(feed)].read() for feed in OPTIONAL_FEEDS))
+    return CauseNames(*(warehouse[layout.SNAPSHOTS[feed]].read() for feed in OPTIONAL_FEEDS))
 
 
 def _land_snapshot(warehouse: Warehouse, pages: DataFrame, feed: str) -> DataFrame:
@@ -74,4 +66,4 @@ def _land_snapshot(warehouse: Warehouse, pages: DataFrame, feed: str) -> DataFra
             raise FeedError(f"the {feed} feed gave no readable snapshot")
         log.warning("the %s feed failed; its causes will go unnamed", feed)
         records = records.limit(0)
-    return warehouse[layout.snapshot(feed)].replace(records).read()
+    return warehouse[layout.SNAPSHOTS[feed]].replace(records).read()

@@ -22,14 +22,21 @@ _COUNTED_LAYERS = {
 }
 
 
-def layer_counts(warehouse: Warehouse, staged_files: DataFrame) -> DataFrame:
-    """The ``row_count`` of each ``layer``; null for a table that has not been stored yet."""
-    journey_files = staged_files.filter(looks_like_journey_file())
-    counts = [journey_files.agg(F.lit("staged_files"), F.count("*"))]
-    for layer, spec in _COUNTED_LAYERS.items():
-        table = warehouse[spec]
-        row_count = F.when(F.lit(table.exists()), F.count("*"))
-        counts.append(_rows_if_any(table).agg(F.lit(layer), row_count))
+def layer_counts(warehouse: Warehouse, staged_files: DataFrame | None = None) -> DataFrame:
+    """The ``row_count`` of each ``layer``; null for a table that has not been stored yet.
+
+    The journey files are counted in the warehouse's own staging, or else among ``staged_files``.
+    """
+    files = staged_files or _stored(warehouse[layout.STAGED_FILES])
+    tables = {
+        "staged_files": files and files.filter(looks_like_journey_file()),
+        **{layer: _stored(warehouse[spec]) for layer, spec in _COUNTED_LAYERS.items()},
+    }
+    absent = warehouse.spark.range(0).agg(F.lit(None).cast("long"))
+    counts = [
+        (rows.agg(F.count("*")) if rows else absent).select(F.lit(layer), "*")
+        for layer, rows in tables.items()
+    ]
     return reduce(DataFrame.union, counts).toDF("layer", "row_count")
 
 
@@ -37,7 +44,8 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
     """The stored rows and date range of each table of the raw star, and of the rejected stops."""
     summaries = []
     for name, spec in {**RAW_TABLES, "rejected_stops": layout.REJECTED_STOPS}.items():
-        rows = _rows_if_any(warehouse[spec]).withColumnRenamed("date_day", "departure_date")
+        rows = _stored(warehouse[spec]) or warehouse.spark.range(0)
+        rows = rows.withColumnRenamed("date_day", "departure_date")
         day = "departure_date" if "departure_date" in rows.columns else F.lit(None).cast("date")
         summaries.append(rows.agg(F.lit(name), F.count("*"), F.min(day), F.max(day)))
     columns = ["table_name", "row_count", "first_date", "last_date"]
@@ -52,5 +60,5 @@ def preview(table: Table, columns: Sequence[str], length: int = 8) -> DataFrame:
     return rows.select(present).orderBy(present).limit(length)
 
 
-def _rows_if_any(table: Table) -> DataFrame:
-    return table.read() if table.exists() else table.spark.range(0)
+def _stored(table: Table) -> DataFrame | None:
+    return table.read() if table.exists() else None

@@ -58,14 +58,14 @@ def refresh_reports(
     }
     run_together(
         warehouse.spark,
-        *(partial(warehouse[layout.report(name)].replace, rows) for name, rows in datasets.items()),
+        *(partial(warehouse[layout.REPORTS[name]].replace, rows) for name, rows in datasets.items()),
     )
 
 
 def report_summary(warehouse: Warehouse) -> DataFrame:
     """The rows, arrivals and on-time arrivals of each stored data set, to reconcile them."""
     totals = [
-        warehouse[layout.report(name)].read().agg(F.lit(name), F.count("*"), *map(F.sum, counts))
+        warehouse[layout.REPORTS[name]].read().agg(F.lit(name), F.count("*"), *map(F.sum, counts))
         for name, counts in _ARRIVAL_COUNTS.items()
     ]
     columns = ["dataset", "row_count", "arrivals", "on_time_arrivals"]

@@ -122,6 +122,14 @@ CAUSE_DETAIL = _record(
     ("detailed_category_name", "detailedCategoryName", _TEXT),
 )
 
+SNAPSHOT_RECORDS = {
+    "running_trains": JOURNEY,
+    "positions": POSITION,
+    "stations": STATION,
+    "cause_categories": CAUSE_CATEGORY,
+    "cause_details": CAUSE_DETAIL,
+}
+
 INPUT_TABLES = {
     "stop_events": _table(
         train_number=_LONG,

@@ -59,12 +59,18 @@ REJECTED_STOPS = TableSpec("audit", "rejected_stops")
 GATE_VIOLATIONS = TableSpec("audit", "gate_violations", day="departure_date", monthly=True)
 CHECK_RESULTS = TableSpec("audit", "check_results")
 
+# The current snapshot of each undated feed, and the data sets behind the dashboard.
+SNAPSHOTS = {
+    feed: TableSpec("staging", f"snapshot_{feed}", file_format="json")
+    for feed in schemas.SNAPSHOT_RECORDS
+}
+REPORTS = {
+    dataset: TableSpec("reports", f"report_{dataset}")
+    for dataset in ("daily", "weekday", "station_daily", "stations", "map", "best", "worst")
+}
 
-def snapshot(feed: str) -> TableSpec:
-    """The current snapshot of an undated feed."""
-    return TableSpec("staging", f"snapshot_{feed}", file_format="json")
-
-
-def report(dataset: str) -> TableSpec:
-    """One of the data sets behind the dashboard."""
-    return TableSpec("reports", f"report_{dataset}")
+ALL_TABLES = (
+    *[spec for spec in globals().values() if isinstance(spec, TableSpec)],
+    *SNAPSHOTS.values(),
+    *REPORTS.values(),
+)

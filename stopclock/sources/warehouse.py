@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -225,6 +225,12 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def publish(self, specs: Iterable[TableSpec]) -> None:
+        """Make those of the tables that are stored readable in SQL, each under its name."""
+        for table in (self[spec] for spec in specs):
+            if table.exists():
+                table.publish()
+
     def model_path(self, name: str) -> str:
         """Where a fitted model is stored."""
         return f"{self.root}/models/{name}"
