@@ -12,7 +12,7 @@ from stopclock.session import broadcast_if_small, checkpoint
 
 # Cell sizes in degrees. They are powers of two, so cells nest exactly; the first gives the four
 # quadrants of the globe.
-CELL_DEGREES = (256, 8, 1 / 2, 1 / 16)
+CELL_DEGREES = (256, 4, 1 / 4, 1 / 64)
 
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 _ROUNDING_MARGIN_KM = 0.001

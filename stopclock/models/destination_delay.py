@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import SECONDS_PER_HOUR, seconds_between
 from stopclock.functions.columns import or_zero
-from stopclock.models.training import fit_and_store
+from stopclock.models.training import fit_stages
 from stopclock.operators.journeys import journey_rows, measured_delay
 from stopclock.rules import PLAUSIBLE_RANGE
 from stopclock.schemas import JOURNEY_KEY
@@ -38,8 +38,8 @@ def journeys_at_halfway(archive: DataFrame) -> DataFrame:
     )
 
 
-def fit(journeys: DataFrame, path: str) -> PipelineModel | None:
-    """Fit the change of delay over the second half, and store the model at ``path``.
+def fit(journeys: DataFrame) -> PipelineModel | None:
+    """Fit the change of delay over the second half.
 
     Most trains make up a little time and a few lose very much. The Huber loss keeps those few from
     dragging every prediction upwards.
@@ -51,7 +51,7 @@ def fit(journeys: DataFrame, path: str) -> PipelineModel | None:
         VectorAssembler(inputCols=list(features), outputCol="features"),
         LinearRegression(loss="huber", maxIter=25, tol=1e-4),
     ]
-    return fit_and_store(Pipeline(stages=stages), examples, path)
+    return fit_stages(stages, examples)
 
 
 def score(journeys: DataFrame, model: PipelineModel | None) -> DataFrame:

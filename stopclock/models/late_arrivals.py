@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import is_weekend, local_hour
-from stopclock.models.training import fit_and_store
+from stopclock.models.training import fit_stages
 from stopclock.operators.stops import served_arrivals
 from stopclock.schemas import JOURNEY_KEY
 
@@ -19,8 +19,8 @@ HASHED_FEATURES = 2**17
 _NO_EVIDENCE = 0.5
 
 
-def fit(stops: DataFrame, path: str) -> PipelineModel | None:
-    """Fit a logistic regression to the served arrivals of ``stops`` and store it at ``path``.
+def fit(stops: DataFrame) -> PipelineModel | None:
+    """Fit a logistic regression to the served arrivals of ``stops``.
 
     A timetable repeats from day to day, so equal examples are counted first. The optimiser then
     passes over the distinct ones, whose number does not grow with the length of the history.
@@ -36,7 +36,7 @@ def fit(stops: DataFrame, path: str) -> PipelineModel | None:
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=0.1, maxIter=15, tol=1e-4),
     ]
-    return fit_and_store(Pipeline(stages=stages), examples, path)
+    return fit_stages(stages, examples)
 
 
 def score(stops: DataFrame, model: PipelineModel | None) -> DataFrame:

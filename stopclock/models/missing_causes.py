@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import local_date
 from stopclock.functions.columns import finite
 from stopclock.functions.timetable import first_of
-from stopclock.models.training import fit_and_store
+from stopclock.models.training import fit_stages
 from stopclock.schemas import STOP_KEY
 
 HASHED_FEATURES = 2**13
@@ -33,8 +33,8 @@ def late_stops(stops: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def fit(late: DataFrame, path: str) -> PipelineModel | None:
-    """Fit a multinomial regression to the stops with a known category and store it at ``path``."""
+def fit(late: DataFrame) -> PipelineModel | None:
+    """Fit a multinomial regression to the stops with a known category."""
     features = _features()
     examples = (
         late.filter(F.col("known_category").isNotNull())
@@ -47,7 +47,7 @@ def fit(late: DataFrame, path: str) -> PipelineModel | None:
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=0.05, maxIter=15, tol=1e-4),
     ]
-    return fit_and_store(Pipeline(stages=stages), examples, path)
+    return fit_stages(stages, examples)
 
 
 def score(late: DataFrame, model: PipelineModel | None) -> DataFrame:

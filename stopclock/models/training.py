@@ -1,4 +1,4 @@
-"""What the predictive models share: the split by date, and storing what was fitted."""
+"""What the predictive models share: the split by date, fitting, and keeping what was fitted."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.session import checkpoint
+from stopclock.sources.warehouse import Warehouse
+
 
 def split_at(rows: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFrame]:
     """The rows to learn from and the rows to score. A split by date keeps the future unseen."""
@@ -15,13 +18,31 @@ def split_at(rows: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFr
     return rows.filter(is_past), rows.filter(~is_past)
 
 
-def fit_and_store(stages: Pipeline, examples: DataFrame, path: str) -> PipelineModel | None:
-    """Fit ``stages``, store the model and return the stored copy; None without any examples."""
-    examples = examples.persist()
-    try:
-        if not examples.count():
-            return None
-        stages.fit(examples).write().overwrite().save(path)
-    finally:
-        examples.unpersist()
-    return PipelineModel.load(path)
+def fit_stages(stages: list, examples: DataFrame) -> PipelineModel | None:
+    """Fit ``stages`` to the examples; None without any.
+
+    The optimiser passes over the examples many times. From a checkpoint, a lost executor costs it
+    one read rather than all the work of deriving them.
+    """
+    examples = checkpoint(examples)
+    return None if examples.isEmpty() else Pipeline(stages=stages).fit(examples)
+
+
+class ModelStore:
+    """The versions of one model. None is overwritten, and a new one counts once it is complete."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._folder = warehouse.model_folder(name)
+        self._completed = warehouse.progress(f"model_{name}")
+
+    def save(self, model: PipelineModel | None) -> None:
+        """Store a new version. Without a model, the current one stays current."""
+        if model:
+            version = max(map(int, self._folder.names()), default=0) + 1
+            model.save(f"{self._folder.path}/{version}")
+            self._completed.advance(version)
+
+    def load(self) -> PipelineModel | None:
+        """The newest complete version, if there is one."""
+        version = self._completed.reached()
+        return PipelineModel.load(f"{self._folder.path}/{version}") if version else None

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from stopclock.functions.bitmaps import count_in_word, word_of
 from stopclock.functions.clock import seconds_between
 from stopclock.functions.columns import or_zero
-from stopclock.operators.stops import keyed_rows, valid_rows
+from stopclock.operators.journeys import LOAD_KEY, measured_delay
+from stopclock.operators.stops import current_stops_where, keyed_rows, valid_rows
 from stopclock.rules import HOME_COUNTRY, PLAUSIBLE_RANGE
-from stopclock.schemas import JOURNEY, JOURNEY_KEY, STOP_KEY, FeedType
+from stopclock.schemas import JOURNEY, JOURNEY_KEY, STOP_KEY, STOPS_BY_DAY, FeedType
 from stopclock.sources.json_feeds import with_records
 from stopclock.sources.staging import file_date
 
@@ -18,10 +20,10 @@ BASELINE_DAYS = 14
 LOW_VOLUME_SHARE = 0.5
 
 
-def implausible_delays(stops: DataFrame, within: tuple[int, int] = PLAUSIBLE_RANGE) -> DataFrame:
-    """The stops whose reported delay is beyond belief, beside the delay that their times imply."""
+def implausible_delays(archive: DataFrame, within: tuple[int, int] = PLAUSIBLE_RANGE) -> DataFrame:
+    """The stops whose current delay is beyond belief, beside the delay that their times imply."""
     delay = F.col("difference_minutes")
-    return stops.filter(~delay.between(*within)).select(
+    return current_stops_where(archive, ~delay.between(*within)).select(
         *STOP_KEY,
         delay,
         F.when(delay < within[0], "too_early").otherwise("too_late").alias("violation"),
@@ -87,46 +89,51 @@ def daily_volume(
 
 
 def revision_audit(archive: DataFrame) -> DataFrame:
-    """Account per departure date for every bronze row, whether or not it becomes a fact row.
+    """Account per departure date for every bronze row, whether or not it becomes a fact row."""
+    tallies = _row_tallies(archive).unionByName(_stop_tallies(archive), allowMissingColumns=True)
+
+    def total(tally: str) -> Column:
+        return or_zero(F.sum(tally))
+
+    return tallies.groupBy("departure_date").agg(
+        total("all_rows").alias("bronze_rows"),
+        (total("all_rows") - total("keyed_rows")).alias("invalid_rows"),
+        (total("keyed_rows") - total("distinct_rows")).alias("repeated_rows"),
+        (total("distinct_rows") - total("stops")).alias("superseded_rows"),
+        total("stops").alias("fact_rows"),
+        F.count_if("is_reloaded").alias("reloaded_stops"),
+        F.count_if("is_revisited").alias("revisited_stops"),
+        F.count_if("is_disputed").alias("disputed_stops"),
+    )
 
-    The rows are folded in steps, copies first and then loads, each combined ahead of its shuffle.
-    """
-    delay = F.when(F.col("actual_time").isNotNull(), F.col("difference_minutes"))
-    rows = archive.groupBy(*STOP_KEY, "ingested_at", "stop_seq").agg(
-        F.count("*").alias("copies"), F.max(delay).alias("delay")
+
+def _row_tallies(archive: DataFrame) -> DataFrame:
+    """The rows of each load. Those at one position are copies, so positions count distinct rows."""
+    has_key = F.least(*(F.col(name).isNotNull() for name in STOP_KEY))
+    return archive.groupBy(*LOAD_KEY, word_of("stop_seq").alias("word")).agg(
+        F.count("*").alias("all_rows"),
+        F.count_if(has_key).alias("keyed_rows"),
+        count_in_word("stop_seq", where=has_key).alias("distinct_rows"),
     )
-    loads = rows.groupBy(*STOP_KEY, "ingested_at").agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("versions"),
-        F.count("stop_seq").alias("visits"),
-        F.min("delay").alias("least_delay"),
-        F.max("delay").alias("greatest_delay"),
+
+
+def _stop_tallies(archive: DataFrame) -> DataFrame:
+    """For each stop, why it has more than one row."""
+    loads = (
+        keyed_rows(archive)
+        .groupBy(*STOPS_BY_DAY, "ingested_at")
+        .agg(
+            (F.min("stop_seq") < F.max("stop_seq")).alias("is_revisited"),
+            F.min(measured_delay()).alias("least_delay"),
+            F.max(measured_delay()).alias("greatest_delay"),
+        )
     )
-    stops = loads.groupBy(*STOP_KEY).agg(
-        F.sum("copies").alias("copies"),
-        F.sum("versions").alias("versions"),
+    return loads.groupBy(*STOPS_BY_DAY).agg(
+        F.lit(1).alias("stops"),
         (F.count("*") > 1).alias("is_reloaded"),
-        (F.max("visits") > 1).alias("is_revisited"),
+        F.bool_or("is_revisited").alias("is_revisited"),
         (F.min("least_delay") < F.max("greatest_delay")).alias("is_disputed"),
     )
-    is_valid = F.lit(True)
-    for name in STOP_KEY:
-        is_valid &= F.col(name).isNotNull()
-
-    def total(condition: Column, amount: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, amount)))
-
-    copies, versions = F.col("copies"), F.col("versions")
-    return stops.groupBy("departure_date").agg(
-        F.sum(copies).alias("bronze_rows"),
-        total(~is_valid, copies).alias("invalid_rows"),
-        total(is_valid, copies - versions).alias("repeated_rows"),
-        total(is_valid, versions - 1).alias("superseded_rows"),
-        F.count_if(is_valid).alias("fact_rows"),
-        F.count_if(is_valid & F.col("is_reloaded")).alias("reloaded_stops"),
-        F.count_if(is_valid & F.col("is_revisited")).alias("revisited_stops"),
-        F.count_if(is_valid & F.col("is_disputed")).alias("disputed_stops"),
-    )
 
 
 def field_census(files: DataFrame) -> DataFrame:

@@ -11,7 +11,14 @@ from stopclock.algorithms.ranking import with_rank
 from stopclock.functions.clock import local_hour
 from stopclock.functions.columns import non_empty, or_empty
 from stopclock.functions.timetable import first_of
-from stopclock.operators.journeys import ROUTE, journey_rows, measured_delay
+from stopclock.operators.journeys import (
+    LOAD_KEY,
+    ROUTE,
+    is_placed,
+    measured_delay,
+    route_ends,
+    summarise_journeys,
+)
 from stopclock.schemas import CAUSE, JOURNEY_KEY
 from stopclock.session import checkpoint
 
@@ -60,22 +67,20 @@ def dim_cause(stops: DataFrame, names: CauseNames) -> DataFrame:
 
 def delay_by_cause(archive: DataFrame, names: CauseNames) -> DataFrame:
     """Delay per main cause, route and local hour; ``cause_rank`` 1 is the costliest cause."""
-    delay = measured_delay()
-    explained = first_of("causes")
-    blame = F.struct(
-        *(explained[code].alias(code) for code in CAUSE.table.names),
-        delay.alias("delay"),
-        local_hour("actual_time").alias("local_hour"),
+    blamed = (
+        archive.filter(is_placed() & (measured_delay() > 0) & (F.size("causes") > 0))
+        .withColumns({"cause": first_of("causes"), "local_hour": local_hour("actual_time")})
+        .select(*LOAD_KEY, "stop_seq", "cause.*", "difference_minutes", "local_hour")
+        .distinct()
     )
-    blamed = archive.withColumn("blame", F.when((delay > 0) & (F.size("causes") > 0), blame))
-    rows = journey_rows(blamed, "blame").filter(F.col("blame").isNotNull())
+    current = blamed.join(summarise_journeys(archive, **route_ends()), list(LOAD_KEY))
     cells = checkpoint(
-        with_cause_name(rows.select(*JOURNEY_KEY, *ROUTE, "blame.*"), names)
+        with_cause_name(current, names)
         .groupBy("cause_name", *ROUTE, "local_hour")
         .agg(
             F.count("*").alias("delayed_stops"),
             F.count_distinct(*JOURNEY_KEY).alias("journey_count"),
-            F.sum("delay").alias("delay_minutes"),
+            F.sum("difference_minutes").alias("delay_minutes"),
         )
     )
     totals = cells.groupBy("cause_name").agg(F.sum("delay_minutes").alias("total"))

@@ -156,9 +156,9 @@ def disruption_alerts(
         .select(*key, "trigger.*")
     )
     finishes = polls.filter("has_finished").select(*JOURNEY_KEY, "fetched_at")
-    later_finish = F.when(F.col("fetched_at") > F.col("raised_at"), F.col("fetched_at"))
+    closings = finishes.join(raised, list(JOURNEY_KEY)).filter("fetched_at > raised_at")
     return (
-        raised.join(finishes, list(JOURNEY_KEY), "left")
+        raised.unionByName(closings, allowMissingColumns=True)
         .groupBy(raised.columns)
-        .agg(F.min(later_finish).alias("closed_at"))
+        .agg(F.min("fetched_at").alias("closed_at"))
     )

@@ -2,6 +2,9 @@
 
 The fact merges two visits to one station and mixes loads. Route analysis needs neither, so it
 takes each journey exactly as its latest load gave it.
+
+A journey can have any number of rows through reloads and repeats, and those are reduced ahead of
+the shuffle. What is left of it, and meets in one task, came from a single document of the feed.
 """
 
 from __future__ import annotations
@@ -11,35 +14,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.functions.columns import or_zero
+from stopclock.algorithms.ranking import first_per_key
+from stopclock.functions.columns import ColumnOrName, or_zero
 from stopclock.functions.timetable import first_of, last_of
 from stopclock.rules import ARRIVAL, DEPARTURE
-from stopclock.schemas import JOURNEY_KEY
+from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
 
 ROUTE = ("origin", "destination")
+LOAD_KEY = (*JOURNEYS_BY_DAY, "ingested_at")
 
 _BLOCK_ROWS = 256
 
 
-def latest_load_blocks(archive: DataFrame, columns: Sequence[str], keep: Column) -> DataFrame:
-    """The distinct rows of each journey's latest load that pass ``keep``, packed into blocks.
+def is_placed() -> Column:
+    """Whether a row is part of a route: it has a station and a position."""
+    return F.col("station_code").isNotNull() & F.col("stop_seq").isNotNull()
+
+
+def at_first_row(value: ColumnOrName, where: Column | bool = True) -> Column:
+    """Aggregate over one load: ``value`` at the route's first row that meets ``where``."""
+    return F.min_by(value, F.when(is_placed() & where, F.col("stop_seq")))
+
+
+def at_last_row(value: ColumnOrName, where: Column | bool = True) -> Column:
+    """Aggregate over one load: ``value`` at the route's last row that meets ``where``."""
+    return F.max_by(value, F.when(is_placed() & where, F.col("stop_seq")))
+
 
-    The result has the journey's key, ``block`` and ``rows``, a list in ``stop_seq`` order. A block
-    covers 256 positions of one load, and rows at one position are copies, so no list can outgrow
-    that. Packing happens ahead of the shuffle: it drops copies there, and what moves is one record
-    per load instead of one per row.
+def route_ends() -> dict[str, Column]:
+    """Aggregates over one load: its ``origin`` and ``destination``."""
+    return {"origin": at_first_row("station_code"), "destination": at_last_row("station_code")}
+
+
+def summarise_journeys(archive: DataFrame, **measures: Column) -> DataFrame:
+    """One row per journey: the key of its latest load, and ``measures`` over that load's rows.
+
+    The measures must ignore repeats, as ``at_first_row`` and ``at_last_row`` do. No row then needs
+    to be shuffled, only one summary per load.
     """
-    row = F.struct("stop_seq", *columns)
-    newest_first = Window.partitionBy(*JOURNEY_KEY).orderBy(F.desc("ingested_at"))
-    block = F.floor(F.col("stop_seq") / _BLOCK_ROWS)
-    return (
-        archive.filter(F.col("departure_date").isNotNull())
-        .groupBy(*JOURNEY_KEY, "ingested_at", block.alias("block"))
-        .agg(F.collect_set(F.when(keep, row)).alias("rows"))
-        .withColumn("age", F.rank().over(newest_first))
-        .filter((F.col("age") == 1) & (F.size("rows") > 0))
-        .select(*JOURNEY_KEY, "block", F.sort_array("rows").alias("rows"))
-    )
+    loads = _dated(archive).groupBy(*LOAD_KEY)
+    summaries = loads.agg(*(measure.alias(name) for name, measure in measures.items()))
+    return first_per_key(summaries, JOURNEYS_BY_DAY, [F.desc("ingested_at")])
+
+
+def of_latest_load(parts: DataFrame) -> DataFrame:
+    """Of aggregates over parts of loads, those that belong to their journey's latest load."""
+    newest_first = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy(F.desc("ingested_at"))
+    return parts.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
 
 
 def journey_rows(archive: DataFrame, *columns: str) -> DataFrame:
@@ -50,9 +71,8 @@ def journey_rows(archive: DataFrame, *columns: str) -> DataFrame:
     as the struct ``previous``. The result is partitioned by journey, so grouping by journey needs
     no further shuffle.
     """
-    is_placed = F.col("station_code").isNotNull() & F.col("stop_seq").isNotNull()
-    blocks = latest_load_blocks(archive, ["station_code", *columns], is_placed)
-    in_order = Window.partitionBy(*JOURNEY_KEY).orderBy("block")
+    blocks = _route_blocks(archive, ["station_code", *columns])
+    in_order = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy("block")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_context = blocks.withColumns(
@@ -93,3 +113,23 @@ def legs(archive: DataFrame, *columns: str) -> DataFrame:
 def measured_delay() -> Column:
     """A row's delay if it has an actual time. Without one the delay is only a forecast."""
     return F.when(F.col("actual_time").isNotNull(), F.col("difference_minutes"))
+
+
+def _route_blocks(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct route rows of each journey's latest load, as sorted lists of ``rows``.
+
+    A ``block`` covers 256 positions of one load, and rows at one position are copies, so no list
+    can outgrow that. Packing happens ahead of the shuffle: it drops copies there, and what moves
+    is one record per load instead of one per row.
+    """
+    block = F.floor(F.col("stop_seq") / _BLOCK_ROWS).alias("block")
+    rows = F.collect_set(F.when(is_placed(), F.struct("stop_seq", *columns))).alias("rows")
+    return (
+        of_latest_load(_dated(archive).groupBy(*LOAD_KEY, block).agg(rows))
+        .filter(F.size("rows") > 0)
+        .select(*JOURNEY_KEY, "block", F.sort_array("rows").alias("rows"))
+    )
+
+
+def _dated(archive: DataFrame) -> DataFrame:
+    return archive.filter(F.col("departure_date").isNotNull())

@@ -18,7 +18,7 @@ from stopclock.operators.polls import latest_polls, on_service_date, with_statio
 from stopclock.operators.positions import latest_reports
 from stopclock.rules import LONG_DISTANCE_TYPES
 from stopclock.schemas import JOURNEY_KEY
-from stopclock.session import checkpoint
+from stopclock.session import checkpoint, lookup_side
 
 # Half of the eight cells around a cell; each of the others has this one among its own half.
 _FORWARD_NEIGHBOURS = ((1, -1), (1, 0), (1, 1), (0, 1))
@@ -157,7 +157,7 @@ def marker_clusters(positions: DataFrame, zooms: Sequence[int] = (4, 16, 64)) ->
     )
     return (
         members.select("component", "zoom", "train_number")
-        .join(clusters, "component")
+        .join(lookup_side(clusters), "component")
         .drop("component")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,15 +16,17 @@ from stopclock.functions import clock
 from stopclock.functions.labels import train_key
 from stopclock.operators.journeys import journey_rows, legs, measured_delay
 from stopclock.operators.stops import is_served, measured_arrivals
-from stopclock.rules import ARRIVAL, DEPARTURE, LATE_ABOVE_MINUTES
-from stopclock.schemas import JOURNEY_KEY
-from stopclock.session import broadcast_if_small, checkpoint
+from stopclock.rules import LATE_ABOVE_MINUTES, STOP_TYPES
+from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
+from stopclock.session import broadcast_if_small, checkpoint, lookup_side
 
 MIN_LEGS = 10
 FIRST_DEPARTURE_HOUR = 6
 TRANSFER_SECONDS = 300
 KNOCK_ON_SECONDS = 900
 
+_PLACE = ["departure_date", "station_code"]
+
 
 def station_importance(archive: DataFrame) -> DataFrame:
     """Each station's PageRank ``score`` in the flow of trains, with its legs out and in."""
@@ -105,45 +107,43 @@ def earliest_arrivals(
     """How early a passenger really could reach each station on each day, and in how few rides.
 
     Trips start at ``start_station``, by default the busiest, at the local ``start_hour``. All days
-    are searched together. Each pass allows one more ride and boards trains only where the pass
-    before arrived earlier than any other had; it ends when nothing improves.
+    are searched together, and each pass allows one more ride. A departure that has been boarded
+    and an arrival that has been beaten can never matter again, so every pass sheds them and leaves
+    the next less to read. The search ends with a pass that improves nothing.
     """
-    usable = archive.withColumns(
-        {
-            kind.lower(): F.when(is_served() & (F.col("stop_type") == kind), F.col("actual_time"))
-            for kind in (ARRIVAL, DEPARTURE)
-        }
-    )
-    calls = checkpoint(
-        journey_rows(usable, "arrival", "departure").select(
-            *JOURNEY_KEY, "stop_seq", "station_code", "arrival", "departure"
-        )
+    served_at = F.when(is_served(), F.col("actual_time"))
+    timed = archive.withColumns(
+        {kind.lower(): F.when(F.col("stop_type") == kind, served_at) for kind in STOP_TYPES}
     )
+    columns = [*JOURNEY_KEY, "stop_seq", "station_code", "arrival", "departure"]
+    calls = checkpoint(journey_rows(timed, "arrival", "departure").select(columns))
     start = F.lit(start_station if start_station is not None else _busiest_station(calls))
-    place = ["departure_date", "station_code"]
 
     # The first ride needs no time to change, as if the passenger had arrived that much earlier.
-    opening = clock.add_seconds(clock.local_instant("departure_date", start_hour), -transfer_seconds)
-    best = checkpoint(
+    opening = clock.local_instant("departure_date", start_hour)
+    reached = checkpoint(
         calls.filter(F.col("station_code") == start)
-        .select(*place, opening.alias("earliest_arrival"), F.lit(0).alias("rides"))
+        .select(*_PLACE, clock.add_seconds(opening, -transfer_seconds).alias("reached_at"))
         .distinct()
     )
-    for rides in count(1):
-        improved = best.filter(F.col("rides") == rides - 1).select(
-            *place, clock.add_seconds("earliest_arrival", transfer_seconds).alias("ready_at")
-        )
-        size = improved.count()
-        if not size:
-            return best.filter(F.col("station_code") != start)
-        reached = _ride_once(calls, broadcast_if_small(improved, size))
-        first = reached.groupBy(place).agg(F.min("arrival"), F.lit(rides))
-        best = checkpoint(
-            best.union(first)
-            .groupBy(place)
-            .agg(F.min(F.struct("earliest_arrival", "rides")).alias("trip"))
-            .select(*place, "trip.*")
-        )
+    trips = [reached.withColumn("rides", F.lit(0))]
+    can_board = F.col("departure") >= clock.add_seconds("reached_at", transfer_seconds)
+    is_spent = F.coalesce(can_board, F.col("arrival") >= F.col("reached_at"), F.lit(False))
+    calls = calls.filter(F.coalesce("arrival", "departure").isNotNull())
+    while size := reached.count():
+        known = calls.join(broadcast_if_small(reached, size), _PLACE, "left")
+        calls = checkpoint(known.filter(~is_spent).select(columns))
+        arrivals = _ride_once(known.filter(can_board).select(columns), calls)
+        reached = checkpoint(arrivals.groupBy(_PLACE).agg(F.min("arrival").alias("reached_at")))
+        trips.append(reached.withColumn("rides", F.lit(len(trips))))
+
+    # A pass reports a place only if it got there sooner than all passes before it.
+    return (
+        reduce(DataFrame.union, trips)
+        .filter(F.col("station_code") != start)
+        .groupBy(_PLACE)
+        .agg(F.min("reached_at").alias("earliest_arrival"), F.max("rides").alias("rides"))
+    )
 
 
 def _busiest_station(calls: DataFrame) -> str | None:
@@ -152,21 +152,14 @@ def _busiest_station(calls: DataFrame) -> str | None:
     return busiest["station_code"] if busiest else None
 
 
-def _ride_once(calls: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The arrivals that passengers ``waiting`` at stations can reach without changing again."""
-    boardings = (
-        calls.join(waiting, ["departure_date", "station_code"])
-        .filter(F.col("departure") >= F.col("ready_at"))
-        .select(*JOURNEY_KEY, "stop_seq", "departure")
-        .toDF("boarded_train", "boarded_date", "boarded_seq", "boarded_at")
-    )
-    is_ride = (
-        (F.col("train_number") == F.col("boarded_train"))
-        & (F.col("departure_date") == F.col("boarded_date"))
-        & (F.col("stop_seq") > F.col("boarded_seq"))
-        & (F.col("arrival") > F.col("boarded_at"))
+def _ride_once(boardings: DataFrame, calls: DataFrame) -> DataFrame:
+    """The arrivals among ``calls`` that follow one of their journey's ``boardings``."""
+    so_far = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy("stop_seq")
+    return (
+        boardings.union(calls.filter(F.col("arrival").isNotNull()))
+        .withColumn("boarded_at", F.min("departure").over(so_far))
+        .filter(F.col("arrival") > F.col("boarded_at"))
     )
-    return calls.join(boardings, is_ride, "left_semi")
 
 
 def knock_on_chains(stops: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) -> DataFrame:
@@ -198,7 +191,7 @@ def knock_on_chains(stops: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) ->
         F.min(F.struct("late_since", "departure_date", "train_number")).alias("lead"),
         F.count("*").alias("incident_size"),
     )
-    return members.join(incidents, "component").select(
+    return members.join(lookup_side(incidents), "component").select(
         "departure_date",
         "train_number",
         F.col("lead.departure_date").alias("lead_date"),

@@ -11,7 +11,7 @@ from stopclock.algorithms.intervals import find_runs
 from stopclock.algorithms.ranking import first_per_key, with_rank
 from stopclock.functions.clock import SECONDS_PER_HOUR, parse_date, time_slot
 from stopclock.functions.columns import or_empty, or_zero
-from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY
+from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY, JOURNEYS_BY_DAY
 
 
 def on_service_date(journeys: DataFrame, service_date: date | None) -> DataFrame:
@@ -22,12 +22,12 @@ def on_service_date(journeys: DataFrame, service_date: date | None) -> DataFrame
 
 def latest_polls(polls: DataFrame) -> DataFrame:
     """The most recently fetched row of each journey."""
-    return first_per_key(polls, JOURNEY_KEY, [F.desc("fetched_at")])
+    return first_per_key(polls, JOURNEYS_BY_DAY, [F.desc("fetched_at")])
 
 
 def earliest_polls(polls: DataFrame) -> DataFrame:
     """The first fetched row of each journey."""
-    return first_per_key(polls, JOURNEY_KEY, ["fetched_at"])
+    return first_per_key(polls, JOURNEYS_BY_DAY, ["fetched_at"])
 
 
 def with_station_names(rows: DataFrame, station_names: DataFrame, *columns: str) -> DataFrame:

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from stopclock.algorithms.ranking import quantile, with_running_total
 from stopclock.functions import measures
 from stopclock.functions.clock import MICROS_PER_SECOND, micros_between
-from stopclock.operators.journeys import ROUTE, journey_rows, legs, measured_delay
+from stopclock.operators.journeys import (
+    ROUTE,
+    at_first_row,
+    at_last_row,
+    journey_rows,
+    legs,
+    measured_delay,
+    route_ends,
+    summarise_journeys,
+)
 from stopclock.rules import ARRIVAL, DEPARTURE, LATE_ABOVE_MINUTES
 from stopclock.schemas import JOURNEY_KEY
 
@@ -20,13 +29,16 @@ OVERSTAY_SECONDS = 60
 def route_punctuality(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
     """Punctuality at the destination, among the journeys of each route that have reached it."""
     has_arrived = (F.col("stop_type") == ARRIVAL) & F.col("actual_time").isNotNull()
-    marked = archive.withColumns(
-        {"has_arrived": has_arrived, "difference_minutes": F.when(has_arrived, measured_delay())}
+    journeys = summarise_journeys(
+        archive,
+        **route_ends(),
+        has_two_rows=at_first_row("stop_seq") < at_last_row("stop_seq"),
+        has_arrived=at_last_row(has_arrived),
+        difference_minutes=at_last_row(F.when(has_arrived, F.col("difference_minutes"))),
     )
     arrived = F.count_if("has_arrived")
     return (
-        journey_rows(marked, "has_arrived", "difference_minutes")
-        .filter((F.col("place") == F.col("row_count")) & (F.col("row_count") >= 2))
+        journeys.filter("has_two_rows")
         .withColumn("is_late", F.col("difference_minutes") > late_above)
         .groupBy(*ROUTE)
         .agg(
@@ -41,17 +53,16 @@ def route_punctuality(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES)
 
 def delay_onset(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
     """Where the journeys of each route first become late, and how many of them recover."""
-    delay = F.col("delay")
+    delay = measured_delay()
+    journeys = summarise_journeys(
+        archive,
+        **route_ends(),
+        onset_station=at_first_row("station_code", where=delay > late_above),
+        last_delay=at_last_row(delay, where=delay.isNotNull()),
+    )
     onsets = (
-        journey_rows(archive.withColumn("delay", measured_delay()), "delay")
-        .filter(delay.isNotNull())
-        .groupBy(*JOURNEY_KEY, *ROUTE)
-        .agg(
-            F.min_by("station_code", F.when(delay > late_above, F.col("place"))).alias("onset"),
-            F.max_by(delay, "place").alias("last_delay"),
-        )
-        .filter(F.col("onset").isNotNull())
-        .groupBy(*ROUTE, F.col("onset").alias("onset_station"))
+        journeys.filter(F.col("onset_station").isNotNull())
+        .groupBy(*ROUTE, "onset_station")
         .agg(
             F.count("*").alias("late_journeys"),
             F.count_if(F.col("last_delay") <= late_above).alias("recovered"),

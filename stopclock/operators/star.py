@@ -12,7 +12,18 @@ from stopclock.functions.clock import day_name, day_of_week, is_weekend
 from stopclock.functions.labels import stop_id, train_key
 from stopclock.operators.stops import ARCHIVE_ORDER, valid_rows
 from stopclock.rules import HOME_COUNTRY
-from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY
+from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY, JOURNEYS_BY_DAY, STOP_KEY
+
+# What the fact is made from. Its two long text keys are derived last, so no checkpoint holds them.
+FACT_SOURCE_COLUMNS = (
+    *STOP_KEY,
+    "scheduled_time",
+    "actual_time",
+    "difference_minutes",
+    "cancelled",
+    "commercial_stop",
+    "commercial_track",
+)
 
 
 def dim_stations(stations: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:
@@ -31,14 +42,14 @@ def dim_trains(bronze: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) ->
     # A hash aggregate shrinks each load to one row before any header is compared.
     loads = (
         valid_rows(bronze)
-        .groupBy(*JOURNEY_KEY, *HEADER_COLUMNS, *load)
+        .groupBy(*JOURNEYS_BY_DAY, *HEADER_COLUMNS, *load)
         .agg(F.max(position).alias(position))
     )
-    versions = loads.groupBy(*JOURNEY_KEY, *HEADER_COLUMNS).agg(
+    versions = loads.groupBy(*JOURNEYS_BY_DAY, *HEADER_COLUMNS).agg(
         F.max(F.struct(*load_order)).alias("last_seen")
     )
     return (
-        versions.groupBy(*JOURNEY_KEY)
+        versions.groupBy(*JOURNEYS_BY_DAY)
         .agg(
             F.max_by(F.struct(*HEADER_COLUMNS), "last_seen").alias("header"),
             F.count("*").alias("header_versions"),

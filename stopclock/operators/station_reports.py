@@ -11,6 +11,8 @@ from stopclock.functions.geo import has_coordinates
 from stopclock.functions.labels import station_label, stop_id
 from stopclock.operators.stops import commercial_arrivals, is_served, measured_arrivals
 from stopclock.rules import ARRIVAL, RANKING_LENGTH, REPORT_MIN_STOPS, STOP_TYPES
+from stopclock.schemas import STOP_KEY
+from stopclock.session import checkpoint
 
 
 def at_station(rows: DataFrame, station_code: str | None) -> DataFrame:
@@ -68,7 +70,8 @@ def arrival_preview(
     stops: DataFrame, station_code: str | None = None, length: int = 10
 ) -> DataFrame:
     """Each station's earliest measured arrivals, beside the number of all of them."""
-    arrivals = measured_arrivals(at_station(stops, station_code))
+    shown = [*STOP_KEY, "difference_minutes", "is_late"]
+    arrivals = checkpoint(measured_arrivals(at_station(stops, station_code)).select(shown))
     totals = arrivals.groupBy("station_code").agg(F.count("*").alias("station_arrivals"))
     earliest = top_per_key(
         arrivals, ["station_code"], ["departure_date", "train_number"], length, "preview_rank"

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import first_per_key
 from stopclock.rules import ARRIVAL, LATE_ABOVE_MINUTES
-from stopclock.schemas import STOP_KEY
+from stopclock.schemas import JOURNEYS_BY_DAY, STOP_KEY, STOPS_BY_DAY
+from stopclock.session import BROADCAST_MAX_ROWS, checkpoint
 
 # The columns that tell which of two bronze rows came later: in the archive of timed loads, and in
 # bronze converted from staged files.
@@ -37,14 +38,30 @@ def keyless_rows(bronze: DataFrame) -> DataFrame:
     return _with_all(bronze, "departure_date", "station_code").filter(lacks_part)
 
 
-def precedence(load_order: Sequence[str] = ARCHIVE_ORDER) -> list[Column]:
-    """The order of a stop's rows, best first: an outcome beats a forecast, then the later wins."""
-    return [F.col("actual_time").isNull(), *map(F.desc_nulls_last, load_order)]
+def best_rows(rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
+    """One row per journey, station and stop type: an outcome beats a forecast, then the later wins.
+
+    Two visits to one station therefore merge.
+    """
+    best_first = [F.col("actual_time").isNull(), *map(F.desc_nulls_last, load_order)]
+    return first_per_key(rows, STOPS_BY_DAY, best_first)
 
 
 def current_stops(bronze: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
-    """The best row per journey, station and stop type. Two visits to one station merge."""
-    return first_per_key(keyed_rows(bronze), STOP_KEY, precedence(load_order))
+    """The best row of every stop that has a whole key."""
+    return best_rows(keyed_rows(bronze), load_order)
+
+
+def current_stops_where(archive: DataFrame, condition: Column) -> DataFrame:
+    """The current stops that meet a rare ``condition``.
+
+    Only a stop with some such row can. If those stops are counted to be few, their keys are
+    broadcast to a second scan and the rest of the archive is never shuffled.
+    """
+    candidates = checkpoint(keyed_rows(archive).filter(condition).select(*STOP_KEY).distinct())
+    if candidates.count() <= BROADCAST_MAX_ROWS:
+        archive = archive.join(F.broadcast(candidates), list(STOP_KEY), "left_semi")
+    return current_stops(archive).filter(condition)
 
 
 def with_late_flag(stops: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
@@ -73,16 +90,25 @@ def is_served() -> Column:
     return F.col("commercial_stop") & ~F.col("cancelled")
 
 
-def current_arrivals(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
-    """The measured arrivals among the archive's current stops, with ``is_late``.
+def current_outcomes(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
+    """The archive's current stops that have an actual time, with ``is_late``.
 
-    A measured row always beats an unmeasured one, so the filter can go first. It then reaches the
-    scan and more than halves the shuffle.
+    An outcome always beats a forecast, so forecasts can be left out at the scan already.
     """
-    arrivals = valid_rows(measured_arrivals(archive)).drop("stop_type")
-    key = [name for name in STOP_KEY if name != "stop_type"]
-    latest = first_per_key(arrivals, key, [F.desc_nulls_last(name) for name in ARCHIVE_ORDER])
-    return with_late_flag(latest.withColumn("stop_type", F.lit(ARRIVAL)), late_above)
+    return _latest_outcomes(keyed_rows(archive), STOPS_BY_DAY, late_above)
+
+
+def current_arrivals(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
+    """The arrivals among ``current_outcomes``, for which under half the archive is shuffled."""
+    arrivals = valid_rows(archive).filter(F.col("stop_type") == ARRIVAL)
+    latest = _latest_outcomes(arrivals, [*JOURNEYS_BY_DAY, "station_code"], late_above)
+    return latest.withColumn("stop_type", F.lit(ARRIVAL))
+
+
+def _latest_outcomes(rows: DataFrame, key: Sequence[str], late_above: int) -> DataFrame:
+    latest_first = [F.desc_nulls_last(name) for name in ARCHIVE_ORDER]
+    latest = first_per_key(_with_all(rows, "actual_time"), key, latest_first)
+    return latest.withColumn("is_late", F.col("difference_minutes") > late_above)
 
 
 def _with_all(rows: DataFrame, *names: str) -> DataFrame:

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import quantile, with_running_total
 from stopclock.functions import clock, measures
-from stopclock.functions.timetable import last_of
-from stopclock.operators.journeys import journey_rows, latest_load_blocks, measured_delay
+from stopclock.functions.bitmaps import count_in_word, word_of
+from stopclock.operators.journeys import (
+    LOAD_KEY,
+    at_last_row,
+    measured_delay,
+    of_latest_load,
+    summarise_journeys,
+)
 from stopclock.operators.stops import commercial_arrivals, served_arrivals
 from stopclock.rules import ARRIVAL, LATE_ABOVE_MINUTES
-from stopclock.schemas import JOURNEY_KEY
+from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
 
 
 def category_rollup(stops: DataFrame) -> DataFrame:
@@ -86,19 +92,24 @@ def typical_times(stops: DataFrame, min_days: int = 10) -> DataFrame:
 
 def cancellation_report(archive: DataFrame) -> DataFrame:
     """Wholly and partly cancelled journeys per day and category, as their latest loads tell."""
-
-    def rows_with(flag: str) -> Column:
-        return F.sum(F.size(F.filter(f"rows.{flag}", lambda is_set: is_set)))
-
-    blocks = latest_load_blocks(
-        archive.withColumn("has_station", F.col("station_code").isNotNull()),
-        ["train_category", "train_cancelled", "cancelled", "has_station"],
-        keep=F.lit(True),
+    header = ["train_category", "train_cancelled"]
+    parts = (
+        archive.filter(F.col("departure_date").isNotNull())
+        .groupBy(*LOAD_KEY, *header, word_of("stop_seq"))
+        .agg(
+            F.max("stop_seq").alias("last_seq"),
+            count_in_word("stop_seq", where=F.col("cancelled")).alias("cancelled_stops"),
+            F.count("station_code").alias("stops"),
+        )
     )
-    journeys = blocks.groupBy(*JOURNEY_KEY).agg(
-        F.max(last_of("rows")).alias("last_row"),
-        rows_with("cancelled").alias("cancelled_stops"),
-        rows_with("has_station").alias("stops"),
+    journeys = (
+        of_latest_load(parts)
+        .groupBy(*JOURNEYS_BY_DAY)
+        .agg(
+            F.max(F.struct("last_seq", *header)).alias("last_row"),
+            F.sum("cancelled_stops").alias("cancelled_stops"),
+            F.sum("stops").alias("stops"),
+        )
     )
     is_cancelled = F.col("last_row.train_cancelled").eqNullSafe(True)
     return journeys.groupBy("departure_date", "last_row.train_category").agg(
@@ -114,13 +125,9 @@ def late_streaks(
     archive: DataFrame, min_journeys: int = 3, late_above: int = LATE_ABOVE_MINUTES
 ) -> DataFrame:
     """Runs of successive journeys on which a train ended late. Days off do not break a run."""
-    arrival_delay = F.when(F.col("stop_type") == ARRIVAL, measured_delay())
-    journeys = (
-        journey_rows(archive.withColumn("delay", arrival_delay), "delay")
-        .filter(F.col("delay").isNotNull())
-        .groupBy(*JOURNEY_KEY)
-        .agg(F.max_by("delay", "place").alias("final_delay"))
-    )
+    delay = F.when(F.col("stop_type") == ARRIVAL, measured_delay())
+    summaries = summarise_journeys(archive, final_delay=at_last_row(delay, where=delay.isNotNull()))
+    journeys = summaries.filter(F.col("final_delay").isNotNull())
     is_late = F.col("final_delay") > late_above
     by_date = Window.partitionBy("train_number").orderBy("departure_date")
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import utc_date
 from stopclock.functions.columns import or_zero
 from stopclock.operators import gold, stops
-from stopclock.schemas import STOP_KEY
+from stopclock.schemas import STOP_KEY, STOPS_BY_DAY
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Days, Table, Warehouse, on_days
 
@@ -81,34 +81,42 @@ def merge_loads(fact: Table, loads: DataFrame, days: Days) -> None:
     """Merge one batch of bronze rows into ``fact``, rewriting only their departure dates ``days``.
 
     An outcome replaces a forecast and a correction an outcome, but never the other way about. Each
-    stop records in ``first_batch`` the month of its first load, and in ``updates`` how many later
-    batches replaced it. A stored row wins a tie, which makes a replay harmless.
+    stop records in ``first_batch`` the month of the load that inserted it, and in ``updates`` how
+    many later batches replaced it. A stored row wins a tie, which makes a replay harmless.
     """
-    is_stored = F.col("updates").isNotNull()
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        rank = F.struct(F.col("actual_time").isNotNull(), *stops.ARCHIVE_ORDER, is_stored)
-        version = F.struct(*MERGED_COLUMNS, "is_late", "updates")
-        return (
-            rows.groupBy(*STOP_KEY)
-            .agg(
-                F.max_by(version, rank).alias("winner"),
-                F.min("first_batch").alias("first_batch"),
-                or_zero(F.max("updates") + 1).alias("updates_if_replaced"),
-            )
-            .select(*STOP_KEY, "winner.*", "first_batch", "updates_if_replaced")
-            .withColumn("updates", F.coalesce("updates", "updates_if_replaced"))
-            .drop("updates_if_replaced")
-        )
-
-    incoming = stops.with_late_flag(stops.keyed_rows(loads)).select(
+    rows = stops.with_late_flag(stops.current_stops(loads)).select(
         *STOP_KEY,
         *MERGED_COLUMNS,
         "is_late",
-        F.lit(None).cast("int").alias("updates"),
         F.trunc(utc_date("ingested_at"), "month").alias("first_batch"),
+        F.lit(0).alias("updates"),
+    )
+    fact.replace_days(_merged(fact.read(days), rows) if fact.exists() else rows, days)
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both sides have one row per stop, so their join has no hot key."""
+
+    def as_version(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*STOP_KEY, F.struct(incoming.drop(*STOP_KEY).columns).alias(name))
+
+    def standing(version: Column) -> Column:
+        is_outcome = version["actual_time"].isNotNull()
+        return F.struct(is_outcome, *(version[name] for name in stops.ARCHIVE_ORDER))
+
+    old, new = F.col("old"), F.col("new")
+    replacement = new.withField("first_batch", old["first_batch"])
+    winner = (
+        F.when(old.isNull(), new)
+        .when(standing(new) > standing(old), replacement.withField("updates", old["updates"] + 1))
+        .otherwise(old)
+    )
+    return (
+        as_version(stored, "old")
+        .join(as_version(incoming, "new"), list(STOPS_BY_DAY), "full")
+        .withColumn("winner", winner)
+        .select(*STOP_KEY, "winner.*")
     )
-    fact.merge_days(incoming, days, resolve)
 
 
 def refresh_daily_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
@@ -118,20 +126,21 @@ def refresh_daily_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
     ``applied_through`` the latest load known at that time.
     """
     daily, progress = warehouse[layout.INCREMENTAL_DAILY], warehouse.progress("daily_gold")
+    daily.create_if_absent()
     pending = pending_batches(archive, progress.reached())
-    if not pending and daily.exists():
+    if not pending:
         return daily
-    through = pending[-1].through if pending else None
+    through = pending[-1].through
     days = sorted({day for batch in pending for day in batch.days})
 
     touched = archive.filter(on_days("departure_date", days) & _ingested_by(through))
     figures = gold.daily_punctuality(stops.current_arrivals(touched))
-    before = daily.read(days) if daily.exists() else figures.limit(0)
-    previous = before.select("departure_date", F.col("punctuality_pct").alias("previous_pct"))
+    is_replay = F.col("applied_through") == _instant(through)
+    earlier_pct = F.when(is_replay, F.col("previous_pct")).otherwise(F.col("punctuality_pct"))
+    previous = daily.read(days).select("departure_date", earlier_pct.alias("previous_pct"))
     rows = figures.join(previous, "departure_date", "left")
     daily.replace_days(rows.withColumn("applied_through", _instant(through)), days)
-    if pending:
-        progress.advance(through)
+    progress.advance(through)
     return daily
 
 
@@ -183,7 +192,7 @@ def _count_changes(archive: DataFrame, batch: Batch) -> DataFrame:
     )
     return (
         stops.with_late_flag(rows)
-        .groupBy(*STOP_KEY)
+        .groupBy(*STOPS_BY_DAY)
         .agg(
             F.max(F.when(batch.is_earlier(), version)).alias("before"),
             F.max(version).alias("after"),

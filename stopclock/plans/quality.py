@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.algorithms.ranking import first_per_key
 from stopclock.functions.labels import train_key
 from stopclock.operators import gold, star, stops
 from stopclock.operators.checks import AcceptedValues, NotNull, Relationship, Verdict, run_checks
 from stopclock.plans.layers import PRIMARY_KEYS, Star, key_checks, stored_star
 from stopclock.rules import STOP_TYPES
-from stopclock.schemas import JOURNEY_KEY, STOP_KEY
-from stopclock.session import checkpoint, run_together
+from stopclock.schemas import JOURNEY_KEY
+from stopclock.session import checkpoint, checkpoint_together, run_together
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse, on_days
 
@@ -44,7 +43,7 @@ def check_warehouse(warehouse: Warehouse) -> Verdict:
         warehouse[layout.GOLD_STATIONS].read(),
         warehouse[layout.GOLD_DAILY].read(),
     )
-    warehouse[layout.CHECK_RESULTS].replace(verdict.results.hint("rebalance"))
+    warehouse[layout.CHECK_RESULTS].replace(verdict.results)
     return verdict
 
 
@@ -54,20 +53,19 @@ def check_archive(archive: DataFrame, stations: DataFrame) -> Verdict:
     Stops without a type stay in the fact and every header of a journey stays in its dimension, so
     the results show the state of the feed rather than that of the warehouse.
     """
-    unscreened = first_per_key(stops.valid_rows(archive), STOP_KEY, stops.precedence())
-    fact, trains = run_together(
-        archive.sparkSession,
-        lambda: checkpoint(star.fact_stops(unscreened).drop("scheduled_time", "track")),
-        lambda: checkpoint(star.header_versions(archive).withColumn("train_key", train_key())),
+    unscreened, headers = checkpoint_together(
+        stops.best_rows(stops.valid_rows(archive)).select(*star.FACT_SOURCE_COLUMNS),
+        star.header_versions(archive).select(*JOURNEY_KEY),
     )
+    trains = headers.withColumn("train_key", train_key())
+    fact = star.fact_stops(unscreened)
     raw = Star(fact, trains, star.dim_date(trains), star.dim_stations(stations))
     silver_fact = stops.with_late_flag(fact)
-    return _check_layers(
-        raw,
-        silver_fact,
-        gold.station_punctuality(silver_fact, raw.dim_stations),
-        gold.daily_punctuality(silver_fact),
+    gold_stations, gold_daily = checkpoint_together(
+        gold.station_punctuality(silver_fact, raw.dim_stations).select("station_code"),
+        gold.daily_punctuality(silver_fact).select("departure_date"),
     )
+    return _check_layers(raw, silver_fact, gold_stations, gold_daily)
 
 
 def _check_layers(
@@ -88,42 +86,16 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     with their ``reasons``. The report has a row per date.
     """
     rows = stops.valid_rows(archive)
-    conflicts = checkpoint(
-        star.header_versions(rows)
-        .groupBy(*JOURNEY_KEY)
-        .agg((F.count("*") > 1).alias("header_conflict"))
-        .filter("header_conflict")
-    )
-    no_key, bad_type = F.col("stop_type").isNull(), ~F.col("stop_type").isin(*STOP_TYPES)
-    conflict_counts = conflicts.groupBy("departure_date").agg(F.count("*").alias("header_conflicts"))
-    report = checkpoint(
-        rows.select(*STOP_KEY)
-        .distinct()
-        .groupBy("departure_date")
-        .agg(
-            F.count("*").alias("stops"),
-            F.count_if(no_key).alias("null_keys"),
-            F.count_if(bad_type).alias("bad_types"),
-        )
-        .join(conflict_counts, "departure_date", "left")
-        .fillna({"header_conflicts": 0})
-        .withColumn("published", F.greatest("null_keys", "bad_types", "header_conflicts") == 0)
+    candidates, conflicts = checkpoint_together(
+        stops.best_rows(rows).select(*star.FACT_SOURCE_COLUMNS), _header_conflicts(rows)
     )
+    report = checkpoint(_judge_days(candidates, conflicts))
     verdicts = dict(report.select("departure_date", "published").collect())
     passing = [day for day, published in verdicts.items() if published]
+    failing = [day for day, published in verdicts.items() if not published]
 
-    reasons = F.array(
-        F.when(no_key, "null_key"),
-        F.when(bad_type, "bad_type"),
-        F.when(F.col("header_conflict"), "header_conflict"),
-    )
-    violations = (
-        rows.filter(~on_days("departure_date", passing))
-        .join(conflicts, list(JOURNEY_KEY), "left")
-        .filter(no_key | bad_type | F.col("header_conflict"))
-        .select(*rows.columns, F.array_compact(reasons).alias("reasons"))
-    )
-    accepted = star.fact_stops(stops.current_stops(rows.filter(on_days("departure_date", passing))))
+    accepted = star.fact_stops(candidates.filter(on_days("departure_date", passing)))
+    violations = _violations(rows.filter(on_days("departure_date", failing)), conflicts)
     fact = warehouse[layout.SILVER_FACT]
     run_together(
         warehouse.spark,
@@ -133,3 +105,47 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     stored = fact.read(list(verdicts)).groupBy("departure_date")
     counts = stored.agg(F.count("*").alias("stored_stops"))
     return report.join(counts, "departure_date", "left").fillna({"stored_stops": 0})
+
+
+def _header_conflicts(rows: DataFrame) -> DataFrame:
+    """The journeys that were loaded under more than one header."""
+    headers = star.header_versions(rows).groupBy(*JOURNEY_KEY)
+    return headers.agg((F.count("*") > 1).alias("header_conflict")).filter("header_conflict")
+
+
+def _judge_days(candidates: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Count each date's stops and faults. It is ``published`` only without any fault."""
+    stop_counts = candidates.groupBy("departure_date").agg(
+        F.count("*").alias("stops"),
+        F.count_if(_lacks_type()).alias("null_keys"),
+        F.count_if(_has_bad_type()).alias("bad_types"),
+    )
+    journey_counts = conflicts.groupBy("departure_date").agg(F.count("*").alias("header_conflicts"))
+    return (
+        stop_counts.join(journey_counts, "departure_date", "left")
+        .fillna({"header_conflicts": 0})
+        .withColumn("published", F.greatest("null_keys", "bad_types", "header_conflicts") == 0)
+    )
+
+
+def _violations(rows: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The rows at fault, with their ``reasons``."""
+    faults = {
+        "null_key": _lacks_type(),
+        "bad_type": _has_bad_type(),
+        "header_conflict": F.col("header_conflict"),
+    }
+    reasons = F.array_compact(F.array([F.when(found, reason) for reason, found in faults.items()]))
+    return (
+        rows.join(conflicts, list(JOURNEY_KEY), "left")
+        .filter(F.greatest(*faults.values()))
+        .select(*rows.columns, reasons.alias("reasons"))
+    )
+
+
+def _lacks_type() -> Column:
+    return F.col("stop_type").isNull()
+
+
+def _has_bad_type() -> Column:
+    return ~F.col("stop_type").isin(*STOP_TYPES)

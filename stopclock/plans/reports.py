@@ -11,7 +11,7 @@ from stopclock.operators import daily_reports, gold, station_reports
 from stopclock.operators.stops import commercial_arrivals
 from stopclock.rules import RANKING_LENGTH, REPORT_MIN_STOPS
 from stopclock.schemas import STOP_KEY
-from stopclock.session import checkpoint, run_together
+from stopclock.session import checkpoint, checkpoint_together, run_together
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse
 
@@ -41,10 +41,9 @@ def refresh_reports(
     fact is being updated meanwhile.
     """
     arrivals = checkpoint(commercial_arrivals(stops).select(*STOP_KEY, *_MEASURED_COLUMNS))
-    daily, stations = run_together(
-        warehouse.spark,
-        lambda: checkpoint(gold.daily_punctuality(arrivals)),
-        lambda: checkpoint(gold.station_punctuality(arrivals, dim_stations, min_stops)),
+    daily, stations = checkpoint_together(
+        gold.daily_punctuality(arrivals),
+        gold.station_punctuality(arrivals, dim_stations, min_stops),
     )
     rankings = station_reports.station_rankings(stations, ranking_length, min_stops)
     datasets = {

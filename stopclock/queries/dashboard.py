@@ -28,7 +28,7 @@ def report_refresh(
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured data in one row: days, journeys, stops, date range and mean delay."""
-    return daily_reports.dataset_overview(inputs.current_stops(spark, data_dir))
+    return daily_reports.dataset_overview(inputs.current_outcomes(spark, data_dir))
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def station_arrival_preview(
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's traffic and late arrivals by local hour, on weekdays and at weekends."""
-    return station_reports.hourly_profile(inputs.current_stops(spark, data_dir))
+    return station_reports.hourly_profile(inputs.current_outcomes(spark, data_dir))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.models import destination_delay, late_arrivals, missing_causes, station_clusters
-from stopclock.models.training import split_at
+from stopclock.models.training import ModelStore, split_at
 from stopclock.operators import estimates
 from stopclock.queries import inputs
 from stopclock.sources import layout
@@ -47,8 +47,9 @@ def late_arrival_model(
 ) -> DataFrame:
     """Learn from earlier days how likely an arrival is to be late, and score the later ones."""
     past, later = split_at(inputs.current_arrivals(spark, data_dir), first_scored_day)
-    path = inputs.or_scratch(spark, warehouse).model_path("late_arrivals")
-    return late_arrivals.score(later, late_arrivals.fit(past, path))
+    store = ModelStore(inputs.or_scratch(spark, warehouse), "late_arrivals")
+    store.save(late_arrivals.fit(past))
+    return late_arrivals.score(later, store.load())
 
 
 def destination_delay_model(
@@ -60,8 +61,9 @@ def destination_delay_model(
     """Learn from earlier days how delay develops after halfway, and predict the later ones."""
     journeys = destination_delay.journeys_at_halfway(inputs.archive(spark, data_dir))
     past, later = split_at(journeys, first_scored_day)
-    path = inputs.or_scratch(spark, warehouse).model_path("destination_delay")
-    return destination_delay.score(later, destination_delay.fit(past, path))
+    store = ModelStore(inputs.or_scratch(spark, warehouse), "destination_delay")
+    store.save(destination_delay.fit(past))
+    return destination_delay.score(later, store.load())
 
 
 def missing_cause_model(
@@ -72,10 +74,11 @@ def missing_cause_model(
 ) -> DataFrame:
     """Learn causes from earlier days, and suggest one for every late stop of the later ones."""
     readings = read_table(spark, data_dir, "weather_readings")
-    late = missing_causes.late_stops(inputs.current_stops(spark, data_dir), readings)
+    late = missing_causes.late_stops(inputs.current_outcomes(spark, data_dir), readings)
     past, later = split_at(late, first_scored_day)
-    path = inputs.or_scratch(spark, warehouse).model_path("missing_causes")
-    return missing_causes.score(later, missing_causes.fit(past, path))
+    store = ModelStore(inputs.or_scratch(spark, warehouse), "missing_causes")
+    store.save(missing_causes.fit(past))
+    return missing_causes.score(later, store.load())
 
 
 def station_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

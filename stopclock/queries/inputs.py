@@ -30,8 +30,13 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stop, with its late flag."""
-    return stops.with_late_flag(stops.current_stops(archive(spark, data_dir)))
+    """One row per stop, passed or not."""
+    return stops.current_stops(archive(spark, data_dir))
+
+
+def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per measured stop of any type, with its late flag."""
+    return stops.current_outcomes(archive(spark, data_dir))
 
 
 def current_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

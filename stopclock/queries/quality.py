@@ -41,7 +41,7 @@ def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops reported over an hour early or over ten hours late."""
-    return audits.implausible_delays(inputs.current_stops(spark, data_dir))
+    return audits.implausible_delays(inputs.archive(spark, data_dir))
 
 
 def orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the feeds, the input tables and the raw star, and their keys."""
+"""Declared schemas of the feeds, the input tables and the stored tables, and their keys."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import types as T
 
 JOURNEY_KEY = ("train_number", "departure_date")
 STOP_KEY = (*JOURNEY_KEY, "station_code", "stop_type")
+
+# The same keys for sorting and grouping. Input arrives day by day, so with the date in front it is
+# nearly in order already, which saves about a quarter of the time.
+JOURNEYS_BY_DAY = ("departure_date", "train_number")
+STOPS_BY_DAY = (*JOURNEYS_BY_DAY, "station_code", "stop_type")
+
 HEADER_COLUMNS = (
     "operator_code",
     "train_type",
@@ -212,3 +218,17 @@ FACT_TRAIN_STOPS = _table(
     commercial_stop=_FLAG,
     track=_TEXT,
 )
+INCREMENTAL_DAILY = _table(
+    departure_date=_DATE,
+    day_name=_TEXT,
+    is_weekend=_FLAG,
+    total_trains=_LONG,
+    total_stops=_LONG,
+    on_time_stops=_LONG,
+    late_stops=_LONG,
+    cancelled_stops=_LONG,
+    punctuality_pct=_DOUBLE,
+    avg_delay_minutes=_DOUBLE,
+    previous_pct=_DOUBLE,
+    applied_through=_INSTANT,
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,9 +23,14 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batches and passes repeat the same few hundred generated classes; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+_FOLDER_LOCK = Lock()
 
 
 def build_session(
@@ -42,12 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stopclock-"))
-    return context.getCheckpointDir()
+    with _FOLDER_LOCK:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not folder and context.master.split("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the cluster shares")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stopclock-"))
+        return context.getCheckpointDir()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -61,6 +69,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_MAX_ROWS else rows
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Prepare narrow rows with a unique key for a join to rows in which one key may be hot.
+
+    They are computed once, and broadcast if their count allows. Otherwise both sides of the join
+    are plain shuffles, which adaptive execution needs in order to split a hot key over tasks.
+    """
+    stored = checkpoint(rows)
+    return broadcast_if_small(stored, stored.count())
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of costly parsing.
 
@@ -80,3 +98,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def checkpoint_together(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent DataFrames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(checkpoint, rows) for rows in frames))

@@ -21,6 +21,11 @@ class Folder:
         """The names of the folder's direct children."""
         return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]
 
+    def first_match(self, pattern: str) -> str | None:
+        """The name of one file that matches a glob pattern, if any does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[0].getPath().getName() if len(matches) else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -28,7 +28,13 @@ HEADER_HISTORY = TableSpec("silver", "train_header_history")
 GOLD_STATIONS = TableSpec("gold", "gold_station_punctuality")
 GOLD_DAILY = TableSpec("gold", "gold_daily_punctuality")
 GOLD_CAUSES = TableSpec("gold", "gold_delay_by_cause")
-INCREMENTAL_DAILY = TableSpec("gold", "gold_daily_incremental", day="departure_date", monthly=True)
+INCREMENTAL_DAILY = TableSpec(
+    "gold",
+    "gold_daily_incremental",
+    day="departure_date",
+    monthly=True,
+    schema=schemas.INCREMENTAL_DAILY,
+)
 STREAMED_DAILY = TableSpec("gold", "gold_daily_streamed", day="departure_date", monthly=True)
 STATION_DELAY_COUNTS = TableSpec("gold", "station_delay_counts", batched=True)
 STATION_HISTORY = TableSpec("gold", "gold_station_history", day="batch_month")

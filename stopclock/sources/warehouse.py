@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,22 +115,14 @@ class Table:
         if self.spec.monthly and stored:
             other_days = self._load_folders(stored).filter(~on_days(self.spec.day, days))
             rows = rows.unionByName(other_days)
-        written = Observation() if stored else None
-        self._write(rows, "dynamic", observation=written)
-        if written:
-            filled = {self._folder_name(row[0]) for row in written.get["days"]}
-            nothing = rows.drop(self.spec.day_folder).limit(0)
-            for name in set(stored) - filled:
-                self._writer(nothing).save(f"{self.path}/{name}")
+        earlier_files = {name: self._folder.first_match(f"{name}/part-*") for name in stored}
+        self._write(rows, "dynamic")
+        # Spark replaces only the folders that get rows. The others still hold their earlier files.
+        for name, file in earlier_files.items():
+            if file and self._folder.has(f"{name}/{file}"):
+                self._writer(rows.drop(self.spec.day_folder).limit(0)).save(f"{self.path}/{name}")
         return self
 
-    def merge_days(
-        self, rows: DataFrame, days: Days, resolve: Callable[[DataFrame], DataFrame]
-    ) -> Table:
-        """Replace ``days`` by what ``resolve`` makes of their stored rows together with ``rows``."""
-        together = self.read(days).unionByName(rows) if self.exists() else rows
-        return self.replace_days(resolve(together), days)
-
     def upsert(self, rows: DataFrame, days: Days, replaced_keys: DataFrame) -> Table:
         """Add ``rows`` to ``days``, in place of the stored rows that match ``replaced_keys``."""
         if self.exists():
@@ -143,13 +135,7 @@ class Table:
         self._write(rows.withColumn("batch", F.lit(batch).cast("long")), "dynamic")
         return self
 
-    def _write(
-        self,
-        rows: DataFrame,
-        overwrite_mode: str,
-        rebalance: bool = True,
-        observation: Observation | None = None,
-    ) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool = True) -> None:
         spec = self.spec
         if spec.schema:
             rows = rows.to(spec.schema)
@@ -160,8 +146,6 @@ class Table:
         if folders and rebalance:
             # Gives each day few files, yet splits a very large day over many tasks.
             rows = rows.hint("rebalance", *folders)
-        if observation:
-            rows = rows.observe(observation, F.collect_set(F.struct(*folders)).alias("days"))
         if spec.batched:
             folders.append("batch")
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
@@ -170,7 +154,8 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         file_format = self.spec.file_format
-        return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format]).mode("overwrite")
+        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
+        return writer.mode("overwrite")
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not self.exists():
@@ -231,9 +216,9 @@ class Warehouse:
             if table.exists():
                 table.publish()
 
-    def model_path(self, name: str) -> str:
-        """Where a fitted model is stored."""
-        return f"{self.root}/models/{name}"
+    def model_folder(self, name: str) -> Folder:
+        """Where the versions of a fitted model are stored."""
+        return Folder(self.spark, f"{self.root}/models/{name}")
 
     def progress_path(self, job: str) -> str:
         """Where a job, streaming or not, saves its progress."""

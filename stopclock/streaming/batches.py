@@ -15,7 +15,10 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def caching(apply_batch: BatchHandler) -> BatchHandler:
-    """Let a handler read its batch several times while the source is read once."""
+    """Let a handler read its batch several times while the source is read once.
+
+    It pays where a batch is costly to derive. A plain scan is quicker to repeat than to cache.
+    """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -13,6 +13,7 @@ from stopclock.operators import disruptions, positions
 from stopclock.operators.causes import CauseNames
 from stopclock.operators.polls import latest_polls, on_service_date
 from stopclock.schemas import JOURNEY_KEY
+from stopclock.session import run_together
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse, days_of
 from stopclock.streaming.batches import caching, log_rows, log_unseen, start
@@ -33,9 +34,15 @@ def maintain_board(
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch, "service_day")
-        current = states.merge_days(batch, days, latest_polls).read(days)
-        board.replace_days(disruptions.disrupted_journeys(current, cause_names), days)
-        status.replace_days(_with_service_day(disruptions.traffic_status(current)), days)
+        known = states.read(days).unionByName(batch) if states.exists() else batch
+        current = states.replace_days(latest_polls(known), days).read(days)
+        entries = disruptions.disrupted_journeys(current, cause_names)
+        summary = _with_service_day(disruptions.traffic_status(current))
+        run_together(
+            batch.sparkSession,
+            lambda: board.replace_days(entries, days),
+            lambda: status.replace_days(summary, days),
+        )
 
     return start(warehouse, "board", _with_service_day(_states(journeys)), apply_batch, every)
 
@@ -80,9 +87,14 @@ def locate_disrupted_trains(
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        log_unseen(poll_log, _side(batch, "poll", "fetched_at"), batch_id, _POLL_KEY)
-        log_unseen(report_log, _side(batch, "report", "observed_at"), batch_id, ["report_id"])
         days = days_of(batch, days_in_reach(F.coalesce("poll.fetched_at", "report.observed_at")))
+        new_polls = _side(batch, "poll", "fetched_at")
+        new_reports = _side(batch, "report", "observed_at")
+        run_together(
+            batch.sparkSession,
+            lambda: log_unseen(poll_log, new_polls, batch_id, _POLL_KEY),
+            lambda: log_unseen(report_log, new_reports, batch_id, ["report_id"]),
+        )
         adjoining = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
         found = positions.reports_near_polls(poll_log.read(days), report_log.read(adjoining))
         matches.replace_days(found.withColumn("event_day", utc_date("fetched_at")), days)

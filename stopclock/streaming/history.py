@@ -11,21 +11,27 @@ from stopclock.operators import bronze, gold, stops
 from stopclock.plans.incremental import MERGED_COLUMNS, merge_loads
 from stopclock.rules import LATE_ABOVE_MINUTES
 from stopclock.schemas import STOP_KEY
+from stopclock.session import use_all_cores
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse, days_of
 from stopclock.streaming.batches import caching, log_rows, start
 
 
-def ingest_files(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append each arriving journey file to bronze once, and report what became of every file."""
 
     @caching
-    def apply_batch(parsed: DataFrame, batch_id: int) -> None:
+    def store(parsed: DataFrame, batch_id: int) -> None:
         rows = bronze.journey_file_rows(parsed)
         warehouse[layout.BRONZE_STREAMED_STOPS].write_batch(rows, batch_id)
         warehouse[layout.STREAMED_FILE_REPORT].write_batch(bronze.file_report(parsed), batch_id)
 
-    return start(warehouse, "ingest_files", bronze.parse_journey_files(files), apply_batch, every)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        store(bronze.parse_journey_files(use_all_cores(batch)), batch_id)
+
+    return start(warehouse, "ingest_files", files, apply_batch, every)
 
 
 def maintain_daily_punctuality(
@@ -34,7 +40,6 @@ def maintain_daily_punctuality(
     """Merge arriving loads into the fact, and recompute daily punctuality for their dates."""
     fact, daily = warehouse[layout.MERGED_FACT], warehouse[layout.STREAMED_DAILY]
 
-    @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = days_of(batch, "departure_date")
         merge_loads(fact, batch, days)
@@ -56,7 +61,6 @@ def maintain_station_hours(
     arrival = ["event_day", "station_code", "actual_time", "train_number"]
     hour = F.timestamp_seconds(time_slot("actual_time", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
-    @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = log_rows(log, batch, batch_id)
         figures = (
