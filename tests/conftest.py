@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from stopclock.schemas import INPUT_TABLES
 from stopclock.session import CHECKPOINT_SETTING, build_session
 from stopclock.sources.warehouse import Warehouse
+from tests.builders import add_file
+from tests.odd_railway import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -30,6 +33,33 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_rows, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_rows.items():
+        add_file(folder, name, rows[::2])
+        add_file(folder, name, rows[1::2])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_TABLES:
+        add_file(folder, name, [])
+    return str(folder)

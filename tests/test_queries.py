@@ -1,4 +1,6 @@
-"""Every ready-made query that has a SQL statement gives that statement's rows."""
+"""Every ready-made query gives the rows of its SQL statement, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,8 +8,35 @@ from stopclock.queries import sql
 from stopclock.queries.catalog import QUERIES
 from tests.comparing import assert_same_rows, records, run_sql
 
+WITHOUT_STATEMENT = sorted(QUERIES.keys() - set(sql.names()))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The coming result of each selected case. One small query alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return records(QUERIES[name](spark, data_dir))
 
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_same_rows(records(QUERIES[name](spark, data_dir)), run_sql(sql.statement(name), data_dir))
+def test_query_matches_its_statement(results, request, name, folder):
+    expected = run_sql(sql.statement(name), request.getfixturevalue(folder))
+    assert_same_rows(results.pop((name, folder)).result(), expected)
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", WITHOUT_STATEMENT)
+def test_query_gives_no_rows_without_input(results, name, folder):
+    assert results.pop((name, folder)).result() == []
