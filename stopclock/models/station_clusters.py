@@ -12,13 +12,15 @@ from stopclock.operators.stops import served_arrivals
 from stopclock.rules import GOLD_MIN_STOPS
 from stopclock.session import checkpoint
 
-_SHARES = {"on_time": "on_time_share", "minor": "minor_share", "major": "major_share"}
+_SHARE_COLUMNS = {"on_time_share": "on_time", "minor_share": "minor", "major_share": "major"}
 
 
 def delay_profiles(stops: DataFrame, min_stops: int = GOLD_MIN_STOPS) -> DataFrame:
     """The share of each station's served arrivals that falls in each delay band."""
-    band = delay_band("difference_minutes")
-    shares = [F.avg((band == name).cast("int")).alias(share) for name, share in _SHARES.items()]
+    shares = [
+        F.avg((delay_band("difference_minutes") == band).cast("int")).alias(column)
+        for column, band in _SHARE_COLUMNS.items()
+    ]
     return (
         served_arrivals(stops)
         .groupBy("station_code")
@@ -30,8 +32,9 @@ def delay_profiles(stops: DataFrame, min_stops: int = GOLD_MIN_STOPS) -> DataFra
 
 def cluster_stations(profiles: DataFrame, classes: int = 4, seed: int = 0) -> DataFrame:
     """Add a k-means ``cluster_id``, from 0, to the delay profiles."""
-    points = checkpoint(profiles).withColumn("features", array_to_vector(F.array(*_SHARES.values())))
+    points = checkpoint(profiles).withColumn("features", array_to_vector(F.array(*_SHARE_COLUMNS)))
     if points.isEmpty():
         return points.drop("features").withColumn("cluster_id", F.lit(0))
-    model = KMeans(k=classes, seed=seed, predictionCol="cluster_id").fit(points)
+    # The default solver fails if there are fewer distinct points than classes.
+    model = KMeans(k=classes, seed=seed, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stopclock.schemas import INPUT_TABLES
@@ -57,9 +58,25 @@ def odd_dir(odd_rows, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def odd_archive(odd_dir) -> list[dict]:
+    return pq.read_table(f"{odd_dir}/stop_events.parquet").to_pylist()
+
+
+@pytest.fixture(scope="session")
+def sample_archive(sample_dir) -> list[dict]:
+    return pq.read_table(f"{sample_dir}/stop_events.parquet").to_pylist()
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in INPUT_TABLES:
         add_file(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def railway(request) -> tuple[str, list[dict]]:
+    """A data folder, and the rows of its archive."""
+    return tuple(request.getfixturevalue(f"{request.param}_{part}") for part in ("dir", "archive"))
