@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction."""
+"""Connected components, by contracting the graph within each task and then across tasks."""
 
 from __future__ import annotations
 
@@ -6,34 +6,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.session import checkpoint
 
-TASK_MAX_EDGES = 500_000
+# A task contracts at most about this many edges at a time, however large its partition is.
+CHUNK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, task_max_edges: int = TASK_MAX_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge (``src``, ``dst``) links to another with its ``component``.
 
     The label is one of the component's nodes; which one is left open.
 
-    Each pass merges every node into its neighbour of least hash, which shrinks the graph by a
-    constant factor even along long chains. Once the remaining edges are counted to be at most
-    ``task_max_edges``, one task labels that remainder, which saves the last and smallest passes.
+    In each pass the edges are shared out by range, and every task merges the nodes that its own
+    edges connect into one leader. A node that several tasks have seen links their leaders, and
+    those links are the next pass's edges. If neighbours tend to have close ids, one pass leaves
+    almost nothing. If not, drawing leaders at random still shrinks the graph by a constant factor.
     """
-    edges = _distinct_links(edges)
+    labels = edges.select("src", "dst").toDF("node", "component").limit(0)
     merges: list[DataFrame] = []
-    while edges.count() > task_max_edges:
-        leaders = checkpoint(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("src", "dst"):
-            edges = edges.join(leaders.toDF(end, "leader"), end)
-            edges = edges.withColumn(end, F.col("leader")).drop("leader")
-        edges = _distinct_links(edges)
-
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
+    edges = _distinct_links(edges)
+    while not edges.isEmpty():
+        seed = len(merges)
+        drawn = edges.repartitionByRange("src", "dst").withColumns(
+            {"src_draw": _draw("src", seed), "dst_draw": _draw("dst", seed)}
+        )
+        local = checkpoint(drawn.mapInArrow(_contract_chunks, labels.toDF("node", "src").schema))
+        leaders = checkpoint(
+            local.groupBy("node").agg(F.min_by("src", _draw("src", seed)).alias("dst"))
+        )
+        merges.append(leaders.toDF("node", "leader"))
+        edges = _distinct_links(local.join(leaders, "node"))
+
     for leaders in reversed(merges):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -54,31 +60,34 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return checkpoint(links.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node the one of least hash among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    ]
-    return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("best"))
-        .groupBy("node")
-        .agg(F.min("best")["node"].alias("leader"))
-    )
+def _draw(node: str, seed: int) -> Column:
+    """A node's lot in one pass. It is a hash, so a task that is run again draws the same."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= CHUNK_EDGES:
+            yield _contract(pa.concat_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _contract(pa.concat_batches(chunk))
+
 
+def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Union-find: each ``node`` with the one of least draw that these edges connect it to."""
+    ends = pa.concat_arrays([edges["src"], edges["dst"]])
+    by_draw = np.argsort(np.concatenate([edges["src_draw"], edges["dst_draw"]]), kind="stable")
+    encoded = ends.take(by_draw).dictionary_encode()
+    nodes, numbers = encoded.dictionary, np.empty_like(by_draw)
+    numbers[by_draw] = encoded.indices
+    src, dst = np.split(numbers, 2)
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a bounded edge list: hook roots together, then flatten the trees."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = [batch[end] for end in ("src", "dst") for batch in batches]
-    encoded = pa.concat_arrays(ends).dictionary_encode()
-    nodes = encoded.dictionary
-    src, dst = np.split(encoded.indices.to_numpy(), 2)
     root = np.arange(len(nodes))
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "src": nodes.take(root)})

@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import rules
-from stopclock.plans import fetch, layers, overview, reports
+from stopclock.plans import fetch, layers, live, overview, reports
 from stopclock.plans.refresh import STAGES, refresh
 from stopclock.queries import catalog
 from stopclock.session import build_session
@@ -65,6 +65,13 @@ def run_reports(args: argparse.Namespace) -> int:
     return _deliver(reports.report_summary(warehouse), args)
 
 
+def run_live(args: argparse.Namespace) -> int:
+    """Poll the service, store the live board and map, and show the disrupted trains."""
+    warehouse = _warehouse(args)
+    live.refresh_live_views(warehouse, *_service(warehouse.spark, args), args.as_of)
+    return _deliver(warehouse[layout.LIVE_VIEWS["board"]].read().orderBy("board_rank"), args)
+
+
 def run_status(args: argparse.Namespace) -> int:
     """Count what each layer holds."""
     warehouse = _warehouse(args)
@@ -123,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--min-stops", type=int, default=rules.REPORT_MIN_STOPS)
     command.add_argument("--ranking-length", type=int, default=rules.RANKING_LENGTH)
 
+    add("live", run_live, _warehouse_option, _service_options, _output_options)
     add("status", run_status, _warehouse_option, _output_options)
     add("sql", run_sql, _warehouse_option, _output_options).add_argument("statement")
 

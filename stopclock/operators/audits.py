@@ -64,7 +64,7 @@ def orphan_stations(
 def daily_volume(
     bronze: DataFrame, baseline_days: int = BASELINE_DAYS, low_share: float = LOW_VOLUME_SHARE
 ) -> DataFrame:
-    """Each calendar day's trains against the median of the days before: 'ok', 'low' or 'missing'."""
+    """Each calendar day's trains against the median of earlier days: 'ok', 'low' or 'missing'."""
     by_date = Window.orderBy("departure_date")
     loaded = (
         valid_rows(bronze)

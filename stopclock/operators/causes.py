@@ -49,7 +49,7 @@ def with_cause_name(rows: DataFrame, names: CauseNames) -> DataFrame:
 
 
 def dim_cause(stops: DataFrame, names: CauseNames) -> DataFrame:
-    """Every pair of cause codes in use, with its name and how often it is cited, and cited first."""
+    """Every pair of cause codes in use, with its name and how often it is cited or leads."""
     codes = CAUSE.table.names
     cited = (
         stops.select(F.posexplode("causes").alias("position", "cause"))

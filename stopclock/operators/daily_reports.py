@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.functions import measures
 from stopclock.functions.clock import day_of_week, weekday_label
 from stopclock.functions.columns import or_zero
-from stopclock.rules import TARGET_PCT
+from stopclock.operators.stops import commercial_arrivals
+from stopclock.rules import SELECTABLE_THRESHOLDS, TARGET_PCT
 
 
 def dataset_overview(stops: DataFrame) -> DataFrame:
@@ -64,6 +67,36 @@ def daily_trend(daily: DataFrame, target_pct: float = TARGET_PCT) -> DataFrame:
     )
 
 
+def punctuality_by_threshold(
+    stops: DataFrame, thresholds: Sequence[int] = SELECTABLE_THRESHOLDS
+) -> DataFrame:
+    """Each day's punctuality under each threshold, so that choosing one needs no new gold table.
+
+    Arrivals are counted per delay first, and only those counts are repeated per threshold.
+    """
+    on_time = F.when(F.col("difference_minutes") <= F.col("threshold_minutes"), F.col("count"))
+    return (
+        commercial_arrivals(stops)
+        .groupBy("departure_date", "difference_minutes")
+        .count()
+        .withColumn("threshold_minutes", F.explode(F.lit(list(thresholds))))
+        .groupBy("departure_date", "threshold_minutes")
+        .agg(
+            F.sum("count").alias("total_stops"),
+            measures.percentage(or_zero(F.sum(on_time)), F.sum("count")).alias("punctuality_pct"),
+        )
+    )
+
+
+def weekday_volume(daily: DataFrame) -> DataFrame:
+    """The trains run on each day of the week, with the unrounded mean punctuality of its days."""
+    weekday = day_of_week("departure_date").alias("day_of_week")
+    return daily.groupBy(weekday, "day_name", "is_weekend").agg(
+        F.sum("total_trains").alias("total_trains"),
+        (F.avg(measures.tenths("punctuality_pct")) / 10).alias("avg_punctuality"),
+    )
+
+
 def weekday_punctuality(daily: DataFrame) -> DataFrame:
     """Traffic, punctuality and delay per day of the week, as unweighted means of its days."""
 

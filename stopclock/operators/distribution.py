@@ -15,17 +15,21 @@ from stopclock.algorithms.ranking import with_running_total
 from stopclock.functions.columns import or_zero, whole_quotient
 from stopclock.functions.measures import exact_percentage
 from stopclock.operators.stops import measured_arrivals
-from stopclock.rules import DISTRIBUTION_RANGE
+from stopclock.rules import DISTRIBUTION_RANGE, SELECTABLE_THRESHOLDS
+from stopclock.schemas import JOURNEY_KEY
+
+
+def trimmed_delays(stops: DataFrame, within: tuple[int, int] = DISTRIBUTION_RANGE) -> DataFrame:
+    """The measured arrivals whose ``delay_minutes`` is known and no outlier."""
+    delay = F.col("difference_minutes")
+    kept = measured_arrivals(stops).filter(delay.between(*within))
+    return kept.select(*JOURNEY_KEY, "station_code", delay.alias("delay_minutes"))
 
 
 def delay_counts(stops: DataFrame, within: tuple[int, int] = DISTRIBUTION_RANGE) -> DataFrame:
     """The number of measured ``arrivals`` per ``delay_minutes``, without outliers."""
-    return (
-        measured_arrivals(stops)
-        .filter(F.col("difference_minutes").between(*within))
-        .groupBy(F.col("difference_minutes").alias("delay_minutes"))
-        .agg(F.count("*").alias("arrivals"))
-    )
+    delays = trimmed_delays(stops, within)
+    return delays.groupBy("delay_minutes").agg(F.count("*").alias("arrivals"))
 
 
 def delay_histogram(counts: DataFrame, bins: int = 50) -> DataFrame:
@@ -61,7 +65,9 @@ def delay_cdf(counts: DataFrame) -> DataFrame:
     )
 
 
-def delay_summary(counts: DataFrame, thresholds: Sequence[int] = range(1, 11)) -> DataFrame:
+def delay_summary(
+    counts: DataFrame, thresholds: Sequence[int] = SELECTABLE_THRESHOLDS
+) -> DataFrame:
     """The late share under each threshold, with the exact median and 95th percentile."""
     delay, arrivals = F.col("delay_minutes"), F.col("arrivals")
     late = [

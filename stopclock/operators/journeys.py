@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import first_per_key
+from stopclock.functions.clock import local_instant
 from stopclock.functions.columns import ColumnOrName, or_zero
 from stopclock.functions.timetable import first_of, last_of
+from stopclock.operators.stops import FILE_ORDER
 from stopclock.rules import ARRIVAL, DEPARTURE
 from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
 
@@ -26,6 +28,18 @@ LOAD_KEY = (*JOURNEYS_BY_DAY, "ingested_at")
 _BLOCK_ROWS = 256
 
 
+def as_archive(file_rows: DataFrame) -> DataFrame:
+    """Bronze rows converted from staged files, as an archive that the route analyses can read.
+
+    Files carry no time of loading. Each journey's last document becomes its only load, dated to
+    the end of its file's day.
+    """
+    *document, _ = FILE_ORDER
+    loaded_at = local_instant(F.date_add("file_date", 1), hour=0)
+    numbered = file_rows.filter(F.col("train_number").isNotNull())
+    return of_latest_load(numbered, document).withColumn("ingested_at", loaded_at)
+
+
 def is_placed() -> Column:
     """Whether a row is part of a route: it has a station and a position."""
     return F.col("station_code").isNotNull() & F.col("stop_seq").isNotNull()
@@ -57,9 +71,9 @@ def summarise_journeys(archive: DataFrame, **measures: Column) -> DataFrame:
     return first_per_key(summaries, JOURNEYS_BY_DAY, [F.desc("ingested_at")])
 
 
-def of_latest_load(parts: DataFrame) -> DataFrame:
-    """Of aggregates over parts of loads, those that belong to their journey's latest load."""
-    newest_first = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy(F.desc("ingested_at"))
+def of_latest_load(parts: DataFrame, load_order: Sequence[str] = ("ingested_at",)) -> DataFrame:
+    """Of distinct parts of loads, those that belong to their journey's latest load."""
+    newest_first = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy(*map(F.desc, load_order))
     return parts.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
 
 

@@ -1,4 +1,4 @@
-"""What the live map draws: train markers, their clusters, and the routes of long-distance trains."""
+"""What the live map draws: train markers, their clusters and long-distance routes."""
 
 from __future__ import annotations
 

@@ -13,7 +13,6 @@ from stopclock.algorithms.pagerank import pagerank
 from stopclock.algorithms.paths import shortest_paths
 from stopclock.algorithms.ranking import lower_median, with_running_total
 from stopclock.functions import clock
-from stopclock.functions.labels import train_key
 from stopclock.operators.journeys import journey_rows, legs, measured_delay
 from stopclock.operators.stops import is_served, measured_arrivals
 from stopclock.rules import LATE_ABOVE_MINUTES, STOP_TYPES
@@ -171,7 +170,9 @@ def knock_on_chains(stops: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) ->
     late = checkpoint(
         measured_arrivals(stops)
         .filter("is_late")
-        .select(*JOURNEY_KEY, train_key().alias("journey"), "station_code", "actual_time")
+        .select(*JOURNEY_KEY, "station_code", "actual_time")
+        # With the date in front, linked journeys have close ids and mostly meet in one task.
+        .withColumn("journey", F.concat_ws("_", *JOURNEYS_BY_DAY))
     )
     spans = slot_spans(
         late, ["station_code"], "actual_time", within_seconds, F.min("journey").alias("member")

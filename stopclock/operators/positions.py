@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.asof import asof_join
@@ -93,7 +93,7 @@ def trip_stats(positions: DataFrame) -> DataFrame:
 
 def _join_stretches(stretches: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Join each key's stretches of trace into one, adding the steps from one to the next."""
-    in_order: WindowSpec = Window.partitionBy(key).orderBy(order)
+    in_order = Window.partitionBy(key).orderBy(order)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     linked = stretches.withColumns(
         {

@@ -66,17 +66,21 @@ def station_daily(stops: DataFrame, station_code: str | None = None) -> DataFram
     )
 
 
+def arrival_counts(stops: DataFrame) -> DataFrame:
+    """Each station's measured arrivals, cancelled and non-commercial ones included."""
+    return _count_per_station(measured_arrivals(stops))
+
+
 def arrival_preview(
     stops: DataFrame, station_code: str | None = None, length: int = 10
 ) -> DataFrame:
     """Each station's earliest measured arrivals, beside the number of all of them."""
     shown = [*STOP_KEY, "difference_minutes", "is_late"]
     arrivals = checkpoint(measured_arrivals(at_station(stops, station_code)).select(shown))
-    totals = arrivals.groupBy("station_code").agg(F.count("*").alias("station_arrivals"))
     earliest = top_per_key(
         arrivals, ["station_code"], ["departure_date", "train_number"], length, "preview_rank"
     )
-    return earliest.join(totals, "station_code").select(
+    return earliest.join(_count_per_station(arrivals), "station_code").select(
         "station_code",
         "preview_rank",
         stop_id().alias("stop_id"),
@@ -107,3 +111,7 @@ def hourly_profile(stops: DataFrame) -> DataFrame:
     traffic = F.col("arrivals") + F.col("departures")
     all_day = F.sum(traffic).over(Window.partitionBy("station_code", "is_weekend"))
     return hours.withColumn("share_pct", measures.exact_percentage(traffic, all_day))
+
+
+def _count_per_station(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("station_code").agg(F.count("*").alias("station_arrivals"))

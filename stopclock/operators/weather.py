@@ -61,16 +61,18 @@ def weather_punctuality(
 ) -> DataFrame:
     """Punctuality per station and kind of weather, by the latest reading before each arrival."""
     temperature, precipitation = finite("temperature_c"), finite("precipitation_mm")
+    is_freezing = F.min_by(temperature, "sensor_id") < 0
+    is_wet = F.min_by(precipitation, "sensor_id") > 0
     kind = (
-        F.when((temperature < 0) & (precipitation > 0), "snowfall")
-        .when(temperature < 0, "frost")
-        .when(precipitation > 0, "rain")
+        F.when(is_freezing & is_wet, "snowfall")
+        .when(is_freezing, "frost")
+        .when(is_wet, "rain")
         .otherwise("dry")
     )
     conditions = (
         readings.filter(temperature.isNotNull() & precipitation.isNotNull())
         .groupBy("station_code", "observed_at")
-        .agg(F.min_by(kind, "sensor_id").alias("weather"))
+        .agg(kind.alias("weather"))
     )
     arrivals = served_arrivals(stops).select(
         "station_code", "actual_time", "difference_minutes", "is_late"

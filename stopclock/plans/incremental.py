@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import utc_date
-from stopclock.functions.columns import or_zero
 from stopclock.operators import gold, stops
 from stopclock.schemas import STOP_KEY, STOPS_BY_DAY
 from stopclock.sources import layout
@@ -31,7 +30,7 @@ MERGED_COLUMNS = (
 
 
 class Batch(NamedTuple):
-    """The loads after one time and up to another, in epoch microseconds, and the dates they touch."""
+    """The loads between two times, in epoch microseconds, and the dates that they touch."""
 
     month: date | None
     after: int | None

@@ -52,12 +52,10 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, summaries).toDF(*columns)
 
 
-def preview(table: Table, columns: Sequence[str], length: int = 8) -> DataFrame:
-    """The first rows of a table by those of ``columns`` that it has; of a daily one, its newest day."""
-    is_daily = table.spec.day and not table.spec.monthly
-    rows = table.read(table.days()[-1:] if is_daily else None)
+def preview(rows: DataFrame, columns: Sequence[str], length: int = 8) -> DataFrame:
+    """The first few rows in the order of ``columns``, showing those of them that the rows have."""
     present = [name for name in columns if name in rows.columns]
-    return rows.select(present).orderBy(present).limit(length)
+    return rows.select(present).orderBy(*map(F.asc_nulls_last, present)).limit(length)
 
 
 def _stored(table: Table) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from stopclock.operators import daily_reports, gold, station_reports
 from stopclock.operators.stops import commercial_arrivals
 from stopclock.rules import RANKING_LENGTH, REPORT_MIN_STOPS
 from stopclock.schemas import STOP_KEY
-from stopclock.session import checkpoint, checkpoint_together, run_together
+from stopclock.session import checkpoint, checkpoint_together
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse
 
@@ -55,10 +55,7 @@ def refresh_reports(
         "best": rankings.filter(F.col("ranking") == "best"),
         "worst": rankings.filter(F.col("ranking") == "worst"),
     }
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse[layout.REPORTS[name]].replace, rows) for name, rows in datasets.items()),
-    )
+    warehouse.replace_all({layout.REPORTS[name]: rows for name, rows in datasets.items()})
 
 
 def report_summary(warehouse: Warehouse) -> DataFrame:

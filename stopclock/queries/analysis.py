@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.operators import causes, network, routes, trains, weather
+from stopclock.operators import causes, forecasts, network, routes, trains, weather
 from stopclock.queries import inputs
 from stopclock.sources import layout
 from stopclock.sources.inputs import read_table
@@ -66,6 +66,11 @@ def delay_by_cause(
     return inputs.or_scratch(spark, warehouse)[layout.GOLD_CAUSES].replace(rows).publish()
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's forecast delays miss the outcome, by how far ahead they were made."""
+    return forecasts.forecast_accuracy(inputs.archive(spark, data_dir))
+
+
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How frost, precipitation and snow go with late arrivals at each station."""
     readings = read_table(spark, data_dir, "weather_readings")

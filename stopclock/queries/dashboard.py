@@ -41,12 +41,29 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_reports.daily_trend(inputs.gold_daily(spark, data_dir))
 
 
+def punctuality_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily punctuality under each late threshold from 1 to 10 minutes."""
+    return daily_reports.punctuality_by_threshold(inputs.current_arrivals(spark, data_dir))
+
+
+def weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trains run on each day of the week."""
+    return daily_reports.weekday_volume(inputs.gold_daily(spark, data_dir))
+
+
 def weekday_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, punctuality and delay by day of the week."""
     weekdays = daily_reports.weekday_punctuality(inputs.gold_daily(spark, data_dir))
     return weekdays.drop("total_stops", "on_time_stops")
 
 
+def eligible_stations(
+    spark: SparkSession, data_dir: str, min_stops: int = REPORT_MIN_STOPS
+) -> DataFrame:
+    """The gold rows of the stations with enough arrivals to be reported, on the map or not."""
+    return station_reports.eligible_stations(inputs.gold_stations(spark, data_dir), min_stops)
+
+
 def station_map(spark: SparkSession, data_dir: str, min_stops: int = REPORT_MIN_STOPS) -> DataFrame:
     """The stations of the punctuality map, ranked from the most punctual."""
     return station_reports.station_map(inputs.gold_stations(spark, data_dir), min_stops).select(
@@ -97,6 +114,11 @@ def station_daily(spark: SparkSession, data_dir: str, station_code: str | None =
     return station_reports.station_daily(arrivals, station_code).drop("on_time_stops")
 
 
+def station_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of all measured arrivals at each station."""
+    return station_reports.arrival_counts(inputs.current_arrivals(spark, data_dir))
+
+
 def station_arrival_preview(
     spark: SparkSession, data_dir: str, station_code: str | None = None
 ) -> DataFrame:
@@ -109,6 +131,11 @@ def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_reports.hourly_profile(inputs.current_outcomes(spark, data_dir))
 
 
+def trimmed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arrival's delay, without the outliers that the charts leave out."""
+    return distribution.trimmed_delays(inputs.current_arrivals(spark, data_dir))
+
+
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delays in fifty equal bins, without outliers."""
     counts = distribution.delay_counts(inputs.current_arrivals(spark, data_dir), HISTOGRAM_RANGE)
@@ -122,6 +149,6 @@ def delay_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and 95th percentile delay, and the late share for thresholds of 1 to 10 minutes."""
+    """The median and 95th percentile delay, and the late share under each threshold."""
     counts = distribution.delay_counts(inputs.current_arrivals(spark, data_dir))
     return distribution.delay_summary(counts)

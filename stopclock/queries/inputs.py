@@ -63,5 +63,6 @@ def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def cause_names(spark: SparkSession, data_dir: str) -> CauseNames:
     """The two code lists that name causes."""
     return CauseNames(
-        read_table(spark, data_dir, "cause_categories"), read_table(spark, data_dir, "cause_details")
+        read_table(spark, data_dir, "cause_categories"),
+        read_table(spark, data_dir, "cause_details"),
     )

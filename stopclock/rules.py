@@ -4,6 +4,9 @@
 LATE_ABOVE_MINUTES = 3
 TARGET_PCT = 90
 
+# The thresholds, in minutes, that a reader of the dashboard may choose instead.
+SELECTABLE_THRESHOLDS = range(1, 11)
+
 # Arrivals that a station needs to enter the gold table, and to be shown in reports.
 GOLD_MIN_STOPS = 10
 REPORT_MIN_STOPS = 50

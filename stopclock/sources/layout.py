@@ -65,7 +65,7 @@ REJECTED_STOPS = TableSpec("audit", "rejected_stops")
 GATE_VIOLATIONS = TableSpec("audit", "gate_violations", day="departure_date", monthly=True)
 CHECK_RESULTS = TableSpec("audit", "check_results")
 
-# The current snapshot of each undated feed, and the data sets behind the dashboard.
+# The current snapshot of each undated feed, and the data sets behind the dashboard's pages.
 SNAPSHOTS = {
     feed: TableSpec("staging", f"snapshot_{feed}", file_format="json")
     for feed in schemas.SNAPSHOT_RECORDS
@@ -74,9 +74,13 @@ REPORTS = {
     dataset: TableSpec("reports", f"report_{dataset}")
     for dataset in ("daily", "weekday", "station_daily", "stations", "map", "best", "worst")
 }
+LIVE_VIEWS = {
+    view: TableSpec("reports", f"live_{view}") for view in ("board", "status", "markers", "routes")
+}
 
 ALL_TABLES = (
     *[spec for spec in globals().values() if isinstance(spec, TableSpec)],
     *SNAPSHOTS.values(),
     *REPORTS.values(),
+    *LIVE_VIEWS.values(),
 )

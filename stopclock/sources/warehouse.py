@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopclock.functions.columns import ColumnOrName, as_column
-from stopclock.session import shared_folder
+from stopclock.session import run_together, shared_folder
 from stopclock.sources.folders import Folder
 
 Days = Collection[date | None]
@@ -91,6 +92,10 @@ class Table:
             return self._load([self.path])
         return self._load_folders(self._stored_folders(days)).filter(on_days(self.spec.day, days))
 
+    def read_newest(self) -> DataFrame:
+        """The rows in the newest folder of a table that is laid out by day."""
+        return self._load_folders(self._stored_folders(self.days()[-1:]))
+
     def publish(self) -> DataFrame:
         """Make the current content readable in SQL under the table's name, and return it."""
         rows = self.read()
@@ -210,6 +215,11 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def replace_all(self, contents: Mapping[TableSpec, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        writes = [partial(self[spec].replace, rows) for spec, rows in contents.items()]
+        run_together(self.spark, *writes)
+
     def publish(self, specs: Iterable[TableSpec]) -> None:
         """Make those of the tables that are stored readable in SQL, each under its name."""
         for table in (self[spec] for spec in specs):

@@ -34,7 +34,8 @@ def store_pushed_reports(
         .withColumn("event_day", F.when(is_readable, utc_date("observed_at")))
         .drop("message")
     )
-    return start(warehouse, "push_feed", rows, warehouse[layout.PUSHED_POSITIONS].write_batch, every)
+    stored = warehouse[layout.PUSHED_POSITIONS]
+    return start(warehouse, "push_feed", rows, stored.write_batch, every)
 
 
 def maintain_latest_positions(

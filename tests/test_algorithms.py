@@ -8,9 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.algorithms import ranking
+from stopclock.algorithms import components, ranking
 from stopclock.algorithms.asof import asof_join
-from stopclock.algorithms.components import connected_components
 from stopclock.algorithms.intervals import find_runs, slot_spans, with_session
 from stopclock.algorithms.nearest import with_nearest_site
 from stopclock.algorithms.pagerank import pagerank
@@ -75,7 +74,8 @@ def test_asof_join(dice, max_age):
 def test_runs_are_stitched_across_hours(dice, max_gap):
     rows, time, state, run = [], 0, None, 0
     for _ in range(400):
-        step, next_state = dice.choice((60, 600, 600, 601, 9000)), dice.choice([state] * 8 + [1, None])
+        step = dice.choice((60, 600, 600, 601, 9000))
+        next_state = dice.choice([state] * 8 + [1, None])
         run += next_state != state or step > (max_gap or math.inf)
         time, state = time + step, next_state
         rows.append((after(time), state, run))
@@ -99,15 +99,29 @@ def test_a_session_ends_only_at_a_longer_gap(dice):
     assert values(found, "start") == [after(time) for time in starts]
 
 
-@pytest.mark.parametrize("task_max_edges", [0, 40, 1000])
-def test_connected_components(dice, task_max_edges):
+@pytest.fixture(params=["few tasks", "many tasks", "small chunks"])
+def any_partitioning(spark, monkeypatch, request):
+    settings = {
+        "many tasks": {"spark.sql.adaptive.coalescePartitions.enabled": False},
+        "small chunks": {"spark.sql.execution.arrow.maxRecordsPerBatch": 20},
+    }.get(request.param, {})
+    monkeypatch.setattr(components, "CHUNK_EDGES", 40)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_connected_components(dice, any_partitioning):
     chain = list(pairwise(dice.sample(range(100), 100)))
     star = [(100, leaf) for leaf in range(101, 150)]
     scattered = [tuple(dice.sample(range(200, 260), 2)) for _ in range(30)]
     edges = chain + star + scattered * 2
-    labels = values(connected_components(frame(edges, "src int, dst int"), task_max_edges))
+    labels = values(components.connected_components(frame(edges, "src int, dst int")))
     groups = brute_force.grouped(labels, lambda label: label[1]).values()
-    assert {frozenset(node for node, _ in group) for group in groups} == brute_force.components(edges)
+    found = {frozenset(node for node, _ in group) for group in groups}
+    assert found == brute_force.components(edges)
     assert len(labels) == len(dict(labels))
 
 
@@ -138,7 +152,8 @@ def test_nearest_site_anywhere_on_the_globe(dice):
         return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
     def nearest(place):
-        chord, site = min((math.dist(direction(place), direction(s)), n) for n, s in enumerate(sites))
+        chords = [math.dist(direction(place), direction(site)) for site in sites]
+        chord, site = min(chords), np.argmin(chords)
         return site, pytest.approx(2 * 6371 * math.asin(chord / 2), abs=1e-6)
 
     sites = [make() for make in [anywhere] * 20 + [in_town] * 40] + [(10.0, -179.9)]

@@ -39,7 +39,8 @@ UNSOUND = {
 def test_a_file_with_any_flaw_is_rejected_whole():
     texts = [*UNSOUND.values(), SOUND, "[]", json.dumps([document(on=None, novel={"a": 1}), {}])]
     parsed = bronze.parse_journey_files(files(*(staged(DAY, t, n) for n, t in enumerate(texts))))
-    assert [row[1:] for row in values(bronze.file_report(parsed), "feed_id", "status", "records")] == [
+    report = values(bronze.file_report(parsed), "feed_id", "status", "records")
+    assert [row[1:] for row in report] == [
         *[("rejected", None)] * len(UNSOUND),
         ("converted", 1),
         ("converted", 0),
@@ -48,7 +49,7 @@ def test_a_file_with_any_flaw_is_rejected_whole():
 
 
 def test_only_the_exact_name_of_a_real_day_is_read():
-    names = ["trains_2024-02-30.json", "trains_2024-03-15.json.bak", "trains_.json", "stations.json"]
+    names = ["trains_2024-02-30.json", f"trains_{DAY}.json.bak", "trains_.json", "stations.json"]
     parsed = bronze.parse_journey_files(files(*(staged(name, SOUND) for name in names)))
     assert values(parsed, "status") == ["skipped"] * len(names)
 
@@ -72,7 +73,8 @@ def test_flattening_keeps_both_cancellation_flags_and_stopless_journeys():
 
 def test_bronze_is_zstd_parquet_by_day_with_its_nested_fields(warehouse):
     journey = document()
-    journey["timeTableRows"][0] |= {"causes": [{"categoryCode": "A"}], "trainReady": {"source": "X"}}
+    nested = {"causes": [{"categoryCode": "A"}], "trainReady": {"source": "X"}}
+    journey["timeTableRows"][0] |= nested
     stored = jobs.convert_journey_files(warehouse, files(staged(DAY, [journey])))
 
     (file,) = data_files(stored.path)

@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stopclock.cli import main
+from stopclock.operators.journeys import as_archive
+from stopclock.operators.routes import route_punctuality
 from stopclock.plans import overview
 from stopclock.sources import layout
 from stopclock.sources.warehouse import MissingTableError, Warehouse
@@ -86,10 +88,16 @@ def test_reports_take_the_stop_floor(loaded, output_of):
 
 
 def test_a_preview_shows_the_newest_day_and_skips_absent_columns(loaded):
-    shown = overview.preview(loaded[layout.BRONZE_STOPS], ["file_date", "absent", "station_code"], 1)
+    newest = loaded[layout.BRONZE_STOPS].read_newest()
+    shown = overview.preview(newest, ["file_date", "absent", "station_code"], length=1)
     assert values(shown) == [(day(1), "AAA")]
 
 
+def test_the_route_analyses_read_converted_bronze(loaded):
+    found = route_punctuality(as_archive(loaded[layout.BRONZE_STOPS].read()))
+    assert values(found, "origin", "destination", "arrived") == [("AAA", "BBB", 11)]
+
+
 def test_checks_fail_the_run_until_it_is_restarted_at_the_broken_stage(loaded, service):
     daily = loaded[layout.GOLD_DAILY]
     sound = values(daily.read())

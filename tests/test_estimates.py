@@ -15,7 +15,8 @@ from tests.comparing import records, values
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, railway):
     data_dir, rows = railway
-    timed = [r for r in brute_force.arrivals(rows) if brute_force.is_served(r) and r["scheduled_time"]]
+    served = filter(brute_force.is_served, brute_force.arrivals(rows))
+    timed = [row for row in served if row["scheduled_time"]]
     delays = {
         code: sorted((row["actual_time"] - row["scheduled_time"]).total_seconds() for row in group)
         for code, group in brute_force.grouped(timed, lambda row: row["station_code"]).items()

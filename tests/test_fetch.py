@@ -5,12 +5,12 @@ from datetime import timedelta
 
 import pytest
 
-from stopclock.plans import fetch, landing
+from stopclock.plans import fetch, landing, live
 from stopclock.sources import layout
 from stopclock.sources.inputs import read_table
 from stopclock.sources.service import SNAPSHOT_RESOURCES, FeedService, RecordedService
 from stopclock.sources.transport import Request, RequestPolicy, Response
-from tests.builders import DAY, answers, at, day, files, frame, poll, polls, staged, table
+from tests.builders import DAY, answers, at, day, document, files, frame, poll, polls, staged, table
 from tests.comparing import assert_same_rows, data_files, records, values
 
 NOW = at("12:00", day(3))
@@ -95,20 +95,32 @@ def test_landing_a_day_again_replaces_only_that_day(warehouse):
     assert values(landed, "feed_date", "train_number") == [(DAY, 2), (day(1), 1)]
 
 
-def snapshot_pages(station_code: str, failing: str):
+def live_service(station_code: str = "AAA", failing: str | None = None):
+    """A service with one late train under way, at which one feed may fail, and its feeds."""
+    journey = document(trainType="IC")
+    journey["timeTableRows"][0]["differenceInMinutes"] = 12
+    journey["timeTableRows"][0]["causes"] = [{"categoryCode": "A"}]
+    journey["timeTableRows"][1]["actualTime"] = None
+    listing = {"stationShortCode": station_code, "stationName": "Aala", "countryCode": "FI"}
     bodies = {
-        "stations": [{"stationShortCode": station_code}],
+        "journeys": [journey],
+        "stations": [listing | {"latitude": 60, "longitude": 25}],
         "positions": [{"trainNumber": 1, "location": {"coordinates": [25, 60]}}],
         "cause_categories": [{"categoryCode": "A", "categoryName": "Track"}],
     }
     feed_of = {resource: feed for feed, resource in SNAPSHOT_RESOURCES.items()}
+    feed_of[f"trains/{DAY}"] = "journeys"
 
     def transport(request: Request) -> Response:
         feed = feed_of[request.resource]
         return Response(500) if feed == failing else Response(200, json.dumps(bodies.get(feed, [])))
 
     service = FeedService(transport, RequestPolicy(lanes=1, sleep=lambda seconds: None))
-    return landing.fetch_snapshots(service, frame([(1,)], "feed_id long"))
+    return service, frame([(1,)], "feed_id long")
+
+
+def snapshot_pages(station_code: str, failing: str):
+    return landing.fetch_snapshots(*live_service(station_code, failing))
 
 
 def test_snapshots_survive_a_failed_cause_feed_but_not_a_failed_position_feed(warehouse):
@@ -122,3 +134,18 @@ def test_snapshots_survive_a_failed_cause_feed_but_not_a_failed_position_feed(wa
     assert values(landing.landed_cause_names(warehouse).categories) == [("A", "Track")]
     kept = warehouse[layout.SNAPSHOTS["positions"]].read()
     assert values(kept, "geo_location.coordinates") == [[25, 60]]
+
+
+def test_one_poll_fills_the_live_views_and_a_failed_one_leaves_the_status_unknown(warehouse):
+    def shown(view: str, *columns: str) -> list:
+        return values(warehouse[layout.LIVE_VIEWS[view]].read(), *columns)
+
+    live.refresh_live_views(warehouse, *live_service(), as_of=at("07:00"))
+    assert shown("board", "label", "cause", "origin") == [("IC1", "Track", "Aala")]
+    assert shown("status", "status") == ["warning"]
+    assert shown("markers", "label", "destination", "arrival") == [("IC1", "BBB", "10:00")]
+    assert shown("routes", "station_name", "time_text") == [("Aala", "08:00 (+12 min)")]
+
+    live.refresh_live_views(warehouse, *live_service(failing="journeys"), as_of=at("07:02"))
+    assert (shown("board"), shown("status", "status")) == ([], ["unknown"])
+    assert shown("markers", "label") == ["1"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.functions import bitmaps, clock, geo, labels, measures, timetable
-from tests.builders import at, evaluate, frame
+from tests.builders import DAY, at, evaluate, frame
 from tests.comparing import only, values
 
 
@@ -48,7 +48,7 @@ def test_ratios_round_exact_halves_up():
 
 def test_keys_and_labels():
     rows = frame(
-        [(29, date(2024, 3, 15), "AAA", "ARRIVAL", "IC"), (7, date(2024, 3, 15), "AAA", None, None)],
+        [(29, DAY, "AAA", "ARRIVAL", "IC"), (7, DAY, "AAA", None, None)],
         "train_number long, departure_date date, station_code string, stop_type string,"
         " train_type string",
     )
@@ -67,8 +67,10 @@ def test_bands():
 
 def test_stop_time_text_has_a_plus_only_for_a_delay():
     text = labels.stop_time_text(F.lit("10:31"), F.lit("10:35"), "x")
-    assert evaluate(text, [4, 0, -1], "int") == ["10:35 (+4 min)", "10:35 (0 min)", "10:35 (-1 min)"]
-    assert evaluate(labels.stop_time_text(F.lit("10:31"), "x", F.lit(4)), [None], "string") == ["10:31"]
+    passed = evaluate(text, [4, 0, -1], "int")
+    assert passed == ["10:35 (+4 min)", "10:35 (0 min)", "10:35 (-1 min)"]
+    upcoming = labels.stop_time_text(F.lit("10:31"), "x", F.lit(4))
+    assert evaluate(upcoming, [None], "string") == ["10:31"]
 
 
 def test_great_circle_distance():

@@ -61,7 +61,11 @@ def test_the_cause_comes_from_the_last_record_that_has_one():
 
 @pytest.mark.parametrize(
     "categories, details, expected",
-    [({"A": "Track"}, {"A1": "Points"}, "Points"), ({"A": "Track"}, {"A1": ""}, "Track"), ({}, {}, "")],
+    [
+        ({"A": "Track"}, {"A1": "Points"}, "Points"),
+        ({"A": "Track"}, {"A1": ""}, "Track"),
+        ({}, {}, ""),
+    ],
 )
 def test_a_cause_name_falls_back_from_detail_to_category(categories, details, expected):
     states = running(10, causes=[cause("A", "A1")])
@@ -108,7 +112,8 @@ def test_markers_use_the_latest_report_and_that_days_journey():
 
 
 def test_a_route_has_the_first_passenger_row_at_each_drawable_station():
-    places = stations(station("AAA"), station("BBB"), station("ZER", lat=0.0), station("END", lat=61.0))
+    latitudes = {"AAA": 60.0, "BBB": 60.5, "ZER": 0.0, "END": 61.0}
+    places = stations(*(station(code, lat=lat) for code, lat in latitudes.items()))
     rows = [
         passed("AAA", 4),
         passed("AAA", 20),
@@ -135,7 +140,8 @@ def test_standing_trains_can_be_hidden():
 def test_clusters_follow_chains_of_cells_and_split_on_zooming_in():
     places = [25.0, 25.3, 25.6, 27.0]
     traces = reports(*(report(n, train_number=n, lon=lon) for n, lon in enumerate(places)))
-    clusters = values(live_map.marker_clusters(traces, [4, 16]), "zoom", "train_number", "cluster_id")
+    found = live_map.marker_clusters(traces, zooms=[4, 16])
+    clusters = values(found, "zoom", "train_number", "cluster_id")
     assert [cluster for *_, cluster in clusters] == [0, 0, 0, 3, 0, 1, 2, 3]
 
 

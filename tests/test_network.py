@@ -48,7 +48,8 @@ def test_earliest_arrivals(spark, railway):
     routes = brute_force.routes(events)
     ((hub, _),) = Counter(row["station_code"] for route in routes for row in route).most_common(1)
     expected = []
-    for day, journeys in brute_force.grouped(routes, lambda rows: rows[0]["departure_date"]).items():
+    days = brute_force.grouped(routes, lambda rows: rows[0]["departure_date"])
+    for day, journeys in days.items():
         rides = [
             (on["station_code"], on["actual_time"], off["station_code"], off["actual_time"])
             for route in journeys
@@ -61,7 +62,8 @@ def test_earliest_arrivals(spark, railway):
         best = {}
         for taken in count(1):
             before = dict(best)
-            ready = {code: came + timedelta(minutes=5) for code, (came, _) in best.items()} | opening
+            ready = {code: came + timedelta(minutes=5) for code, (came, _) in best.items()}
+            ready |= opening
             for start, left, end, came in rides:
                 if start in ready and left >= ready[start]:
                     best[end] = min(best.get(end, (came, taken)), (came, taken))

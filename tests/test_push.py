@@ -48,5 +48,6 @@ def test_a_restarted_subscription_goes_on_where_it_stopped(warehouse):
         subscription = store_pushed_reports(warehouse, flaky_feed(channels), "100 milliseconds")
         subscription.processAllAvailable()
         subscription.stop()
-    stored = values(warehouse[layout.PUSHED_POSITIONS].read(), "report_id", "event_day", "unreadable")
+    reports = warehouse[layout.PUSHED_POSITIONS].read()
+    stored = values(reports, "report_id", "event_day", "unreadable")
     assert stored == [(None, None, "no report"), *((number, DAY, None) for number in range(1, 7))]

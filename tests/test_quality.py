@@ -64,7 +64,8 @@ def test_sound_data_passes_all_declared_checks():
 
 def test_a_failing_day_keeps_what_was_published(warehouse):
     days = [day(offset) for offset in range(4)]
-    quality.publish_valid_days(warehouse, archive(*(arrival("OLD", departure_date=on) for on in days)))
+    first_load = [arrival("OLD", departure_date=on) for on in days]
+    quality.publish_valid_days(warehouse, archive(*first_load))
     faults = [{"stop_type": None}, {"stop_type": "arrival"}, {"train_type": "S"}]
     reload = [arrival("NEW", departure_date=on) for on in days] + [
         arrival("NEW", departure_date=on, ingested_at=CORRECTED_AT, **fault)
@@ -105,7 +106,8 @@ def test_the_star_survives_empty_input_and_a_broken_key(warehouse):
 def test_only_a_current_delay_beyond_the_bounds_is_implausible(monkeypatch, broadcast_max_rows):
     monkeypatch.setattr(stops, "BROADCAST_MAX_ROWS", broadcast_max_rows)
     correction = arrival(delay=5, train_number=4, ingested_at=CORRECTED_AT)
-    found = audits.implausible_delays(archive(*trains_arriving([-61, -60, 600, 601, 999]), correction))
+    rows = archive(*trains_arriving([-61, -60, 600, 601, 999]), correction)
+    found = audits.implausible_delays(rows)
     assert values(found, "clock_minutes", "violation") == [(-61, "too_early"), (601, "too_late")]
 
 

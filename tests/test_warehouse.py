@@ -34,7 +34,8 @@ def test_replacing_days_empties_those_without_rows_and_keeps_the_rest(warehouse,
     days = [None, DAY, day(1), day(40), day(80)]
     table = warehouse[spec].replace(rows(*((on, "old") for on in days)))
     table.replace_days(rows((DAY, "new"), (day(2), "new")), [None, DAY, day(2), day(40)])
-    assert values(table.read()) == [(DAY, "new"), (day(1), "old"), (day(2), "new"), (day(80), "old")]
+    assert dict(values(table.read())) == {DAY: "new", day(1): "old", day(2): "new", day(80): "old"}
+    assert table.read().count() == 4
     assert values(table.read([day(1), day(200)])) == [(day(1), "old")]
 
 
