@@ -10,7 +10,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import rules
-from stopclock.plans import fetch, layers, live, overview, reports
+from stopclock.plans import bronze, fetch, layers, live, overview, reports
 from stopclock.plans.refresh import STAGES, refresh
 from stopclock.queries import catalog
 from stopclock.session import build_session
@@ -41,13 +41,20 @@ def run_refresh(args: argparse.Namespace) -> int:
     return FAILURE if verdict and not verdict.passed else SUCCESS
 
 
+def run_refetch(args: argparse.Namespace) -> int:
+    """Fetch one day anew, fresh or not, and convert it to bronze. Fails if a feed does."""
+    warehouse, day = _warehouse(args), args.day or fetch.yesterday(args.as_of)
+    report = fetch.fetch_days(warehouse, *_service(warehouse.spark, args), [day], args.as_of)
+    bronze.convert_journey_files(warehouse, warehouse[layout.STAGED_FILES].read([day]))
+    return _fetch_status(report)
+
+
 def run_backfill(args: argparse.Namespace) -> int:
     """Fetch the days of a long range that staging lacks. Fails if some are still missing."""
     warehouse = _warehouse(args)
     service, feeds = _service(warehouse.spark, args)
     days = fetch.day_range(args.first_day, args.last_day or fetch.yesterday(args.as_of))
-    report = fetch.backfill(warehouse, service, feeds, days, args.as_of)
-    return SUCCESS if report.filter(report.outcome != LANDED).isEmpty() else FAILURE
+    return _fetch_status(fetch.backfill(warehouse, service, feeds, days, args.as_of))
 
 
 def run_import(args: argparse.Namespace) -> int:
@@ -87,10 +94,14 @@ def run_sql(args: argparse.Namespace) -> int:
 
 def run_query(args: argparse.Namespace) -> int:
     """Run a ready-made query over a folder of input tables."""
-    spark, query = _session(args), catalog.QUERIES[args.name]
+    query = catalog.QUERIES[args.name]
+    try:
+        options = catalog.parse_options(query, dict(args.set))
+    except ValueError as problem:
+        raise SystemExit(f"{args.name}: {problem}") from problem
     if args.warehouse and catalog.stores_tables(query):
-        return _deliver(query(spark, args.data, warehouse=Warehouse(spark, args.warehouse)), args)
-    return _deliver(query(spark, args.data), args)
+        options["warehouse"] = _warehouse(args)
+    return _deliver(query(_session(args), args.data, **options), args)
 
 
 def run_list(args: argparse.Namespace) -> int:
@@ -119,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--only", choices=STAGES, help="run this stage alone")
     stages.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="skip earlier stages")
 
+    command = add("refetch", run_refetch, _warehouse_option, _service_options)
+    command.add_argument("--day", type=date.fromisoformat, help="by default yesterday")
+
     command = add("backfill", run_backfill, _warehouse_option, _service_options)
     command.add_argument("--first-day", type=date.fromisoformat, required=True)
     command.add_argument("--last-day", type=date.fromisoformat, help="by default yesterday")
@@ -138,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=catalog.QUERIES, metavar="name", help="see 'list'")
     command.add_argument("--data", required=True, help="the folder of input tables")
     command.add_argument("--warehouse", help="keeps the query's tables; by default a new folder")
+    _pair_option(command, "--set", "gives one of the query's options, such as service_date")
 
     add("list", run_list)
     return parser
@@ -153,14 +168,7 @@ def _service_options(command: argparse.ArgumentParser) -> None:
     source.add_argument("--url", help="the service's base address, which may hold {feed_id}")
     source.add_argument("--recorded", metavar="DATA", help="replay this folder's feed_responses")
     command.add_argument("--feeds", type=int, nargs="+", default=[1], help="the ids behind --url")
-    command.add_argument(
-        "--header",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="identifies this client to the service",
-    )
+    _pair_option(command, "--header", "identifies this client to the service")
     command.add_argument(
         "--requests-per-second",
         type=float,
@@ -170,7 +178,7 @@ def _service_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lanes", type=int, default=defaults.lanes, help="tasks that request")
     command.add_argument(
         "--as-of",
-        type=_instant,
+        type=catalog.parse_instant,
         default=datetime.now(timezone.utc),
         help="an ISO 8601 date or time, UTC unless it has an offset; by default now",
     )
@@ -181,9 +189,9 @@ def _output_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
 
-def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
-    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+def _pair_option(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    pair = ("NAME", "VALUE")
+    command.add_argument(flag, nargs=2, action="append", default=[], metavar=pair, help=purpose)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
@@ -207,6 +215,10 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> tuple[FeedService
     return FeedService(HttpTransport(args.url), policy), feeds
 
 
+def _fetch_status(report: DataFrame) -> int:
+    return SUCCESS if report.filter(report.outcome != LANDED).isEmpty() else FAILURE
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output, compression="zstd")

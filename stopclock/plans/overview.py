@@ -27,14 +27,14 @@ def layer_counts(warehouse: Warehouse, staged_files: DataFrame | None = None) ->
 
     The journey files are counted in the warehouse's own staging, or else among ``staged_files``.
     """
-    files = staged_files or _stored(warehouse[layout.STAGED_FILES])
+    files = _stored(warehouse[layout.STAGED_FILES]) if staged_files is None else staged_files
     tables = {
-        "staged_files": files and files.filter(looks_like_journey_file()),
+        "staged_files": None if files is None else files.filter(looks_like_journey_file()),
         **{layer: _stored(warehouse[spec]) for layer, spec in _COUNTED_LAYERS.items()},
     }
-    absent = warehouse.spark.range(0).agg(F.lit(None).cast("long"))
+    unknown = warehouse.spark.range(1, numPartitions=1).select(F.lit(None).cast("long"))
     counts = [
-        (rows.agg(F.count("*")) if rows else absent).select(F.lit(layer), "*")
+        (unknown if rows is None else rows.agg(F.count("*"))).select(F.lit(layer), "*")
         for layer, rows in tables.items()
     ]
     return reduce(DataFrame.union, counts).toDF("layer", "row_count")
@@ -44,7 +44,8 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
     """The stored rows and date range of each table of the raw star, and of the rejected stops."""
     summaries = []
     for name, spec in {**RAW_TABLES, "rejected_stops": layout.REJECTED_STOPS}.items():
-        rows = _stored(warehouse[spec]) or warehouse.spark.range(0)
+        table = warehouse[spec]
+        rows = table.read() if table.exists() else warehouse.spark.range(0)
         rows = rows.withColumnRenamed("date_day", "departure_date")
         day = "departure_date" if "departure_date" in rows.columns else F.lit(None).cast("date")
         summaries.append(rows.agg(F.lit(name), F.count("*"), F.min(day), F.max(day)))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime, timezone
+from types import UnionType
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -36,3 +39,34 @@ def summary(query: Query) -> str:
 def stores_tables(query: Query) -> bool:
     """Whether a query takes a ``warehouse`` to store its tables in."""
     return "warehouse" in inspect.signature(query).parameters
+
+
+def option_parsers(query: Query) -> dict[str, Callable[[str], Any]]:
+    """The query's optional parameters that can be given as text, each with how to read it."""
+    by_type = {str: str, int: int, bool: _flag, date: date.fromisoformat, datetime: parse_instant}
+    return {
+        name: by_type[kind]
+        for name, hint in get_type_hints(query).items()
+        for kind in (get_args(hint) if isinstance(hint, UnionType) else [hint])
+        if kind in by_type and name != "data_dir"
+    }
+
+
+def parse_options(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Keyword arguments for the query from their texts."""
+    parsers = option_parsers(query)
+    if unknown := texts.keys() - parsers.keys():
+        raise ValueError(f"unknown options {sorted(unknown)}; there are {list(parsers)}")
+    return {name: parsers[name](text) for name, text in texts.items()}
+
+
+def parse_instant(text: str) -> datetime:
+    """An ISO 8601 date or time, which is UTC unless it has an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
+def _flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"expected true or false, not {text!r}")
+    return text == "true"

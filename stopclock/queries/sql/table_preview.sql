@@ -7,6 +7,7 @@ WITH layers AS (
 SELECT layer, departure_date, train_number, scheduled_time, station_code, stop_type, actual_time,
        difference_minutes, is_late
 FROM layers
+WHERE departure_date = (SELECT max(departure_date) FROM stop_events)
 QUALIFY row_number() OVER (
     PARTITION BY layer
     ORDER BY departure_date, train_number, scheduled_time, station_code, stop_type, actual_time,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,8 +20,8 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
-        """The names of the folder's direct children."""
-        return [entry.getPath().getName() for entry in self._files.globStatus(self._child("*"))]
+        """The names of the folder's direct children, except those that start with a dot."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._child("[^.]*"))]
 
     def first_match(self, pattern: str) -> str | None:
         """The name of one file that matches a glob pattern, if any does."""
@@ -35,14 +37,17 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str = "") -> None:
-        """Create a small file unless it is there already."""
+        """Create a small file unless it is there already. It appears complete or not at all."""
         if self.has(name):
             return
-        stream = self._files.create(self._child(name), False)
+        draft = self._child(f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._files.rename(draft, self._child(name)):
+            raise OSError(f"cannot create {self.path}/{name}")
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -51,6 +51,7 @@ STATION_HOURS = TableSpec("live", "station_hours", day="event_day", monthly=True
 SPEED_REPORTS = TableSpec("live", "speed_reports", day="event_day", batched=True)
 SPEED_WINDOWS = TableSpec("live", "speed_windows", day="event_day", monthly=True)
 TRACKED_REPORTS = TableSpec("live", "tracked_reports", day="event_day", batched=True)
+TRACKING_DRAFT = TableSpec("live", "tracking_draft")
 TRACKING_SESSIONS = TableSpec("live", "tracking_sessions", day="end_day")
 DISRUPTED_POLLS = TableSpec("live", "disrupted_polls", day="event_day", batched=True)
 POSITION_REPORTS = TableSpec("live", "position_reports", day="event_day", batched=True)

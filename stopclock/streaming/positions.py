@@ -79,21 +79,23 @@ def maintain_tracking_sessions(
 
     Only reports never seen before are folded into the stored sessions. Those are kept by the day on
     which they end, so the ones that a batch can reach are found however long ago they began.
+
+    Folding a batch in twice would double its counts. Its outcome is therefore stored as a draft
+    first, and a replay that finds the draft only copies it again.
     """
     log, sessions = warehouse[layout.TRACKED_REPORTS], warehouse[layout.TRACKING_SESSIONS]
+    draft = warehouse[layout.TRACKING_DRAFT]
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = log_unseen(log, batch, batch_id, ["report_id"])
-        unseen = log.read(days).filter(F.col("batch") == batch_id)
-        in_reach = _days_in_reach(sessions, days)
-        stored = sessions.read(in_reach) if sessions.exists() else None
-        # Counts add up, so a batch that is replayed must not be folded in a second time.
-        if stored is None or stored.filter(F.col("last_batch") == batch_id).isEmpty():
-            merged = positions.tracking_sessions(unseen, stored).withColumns(
-                {"end_day": utc_date("ended_at"), "last_batch": F.lit(batch_id).cast("long")}
-            )
-            sessions.replace_days(merged, in_reach)
+        in_reach, of_this_batch = _days_in_reach(sessions, days), F.col("batch") == batch_id
+        if not draft.exists() or draft.read().filter(of_this_batch).isEmpty():
+            stored = sessions.read(in_reach) if sessions.exists() else None
+            merged = positions.tracking_sessions(log.read(days).filter(of_this_batch), stored)
+            draft.replace(merged.withColumn("batch", F.lit(batch_id).cast("long")))
+        current = draft.read().drop("batch").withColumn("end_day", utc_date("ended_at"))
+        sessions.replace_days(current, in_reach)
 
     placed = positions.flat_reports(reports).filter(has_coordinates())
     return start(warehouse, "tracking_sessions", _logged_fields(placed), apply_batch, every)

@@ -113,6 +113,11 @@ def test_a_failed_stage_ends_the_run(warehouse, service):
     assert not warehouse[layout.GOLD_DAILY].exists()
 
 
+def test_a_refetch_converts_its_day_alone(warehouse, service):
+    assert run("refetch", warehouse, *service, "--day", str(day(1))) == 0
+    assert warehouse[layout.BRONZE_STOPS].days() == [day(1)]
+
+
 def test_a_backfill_fails_while_days_are_missing(warehouse, service):
     assert run("backfill", warehouse, *service, "--first-day", str(day(-1))) == 1
     assert run("backfill", warehouse, *service, "--first-day", str(DAY)) == 0
@@ -123,6 +128,14 @@ def test_a_query_stores_its_table_in_the_given_warehouse(warehouse, odd_dir, out
     assert rows == values(warehouse[layout.GOLD_DAILY].read())
 
 
+def test_a_query_takes_its_own_options(warehouse, odd_dir, output_of):
+    query = ("disruption_status", "--data", odd_dir, "--set")
+    rows = output_of("query", warehouse, *query, "service_date", "1999-01-01")
+    assert rows == [("1999-01-01", 0, 0, 0, "unknown")]
+    with pytest.raises(SystemExit, match="there are .'service_date'."):
+        run("query", warehouse, *query, "day", "1999-01-01")
+
+
 def test_the_list_explains_every_query(capsys):
     assert main(["list"]) == 0
     assert "gold table of punctuality and delay per station" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -138,7 +139,8 @@ def test_the_store_serves_the_newest_complete_version(warehouse):
     store = ModelStore(warehouse, "example")
     assert store.load() is None
     store.save(model("first"))
-    warehouse.model_folder("example").write_text("2/left_by_a_stopped_save")
+    left_by_a_stopped_save = Path(warehouse.model_folder("example").path, "2")
+    left_by_a_stopped_save.mkdir()
     store.save(None)
     assert store.load().stages[0].getOutputCol() == "first"
     store.save(model("second"))
