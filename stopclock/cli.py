@@ -36,8 +36,8 @@ def run_refresh(args: argparse.Namespace) -> int:
     """Fetch recent days and rebuild every layer. Fails if a declared check does."""
     warehouse = _warehouse(args)
     service, feeds = _service(warehouse.spark, args)
-    stages = {"only": args.only, "start_at": args.start_at}
-    verdict = refresh(warehouse, service, feeds, args.as_of, args.days_back, **stages)
+    scope = {"only": args.only, "start_at": args.start_at, "recent_only": args.recent_only}
+    verdict = refresh(warehouse, service, feeds, args.as_of, args.days_back, **scope)
     return FAILURE if verdict and not verdict.passed else SUCCESS
 
 
@@ -126,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("refresh", run_refresh, _warehouse_option, _service_options)
     command.add_argument("--days-back", type=int, default=rules.DAYS_BACK, help="days to fetch")
+    command.add_argument("--recent-only", action="store_true", help="rebuild only those days")
     stages = command.add_mutually_exclusive_group()
     stages.add_argument("--only", choices=STAGES, help="run this stage alone")
     stages.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="skip earlier stages")

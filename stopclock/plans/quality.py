@@ -35,11 +35,14 @@ WAREHOUSE_CHECKS = (
 )
 
 
-def check_warehouse(warehouse: Warehouse) -> Verdict:
-    """Run the declared checks on the stored tables, and store the results as ``check_results``."""
+def check_warehouse(warehouse: Warehouse, days: Days | None = None) -> Verdict:
+    """Run the declared checks on the stored tables, and store the results as ``check_results``.
+
+    With ``days``, only those departure dates of the star are checked.
+    """
     verdict = _check_layers(
-        stored_star(warehouse),
-        warehouse[layout.SILVER_FACT].read(),
+        stored_star(warehouse, days),
+        warehouse[layout.SILVER_FACT].read(days),
         warehouse[layout.GOLD_STATIONS].read(),
         warehouse[layout.GOLD_DAILY].read(),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import first_per_key
+from stopclock.functions.columns import ColumnOrName
 from stopclock.operators.checks import Verdict
 from stopclock.operators.stops import FILE_ORDER
 from stopclock.plans import bronze, fetch, layers, quality
@@ -16,7 +17,7 @@ from stopclock.rules import DAYS_BACK
 from stopclock.session import run_together
 from stopclock.sources import layout
 from stopclock.sources.service import FeedService
-from stopclock.sources.warehouse import Warehouse
+from stopclock.sources.warehouse import Days, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,30 +33,43 @@ def refresh(
     stations: DataFrame | None = None,
     only: str | None = None,
     start_at: str = STAGES[0],
+    recent_only: bool = False,
 ) -> Verdict | None:
     """Run the stages from ``start_at`` on, or ``only`` one, and return the checks' verdict if run.
 
     Each stage reads nothing but what the stage before it stored. The first to fail raises and ends
     the run, which can then start again at that stage. ``stations`` takes the place of the feeds'
     own station lists.
+
+    The star and silver are rebuilt from all of bronze, unless ``recent_only`` limits that to the
+    departure dates fetched. That is the routine run for a long history.
     """
+    if (only or start_at) not in STAGES:
+        raise ValueError(f"unknown stage {only or start_at!r}; the stages are {', '.join(STAGES)}")
+    days = fetch.lookback_window(as_of, days_back) if recent_only else None
     steps = {
-        "fetch": lambda: fetch.refresh_staging(warehouse, service, feeds, as_of, days_back),
+        "fetch": lambda: _fetch(warehouse, service, feeds, as_of, days_back),
         "bronze": lambda: _convert_staging(warehouse),
-        "star": lambda: _load_star(warehouse, stations),
-        "silver": lambda: layers.publish_silver(warehouse),
+        "star": lambda: _load_star(warehouse, stations, days),
+        "silver": lambda: layers.publish_silver(warehouse, days=days),
         "gold": lambda: layers.publish_gold(warehouse),
-        "checks": lambda: _check(warehouse),
+        "checks": lambda: _check(warehouse, days),
     }
-    if (only or start_at) not in STAGES:
-        raise ValueError(f"unknown stage {only or start_at!r}; the stages are {', '.join(STAGES)}")
     results = {}
     for stage in [only] if only else STAGES[STAGES.index(start_at) :]:
-        log.info("stage %s", stage)
+        log.info("stage %s begins", stage)
         results[stage] = steps[stage]()
     return results.get("checks")
 
 
+def _fetch(
+    warehouse: Warehouse, service: FeedService, feeds: DataFrame, as_of: datetime, days_back: int
+) -> None:
+    report = fetch.refresh_staging(warehouse, service, feeds, as_of, days_back)
+    stored = warehouse[layout.FETCH_REPORT].replace(report).read()
+    log.info("wanted files: %s", _tally(stored, F.coalesce("outcome", "state")))
+
+
 def _convert_staging(warehouse: Warehouse) -> None:
     files = warehouse[layout.STAGED_FILES].read()
     run_together(
@@ -63,17 +77,22 @@ def _convert_staging(warehouse: Warehouse) -> None:
         lambda: bronze.convert_journey_files(warehouse, files),
         lambda: bronze.convert_station_files(warehouse, files),
     )
+    log.info("staged files: %s", _tally(warehouse[layout.JOURNEY_FILE_REPORT].read(), "status"))
 
 
-def _load_star(warehouse: Warehouse, stations: DataFrame | None) -> None:
+def _load_star(warehouse: Warehouse, stations: DataFrame | None, days: Days | None) -> None:
     if stations is None:
         # Feeds may list the same station; the last listing wins, as it does for stops.
         listed = warehouse[layout.BRONZE_STATIONS].read().dropna(subset="station_code")
         stations = first_per_key(listed, ["station_code"], [F.desc("feed_id"), F.desc("entry_seq")])
-    layers.load_star(warehouse, warehouse[layout.BRONZE_STOPS].read(), stations, FILE_ORDER)
+    layers.load_star(warehouse, warehouse[layout.BRONZE_STOPS].read(), stations, FILE_ORDER, days)
 
 
-def _check(warehouse: Warehouse) -> Verdict:
-    verdict = quality.check_warehouse(warehouse)
+def _check(warehouse: Warehouse, days: Days | None) -> Verdict:
+    verdict = quality.check_warehouse(warehouse, days)
     log.log(logging.INFO if verdict.passed else logging.ERROR, "%s", verdict)
     return verdict
+
+
+def _tally(report: DataFrame, status: ColumnOrName) -> dict[str, int]:
+    return dict(report.groupBy(status).count().collect())

@@ -131,4 +131,4 @@ def stream_tracking_sessions(
     warehouse = inputs.or_scratch(spark, warehouse)
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_tracking_sessions(warehouse, reports).awaitTermination()
-    return warehouse[layout.TRACKING_SESSIONS].read().drop("end_day", "last_batch")
+    return warehouse[layout.TRACKING_SESSIONS].read().drop("end_day")

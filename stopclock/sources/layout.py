@@ -12,7 +12,7 @@ BRONZE_POLLED_STOPS = TableSpec("bronze", "bronze_polled_stops", day="departure_
 BRONZE_STREAMED_STOPS = TableSpec("bronze", "bronze_streamed_stops", day="file_date", batched=True)
 
 RAW_STATIONS = TableSpec("raw", "raw_dim_stations", schema=schemas.DIM_STATIONS)
-RAW_DATES = TableSpec("raw", "raw_dim_date", schema=schemas.DIM_DATE)
+RAW_DATES = TableSpec("raw", "raw_dim_date", day="date_day", monthly=True, schema=schemas.DIM_DATE)
 RAW_TRAINS = TableSpec(
     "raw", "raw_dim_trains", day="departure_date", monthly=True, schema=schemas.DIM_TRAINS
 )
@@ -58,11 +58,12 @@ POSITION_REPORTS = TableSpec("live", "position_reports", day="event_day", batche
 DISRUPTED_POSITIONS = TableSpec("live", "disrupted_positions", day="event_day")
 PUSHED_POSITIONS = TableSpec("live", "pushed_positions", day="event_day", batched=True)
 
+FETCH_REPORT = TableSpec("audit", "fetch_report")
 JOURNEY_FILE_REPORT = TableSpec("audit", "journey_file_report")
 STATION_FILE_REPORT = TableSpec("audit", "station_file_report")
 STREAMED_FILE_REPORT = TableSpec("audit", "streamed_file_report", batched=True)
 MISDATED_JOURNEYS = TableSpec("audit", "misdated_journeys")
-REJECTED_STOPS = TableSpec("audit", "rejected_stops")
+REJECTED_STOPS = TableSpec("audit", "rejected_stops", day="departure_date", monthly=True)
 GATE_VIOLATIONS = TableSpec("audit", "gate_violations", day="departure_date", monthly=True)
 CHECK_RESULTS = TableSpec("audit", "check_results")
 

@@ -87,8 +87,8 @@ class Table:
         return sorted(date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of ``days``; the folders of other days are then not even listed."""
-        if days is None:
+        """All rows, or only ``days`` of a table that has days; others are then not even listed."""
+        if days is None or not self.spec.day:
             return self._load([self.path])
         return self._load_folders(self._stored_folders(days)).filter(on_days(self.spec.day, days))
 
@@ -215,10 +215,17 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
-    def replace_all(self, contents: Mapping[TableSpec, DataFrame]) -> None:
-        """Replace several tables side by side."""
-        writes = [partial(self[spec].replace, rows) for spec, rows in contents.items()]
-        run_together(self.spark, *writes)
+    def replace_all(
+        self, contents: Mapping[TableSpec, DataFrame], days: Days | None = None
+    ) -> None:
+        """Replace several tables side by side: whole, or only ``days`` of those that have days."""
+
+        def replace(spec: TableSpec) -> Table:
+            if spec.day and days is not None:
+                return self[spec].replace_days(contents[spec], days)
+            return self[spec].replace(contents[spec])
+
+        run_together(self.spark, *(partial(replace, spec) for spec in contents))
 
     def publish(self, specs: Iterable[TableSpec]) -> None:
         """Make those of the tables that are stored readable in SQL, each under its name."""

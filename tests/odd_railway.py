@@ -36,7 +36,7 @@ DELAYS = (0, 0, 0, 1, 2, 3, 3, 4, 4, 9, 10, 29, 30, -1, -2)
 ODD_DELAYS = (None, -10, -11, -15, -16, 60, 61, 90, 91, -60, -61, 600, 601, 2**31 - 1, -(2**31))
 ODD_CODES = (None, "", "hub", " HUB ", "öre", "far")
 CATEGORIES = ("A", "B", "C", "D", "X", None)
-DETAILS = ("A1", "B1", "C1", "D1", "X1", None)
+DETAILS = ("A.1", "B.1", "C.1", "D.1", "X.1", None)
 TRAINS = (*range(1, 19), 0, -7, 2**40)
 
 
@@ -57,7 +57,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "cause_details": [
             {"detailed_category_code": code, "detailed_category_name": name}
-            for code, name in {"A1": "Points", "B1": "Weather", "C1": "", "D1": None}.items()
+            for code, name in {"A.1": "Points", "B.1": "Weather", "C.1": "", "D.1": None}.items()
         ],
         "published_stats": [
             {

@@ -80,10 +80,10 @@ def test_a_typical_time_after_midnight_ignores_the_clock_change():
 def test_only_the_first_cause_of_a_delayed_row_counts_and_equal_names_merge():
     rows = load(
         departure("AAA", 2, causes=[cause("A"), cause("C")]),
-        arrival("BBB", 5, causes=[cause("B", "B1")]),
+        arrival("BBB", 5, causes=[cause("B", "B.1")]),
         arrival("CCC", 0, causes=[cause("C")]),
     )
-    names = cause_names({"A": "Weather", "C": "Crew"}, {"B1": "Weather"})
+    names = cause_names({"A": "Weather", "C": "Crew"}, {"B.1": "Weather"})
     found = causes.delay_by_cause(archive(*rows, *rows), names)
     assert values(found) == [("Weather", "AAA", "CCC", 14, 2, 1, 7, 1)]
 

@@ -12,7 +12,7 @@ from stopclock.plans import overview
 from stopclock.sources import layout
 from stopclock.sources.warehouse import MissingTableError, Warehouse
 from tests.builders import DAY, add_file, answers, day, document
-from tests.comparing import values
+from tests.comparing import data_files, values
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +107,18 @@ def test_checks_fail_the_run_until_it_is_restarted_at_the_broken_stage(loaded, s
     assert values(daily.read()) == sound
 
 
+def test_a_recent_refresh_gives_the_same_tables_and_rewrites_no_older_day(loaded, service):
+    def contents() -> list:
+        specs = [layout.RAW_TRAINS, layout.RAW_DATES, layout.SILVER_FACT, layout.GOLD_STATIONS]
+        return [values(loaded[spec].read()) for spec in specs]
+
+    before, files = contents(), data_files(loaded[layout.SILVER_FACT].path)
+    assert run("refresh", loaded, *service, "--days-back", "2", "--recent-only") == 0
+    assert contents() == before
+    kept = files.keys() & data_files(loaded[layout.SILVER_FACT].path).keys()
+    assert [name.split("/")[0] for name in kept] == [f"departure_date={DAY}"]
+
+
 def test_a_failed_stage_ends_the_run(warehouse, service):
     with pytest.raises(MissingTableError):
         run("refresh", warehouse, *service, "--start-at", "silver")

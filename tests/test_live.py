@@ -62,13 +62,13 @@ def test_the_cause_comes_from_the_last_record_that_has_one():
 @pytest.mark.parametrize(
     "categories, details, expected",
     [
-        ({"A": "Track"}, {"A1": "Points"}, "Points"),
-        ({"A": "Track"}, {"A1": ""}, "Track"),
+        ({"A": "Track"}, {"A.1": "Points"}, "Points"),
+        ({"A": "Track"}, {"A.1": ""}, "Track"),
         ({}, {}, ""),
     ],
 )
 def test_a_cause_name_falls_back_from_detail_to_category(categories, details, expected):
-    states = running(10, causes=[cause("A", "A1")])
+    states = running(10, causes=[cause("A", "A.1")])
     found = disruptions.disrupted_journeys(states, cause_names(categories, details))
     assert values(found, "cause") == [expected]
 
