@@ -49,7 +49,7 @@ def split_misdated(journeys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_journey_files(files: DataFrame) -> DataFrame:
-    """Judge staged files: ``feed_id``, ``file_name``, ``file_date``, ``status`` and ``records``.
+    """Assess staged files: ``feed_id``, ``file_name``, ``file_date``, ``status`` and ``records``.
 
     A file is 'skipped' unless it is named for a real day. It is 'rejected' whole if it is cut off,
     mistyped or holds an impossible departure date, since part of a day would pass for all of it.
@@ -76,7 +76,7 @@ def journey_file_rows(parsed: DataFrame) -> DataFrame:
 
 
 def parse_station_files(files: DataFrame) -> DataFrame:
-    """Judge each feed's station file: ``feed_id``, ``status`` and ``records``.
+    """Assess each feed's station file: ``feed_id``, ``status`` and ``records``.
 
     Every feed with any staged file gets a row; its status is 'missing' if it has no station file.
     """
@@ -99,5 +99,5 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 
 def _with_status(parsed: DataFrame, status: Column) -> DataFrame:
-    judged = parsed.withColumn("status", status.otherwise(REJECTED))
-    return judged.withColumn("records", F.when(F.col("status") == CONVERTED, F.col("records")))
+    assessed = parsed.withColumn("status", status.otherwise(REJECTED))
+    return assessed.withColumn("records", F.when(F.col("status") == CONVERTED, F.col("records")))

@@ -13,7 +13,7 @@ from stopclock.rules import STOP_TYPES
 from stopclock.schemas import JOURNEY_KEY
 from stopclock.session import checkpoint, checkpoint_together, run_together
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Warehouse, on_days
+from stopclock.sources.warehouse import Days, Warehouse, on_days
 
 _FACT = "fact_train_stops"
 _STAR_LAYERS = ("raw", "silver")
@@ -92,7 +92,7 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     candidates, conflicts = checkpoint_together(
         stops.best_rows(rows).select(*star.FACT_SOURCE_COLUMNS), _header_conflicts(rows)
     )
-    report = checkpoint(_judge_days(candidates, conflicts))
+    report = checkpoint(_assess_days(candidates, conflicts))
     verdicts = dict(report.select("departure_date", "published").collect())
     passing = [day for day, published in verdicts.items() if published]
     failing = [day for day, published in verdicts.items() if not published]
@@ -116,7 +116,7 @@ def _header_conflicts(rows: DataFrame) -> DataFrame:
     return headers.agg((F.count("*") > 1).alias("header_conflict")).filter("header_conflict")
 
 
-def _judge_days(candidates: DataFrame, conflicts: DataFrame) -> DataFrame:
+def _assess_days(candidates: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Count each date's stops and faults. It is ``published`` only without any fault."""
     stop_counts = candidates.groupBy("departure_date").agg(
         F.count("*").alias("stops"),

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH paired AS (
     SELECT f.difference_minutes::BIGINT AS forecast, o.difference_minutes AS outcome,
            (epoch_us(f.scheduled_time) - epoch_us(f.ingested_at)) / 6e7 AS lead
     FROM (SELECT DISTINCT * FROM stop_events) f
@@ -13,6 +13,6 @@ SELECT CASE WHEN lead >= 120 THEN 120 WHEN lead >= 60 THEN 60 WHEN lead >= 30 TH
        count(*) FILTER (outcome > 3) AS late_stops,
        (2000 * count(*) FILTER (outcome > 3 AND forecast > 3) + late_stops)
            // nullif(2 * late_stops, 0) / 10 AS late_foreseen_pct
-FROM judged
+FROM paired
 WHERE lead >= 0 AND forecast IS NOT NULL AND outcome IS NOT NULL
 GROUP BY lead_minutes

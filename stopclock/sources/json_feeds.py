@@ -15,7 +15,7 @@ def read_feed_json(
     """Read files of feed records, one row each, under the library's column names.
 
     The files are JSON arrays over many lines, or JSON Lines if not ``multi_line``. A malformed
-    file fails the read; ``with_records`` is for input that must be judged file by file.
+    file fails the read; ``with_records`` is for input that must be assessed file by file.
     """
     rows = spark.read.json(path, record.json, multiLine=multi_line, mode="FAILFAST")
     return rows.select(F.struct("*").cast(record.table).alias("record")).select("record.*")

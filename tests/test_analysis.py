@@ -88,7 +88,7 @@ def test_only_the_first_cause_of_a_delayed_row_counts_and_equal_names_merge():
     assert values(found) == [("Weather", "AAA", "CCC", 14, 2, 1, 7, 1)]
 
 
-def test_a_forecast_is_judged_against_the_outcome_of_its_own_visit():
+def test_a_forecast_is_measured_against_the_outcome_of_its_own_visit():
     foreseen = load(arrival("RING", 1), arrival("RING", 4), actual_time=None, ingested_at=EARLIER)
     outcomes = load(arrival("RING", 0), arrival("RING", 10))
     found = forecasts.forecast_accuracy(archive(*foreseen, *foreseen, *outcomes))
