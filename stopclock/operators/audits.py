@@ -12,7 +12,7 @@ from stopclock.functions.columns import or_zero
 from stopclock.operators.journeys import LOAD_KEY, measured_delay
 from stopclock.operators.stops import current_stops_where, keyed_rows, valid_rows
 from stopclock.rules import HOME_COUNTRY, PLAUSIBLE_RANGE
-from stopclock.schemas import JOURNEY, JOURNEY_KEY, STOP_KEY, STOPS_BY_DAY, FeedType
+from stopclock.schemas import JOURNEY, JOURNEY_KEY, STOP_KEY, FeedType
 from stopclock.sources.json_feeds import with_records
 from stopclock.sources.staging import file_date
 
@@ -121,14 +121,14 @@ def _stop_tallies(archive: DataFrame) -> DataFrame:
     """For each stop, why it has more than one row."""
     loads = (
         keyed_rows(archive)
-        .groupBy(*STOPS_BY_DAY, "ingested_at")
+        .groupBy(*STOP_KEY, "ingested_at")
         .agg(
             (F.min("stop_seq") < F.max("stop_seq")).alias("is_revisited"),
             F.min(measured_delay()).alias("least_delay"),
             F.max(measured_delay()).alias("greatest_delay"),
         )
     )
-    return loads.groupBy(*STOPS_BY_DAY).agg(
+    return loads.groupBy(*STOP_KEY).agg(
         F.lit(1).alias("stops"),
         (F.count("*") > 1).alias("is_reloaded"),
         F.bool_or("is_revisited").alias("is_revisited"),

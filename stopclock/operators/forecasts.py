@@ -20,8 +20,8 @@ LEAD_BANDS = (0, 15, 30, 60, 120)
 def forecast_accuracy(archive: DataFrame, lead_bands: Sequence[int] = LEAD_BANDS) -> DataFrame:
     """The error of forecast delays, by how long before the scheduled time they were loaded.
 
-    A forecast is measured against its stop's current outcome, if a later load gave that for the same
-    visit. A negative error means that the train was later than forecast.
+    A forecast is measured against its stop's current outcome, if a later load gave that for the
+    same visit. A negative error means that the train was later than forecast.
     """
     visit = [*STOP_KEY, "stop_seq"]
     lead = seconds_between("ingested_at", "scheduled_time") / 60

@@ -20,10 +20,10 @@ from stopclock.functions.columns import ColumnOrName, or_zero
 from stopclock.functions.timetable import first_of, last_of
 from stopclock.operators.stops import FILE_ORDER
 from stopclock.rules import ARRIVAL, DEPARTURE
-from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
+from stopclock.schemas import JOURNEY_KEY
 
 ROUTE = ("origin", "destination")
-LOAD_KEY = (*JOURNEYS_BY_DAY, "ingested_at")
+LOAD_KEY = (*JOURNEY_KEY, "ingested_at")
 
 _BLOCK_ROWS = 256
 
@@ -68,12 +68,12 @@ def summarise_journeys(archive: DataFrame, **measures: Column) -> DataFrame:
     """
     loads = _dated(archive).groupBy(*LOAD_KEY)
     summaries = loads.agg(*(measure.alias(name) for name, measure in measures.items()))
-    return first_per_key(summaries, JOURNEYS_BY_DAY, [F.desc("ingested_at")])
+    return first_per_key(summaries, JOURNEY_KEY, [F.desc("ingested_at")])
 
 
 def of_latest_load(parts: DataFrame, load_order: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Of distinct parts of loads, those that belong to their journey's latest load."""
-    newest_first = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy(*map(F.desc, load_order))
+    newest_first = Window.partitionBy(*JOURNEY_KEY).orderBy(*map(F.desc, load_order))
     return parts.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
 
 
@@ -86,7 +86,7 @@ def journey_rows(archive: DataFrame, *columns: str) -> DataFrame:
     no further shuffle.
     """
     blocks = _route_blocks(archive, ["station_code", *columns])
-    in_order = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy("block")
+    in_order = Window.partitionBy(*JOURNEY_KEY).orderBy("block")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_context = blocks.withColumns(

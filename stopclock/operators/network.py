@@ -16,7 +16,7 @@ from stopclock.functions import clock
 from stopclock.operators.journeys import journey_rows, legs, measured_delay
 from stopclock.operators.stops import is_served, measured_arrivals
 from stopclock.rules import LATE_ABOVE_MINUTES, STOP_TYPES
-from stopclock.schemas import JOURNEY_KEY, JOURNEYS_BY_DAY
+from stopclock.schemas import JOURNEY_KEY
 from stopclock.session import broadcast_if_small, checkpoint, lookup_side
 
 MIN_LEGS = 10
@@ -153,7 +153,7 @@ def _busiest_station(calls: DataFrame) -> str | None:
 
 def _ride_once(boardings: DataFrame, calls: DataFrame) -> DataFrame:
     """The arrivals among ``calls`` that follow one of their journey's ``boardings``."""
-    so_far = Window.partitionBy(*JOURNEYS_BY_DAY).orderBy("stop_seq")
+    so_far = Window.partitionBy(*JOURNEY_KEY).orderBy("stop_seq")
     return (
         boardings.union(calls.filter(F.col("arrival").isNotNull()))
         .withColumn("boarded_at", F.min("departure").over(so_far))
@@ -172,7 +172,7 @@ def knock_on_chains(stops: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) ->
         .filter("is_late")
         .select(*JOURNEY_KEY, "station_code", "actual_time")
         # With the date in front, linked journeys have close ids and mostly meet in one task.
-        .withColumn("journey", F.concat_ws("_", *JOURNEYS_BY_DAY))
+        .withColumn("journey", F.concat_ws("_", "departure_date", "train_number"))
     )
     spans = slot_spans(
         late, ["station_code"], "actual_time", within_seconds, F.min("journey").alias("member")

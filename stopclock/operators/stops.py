@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import first_per_key
 from stopclock.rules import ARRIVAL, LATE_ABOVE_MINUTES
-from stopclock.schemas import JOURNEYS_BY_DAY, STOP_KEY, STOPS_BY_DAY
+from stopclock.schemas import JOURNEY_KEY, STOP_KEY
 from stopclock.session import BROADCAST_MAX_ROWS, checkpoint
 
 # The columns that tell which of two bronze rows came later: in the archive of timed loads, and in
@@ -44,7 +44,7 @@ def best_rows(rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> Dat
     Two visits to one station therefore merge.
     """
     best_first = [F.col("actual_time").isNull(), *map(F.desc_nulls_last, load_order)]
-    return first_per_key(rows, STOPS_BY_DAY, best_first)
+    return first_per_key(rows, STOP_KEY, best_first)
 
 
 def current_stops(bronze: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
@@ -95,13 +95,13 @@ def current_outcomes(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -
 
     An outcome always beats a forecast, so forecasts can be left out at the scan already.
     """
-    return _latest_outcomes(keyed_rows(archive), STOPS_BY_DAY, late_above)
+    return _latest_outcomes(keyed_rows(archive), STOP_KEY, late_above)
 
 
 def current_arrivals(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -> DataFrame:
     """The arrivals among ``current_outcomes``, for which under half the archive is shuffled."""
     arrivals = valid_rows(archive).filter(F.col("stop_type") == ARRIVAL)
-    latest = _latest_outcomes(arrivals, [*JOURNEYS_BY_DAY, "station_code"], late_above)
+    latest = _latest_outcomes(arrivals, [*JOURNEY_KEY, "station_code"], late_above)
     return latest.withColumn("stop_type", F.lit(ARRIVAL))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import utc_date
 from stopclock.operators import gold, stops
-from stopclock.schemas import STOP_KEY, STOPS_BY_DAY
+from stopclock.schemas import STOP_KEY
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Days, Table, Warehouse, on_days
 
@@ -112,7 +112,7 @@ def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     return (
         as_version(stored, "old")
-        .join(as_version(incoming, "new"), list(STOPS_BY_DAY), "full")
+        .join(as_version(incoming, "new"), list(STOP_KEY), "full")
         .withColumn("winner", winner)
         .select(*STOP_KEY, "winner.*")
     )
@@ -191,7 +191,7 @@ def _count_changes(archive: DataFrame, batch: Batch) -> DataFrame:
     )
     return (
         stops.with_late_flag(rows)
-        .groupBy(*STOPS_BY_DAY)
+        .groupBy(*STOP_KEY)
         .agg(
             F.max(F.when(batch.is_earlier(), version)).alias("before"),
             F.max(version).alias("after"),

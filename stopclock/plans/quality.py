@@ -56,19 +56,17 @@ def check_archive(archive: DataFrame, stations: DataFrame) -> Verdict:
     Stops without a type stay in the fact and every header of a journey stays in its dimension, so
     the results show the state of the feed rather than that of the warehouse.
     """
-    unscreened, headers = checkpoint_together(
-        stops.best_rows(stops.valid_rows(archive)).select(*star.FACT_SOURCE_COLUMNS),
-        star.header_versions(archive).select(*JOURNEY_KEY),
+    unscreened = stops.with_late_flag(star.fact_stops(stops.best_rows(stops.valid_rows(archive))))
+    fact, trains = checkpoint_together(
+        unscreened.drop("scheduled_time", "track"),
+        star.header_versions(archive).select(train_key().alias("train_key"), "departure_date"),
     )
-    trains = headers.withColumn("train_key", train_key())
-    fact = star.fact_stops(unscreened)
     raw = Star(fact, trains, star.dim_date(trains), star.dim_stations(stations))
-    silver_fact = stops.with_late_flag(fact)
     gold_stations, gold_daily = checkpoint_together(
-        gold.station_punctuality(silver_fact, raw.dim_stations).select("station_code"),
-        gold.daily_punctuality(silver_fact).select("departure_date"),
+        gold.station_punctuality(fact, raw.dim_stations).select("station_code"),
+        gold.daily_punctuality(fact).select("departure_date"),
     )
-    return _check_layers(raw, silver_fact, gold_stations, gold_daily)
+    return _check_layers(raw, fact, gold_stations, gold_daily)
 
 
 def _check_layers(
@@ -90,14 +88,14 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     """
     rows = stops.valid_rows(archive)
     candidates, conflicts = checkpoint_together(
-        stops.best_rows(rows).select(*star.FACT_SOURCE_COLUMNS), _header_conflicts(rows)
+        star.fact_stops(stops.best_rows(rows)), _header_conflicts(rows)
     )
     report = checkpoint(_assess_days(candidates, conflicts))
     verdicts = dict(report.select("departure_date", "published").collect())
     passing = [day for day, published in verdicts.items() if published]
     failing = [day for day, published in verdicts.items() if not published]
 
-    accepted = star.fact_stops(candidates.filter(on_days("departure_date", passing)))
+    accepted = candidates.filter(on_days("departure_date", passing))
     violations = _violations(rows.filter(on_days("departure_date", failing)), conflicts)
     fact = warehouse[layout.SILVER_FACT]
     run_together(

@@ -8,12 +8,6 @@ from pyspark.sql import types as T
 
 JOURNEY_KEY = ("train_number", "departure_date")
 STOP_KEY = (*JOURNEY_KEY, "station_code", "stop_type")
-
-# The same keys for sorting and grouping. Input arrives day by day, so with the date in front it is
-# nearly in order already, which saves about a quarter of the time.
-JOURNEYS_BY_DAY = ("departure_date", "train_number")
-STOPS_BY_DAY = (*JOURNEYS_BY_DAY, "station_code", "stop_type")
-
 HEADER_COLUMNS = (
     "operator_code",
     "train_type",
