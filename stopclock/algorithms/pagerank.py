@@ -1,72 +1,68 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, by pushing score through blocks of the graph."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stopclock.session import checkpoint
 
-TASK_MAX_EDGES = 500_000
-STEPS_PER_CHECKPOINT = 4
+BLOCK_EDGES = 500_000
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    task_max_edges: int = TASK_MAX_EDGES,
+    block_edges: int = BLOCK_EDGES,
 ) -> DataFrame:
-    """The ``score`` of each ``node`` of a graph of edges (``src``, ``dst``, ``weight``).
+    """The ``score`` of each ``node`` of a graph of distinct edges (``src``, ``dst``, ``weight``).
 
     A node passes its score on in proportion to the weights of its edges, or to all nodes alike if
     it has none. Scores sum to 1, and their errors to at most ``tolerance``.
 
-    Score spread evenly only rescales the solution, so it is left out of the iteration and put
-    back by normalising. The steps are joins, unless the edges are counted to be at most
-    ``task_max_edges``: then one task runs them, which saves some 200 tiny shuffles.
+    The nodes are hashed into blocks of about ``block_edges`` edges. In each pass every block pushes
+    its nodes' pending score along their edges until all of it has faded or left the block, and a
+    shuffle delivers what has left. Score spread evenly only rescales the solution, so it is not
+    pushed but put back by normalising.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    flows = checkpoint(
-        edges.join(leaving, "src").select(
-            "src", "dst", (F.col("weight") / F.col("leaving") * damping).alias("share")
-        )
-    )
-    if flows.count() > task_max_edges:
-        return _iterate_by_joins(flows, steps)
-    schema = flows.select("src", "share").toDF("node", "score").schema
-    return flows.coalesce(1).mapInArrow(partial(_iterate_in_task, steps=steps), schema)
+    share = (F.col("weight") / F.col("leaving") * damping).alias("share")
+    flows = checkpoint(edges.join(leaving, "src").select("src", "dst", share))
+    blocks = flows.count() // block_edges + 1
 
+    def by_block(rows: DataFrame, node: str) -> GroupedData:
+        return rows.withColumn("block", F.pmod(F.xxhash64(node), blocks)).groupBy("block")
 
-def _iterate_by_joins(flows: DataFrame, steps: int) -> DataFrame:
     nodes = flows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    scores = base = checkpoint(nodes.withColumn("score", F.lit(1.0)))
-    for step in range(1, steps + 1):
-        inflow = flows.join(scores.toDF("src", "score"), "src").select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
-        scores = base.unionByName(inflow).groupBy("node").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-            scores = checkpoint(scores)
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).first()[0])
+    state = nodes.withColumns({"score": F.lit(0.0), "pending": F.lit(1.0)})
+    negligible = tolerance * (1 - damping) / 2
+    push = partial(_push_through_block, negligible / 2)
+    while True:
+        together = by_block(flows, "src").cogroup(by_block(state, "node"))
+        pushed = together.applyInArrow(push, state.schema)
+        state = checkpoint(pushed.groupBy("node").sum("score", "pending").toDF(*state.columns))
+        total, mean_pending = state.agg(F.sum("score"), F.avg("pending")).first()
+        if total is None or mean_pending <= negligible:
+            return state.select("node", (F.col("score") / total).alias("score"))
 
 
-def _iterate_in_task(batches: Iterator[pa.RecordBatch], steps: int) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    flows = pa.concat_batches(batches)
-    encoded = pa.concat_arrays([flows["src"], flows["dst"]]).dictionary_encode()
-    src, dst = np.split(encoded.indices.to_numpy(), 2)
+def _push_through_block(negligible: float, flows: pa.Table, state: pa.Table) -> pa.Table:
+    """The new state of a block's own nodes, and what it hands to the nodes of other blocks."""
+    own = len(state)
+    ids = pa.concat_arrays([*state["node"].chunks, *flows["src"].chunks, *flows["dst"].chunks])
+    encoded = ids.dictionary_encode()
+    size = len(encoded.dictionary)
+    src, dst = np.split(encoded.indices.to_numpy()[own:], 2)
     share = flows["share"].to_numpy()
-    scores = np.ones(len(encoded.dictionary))
-    for _ in range(steps):
-        scores = 1 + np.bincount(dst, weights=scores[src] * share, minlength=len(scores))
-    yield pa.record_batch({"node": encoded.dictionary, "score": scores / scores.sum()})
+    score, pending = (np.pad(state[name], (0, size - own)) for name in ("score", "pending"))
+    while pending[:own].mean() > negligible:
+        inflow = np.bincount(dst, weights=pending[src] * share, minlength=size)
+        score[:own] += pending[:own]
+        pending[:own] = 0
+        pending += inflow
+    return pa.table({"node": encoded.dictionary, "score": score, "pending": pending})

@@ -26,7 +26,8 @@ def with_records(payloads: DataFrame, text: str, record: FeedType) -> DataFrame:
 
     ``records`` is null unless the text is one complete array of well-typed objects. On its own,
     ``from_json`` is too forgiving for that: it takes a lone object for an array, ignores trailing
-    text and blanks mistyped fields. Parsing the text inside an envelope exposes all three.
+    text and blanks mistyped fields. Parsing the text inside an envelope exposes all three. A text
+    field takes any value, so a track given as the number 3 reads as '3'.
     """
     envelope = (
         T.StructType()

@@ -125,11 +125,11 @@ def test_connected_components(dice, any_partitioning):
     assert len(labels) == len(dict(labels))
 
 
-@pytest.mark.parametrize("task_max_edges, damping", [(0, 0.3), (1000, 0.85)])
-def test_pagerank_with_dead_ends(dice, task_max_edges, damping):
+@pytest.mark.parametrize("block_edges, damping", [(10, 0.3), (1000, 0.85)])
+def test_pagerank_with_dead_ends(dice, block_edges, damping):
     weights = {(dice.randrange(12), dice.randrange(16)): dice.randint(1, 9) for _ in range(40)}
     edges = frame([(*edge, n) for edge, n in weights.items()], "src int, dst int, weight long")
-    scores = dict(values(pagerank(edges, damping, 1e-6, task_max_edges)))
+    scores = dict(values(pagerank(edges, damping, 1e-6, block_edges)))
     assert scores == pytest.approx(brute_force.pagerank(weights, damping), abs=1e-6)
 
 
