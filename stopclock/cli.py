@@ -10,7 +10,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import rules
+from stopclock.operators.checks import QualityError
 from stopclock.plans import bronze, fetch, layers, live, overview, reports
+from stopclock.plans.landing import FeedError
 from stopclock.plans.refresh import STAGES, refresh
 from stopclock.queries import catalog
 from stopclock.session import build_session
@@ -19,7 +21,9 @@ from stopclock.sources.inputs import read_table
 from stopclock.sources.service import FeedService, RecordedService
 from stopclock.sources.staging import read_staging_folders
 from stopclock.sources.transport import LANDED, HttpTransport, RequestPolicy
-from stopclock.sources.warehouse import Warehouse
+from stopclock.sources.warehouse import MissingTableError, Warehouse
+
+log = logging.getLogger(__name__)
 
 SUCCESS, FAILURE = 0, 1
 
@@ -29,7 +33,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stopclock").setLevel(logging.INFO)
-    return args.run(args)
+    try:
+        return args.run(args)
+    except (FeedError, MissingTableError, QualityError) as problem:
+        log.error("%s", problem)
+        return FAILURE
 
 
 def run_refresh(args: argparse.Namespace) -> int:

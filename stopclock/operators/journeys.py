@@ -2,9 +2,6 @@
 
 The fact merges two visits to one station and mixes loads. Route analysis needs neither, so it
 takes each journey exactly as its latest load gave it.
-
-A journey can have any number of rows through reloads and repeats, and those are reduced ahead of
-the shuffle. What is left of it, and meets in one task, came from a single document of the feed.
 """
 
 from __future__ import annotations
@@ -18,14 +15,14 @@ from stopclock.algorithms.ranking import first_per_key
 from stopclock.functions.clock import local_instant
 from stopclock.functions.columns import ColumnOrName, or_zero
 from stopclock.functions.timetable import first_of, last_of
-from stopclock.operators.stops import FILE_ORDER
+from stopclock.operators.stops import FILE_ORDER, with_all
 from stopclock.rules import ARRIVAL, DEPARTURE
 from stopclock.schemas import JOURNEY_KEY
 
 ROUTE = ("origin", "destination")
 LOAD_KEY = (*JOURNEY_KEY, "ingested_at")
 
-_BLOCK_ROWS = 256
+_BLOCK_BITS = 8
 
 
 def as_archive(file_rows: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def summarise_journeys(archive: DataFrame, **measures: Column) -> DataFrame:
     The measures must ignore repeats, as ``at_first_row`` and ``at_last_row`` do. No row then needs
     to be shuffled, only one summary per load.
     """
-    loads = _dated(archive).groupBy(*LOAD_KEY)
+    loads = _loads(archive).groupBy(*LOAD_KEY)
     summaries = loads.agg(*(measure.alias(name) for name, measure in measures.items()))
     return first_per_key(summaries, JOURNEY_KEY, [F.desc("ingested_at")])
 
@@ -77,35 +74,32 @@ def of_latest_load(parts: DataFrame, load_order: Sequence[str] = ("ingested_at",
     return parts.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
 
 
-def journey_rows(archive: DataFrame, *columns: str) -> DataFrame:
+def journey_rows(archive: DataFrame, *columns: str, peak_of: str = "stop_seq") -> DataFrame:
     """The rows of each journey that have a station and a position, with their context.
 
     Beside the key, ``stop_seq``, ``station_code`` and ``columns``, a row has the journey's
     ``origin``, ``destination`` and ``row_count``, its own ``place`` from 1, and the row before it
-    as the struct ``previous``. The result is partitioned by journey, so grouping by journey needs
-    no further shuffle.
+    as the struct ``previous``. ``is_peak`` marks the first row where ``peak_of`` is greatest.
+
+    Rows are packed into blocks of 256 positions ahead of the shuffle, which drops copies there and
+    bounds every list. Only the blocks' outlines meet per journey, so no journey is too long.
     """
-    blocks = _route_blocks(archive, ["station_code", *columns])
-    in_order = Window.partitionBy(*JOURNEY_KEY).orderBy("block")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    in_context = blocks.withColumns(
-        {
-            "origin": F.first(first_of("rows")["station_code"]).over(whole),
-            "destination": F.last(last_of("rows")["station_code"]).over(whole),
-            "row_count": F.sum(F.size("rows")).over(whole),
-            "rows_before": or_zero(F.sum(F.size("rows")).over(before)),
-            "row_before": F.lag(last_of("rows")).over(in_order),
-        }
-    )
+    block = F.shiftright(or_zero("stop_seq"), _BLOCK_BITS).alias("block")
+    packed = F.collect_set(F.when(is_placed(), F.struct("stop_seq", "station_code", *columns)))
+    blocks = _loads(archive).groupBy(*LOAD_KEY, block).agg(F.sort_array(packed).alias("rows"))
     index = F.col("index")
-    return in_context.select("*", F.posexplode("rows").alias("index", "row")).select(
-        *JOURNEY_KEY,
-        *ROUTE,
-        "row_count",
-        (F.col("rows_before") + index + 1).alias("place"),
-        "row.*",
-        F.coalesce(F.get("rows", index - 1), "row_before").alias("previous"),
+    return (
+        blocks.join(_block_contexts(blocks, peak_of), [*LOAD_KEY, "block"])
+        .select("*", F.posexplode("rows").alias("index", "row"))
+        .select(
+            *JOURNEY_KEY,
+            *ROUTE,
+            "row_count",
+            (F.col("rows_before") + index + 1).alias("place"),
+            "row.*",
+            F.coalesce(F.get("rows", index - 1), "row_before").alias("previous"),
+            (F.col("row.stop_seq") == F.col("peak_seq")).alias("is_peak"),
+        )
     )
 
 
@@ -129,21 +123,37 @@ def measured_delay() -> Column:
     return F.when(F.col("actual_time").isNotNull(), F.col("difference_minutes"))
 
 
-def _route_blocks(archive: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct route rows of each journey's latest load, as sorted lists of ``rows``.
-
-    A ``block`` covers 256 positions of one load, and rows at one position are copies, so no list
-    can outgrow that. Packing happens ahead of the shuffle: it drops copies there, and what moves
-    is one record per load instead of one per row.
-    """
-    block = F.floor(F.col("stop_seq") / _BLOCK_ROWS).alias("block")
-    rows = F.collect_set(F.when(is_placed(), F.struct("stop_seq", *columns))).alias("rows")
+def _block_contexts(blocks: DataFrame, peak_of: str) -> DataFrame:
+    """For each block of a latest load: facts of its whole journey, and what comes before it."""
+    heights = F.col("rows")[peak_of]
+    peak = F.get("rows", (F.array_position(heights, F.array_max(heights)) - 1).cast("int"))
+    outlines = blocks.select(
+        *LOAD_KEY,
+        "block",
+        F.size("rows").alias("size"),
+        first_of("rows.station_code").alias("first_station"),
+        last_of("rows").alias("last_row"),
+        # Complemented, so that the greatest of equal heights is the earliest.
+        F.struct(peak[peak_of], F.bitwise_not(peak["stop_seq"]).alias("earliness")).alias("peak"),
+    )
+    in_order = Window.partitionBy(*JOURNEY_KEY).orderBy("block")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        of_latest_load(_dated(archive).groupBy(*LOAD_KEY, block).agg(rows))
-        .filter(F.size("rows") > 0)
-        .select(*JOURNEY_KEY, "block", F.sort_array("rows").alias("rows"))
+        of_latest_load(outlines)
+        .filter(F.col("size") > 0)
+        .select(
+            *LOAD_KEY,
+            "block",
+            F.first("first_station").over(whole).alias("origin"),
+            F.last("last_row.station_code").over(whole).alias("destination"),
+            F.sum("size").over(whole).alias("row_count"),
+            F.bitwise_not(F.max("peak").over(whole)["earliness"]).alias("peak_seq"),
+            or_zero(F.sum("size").over(before)).alias("rows_before"),
+            F.lag("last_row").over(in_order).alias("row_before"),
+        )
     )
 
 
-def _dated(archive: DataFrame) -> DataFrame:
-    return archive.filter(F.col("departure_date").isNotNull())
+def _loads(archive: DataFrame) -> DataFrame:
+    return with_all(archive, *LOAD_KEY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.components import with_component
@@ -25,6 +25,7 @@ TRANSFER_SECONDS = 300
 KNOCK_ON_SECONDS = 900
 
 _PLACE = ["departure_date", "station_code"]
+_STRETCH_ROWS = 1_000
 
 
 def station_importance(archive: DataFrame) -> DataFrame:
@@ -110,13 +111,9 @@ def earliest_arrivals(
     and an arrival that has been beaten can never matter again, so every pass sheds them and leaves
     the next less to read. The search ends with a pass that improves nothing.
     """
-    served_at = F.when(is_served(), F.col("actual_time"))
-    timed = archive.withColumns(
-        {kind.lower(): F.when(F.col("stop_type") == kind, served_at) for kind in STOP_TYPES}
-    )
-    columns = [*JOURNEY_KEY, "stop_seq", "station_code", "arrival", "departure"]
-    calls = checkpoint(journey_rows(timed, "arrival", "departure").select(columns))
-    start = F.lit(start_station if start_station is not None else _busiest_station(calls))
+    calls = checkpoint(_calls(archive))
+    busiest, has_long_journeys = _busiest_and_longest(calls)
+    start = F.lit(busiest if start_station is None else start_station)
 
     # The first ride needs no time to change, as if the passenger had arrived that much earlier.
     opening = clock.local_instant("departure_date", start_hour)
@@ -131,8 +128,9 @@ def earliest_arrivals(
     calls = calls.filter(F.coalesce("arrival", "departure").isNotNull())
     while size := reached.count():
         known = calls.join(broadcast_if_small(reached, size), _PLACE, "left")
-        calls = checkpoint(known.filter(~is_spent).select(columns))
-        arrivals = _ride_once(known.filter(can_board).select(columns), calls)
+        calls = checkpoint(known.filter(~is_spent).select(calls.columns))
+        boardings = known.filter(can_board).select(calls.columns)
+        arrivals = _ride_once(boardings, calls, has_long_journeys)
         reached = checkpoint(arrivals.groupBy(_PLACE).agg(F.min("arrival").alias("reached_at")))
         trips.append(reached.withColumn("rides", F.lit(len(trips))))
 
@@ -145,20 +143,40 @@ def earliest_arrivals(
     )
 
 
-def _busiest_station(calls: DataFrame) -> str | None:
-    ranked = calls.groupBy("station_code").count().orderBy(F.desc("count"), "station_code")
-    busiest = ranked.first()
-    return busiest["station_code"] if busiest else None
+def _calls(archive: DataFrame) -> DataFrame:
+    """Each journey's rows, with the time of ``arrival`` or ``departure`` if passengers can use it.
 
+    A very long journey has more than one ``stretch``, so that it need not be sorted in one piece.
+    """
+    served_at = F.when(is_served(), F.col("actual_time"))
+    times = {kind.lower(): F.when(F.col("stop_type") == kind, served_at) for kind in STOP_TYPES}
+    stretch = F.floor(F.col("place") / _STRETCH_ROWS).alias("stretch")
+    rows = journey_rows(archive.withColumns(times), *times)
+    return rows.select(*JOURNEY_KEY, stretch, "stop_seq", "station_code", *times)
 
-def _ride_once(boardings: DataFrame, calls: DataFrame) -> DataFrame:
-    """The arrivals among ``calls`` that follow one of their journey's ``boardings``."""
-    so_far = Window.partitionBy(*JOURNEY_KEY).orderBy("stop_seq")
-    return (
-        boardings.union(calls.filter(F.col("arrival").isNotNull()))
-        .withColumn("boarded_at", F.min("departure").over(so_far))
-        .filter(F.col("arrival") > F.col("boarded_at"))
+
+def _busiest_and_longest(calls: DataFrame) -> Row:
+    """The station with the most calls, and whether any journey has more than one stretch."""
+    stations = calls.groupBy("station_code").agg(
+        F.count("*").alias("calls"), F.max("stretch").alias("stretch")
     )
+    busiest = F.min_by("station_code", F.struct(-F.col("calls"), "station_code"))
+    return stations.agg(busiest, F.max("stretch") > 0).first()
+
+
+def _ride_once(boardings: DataFrame, calls: DataFrame, has_long_journeys: bool) -> DataFrame:
+    """The arrivals among ``calls`` that follow one of their journey's ``boardings``."""
+    rows = boardings.union(calls.filter(F.col("arrival").isNotNull()))
+    first_boarding = F.min("departure")
+    if has_long_journeys:
+        # Whoever is on board when a stretch begins enters it as a boarding without a position.
+        route = Window.partitionBy(*JOURNEY_KEY).orderBy("stretch")
+        on_board = F.min(first_boarding).over(route.rowsBetween(Window.unboundedPreceding, -1))
+        entering = rows.groupBy(*JOURNEY_KEY, "stretch").agg(on_board.alias("departure"))
+        rows = rows.unionByName(entering, allowMissingColumns=True)
+    so_far = Window.partitionBy(*JOURNEY_KEY, "stretch").orderBy(F.asc_nulls_first("stop_seq"))
+    ridden = rows.withColumn("boarded_at", first_boarding.over(so_far))
+    return ridden.filter(F.col("arrival") > F.col("boarded_at"))
 
 
 def knock_on_chains(stops: DataFrame, within_seconds: int = KNOCK_ON_SECONDS) -> DataFrame:

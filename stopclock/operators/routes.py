@@ -21,7 +21,6 @@ from stopclock.operators.journeys import (
     summarise_journeys,
 )
 from stopclock.rules import ARRIVAL, DEPARTURE, LATE_ABOVE_MINUTES
-from stopclock.schemas import JOURNEY_KEY
 
 OVERSTAY_SECONDS = 60
 
@@ -78,17 +77,15 @@ def route_delay_profile(archive: DataFrame) -> DataFrame:
     """The mean arrival delay at each station of a route, and how many journeys peak there."""
     delay = F.col("delay")
     arrival_delay = F.when(F.col("stop_type") == ARRIVAL, measured_delay())
-    worst_first = Window.partitionBy(*JOURNEY_KEY).orderBy(delay.desc(), "stop_seq")
     return (
-        journey_rows(archive.withColumn("delay", arrival_delay), "delay")
+        journey_rows(archive.withColumn("delay", arrival_delay), "delay", peak_of="delay")
         .filter(delay.isNotNull())
-        .withColumn("is_peak", (F.row_number().over(worst_first) == 1) & (delay > 0))
         .groupBy(*ROUTE, "station_code")
         .agg(
             F.count("*").alias("observations"),
             F.avg("stop_seq").alias("avg_stop_seq"),
             F.avg(delay).alias("mean_delay_minutes"),
-            F.count_if("is_peak").alias("peaks"),
+            F.count_if(F.col("is_peak") & (delay > 0)).alias("peaks"),
         )
     )
 

@@ -22,20 +22,27 @@ ARCHIVE_ORDER = ("ingested_at", "stop_seq")
 FILE_ORDER = ("feed_id", "file_date", "journey_seq", "stop_seq")
 
 
+def with_all(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with a value in all these columns. Unlike ``dropna``, this reaches the scan."""
+    for name in names:
+        rows = rows.filter(F.col(name).isNotNull())
+    return rows
+
+
 def valid_rows(bronze: DataFrame) -> DataFrame:
     """The rows that name a journey and a station."""
-    return _with_all(bronze, "train_number", "departure_date", "station_code")
+    return with_all(bronze, "train_number", "departure_date", "station_code")
 
 
 def keyed_rows(bronze: DataFrame) -> DataFrame:
     """The rows that have every part of a stop's key."""
-    return _with_all(bronze, *STOP_KEY)
+    return with_all(bronze, *STOP_KEY)
 
 
 def keyless_rows(bronze: DataFrame) -> DataFrame:
     """The rows that describe a stop on a known day, yet lack a part of its key."""
     lacks_part = F.col("stop_type").isNull() | F.col("train_number").isNull()
-    return _with_all(bronze, "departure_date", "station_code").filter(lacks_part)
+    return with_all(bronze, "departure_date", "station_code").filter(lacks_part)
 
 
 def best_rows(rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
@@ -107,12 +114,5 @@ def current_arrivals(archive: DataFrame, late_above: int = LATE_ABOVE_MINUTES) -
 
 def _latest_outcomes(rows: DataFrame, key: Sequence[str], late_above: int) -> DataFrame:
     latest_first = [F.desc_nulls_last(name) for name in ARCHIVE_ORDER]
-    latest = first_per_key(_with_all(rows, "actual_time"), key, latest_first)
+    latest = first_per_key(with_all(rows, "actual_time"), key, latest_first)
     return latest.withColumn("is_late", F.col("difference_minutes") > late_above)
-
-
-def _with_all(rows: DataFrame, *names: str) -> DataFrame:
-    # Unlike dropna, these filters are pushed down to Parquet.
-    for name in names:
-        rows = rows.filter(F.col(name).isNotNull())
-    return rows

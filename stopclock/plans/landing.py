@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,23 +34,28 @@ def land_journeys(warehouse: Warehouse, journeys: DataFrame) -> Table:
     return warehouse[layout.LANDED_JOURNEYS].replace_days(dated, days_of(dated, "feed_date"))
 
 
-def fetch_snapshots(service: FeedService, feeds: DataFrame) -> DataFrame:
-    """Request the five undated feeds from each ``feed_id``, as pages for ``land_snapshots``."""
-    resources = F.create_map(*(F.lit(text) for item in SNAPSHOT_RESOURCES.items() for text in item))
+def fetch_snapshots(
+    service: FeedService, feeds: DataFrame, names: Collection[str] = tuple(SNAPSHOT_RECORDS)
+) -> DataFrame:
+    """Request the undated feeds from each ``feed_id``, as pages for ``land_snapshots``."""
+    resources = [SNAPSHOT_RESOURCES[name] for name in names]
+    by_name = F.map_from_arrays(F.lit(list(names)), F.lit(resources))
     sources = feeds.select("feed_id").distinct()
-    wanted = sources.select("feed_id", F.explode(resources).alias("feed", "resource"))
+    wanted = sources.select("feed_id", F.explode(by_name).alias("feed", "resource"))
     return service.fetch(wanted, in_order=False).select("feed", "body")
 
 
-def land_snapshots(warehouse: Warehouse, pages: DataFrame) -> dict[str, DataFrame]:
+def land_snapshots(
+    warehouse: Warehouse, pages: DataFrame, names: Collection[str] = tuple(SNAPSHOT_RECORDS)
+) -> dict[str, DataFrame]:
     """Replace the snapshot of each undated feed, and return them by feed as read back.
 
     A page is a ``feed`` and a ``body`` that holds a JSON array of its records. A feed has failed if
     it has no page or any unreadable one. A failed cause feed lands empty; any other keeps its
     earlier snapshot and raises ``FeedError`` once the rest have landed.
     """
-    landings = [partial(_land_snapshot, warehouse, pages, feed) for feed in SNAPSHOT_RECORDS]
-    return dict(zip(SNAPSHOT_RECORDS, run_together(warehouse.spark, *landings)))
+    landings = [partial(_land_snapshot, warehouse, pages, feed) for feed in names]
+    return dict(zip(names, run_together(warehouse.spark, *landings)))
 
 
 def landed_cause_names(warehouse: Warehouse) -> CauseNames:

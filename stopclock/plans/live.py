@@ -17,6 +17,8 @@ from stopclock.sources.json_feeds import with_records
 from stopclock.sources.service import FeedService, journeys_resource
 from stopclock.sources.warehouse import Warehouse
 
+_SNAPSHOTS = ("positions", "stations", *landing.OPTIONAL_FEEDS)
+
 
 def poll_journeys(service: FeedService, feeds: DataFrame, as_of: datetime) -> DataFrame:
     """Today's journey documents as polled at ``as_of``. A feed that fails gives none."""
@@ -34,7 +36,8 @@ def refresh_live_views(
     If no journeys come, the board is empty and the status 'unknown'.
     """
     today = fetch.today(as_of)
-    snapshots = landing.land_snapshots(warehouse, landing.fetch_snapshots(service, feeds))
+    pages = landing.fetch_snapshots(service, feeds, _SNAPSHOTS)
+    snapshots = landing.land_snapshots(warehouse, pages, _SNAPSHOTS)
     journeys = checkpoint(poll_journeys(service, feeds, as_of))
 
     # Feeds may list the same station, and the lookups need it once.

@@ -10,7 +10,7 @@ from stopclock.operators.journeys import as_archive
 from stopclock.operators.routes import route_punctuality
 from stopclock.plans import overview
 from stopclock.sources import layout
-from stopclock.sources.warehouse import MissingTableError, Warehouse
+from stopclock.sources.warehouse import Warehouse
 from tests.builders import DAY, add_file, answers, day, document
 from tests.comparing import data_files, values
 
@@ -119,9 +119,9 @@ def test_a_recent_refresh_gives_the_same_tables_and_rewrites_no_older_day(loaded
     assert [name.split("/")[0] for name in kept] == [f"departure_date={DAY}"]
 
 
-def test_a_failed_stage_ends_the_run(warehouse, service):
-    with pytest.raises(MissingTableError):
-        run("refresh", warehouse, *service, "--start-at", "silver")
+def test_a_failed_stage_ends_the_run(warehouse, service, caplog):
+    assert run("refresh", warehouse, *service, "--start-at", "silver") == 1
+    assert "nothing is stored" in caplog.text
     assert not warehouse[layout.GOLD_DAILY].exists()
 
 

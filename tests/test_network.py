@@ -92,6 +92,12 @@ def test_a_change_needs_five_minutes_and_may_beat_the_direct_train():
     ]
 
 
+def test_a_passenger_stays_on_board_through_a_very_long_journey():
+    passing = [arrival("PASS", commercial_stop=False)] * 2500
+    rows = archive(*load(arrival("OLD", 5), departure("HUB"), *passing, arrival("END", 5)))
+    assert values(network.earliest_arrivals(rows, "HUB")) == [(DAY, "END", after(300), 1)]
+
+
 def test_knock_on_chains(spark, railway):
     data_dir, events = railway
     late = [row for row in brute_force.arrivals(events) if (row["difference_minutes"] or 0) > 3]

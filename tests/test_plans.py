@@ -41,6 +41,13 @@ def test_copies_of_a_row_are_dropped_ahead_of_the_first_shuffle(spark, odd_dir,
     assert "partial" in ahead_of_first_shuffle.lower()
 
 
+def test_the_rows_of_a_route_are_shuffled_once(spark, odd_dir, plan_of):
+    profile = QUERIES["route_delay_profile"](spark, odd_dir)
+    profile.collect()
+    final_plan = plan_of(profile, "simple").split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

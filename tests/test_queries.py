@@ -29,7 +29,7 @@ def results(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_its_statement(results, request, name, folder):
     expected = run_sql(sql.statement(name), request.getfixturevalue(folder))
