@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.session import checkpoint
@@ -25,20 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     those links are the next pass's edges. If neighbours tend to have close ids, one pass leaves
     almost nothing. If not, drawing leaders at random still shrinks the graph by a constant factor.
     """
-    labels = edges.select("src", "dst").toDF("node", "component").limit(0)
+    edges = checkpoint(_links(edges).distinct())
+    labels = edges.toDF("node", "component").limit(0)
     merges: list[DataFrame] = []
-    edges = _distinct_links(edges)
     while not edges.isEmpty():
-        seed = len(merges)
-        drawn = edges.repartitionByRange("src", "dst").withColumns(
-            {"src_draw": _draw("src", seed), "dst_draw": _draw("dst", seed)}
-        )
-        local = checkpoint(drawn.mapInArrow(_contract_chunks, labels.toDF("node", "src").schema))
-        leaders = checkpoint(
-            local.groupBy("node").agg(F.min_by("src", _draw("src", seed)).alias("dst"))
-        )
-        merges.append(leaders.toDF("node", "leader"))
-        edges = _distinct_links(local.join(leaders, "node"))
+        sightings = checkpoint(_contract(edges, seed=len(merges)))
+        merges.append(sightings.filter("is_first").select("node", "leader"))
+        edges = _links(sightings.select("local_leader", "leader").toDF("src", "dst"))
 
     for leaders in reversed(merges):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
@@ -53,31 +46,44 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _distinct_links(edges: DataFrame) -> DataFrame:
-    links = edges.filter(F.col("src") != F.col("dst")).select(
+def _links(edges: DataFrame) -> DataFrame:
+    return edges.filter(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     )
-    return checkpoint(links.distinct())
 
 
-def _draw(node: str, seed: int) -> Column:
-    """A node's lot in one pass. It is a hash, so a task that is run again draws the same."""
-    return F.xxhash64(F.lit(seed), node)
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """One row per ``node`` and task that saw it, with its ``local_leader`` and overall ``leader``.
+
+    The draws are hashes, so a task that is run again chooses the same leaders.
+    """
+
+    def draw(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    best_first = Window.partitionBy("node").orderBy(draw("local_leader"), "local_leader")
+    return (
+        edges.repartitionByRange("src", "dst")
+        .withColumns({"src_draw": draw("src"), "dst_draw": draw("dst")})
+        .mapInArrow(_local_leaders, edges.toDF("node", "local_leader").schema)
+        .withColumn("leader", F.first("local_leader").over(best_first))
+        .withColumn("is_first", F.row_number().over(best_first) == 1)
+    )
 
 
-def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = []
     for batch in batches:
         chunk.append(batch)
         if sum(map(len, chunk)) >= CHUNK_EDGES:
-            yield _contract(pa.concat_batches(chunk))
+            yield _union_find(pa.concat_batches(chunk))
             chunk = []
     if chunk:
-        yield _contract(pa.concat_batches(chunk))
+        yield _union_find(pa.concat_batches(chunk))
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Union-find: each ``node`` with the one of least draw that these edges connect it to."""
+def _union_find(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Each ``node`` with the one of least draw that these edges connect it to."""
     ends = pa.concat_arrays([edges["src"], edges["dst"]])
     by_draw = np.argsort(np.concatenate([edges["src_draw"], edges["dst_draw"]]), kind="stable")
     encoded = ends.take(by_draw).dictionary_encode()
@@ -90,4 +96,4 @@ def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch({"node": nodes, "src": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "local_leader": nodes.take(root)})

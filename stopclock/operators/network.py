@@ -123,13 +123,15 @@ def earliest_arrivals(
         .distinct()
     )
     trips = [reached.withColumn("rides", F.lit(0))]
+    is_there = (F.col("departure_date") == F.col("day")) & (F.col("station_code") == F.col("at"))
     can_board = F.col("departure") >= clock.add_seconds("reached_at", transfer_seconds)
-    is_spent = F.coalesce(can_board, F.col("arrival") >= F.col("reached_at"), F.lit(False))
+    is_beaten = F.col("arrival") >= F.col("reached_at")
     calls = calls.filter(F.coalesce("arrival", "departure").isNotNull())
     while size := reached.count():
-        known = calls.join(broadcast_if_small(reached, size), _PLACE, "left")
-        calls = checkpoint(known.filter(~is_spent).select(calls.columns))
-        boardings = known.filter(can_board).select(calls.columns)
+        # Semi and anti joins, since any other would square Spark's size estimate on every pass.
+        waiting = broadcast_if_small(reached.toDF("day", "at", "reached_at"), size)
+        boardings = calls.join(waiting, is_there & can_board, "left_semi")
+        calls = checkpoint(calls.join(waiting, is_there & (can_board | is_beaten), "left_anti"))
         arrivals = _ride_once(boardings, calls, has_long_journeys)
         reached = checkpoint(arrivals.groupBy(_PLACE).agg(F.min("arrival").alias("reached_at")))
         trips.append(reached.withColumn("rides", F.lit(len(trips))))

@@ -48,11 +48,12 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     assert len(found) == len(expected)
     if not found:
         return
-    columns = sorted(found[0])
-    assert columns == sorted(expected[0])
+    assert found[0].keys() == expected[0].keys()
+    inexact = {name for row in found for name, value in row.items() if isinstance(value, float)}
+    exact_first = sorted(found[0], key=inexact.__contains__)
 
     def in_order(rows: list[dict]) -> list[dict]:
-        return sorted(rows, key=lambda row: _order([row[name] for name in columns]))
+        return sorted(rows, key=lambda row: _order([row[name] for name in exact_first]))
 
     for row, wanted in zip(in_order(found), in_order(expected)):
         if row != wanted:

@@ -92,6 +92,16 @@ def test_a_change_needs_five_minutes_and_may_beat_the_direct_train():
     ]
 
 
+def test_a_trip_may_take_any_number_of_rides():
+    def ride(number: int) -> list[dict]:
+        boarding = departure(f"{number}", actual_time=after(600 * number))
+        leaving = arrival(f"{number + 1}", actual_time=after(600 * number + 300))
+        return load(boarding, leaving, train_number=number)
+
+    rows = archive(*(row for number in range(26) for row in ride(number)))
+    assert values(network.earliest_arrivals(rows, "0"), "rides") == list(range(1, 27))
+
+
 def test_a_passenger_stays_on_board_through_a_very_long_journey():
     passing = [arrival("PASS", commercial_stop=False)] * 2500
     rows = archive(*load(arrival("OLD", 5), departure("HUB"), *passing, arrival("END", 5)))
