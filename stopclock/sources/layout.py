@@ -3,7 +3,9 @@
 from stopclock import schemas
 from stopclock.sources.warehouse import TableSpec
 
-STAGED_FILES = TableSpec("staging", "payloads", day="file_date", schema=schemas.STAGED_PAYLOADS)
+STAGED_FILES = TableSpec(
+    "staging", "payloads", day="file_date", schema=schemas.STAGED_PAYLOADS, huge_rows=True
+)
 LANDED_JOURNEYS = TableSpec("staging", "landed_journeys", day="feed_date", file_format="json")
 
 BRONZE_STOPS = TableSpec("bronze", "bronze_stops", day="file_date")

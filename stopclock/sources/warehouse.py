@@ -25,6 +25,13 @@ _FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
 }
+# Parquet normally buffers a hundred rows before it looks at their size, and Spark reads a row
+# group's texts thousands at a time. Neither works for rows of many megabytes.
+_HUGE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "10",
+    "parquet.block.size": str(4 * 2**20),
+}
 
 
 class MissingTableError(LookupError):
@@ -38,7 +45,8 @@ class TableSpec:
     ``day`` names the date column that gives one folder per day, or per month if ``monthly``; the
     latter suits summaries, whose days are too small for files of their own. A ``batched`` table
     has a further folder per batch, so that writing a batch again replaces it. ``schema`` fixes
-    the columns, which otherwise follow the rows first written.
+    the columns, which otherwise follow the rows first written. A table with ``huge_rows`` holds
+    whole payloads.
     """
 
     layer: str
@@ -48,6 +56,7 @@ class TableSpec:
     batched: bool = False
     schema: StructType | None = None
     file_format: str = "parquet"
+    huge_rows: bool = False
 
     @property
     def day_folder(self) -> str | None:
@@ -158,9 +167,9 @@ class Table:
         self._folder.write_text(_SCHEMA_FILE, schema.json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        file_format = self.spec.file_format
-        writer = rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
-        return writer.mode("overwrite")
+        spec = self.spec
+        options = _FORMAT_OPTIONS[spec.file_format] | (_HUGE_ROW_OPTIONS if spec.huge_rows else {})
+        return rows.write.format(spec.file_format).options(**options).mode("overwrite")
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not self.exists():
