@@ -17,7 +17,7 @@ from stopclock.plans.refresh import STAGES, refresh
 from stopclock.queries import catalog
 from stopclock.session import build_session
 from stopclock.sources import layout
-from stopclock.sources.inputs import read_table
+from stopclock.sources.inputs import has_table, read_table
 from stopclock.sources.service import FeedService, RecordedService
 from stopclock.sources.staging import read_staging_folders
 from stopclock.sources.transport import LANDED, HttpTransport, RequestPolicy
@@ -45,7 +45,8 @@ def run_refresh(args: argparse.Namespace) -> int:
     warehouse = _warehouse(args)
     service, feeds = _service(warehouse.spark, args)
     scope = {"only": args.only, "start_at": args.start_at, "recent_only": args.recent_only}
-    verdict = refresh(warehouse, service, feeds, args.as_of, args.days_back, **scope)
+    stations = _recorded_stations(warehouse.spark, args.recorded)
+    verdict = refresh(warehouse, service, feeds, args.as_of, args.days_back, stations, **scope)
     return FAILURE if verdict and not verdict.passed else SUCCESS
 
 
@@ -224,6 +225,13 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> tuple[FeedService
     return FeedService(HttpTransport(args.url), policy), feeds
 
 
+def _recorded_stations(spark: SparkSession, data_dir: str | None) -> DataFrame | None:
+    """A recorded service lists no stations, but its folder may have the table of them."""
+    if data_dir and has_table(spark, data_dir, "stations"):
+        return read_table(spark, data_dir, "stations")
+    return None
+
+
 def _fetch_status(report: DataFrame) -> int:
     return SUCCESS if report.filter(report.outcome != LANDED).isEmpty() else FAILURE
 

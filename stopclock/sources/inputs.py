@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.schemas import INPUT_TABLES
+from stopclock.sources.folders import Folder
 
 MAX_BATCH_BYTES = 64 * 2**30
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has that input table."""
+    return Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, so no job is spent on inferring one."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
