@@ -12,12 +12,19 @@ from stopclock.sources.warehouse import Warehouse
 
 
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Punctuality at the destination of every route."""
+    """Punctuality at the destination of every route.
+
+    A route is an origin and a destination, and each direction is one of its own.
+    """
     return routes.route_punctuality(inputs.archive(spark, data_dir))
 
 
 def delay_onset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where on each route lateness begins, and how often trains recover."""
+    """Where on each route lateness begins, and how often trains recover.
+
+    The station where trains first become late is a better place to act than those where they still
+    are.
+    """
     return routes.delay_onset(inputs.archive(spark, data_dir))
 
 
@@ -27,39 +34,60 @@ def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leg_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track sections where trains lose or make up time."""
+    """The track sections where trains lose or make up time.
+
+    The change of delay over a section separates its own share from what trains bring with them.
+    """
     return routes.leg_delay_gain(inputs.archive(spark, data_dir))
 
 
 def station_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long trains stand at each station, against the plan."""
+    """How long trains stand at each station, against the plan.
+
+    Frequent overstays mean that the timetable allows too little time there.
+    """
     return routes.station_dwell(inputs.archive(spark, data_dir))
 
 
 def category_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Punctuality by train category, type and month, with subtotals."""
+    """Punctuality by train category, type and month, with subtotals.
+
+    Frequent commuter trains dominate the overall figure and would hide the long-distance ones.
+    """
     return trains.category_rollup(inputs.current_arrivals(spark, data_dir))
 
 
 def typical_train_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each train typically reaches each station: the median and a likely range."""
+    """When each train typically reaches each station: the median and a likely range.
+
+    The range runs from the 10th to the 90th percentile, in seconds since the train's day began.
+    """
     return trains.typical_times(inputs.current_arrivals(spark, data_dir))
 
 
 def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wholly and partly cancelled journeys per day and category."""
+    """Wholly and partly cancelled journeys per day and category.
+
+    A train that never runs is never late, so punctuality alone flatters a bad day.
+    """
     return trains.cancellation_report(inputs.archive(spark, data_dir))
 
 
 def chronic_late_trains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trains that ended three or more journeys in a row late."""
+    """The trains that ended three or more journeys in a row late.
+
+    Such a streak points to the timetable or the rolling stock rather than to bad luck.
+    """
     return trains.late_streaks(inputs.archive(spark, data_dir))
 
 
 def delay_by_cause(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store and return the gold table of delay per cause, route and hour."""
+    """Store and return the gold table of delay per cause, route and hour.
+
+    Only a stop's main cause is charged, so no minute is counted under two causes.
+    """
     rows = causes.delay_by_cause(
         inputs.archive(spark, data_dir), inputs.cause_names(spark, data_dir)
     )
@@ -72,7 +100,10 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How frost, precipitation and snow go with late arrivals at each station."""
+    """How frost, precipitation and snow go with late arrivals at each station.
+
+    Each day's share of late arrivals is set against the worst weather measured there that day.
+    """
     readings = read_table(spark, data_dir, "weather_readings")
     return weather.weather_correlation(inputs.current_arrivals(spark, data_dir), readings)
 
@@ -84,33 +115,54 @@ def weather_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes of delay that a degree and a millimetre bring at each station."""
+    """The minutes of delay that a degree and a millimetre bring at each station.
+
+    Both are fitted together, so cold is not blamed for the snow that comes with it.
+    """
     readings = read_table(spark, data_dir, "weather_readings")
     return weather.delay_regression(inputs.current_arrivals(spark, data_dir), readings)
 
 
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's weight in the flow of traffic."""
+    """Each station's weight in the flow of traffic.
+
+    The score is a PageRank over the legs run. Lateness at a station that scores high spreads
+    furthest.
+    """
     return network.station_importance(inputs.archive(spark, data_dir))
 
 
 def shortest_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least typical running time between every two connected stations."""
+    """The least typical running time between every two connected stations.
+
+    It rests on measured running times and leaves waiting out, so it is a lower bound for any
+    timetable.
+    """
     return network.shortest_travel_times(inputs.archive(spark, data_dir))
 
 
 def delay_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corridors formed by neighbouring sections of above-average lateness."""
+    """The corridors formed by neighbouring sections of above-average lateness.
+
+    Weak sections that touch usually share a reason, and are best looked into together.
+    """
     return network.delay_corridors(inputs.archive(spark, data_dir))
 
 
 def earliest_arrivals(
     spark: SparkSession, data_dir: str, start_station: str | None = None
 ) -> DataFrame:
-    """How early each station could be reached on each day, by default from the busiest one."""
+    """How early each station could be reached on each day, by default from the busiest one.
+
+    It follows actual times and allows five minutes to change, so it shows the connections that
+    delay broke.
+    """
     return network.earliest_arrivals(inputs.archive(spark, data_dir), start_station)
 
 
 def knock_on_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incidents that late journeys form by following each other closely."""
+    """The incidents that late journeys form by following each other closely.
+
+    An incident's size shows how far delay spread, and its lead which train was late first.
+    """
     return network.knock_on_chains(inputs.current_arrivals(spark, data_dir))

@@ -32,12 +32,18 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean daily punctuality, its gap to the target, mean delay, trains and days."""
+    """Mean daily punctuality, its gap to the target, mean delay, trains and days.
+
+    These are the dashboard's headline figures. Every day weighs the same in them.
+    """
     return daily_reports.network_kpis(inputs.gold_daily(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily punctuality against the target and the trailing week."""
+    """Daily punctuality against the target and the trailing week.
+
+    The week pools its arrivals, which evens out the swing between weekdays and weekends.
+    """
     return daily_reports.daily_trend(inputs.gold_daily(spark, data_dir))
 
 
@@ -80,7 +86,10 @@ def station_map(spark: SparkSession, data_dir: str, min_stops: int = REPORT_MIN_
 
 
 def station_rankings(spark: SparkSession, data_dir: str, length: int = RANKING_LENGTH) -> DataFrame:
-    """The most and the least punctual stations."""
+    """The most and the least punctual stations.
+
+    Only stations with enough arrivals compete, since a quiet one tops either list by chance.
+    """
     return station_reports.station_rankings(inputs.gold_stations(spark, data_dir), length).select(
         "ranking",
         "place",
@@ -122,12 +131,18 @@ def station_arrival_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_arrival_preview(
     spark: SparkSession, data_dir: str, station_code: str | None = None
 ) -> DataFrame:
-    """The first ten measured arrivals of every station, or of one, and their total."""
+    """The first ten measured arrivals of every station, or of one, and their total.
+
+    It lets a reader trace a station's figures back to single stops.
+    """
     return station_reports.arrival_preview(inputs.current_arrivals(spark, data_dir), station_code)
 
 
 def station_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's traffic and late arrivals by local hour, on weekdays and at weekends."""
+    """Each station's traffic and late arrivals by local hour, on weekdays and at weekends.
+
+    Hours follow the actual times, so they show when trains really come and not when they should.
+    """
     return station_reports.hourly_profile(inputs.current_outcomes(spark, data_dir))
 
 
@@ -143,7 +158,10 @@ def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative distribution of arrival delays."""
+    """The cumulative distribution of arrival delays.
+
+    It gives the punctuality under any definition of lateness at a glance.
+    """
     counts = distribution.delay_counts(inputs.current_arrivals(spark, data_dir))
     return distribution.delay_cdf(counts)
 

@@ -16,26 +16,39 @@ from stopclock.sources.warehouse import Warehouse
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's estimated delay percentiles, to the second."""
+    """Each station's estimated delay percentiles, to the second.
+
+    Delays in seconds have too many values to count one by one, so a sketch of bounded size stands
+    in.
+    """
     return estimates.delay_quantiles(inputs.current_arrivals(spark, data_dir))
 
 
 def approx_distinct_journeys(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store monthly sketches, and estimate from them each station's journeys and trains."""
+    """Store monthly sketches, and estimate from them each station's journeys and trains.
+
+    Distinct counts cannot be added up over months, but sketches can be merged without the archive.
+    """
     sketches = inputs.or_scratch(spark, warehouse)[layout.STATION_SKETCHES]
     sketches.replace(estimates.monthly_sketches(inputs.archive(spark, data_dir)))
     return estimates.distinct_traffic(sketches.read())
 
 
 def approx_late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty combinations of station, track and hour with the most late arrivals."""
+    """The fifty combinations of station, track and hour with the most late arrivals.
+
+    They show where a change of platform or timing would help most.
+    """
     return estimates.late_hotspots(inputs.current_arrivals(spark, data_dir))
 
 
 def sampled_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly punctuality from a repeatable tenth of the journeys."""
+    """Monthly punctuality from a repeatable tenth of the journeys.
+
+    Whole journeys are drawn, since the delays within one are far from independent.
+    """
     return estimates.sampled_punctuality(inputs.current_arrivals(spark, data_dir))
 
 
@@ -45,7 +58,10 @@ def late_arrival_model(
     first_scored_day: date = inputs.FIRST_SCORED_DAY,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Learn from earlier days how likely an arrival is to be late, and score the later ones."""
+    """Learn from earlier days how likely an arrival is to be late, and score the later ones.
+
+    It sees only the timetable, so the probability can be given before the train sets out.
+    """
     past, later = split_at(inputs.current_arrivals(spark, data_dir), first_scored_day)
     store = ModelStore(inputs.or_scratch(spark, warehouse), "late_arrivals")
     store.save(late_arrivals.fit(past))
@@ -72,7 +88,10 @@ def missing_cause_model(
     first_scored_day: date = inputs.FIRST_SCORED_DAY,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Learn causes from earlier days, and suggest one for every late stop of the later ones."""
+    """Learn causes from earlier days, and suggest one for every late stop of the later ones.
+
+    Most late stops have no cause, which leaves the reports by cause with a small part of the delay.
+    """
     readings = read_table(spark, data_dir, "weather_readings")
     late = missing_causes.late_stops(inputs.current_outcomes(spark, data_dir), readings)
     past, later = split_at(late, first_scored_day)
@@ -82,6 +101,9 @@ def missing_cause_model(
 
 
 def station_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four classes of stations with similar patterns of delay."""
+    """Four classes of stations with similar patterns of delay.
+
+    They tell stations with many small delays from those with a few large ones.
+    """
     profiles = station_clusters.delay_profiles(inputs.current_arrivals(spark, data_dir))
     return station_clusters.cluster_stations(profiles)

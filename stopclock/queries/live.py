@@ -22,7 +22,10 @@ def running_journeys(
 def disruption_board(
     spark: SparkSession, data_dir: str, service_date: date | None = None
 ) -> DataFrame:
-    """The running trains that have been at least ten minutes late, ranked from the worst."""
+    """The running trains that have been at least ten minutes late, ranked from the worst.
+
+    A train stays on the board with its worst delay until it arrives, even if it makes up time.
+    """
     return disruptions.disruption_board(
         disruptions.journey_states(read_table(spark, data_dir, "journeys"), service_date),
         inputs.home_stations(spark, data_dir),
@@ -33,13 +36,19 @@ def disruption_board(
 def disruption_status(
     spark: SparkSession, data_dir: str, service_date: date | None = None
 ) -> DataFrame:
-    """The traffic status of every service date, or of one."""
+    """The traffic status of every service date, or of one.
+
+    It sums the board up in a word: 'ok', 'warning', or 'alert' once three trains are severely late.
+    """
     states = disruptions.journey_states(read_table(spark, data_dir, "journeys"), service_date)
     return disruptions.traffic_status(states, service_date)
 
 
 def latest_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journeys of the newest day in brief."""
+    """The journeys of the newest day in brief.
+
+    It shows what the feed sends without its long timetable lists.
+    """
     return polls.newest_day_preview(read_table(spark, data_dir, "journeys"))
 
 
@@ -93,27 +102,43 @@ def moving_trains(spark: SparkSession, data_dir: str, hide_standing: bool = Fals
 
 
 def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The map cluster of each train at three zoom levels."""
+    """The map cluster of each train at three zoom levels.
+
+    Trains that would hide each other on the map are drawn as one marker, which splits on zooming
+    in.
+    """
     return live_map.marker_clusters(read_table(spark, data_dir, "train_positions"))
 
 
 def position_trip_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each journey's distance covered, top speed and longest gap in reporting."""
+    """Each journey's distance covered, top speed and longest gap in reporting.
+
+    Stray points and absurd speeds are kept, since finding faulty receivers is one use of it.
+    """
     return positions.trip_stats(read_table(spark, data_dir, "train_positions"))
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest station to every position report."""
+    """The nearest station to every position report.
+
+    It turns bare coordinates into a place that a reader knows, however far away that is.
+    """
     reports = read_table(spark, data_dir, "train_positions")
     return positions.nearest_stations(reports, read_table(spark, data_dir, "stations"))
 
 
 def position_delay_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every position report with the delay known at that moment, to replay the map."""
+    """Every position report with the delay known at that moment, to replay the map.
+
+    Later polls are never used, so the replay shows what a viewer saw then.
+    """
     reports = read_table(spark, data_dir, "train_positions")
     return positions.delay_as_of_report(reports, read_table(spark, data_dir, "journeys"))
 
 
 def standstill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and where trains stood still for five minutes or more."""
+    """When and where trains stood still for five minutes or more.
+
+    The timetable knows only stations; this also finds the halts between them.
+    """
     return positions.standstills(read_table(spark, data_dir, "train_positions"))

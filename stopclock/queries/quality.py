@@ -24,38 +24,61 @@ def quality_report(spark: SparkSession, data_dir: str, must_pass: bool = False)
 def quality_gate(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish only the departure dates that pass validation, and report on every date."""
+    """Publish only the departure dates that pass validation, and report on every date.
+
+    A faulty load then delays a day's figures instead of corrupting them.
+    """
     archive = inputs.archive(spark, data_dir)
     return quality.publish_valid_days(inputs.or_scratch(spark, warehouse), archive)
 
 
 def stop_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per departure date, why the fact has fewer rows than bronze."""
+    """Per departure date, why the fact has fewer rows than bronze.
+
+    Invalid, repeated, superseded and fact rows add up to the bronze rows, which shows that
+    deduplication lost nothing else.
+    """
     return audits.revision_audit(inputs.archive(spark, data_dir))
 
 
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how often each field occurs in the staged JSON, known or not."""
+    """Per day, how often each field occurs in the staged JSON, known or not.
+
+    Bronze is read with a fixed schema, so a renamed or new field would otherwise pass unnoticed.
+    """
     return audits.field_census(use_all_cores(read_table(spark, data_dir, "staged_files")))
 
 
 def implausible_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops reported over an hour early or over ten hours late."""
+    """The stops reported over an hour early or over ten hours late.
+
+    A few such values distort every mean. The delay that the clock times imply tells a typing error
+    from a real one.
+    """
     return audits.implausible_delays(inputs.archive(spark, data_dir))
 
 
 def orphan_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station codes in use that the station dimension lacks, and why."""
+    """The station codes in use that the station dimension lacks, and why.
+
+    Their stops count in the figures but have no name and no place on the map.
+    """
     stations = read_table(spark, data_dir, "stations")
     return audits.orphan_stations(inputs.archive(spark, data_dir), stations)
 
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each calendar day's number of trains, flagged where a failed fetch is likely."""
+    """Each calendar day's number of trains, flagged where a failed fetch is likely.
+
+    Punctuality over half a day's trains looks normal, so only the volume reveals the gap.
+    """
     return audits.daily_volume(inputs.archive(spark, data_dir))
 
 
 def monthly_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly punctuality per train category against the published figures."""
+    """Monthly punctuality per train category against the published figures.
+
+    A steady gap points to another definition of lateness, and a sudden one to a fault in the data.
+    """
     published = read_table(spark, data_dir, "published_stats")
     return trains.monthly_vs_published(inputs.current_arrivals(spark, data_dir), published)

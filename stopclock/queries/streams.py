@@ -38,7 +38,10 @@ def stream_ingest(
 def stream_daily_punctuality(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the loads into the fact, and return daily punctuality."""
+    """Stream the loads into the fact, and return daily punctuality.
+
+    A correction replaces what it corrects, so the figures always equal a full rebuild.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     loads = stream_table(spark, data_dir, "stop_events")
     history.maintain_daily_punctuality(warehouse, loads).awaitTermination()
@@ -48,7 +51,11 @@ def stream_daily_punctuality(
 def stream_station_hourly(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the loads, and return the arrivals and late arrivals per station and hour."""
+    """Stream the loads, and return the arrivals and late arrivals per station and hour.
+
+    Hours follow the time of the arrival and not of its load, so trouble shows where and when it
+    happened.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     loads = stream_table(spark, data_dir, "stop_events")
     stations = inputs.home_stations(spark, data_dir)
@@ -86,7 +93,10 @@ def stream_disruptions(
 def stream_disruption_alerts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the polls, and return the alerts raised and closed."""
+    """Stream the polls, and return the alerts raised and closed.
+
+    A journey raises each alert once, however often it is polled, and closes it by arriving.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     journeys = stream_table(spark, data_dir, "journeys")
     disruptions.maintain_alerts(warehouse, journeys).awaitTermination()
@@ -96,7 +106,10 @@ def stream_disruption_alerts(
 def stream_disrupted_positions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream polls and reports, and return where each disrupted train was when polled."""
+    """Stream polls and reports, and return where each disrupted train was when polled.
+
+    A poll without a report stays, with nulls: a late train that is silent too needs attention most.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     journeys = stream_table(spark, data_dir, "journeys")
     reports = stream_table(spark, data_dir, "train_positions")
@@ -117,7 +130,10 @@ def stream_latest_positions(
 def stream_speed_windows(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the position reports, and return trains and speeds per sliding quarter of an hour."""
+    """Stream the position reports, and return trains and speeds per sliding quarter of an hour.
+
+    Falling speeds point to congestion, and a falling number of trains to a fault in the feed.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_speed_windows(warehouse, reports).awaitTermination()
@@ -127,7 +143,10 @@ def stream_speed_windows(
 def stream_tracking_sessions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the position reports, and return each train's periods of unbroken tracking."""
+    """Stream the position reports, and return each train's periods of unbroken tracking.
+
+    The gaps between them are the times when the train was missing from the map.
+    """
     warehouse = inputs.or_scratch(spark, warehouse)
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_tracking_sessions(warehouse, reports).awaitTermination()

@@ -18,20 +18,19 @@ def journey_of(row: dict) -> tuple:
     return row["departure_date"], row["train_number"]
 
 
-def arrivals(archive: list[dict]) -> list[dict]:
-    """The latest measured arrival row per journey and station."""
-    measured = [
-        row
-        for row in archive
-        if row["stop_type"] == "ARRIVAL"
-        and None not in (row["departure_date"], row["station_code"], row["actual_time"])
-    ]
+def outcomes(archive: list[dict]) -> list[dict]:
+    """The latest measured row per journey, station and stop type."""
 
     def recency(row: dict) -> tuple:
         return row["ingested_at"], row["stop_seq"] is not None, row["stop_seq"] or 0
 
-    stops = grouped(measured, lambda row: (journey_of(row), row["station_code"]))
-    return [max(rows, key=recency) for rows in stops.values()]
+    measured = [row for row in archive if row["actual_time"]]
+    stops = grouped(measured, lambda row: (*journey_of(row), row["station_code"], row["stop_type"]))
+    return [max(rows, key=recency) for key, rows in stops.items() if None not in key]
+
+
+def arrivals(archive: list[dict]) -> list[dict]:
+    return [row for row in outcomes(archive) if row["stop_type"] == "ARRIVAL"]
 
 
 def is_served(row: dict) -> bool:

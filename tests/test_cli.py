@@ -1,6 +1,8 @@
 """The whole batch and its stages, driven from the command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from stopclock.cli import main
 from stopclock.operators.journeys import as_archive
 from stopclock.operators.routes import route_punctuality
 from stopclock.plans import overview
+from stopclock.queries.catalog import QUERIES
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse
 from tests.builders import DAY, add_file, answers, day, document
@@ -151,3 +154,8 @@ def test_a_query_takes_its_own_options(warehouse, odd_dir, output_of):
 def test_the_list_explains_every_query(capsys):
     assert main(["list"]) == 0
     assert "gold table of punctuality and delay per station" in capsys.readouterr().out
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(QUERIES)

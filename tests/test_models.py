@@ -16,6 +16,7 @@ from stopclock.models.training import ModelStore
 from stopclock.operators.stops import current_arrivals
 from stopclock.queries import estimates
 from stopclock.queries.inputs import FIRST_SCORED_DAY
+from stopclock.schemas import STOP_KEY
 from tests import brute_force
 from tests.builders import archive, arrival, cause, load, table, trains_arriving
 from tests.comparing import only, records, values
@@ -86,6 +87,17 @@ def test_without_a_model_the_midway_delay_is_expected_to_hold():
     assert only(scored)["predicted_delay"] == 5
 
 
+@pytest.mark.parametrize("trains", [1, 5])
+def test_a_history_in_which_nothing_varies_still_gives_predictions(trains):
+    journeys = [load(arrival("AAA", 2), arrival("BBB", 2), train_number=n) for n in range(trains)]
+    rows = archive(*(row for journey in journeys for row in journey))
+    halfway, arrivals = destination_delay.journeys_at_halfway(rows), current_arrivals(rows)
+    delays = destination_delay.score(halfway, destination_delay.fit(halfway))
+    assert values(delays, "predicted_delay") == pytest.approx([2] * trains, abs=0.1)
+    chances = late_arrivals.score(arrivals, late_arrivals.fit(arrivals))
+    assert set(values(chances, "late_probability")) == {0}
+
+
 def test_suggested_causes_beat_the_commonest_category(spark, sample_dir, sample_archive):
     past = Counter(
         row["causes"][0]["category_code"]
@@ -100,9 +112,17 @@ def test_suggested_causes_beat_the_commonest_category(spark, sample_dir, sample_
     assert set(scored.predicted_category) <= past.keys() - {None}
 
 
-def test_odd_weather_and_causes_still_give_a_known_category(spark, odd_dir):
-    scored = estimates.missing_cause_model(spark, odd_dir, ODD_SPLIT)
-    assert set() < set(values(scored, "predicted_category")) <= set("ABCDX")
+def test_every_later_late_stop_gets_a_known_category(spark, odd_dir, odd_archive):
+    def known_category(row: dict) -> str | None:
+        return row["causes"][0]["category_code"] if row["causes"] and row["causes"][0] else None
+
+    scored = values(estimates.missing_cause_model(spark, odd_dir, ODD_SPLIT))
+    assert [row[:5] for row in scored] == sorted(
+        (*(row[name] for name in STOP_KEY), known_category(row))
+        for row in brute_force.outcomes(odd_archive)
+        if (row["difference_minutes"] or 0) > 3 and row["departure_date"] >= ODD_SPLIT
+    )
+    assert {predicted for *_, predicted in scored} <= set("ABCDX")
 
 
 @pytest.mark.parametrize("causes, expected", [([cause("A")], "A"), ([], None)])
