@@ -91,8 +91,7 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have a folder, found without reading any data."""
-        prefix = f"{self.spec.day_folder}="
-        values = [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
+        values = [name.partition("=")[2] for name in self._all_folders()]
         return sorted(date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -116,8 +115,16 @@ class Table:
         self._folder.write_text(_SCHEMA_FILE, self.spec.schema.json())
 
     def replace(self, rows: DataFrame, grouped_by_day: bool = False) -> Table:
-        """Replace the whole content. Rows that come ``grouped_by_day`` are not shuffled."""
-        self._write(rows, "static", rebalance=not grouped_by_day)
+        """Replace the whole content. Rows that come ``grouped_by_day`` are not shuffled.
+
+        A table with days can take long to write. Unless its columns change, it therefore keeps its
+        old content until the new is complete.
+        """
+        columns = (self.spec.schema or rows.schema).simpleString()
+        if self.spec.day and self.exists() and self._schema().simpleString() == columns:
+            self._swap(rows, self._all_folders(), rebalance=not grouped_by_day)
+        else:
+            self._write(rows, "static", rebalance=not grouped_by_day)
         return self
 
     def replace_days(self, rows: DataFrame, days: Days) -> Table:
@@ -129,12 +136,7 @@ class Table:
         if self.spec.monthly and stored:
             other_days = self._load_folders(stored).filter(~on_days(self.spec.day, days))
             rows = rows.unionByName(other_days)
-        earlier_files = {name: self._folder.first_match(f"{name}/part-*") for name in stored}
-        self._write(rows, "dynamic")
-        # Spark replaces only the folders that get rows. The others still hold their earlier files.
-        for name, file in earlier_files.items():
-            if file and self._folder.has(f"{name}/{file}"):
-                self._writer(rows.drop(self.spec.day_folder).limit(0)).save(f"{self.path}/{name}")
+        self._swap(rows, stored)
         return self
 
     def upsert(self, rows: DataFrame, days: Days, replaced_keys: DataFrame) -> Table:
@@ -149,6 +151,15 @@ class Table:
         self._write(rows.withColumn("batch", F.lit(batch).cast("long")), "dynamic")
         return self
 
+    def _swap(self, rows: DataFrame, folders: list[str], rebalance: bool = True) -> None:
+        earlier_files = {name: self._folder.first_match(f"{name}/part-*") for name in folders}
+        self._write(rows, "dynamic", rebalance)
+        # Spark replaces only the folders that get rows. The others still hold their earlier files.
+        for name, file in earlier_files.items():
+            if file and self._folder.has(f"{name}/{file}"):
+                nothing = self._load([]).drop(self.spec.day_folder)
+                self._writer(nothing).save(f"{self.path}/{name}")
+
     def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool = True) -> None:
         spec = self.spec
         if spec.schema:
@@ -171,10 +182,13 @@ class Table:
         options = _FORMAT_OPTIONS[spec.file_format] | (_HUGE_ROW_OPTIONS if spec.huge_rows else {})
         return rows.write.format(spec.file_format).options(**options).mode("overwrite")
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _schema(self) -> StructType:
         if not self.exists():
             raise MissingTableError(f"nothing is stored at {self.path}")
-        schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
+        return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        schema = self._schema()
         file_format = self.spec.file_format
         reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[file_format])
         return reader.load(paths, file_format, schema).select(schema.names)
@@ -182,6 +196,10 @@ class Table:
     def _load_folders(self, names: list[str]) -> DataFrame:
         return self._load([f"{self.path}/{name}" for name in names])
 
+    def _all_folders(self) -> list[str]:
+        prefix = f"{self.spec.day_folder}="
+        return [name for name in self._folder.names() if name.startswith(prefix)]
+
     def _stored_folders(self, days: Days) -> list[str]:
         return sorted(filter(self._folder.has, {self._folder_name(day) for day in days}))
 

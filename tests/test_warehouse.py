@@ -44,9 +44,17 @@ def test_a_failed_write_leaves_the_stored_days(warehouse):
     failing = table.read().withColumn("text", F.raise_error("text").cast("string"))
     with pytest.raises(PySparkException):
         table.replace_days(failing, [DAY])
+    with pytest.raises(PySparkException):
+        table.replace(failing, grouped_by_day=True)
     assert values(table.read()) == [(DAY, "old")]
 
 
+def test_a_table_can_be_replaced_with_other_columns(warehouse):
+    table = warehouse[DAILY].replace(rows((DAY, "old")))
+    table.replace(frame([(day(1), 7)], "day date, number int"))
+    assert values(table.read()) == [(day(1), 7)]
+
+
 def test_a_batch_that_is_written_again_replaces_itself(warehouse):
     log = warehouse[LOG].write_batch(rows((DAY, "first")), 0)
     log.write_batch(rows((DAY, "second")), 1).write_batch(rows((DAY, "second")), 1)
