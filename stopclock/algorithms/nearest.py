@@ -30,17 +30,19 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> Data
         {"_x": F.floor(F.col("lon") / finest), "_y": F.floor(F.col("lat") / finest)}
     )
     occupied = checkpoint(placed.select("_x", "_y").distinct())
-    candidates = checkpoint(_candidates(occupied, sites.select(site_id, point().alias("_site"))))
-    shortlists = candidates.groupBy("_x", "_y").agg(
-        F.collect_list(F.struct(site_id, "_site")).alias("_shortlist")
+    shortlists = checkpoint(
+        _candidates(occupied, sites.select(site_id, point().alias("_site")))
+        .groupBy("_x", "_y")
+        .agg(F.collect_list(F.struct(site_id, "_site")).alias("_shortlist"))
     )
+    entries = shortlists.select(F.explode("_shortlist")).count()
 
     def measured(entry: Column) -> Column:
         distance = distance_km(point(), entry["_site"])
         return F.struct(distance.alias("distance_km"), entry[site_id].alias(site_id))
 
     return (
-        placed.join(broadcast_if_small(shortlists, candidates.count()), ["_x", "_y"], "left")
+        placed.join(broadcast_if_small(shortlists, entries), ["_x", "_y"], "left")
         .withColumn("_nearest", F.array_min(F.transform("_shortlist", measured)))
         .select(*points.columns, f"_nearest.{site_id}", "_nearest.distance_km")
     )
