@@ -23,7 +23,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Timetable rows compress so well that a megabyte of them is worth more than one task.
+    # Timetable rows compress so well that even a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Batches and passes repeat the same few hundred generated classes; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
