@@ -2,6 +2,9 @@
 
 Each job records the latest ``ingested_at`` that it has applied, and does so after its writes. A job
 that stops therefore repeats its unfinished batch, and repeating a batch changes nothing.
+
+Loads must reach the archive in the order of that time. Where they do not, use the streaming jobs,
+which follow the archive's files instead.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 """Stored tables: what each kind of write replaces, and what it leaves."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from stopclock.session import CHECKPOINT_SETTING
 from stopclock.sources.warehouse import MissingTableError, TableSpec, Warehouse
 from tests.builders import DAY, day, frame
-from tests.comparing import values
+from tests.comparing import data_files, values
 
 DAILY = TableSpec("layer", "daily", day="day")
 MONTHLY = TableSpec("layer", "monthly", day="day", monthly=True)
@@ -49,6 +51,18 @@ def test_a_failed_write_leaves_the_stored_days(warehouse):
     assert values(table.read()) == [(DAY, "old")]
 
 
+def test_a_huge_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
+    on = F.when(F.col("id") == 0, F.lit(day(1))).otherwise(F.lit(DAY))
+    skewed = spark.range(100_000, numPartitions=4).select(on.alias("day"), "id")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        written = data_files(warehouse[DAILY].replace(skewed).path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files_per_day = Counter(name.split("/")[0] for name in written)
+    assert files_per_day[f"day={DAY}"] > files_per_day[f"day={day(1)}"] == 1
+
+
 def test_a_table_can_be_replaced_with_other_columns(warehouse):
     table = warehouse[DAILY].replace(rows((DAY, "old")))
     table.replace(frame([(day(1), 7)], "day date, number int"))
