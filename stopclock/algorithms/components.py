@@ -91,9 +91,14 @@ def _union_find(edges: pa.RecordBatch) -> pa.RecordBatch:
     numbers[by_draw] = encoded.indices
     src, dst = np.split(numbers, 2)
 
-    root = np.arange(len(nodes))
+    root = merge_roots(np.arange(len(nodes)), src, dst)
+    return pa.record_batch({"node": nodes, "local_leader": nodes.take(root)})
+
+
+def merge_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Within a task: add edges to a forest in which ``root`` holds each node's least relative."""
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.record_batch({"node": nodes, "local_leader": nodes.take(root)})
+    return root
