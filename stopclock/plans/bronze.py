@@ -13,7 +13,7 @@ from stopclock.operators.polls import on_service_date
 from stopclock.session import checkpoint, run_together, use_all_cores
 from stopclock.sources import layout
 from stopclock.sources.staging import journey_file_name
-from stopclock.sources.warehouse import Table, Warehouse, days_of
+from stopclock.sources.warehouse import Table, Warehouse, values_of
 
 
 def convert_journey_files(warehouse: Warehouse, files: DataFrame, day: date | None = None) -> Table:
@@ -31,7 +31,7 @@ def convert_journey_files(warehouse: Warehouse, files: DataFrame, day: date | No
     rows = bronze.journey_file_rows(parsed)
     run_together(
         warehouse.spark,
-        lambda: table.upsert(rows, days_of(converted, "file_date"), converted),
+        lambda: table.upsert(rows, values_of(converted, "file_date"), converted),
         lambda: warehouse[layout.JOURNEY_FILE_REPORT].replace(bronze.file_report(parsed)),
     )
     return table
@@ -57,7 +57,7 @@ def convert_polls(warehouse: Warehouse, journeys: DataFrame, day: date | None =
     service_day = parse_date("departure_date")
     dated = on_service_date(journeys, day).filter(service_day.isNotNull())
     table = warehouse[layout.BRONZE_POLLED_STOPS]
-    return table.replace_days(bronze.flatten_journeys(dated), days_of(dated, service_day))
+    return table.replace_parts(bronze.flatten_journeys(dated), values_of(dated, service_day))
 
 
 def set_aside_misdated(warehouse: Warehouse, journeys: DataFrame) -> DataFrame:

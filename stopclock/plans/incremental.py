@@ -19,7 +19,7 @@ from stopclock.functions.clock import utc_date
 from stopclock.operators import gold, stops
 from stopclock.schemas import STOP_KEY
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Days, Table, Warehouse, on_days
+from stopclock.sources.warehouse import Days, Table, Warehouse, is_among
 
 MERGED_COLUMNS = (
     "scheduled_time",
@@ -93,7 +93,7 @@ def merge_loads(fact: Table, loads: DataFrame, days: Days) -> None:
         F.trunc(utc_date("ingested_at"), "month").alias("first_batch"),
         F.lit(0).alias("updates"),
     )
-    fact.replace_days(_merged(fact.read(days), rows) if fact.exists() else rows, days)
+    fact.replace_parts(_merged(fact.read(days), rows) if fact.exists() else rows, days)
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -135,13 +135,13 @@ def refresh_daily_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
     through = pending[-1].through
     days = sorted({day for batch in pending for day in batch.days})
 
-    touched = archive.filter(on_days("departure_date", days) & _ingested_by(through))
+    touched = archive.filter(is_among("departure_date", days) & _ingested_by(through))
     figures = gold.daily_punctuality(stops.current_arrivals(touched))
     is_replay = F.col("applied_through") == _instant(through)
     earlier_pct = F.when(is_replay, F.col("previous_pct")).otherwise(F.col("punctuality_pct"))
     previous = daily.read(days).select("departure_date", earlier_pct.alias("previous_pct"))
     rows = figures.join(previous, "departure_date", "left")
-    daily.replace_days(rows.withColumn("applied_through", _instant(through)), days)
+    daily.replace_parts(rows.withColumn("applied_through", _instant(through)), days)
     progress.advance(through)
     return daily
 
@@ -177,13 +177,13 @@ def _apply_to_stations(warehouse: Warehouse, archive: DataFrame, batch: Batch) -
 
     figures = gold.station_figures(counts_at(batch.through))
     dated = figures.withColumn("batch_month", F.lit(batch.month).cast("date"))
-    warehouse[layout.STATION_HISTORY].replace_days(dated, [batch.month])
+    warehouse[layout.STATION_HISTORY].replace_parts(dated, [batch.month])
 
 
 def _count_changes(archive: DataFrame, batch: Batch) -> DataFrame:
     """``arrivals`` +1 for each served arrival that a batch brings, -1 for each that it replaces."""
     rows = stops.valid_rows(stops.measured_arrivals(archive)).filter(
-        on_days("departure_date", batch.days) & batch.is_included()
+        is_among("departure_date", batch.days) & batch.is_included()
     )
     version = F.struct(
         *stops.ARCHIVE_ORDER, "difference_minutes", "is_late", stops.is_served().alias("is_served")

@@ -16,7 +16,7 @@ from stopclock.session import checkpoint, run_together
 from stopclock.sources import layout
 from stopclock.sources.json_feeds import with_records
 from stopclock.sources.service import SNAPSHOT_RESOURCES, FeedService
-from stopclock.sources.warehouse import Table, Warehouse, days_of
+from stopclock.sources.warehouse import Table, Warehouse, values_of
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ class FeedError(RuntimeError):
 def land_journeys(warehouse: Warehouse, journeys: DataFrame) -> Table:
     """Land polled documents by the local day of their poll, replacing the days that they cover."""
     dated = journeys.withColumn("feed_date", local_date("fetched_at"))
-    return warehouse[layout.LANDED_JOURNEYS].replace_days(dated, days_of(dated, "feed_date"))
+    return warehouse[layout.LANDED_JOURNEYS].replace_parts(dated, values_of(dated, "feed_date"))
 
 
 def fetch_snapshots(

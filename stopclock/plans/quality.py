@@ -13,7 +13,7 @@ from stopclock.rules import STOP_TYPES
 from stopclock.schemas import JOURNEY_KEY
 from stopclock.session import checkpoint, checkpoint_together, run_together
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Days, Warehouse, on_days
+from stopclock.sources.warehouse import Days, Warehouse, is_among
 
 _FACT = "fact_train_stops"
 _STAR_LAYERS = ("raw", "silver")
@@ -95,13 +95,13 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     passing = [day for day, published in verdicts.items() if published]
     failing = [day for day, published in verdicts.items() if not published]
 
-    accepted = candidates.filter(on_days("departure_date", passing))
-    violations = _violations(rows.filter(on_days("departure_date", failing)), conflicts)
+    accepted = candidates.filter(is_among("departure_date", passing))
+    violations = _violations(rows.filter(is_among("departure_date", failing)), conflicts)
     fact = warehouse[layout.SILVER_FACT]
     run_together(
         warehouse.spark,
-        lambda: fact.replace_days(stops.with_late_flag(accepted), passing),
-        lambda: warehouse[layout.GATE_VIOLATIONS].replace_days(violations, list(verdicts)),
+        lambda: fact.replace_parts(stops.with_late_flag(accepted), passing),
+        lambda: warehouse[layout.GATE_VIOLATIONS].replace_parts(violations, list(verdicts)),
     )
     stored = fact.read(list(verdicts)).groupBy("departure_date")
     counts = stored.agg(F.count("*").alias("stored_stops"))

@@ -1,4 +1,4 @@
-"""Stored tables: plain Parquet or JSON folders under one root, replaced whole or day by day."""
+"""Stored tables: plain Parquet or JSON folders under one root, replaced whole or in parts."""
 
 from __future__ import annotations
 
@@ -8,15 +8,18 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopclock.functions.columns import ColumnOrName, as_column
-from stopclock.session import run_together, shared_folder
+from stopclock.session import checkpoint, run_together, shared_folder
 from stopclock.sources.folders import Folder
 
+Part = date | int | None
+Parts = Collection[Part]
 Days = Collection[date | None]
 
 _SCHEMA_FILE = "_schema.json"
@@ -42,16 +45,16 @@ class MissingTableError(LookupError):
 class TableSpec:
     """The name and layout of a stored table.
 
-    ``day`` names the date column that gives one folder per day, or per month if ``monthly``; the
-    latter suits summaries, whose days are too small for files of their own. A ``batched`` table
-    has a further folder per batch, so that writing a batch again replaces it. ``schema`` fixes
-    the columns, which otherwise follow the rows first written. A table with ``huge_rows`` holds
-    whole payloads.
+    ``part`` names the column that gives one folder per value: mostly a date, else the number of a
+    time slot or a bucket. If ``monthly``, the days of a month share a folder, which suits summaries
+    whose days are too small for files of their own. A ``batched`` table has a further folder per
+    batch, so that writing a batch again replaces it. ``schema`` fixes the columns, which otherwise
+    follow the rows first written. A table with ``huge_rows`` holds whole payloads.
     """
 
     layer: str
     name: str
-    day: str | None = None
+    part: str | None = None
     monthly: bool = False
     batched: bool = False
     schema: StructType | None = None
@@ -59,21 +62,21 @@ class TableSpec:
     huge_rows: bool = False
 
     @property
-    def day_folder(self) -> str | None:
-        """The partition column that holds the day or its month."""
-        return f"{self.day}_month" if self.monthly else self.day
+    def part_folder(self) -> str | None:
+        """The partition column that holds the part or its month."""
+        return f"{self.part}_month" if self.monthly else self.part
 
 
-def days_of(rows: DataFrame, day: ColumnOrName) -> list[date | None]:
-    """The distinct days of ``rows``. The calendar bounds their number, whatever the data's size."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+def values_of(rows: DataFrame, part: ColumnOrName) -> list[Part]:
+    """The distinct days, time slots or buckets of ``rows``, whose number no traffic can raise."""
+    return [row[0] for row in rows.select(part).distinct().collect()]
 
 
-def on_days(day: ColumnOrName, days: Days) -> Column:
-    """Whether ``day`` is one of ``days``, where None stands for null. Never null itself."""
-    day = as_column(day)
-    listed = day.isin([value for value in days if value is not None])
-    return day.isNull() | listed if None in days else day.isNotNull() & listed
+def is_among(part: ColumnOrName, parts: Parts) -> Column:
+    """Whether ``part`` is one of ``parts``, where None stands for null. Never null itself."""
+    part = as_column(part)
+    listed = part.isin([value for value in parts if value is not None])
+    return part.isNull() | listed if None in parts else part.isNotNull() & listed
 
 
 class Table:
@@ -90,20 +93,30 @@ class Table:
         return self._folder.has(_SCHEMA_FILE)
 
     def days(self) -> list[date]:
-        """The days that have a folder, found without reading any data."""
+        """The days that have a folder in a table laid out by date, found without reading data."""
         values = [name.partition("=")[2] for name in self._all_folders()]
         return sorted(date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or only ``days`` of a table that has days; others are then not even listed."""
-        if days is None or not self.spec.day:
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """All rows, or only ``parts`` of a table that has parts; others are not even listed."""
+        if parts is None or not self.spec.part:
             return self._load([self.path])
-        return self._load_folders(self._stored_folders(days)).filter(on_days(self.spec.day, days))
+        rows = self._load_folders(self._stored_folders(parts))
+        return rows.filter(is_among(self.spec.part, parts))
+
+    def read_if_stored(self, parts: Parts | None = None) -> DataFrame | None:
+        """As ``read``, but None for a table that no job has written yet."""
+        return self.read(parts) if self.exists() else None
 
     def read_newest(self) -> DataFrame:
-        """The rows in the newest folder of a table that is laid out by day."""
+        """The rows in the newest folder of a table that is laid out by date."""
         return self._load_folders(self._stored_folders(self.days()[-1:]))
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether the table has exactly these rows already. Meant for small tables."""
+        stored = self.read_if_stored()
+        return stored is not None and stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty()
+
     def publish(self) -> DataFrame:
         """Make the current content readable in SQL under the table's name, and return it."""
         rows = self.read()
@@ -114,62 +127,66 @@ class Table:
         """Create the table empty, with its declared columns."""
         self._folder.write_text(_SCHEMA_FILE, self.spec.schema.json())
 
-    def replace(self, rows: DataFrame, grouped_by_day: bool = False) -> Table:
-        """Replace the whole content. Rows that come ``grouped_by_day`` are not shuffled.
+    def replace(self, rows: DataFrame, grouped: bool = False) -> Table:
+        """Replace the whole content, which stays as it is if computing ``rows`` fails.
 
-        A table with days can take long to write. Unless its columns change, it therefore keeps its
-        old content until the new is complete.
+        Rows that come ``grouped`` by part are not shuffled. ``rows`` may read this table.
         """
         columns = (self.spec.schema or rows.schema).simpleString()
-        if self.spec.day and self.exists() and self._schema().simpleString() == columns:
-            self._swap(rows, self._all_folders(), rebalance=not grouped_by_day)
+        if not self.exists():
+            self._write(rows, "static", grouped)
+        elif self.spec.part and self._schema().simpleString() == columns:
+            self._swap(rows, self._all_folders(), grouped)
         else:
-            self._write(rows, "static", rebalance=not grouped_by_day)
+            # Spark empties the folder before it computes anything, so the rows are computed first.
+            self._write(checkpoint(rows), "static", grouped)
         return self
 
-    def replace_days(self, rows: DataFrame, days: Days) -> Table:
-        """Make ``rows`` the content of ``days``; one that gets no rows becomes empty.
+    def replace_parts(self, rows: DataFrame, parts: Parts | None, grouped: bool = False) -> Table:
+        """Make ``rows`` the content of ``parts``, or of all if None. One without rows is emptied.
 
         ``rows`` may read this table: Spark swaps the folders only after all tasks have succeeded.
         """
-        stored = self._stored_folders(days) if self.exists() else []
+        if parts is None or not self.spec.part:
+            return self.replace(rows, grouped)
+        stored = self._stored_folders(parts) if self.exists() else []
         if self.spec.monthly and stored:
-            other_days = self._load_folders(stored).filter(~on_days(self.spec.day, days))
+            other_days = self._load_folders(stored).filter(~is_among(self.spec.part, parts))
             rows = rows.unionByName(other_days)
-        self._swap(rows, stored)
+        self._swap(rows, stored, grouped)
         return self
 
-    def upsert(self, rows: DataFrame, days: Days, replaced_keys: DataFrame) -> Table:
-        """Add ``rows`` to ``days``, in place of the stored rows that match ``replaced_keys``."""
-        if self.exists():
-            kept = self.read(days).join(replaced_keys, replaced_keys.columns, "left_anti")
+    def upsert(self, rows: DataFrame, parts: Parts, replaced_keys: DataFrame) -> Table:
+        """Add ``rows`` to ``parts``, in place of the stored rows that match ``replaced_keys``."""
+        if self.exists() and self._stored_folders(parts):
+            kept = self.read(parts).join(replaced_keys, replaced_keys.columns, "left_anti")
             rows = rows.unionByName(kept)
-        return self.replace_days(rows, days)
+        return self.replace_parts(rows, parts)
 
     def write_batch(self, rows: DataFrame, batch: int) -> Table:
         """Append ``rows`` to a batched table, in place of an earlier attempt at the same batch."""
         self._write(rows.withColumn("batch", F.lit(batch).cast("long")), "dynamic")
         return self
 
-    def _swap(self, rows: DataFrame, folders: list[str], rebalance: bool = True) -> None:
+    def _swap(self, rows: DataFrame, folders: list[str], grouped: bool) -> None:
         earlier_files = {name: self._folder.first_match(f"{name}/part-*") for name in folders}
-        self._write(rows, "dynamic", rebalance)
+        self._write(rows, "dynamic", grouped)
         # Spark replaces only the folders that get rows. The others still hold their earlier files.
         for name, file in earlier_files.items():
             if file and self._folder.has(f"{name}/{file}"):
-                nothing = self._load([]).drop(self.spec.day_folder)
+                nothing = self._load([]).drop(self.spec.part_folder)
                 self._writer(nothing).save(f"{self.path}/{name}")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, rebalance: bool = True) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, grouped: bool = False) -> None:
         spec = self.spec
         if spec.schema:
             rows = rows.to(spec.schema)
         schema = rows.schema
-        folders = [spec.day_folder] if spec.day else []
+        folders = [spec.part_folder] if spec.part else []
         if spec.monthly:
-            rows = rows.withColumn(spec.day_folder, F.trunc(spec.day, "month"))
-        if folders and rebalance:
-            # Gives each day few files, yet splits a very large day over many tasks.
+            rows = rows.withColumn(spec.part_folder, F.trunc(spec.part, "month"))
+        if folders and not grouped:
+            # Gives each part few files, yet splits a very large one over many tasks.
             rows = rows.hint("rebalance", *folders)
         if spec.batched:
             folders.append("batch")
@@ -197,34 +214,42 @@ class Table:
         return self._load([f"{self.path}/{name}" for name in names])
 
     def _all_folders(self) -> list[str]:
-        prefix = f"{self.spec.day_folder}="
+        prefix = f"{self.spec.part_folder}="
         return [name for name in self._folder.names() if name.startswith(prefix)]
 
-    def _stored_folders(self, days: Days) -> list[str]:
-        return sorted(filter(self._folder.has, {self._folder_name(day) for day in days}))
+    def _stored_folders(self, parts: Parts) -> list[str]:
+        return sorted(filter(self._folder.has, set(map(self._folder_name, parts))))
 
-    def _folder_name(self, day: date | None) -> str:
-        if day and self.spec.monthly:
-            day = day.replace(day=1)
-        return f"{self.spec.day_folder}={day or _NULL_PARTITION}"
+    def _folder_name(self, part: Part) -> str:
+        if part and self.spec.monthly:
+            part = part.replace(day=1)
+        return f"{self.spec.part_folder}={_NULL_PARTITION if part is None else part}"
 
 
 class Progress:
-    """How far an incremental job has applied its input: a number that only rises.
+    """How far a job has come: a number that only rises, with a small note on each step.
 
-    Each step leaves an empty file named after it, so a stop cannot leave a half-written value.
+    Each step leaves a file named after it, so a stop cannot leave a half-written value.
     """
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
+    def points(self) -> list[int]:
+        """All points recorded, in rising order."""
+        return sorted(map(int, self._folder.names()))
+
     def reached(self) -> int | None:
         """The furthest point recorded, or None before the first."""
-        return max(map(int, self._folder.names()), default=None)
+        return max(self.points(), default=None)
 
-    def advance(self, point: int) -> None:
-        """Record that everything up to ``point`` is applied."""
-        self._folder.write_text(str(point))
+    def note(self, point: int) -> Any:
+        """What was noted on reaching ``point``."""
+        return json.loads(self._folder.read_text(str(point)) or "null")
+
+    def advance(self, point: int, note: Any = None) -> None:
+        """Record that everything up to ``point`` is done. ``note`` is any JSON value."""
+        self._folder.write_text(str(point), json.dumps(note))
 
 
 @dataclass(frozen=True)
@@ -243,16 +268,11 @@ class Warehouse:
         return Table(self.spark, self.root, spec)
 
     def replace_all(
-        self, contents: Mapping[TableSpec, DataFrame], days: Days | None = None
+        self, contents: Mapping[TableSpec, DataFrame], parts: Parts | None = None
     ) -> None:
-        """Replace several tables side by side: whole, or only ``days`` of those that have days."""
-
-        def replace(spec: TableSpec) -> Table:
-            if spec.day and days is not None:
-                return self[spec].replace_days(contents[spec], days)
-            return self[spec].replace(contents[spec])
-
-        run_together(self.spark, *(partial(replace, spec) for spec in contents))
+        """Replace several tables side by side: whole, or only ``parts`` of those that have any."""
+        writes = (partial(self[spec].replace_parts, rows, parts) for spec, rows in contents.items())
+        run_together(self.spark, *writes)
 
     def publish(self, specs: Iterable[TableSpec]) -> None:
         """Make those of the tables that are stored readable in SQL, each under its name."""

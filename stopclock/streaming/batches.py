@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopclock.sources.warehouse import Table, Warehouse, days_of
+from stopclock.sources.warehouse import Table, Warehouse, values_of
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -52,7 +52,7 @@ def start(
 def log_rows(log: Table, batch: DataFrame, batch_id: int) -> list[date | None]:
     """Append a batch to a log by day, and return the days that it touches."""
     log.write_batch(batch, batch_id)
-    return days_of(batch, log.spec.day)
+    return values_of(batch, log.spec.part)
 
 
 def log_unseen(
@@ -62,7 +62,7 @@ def log_unseen(
 
     Rows with one key are copies and so share their day; only those days need to be looked at.
     """
-    days = days_of(batch, log.spec.day)
+    days = values_of(batch, log.spec.part)
     unseen = batch.distinct()
     if log.exists():
         seen = log.read(days).filter(F.col("batch") < batch_id)

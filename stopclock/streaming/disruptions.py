@@ -15,7 +15,7 @@ from stopclock.operators.polls import latest_polls, on_service_date
 from stopclock.schemas import JOURNEY_KEY
 from stopclock.session import run_together
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Warehouse, days_of
+from stopclock.sources.warehouse import Warehouse, values_of
 from stopclock.streaming.batches import caching, log_rows, log_unseen, start
 
 _POLL_KEY = (*JOURNEY_KEY, "fetched_at")
@@ -33,15 +33,15 @@ def maintain_board(
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "service_day")
+        days = values_of(batch, "service_day")
         known = states.read(days).unionByName(batch) if states.exists() else batch
-        current = states.replace_days(latest_polls(known), days).read(days)
+        current = states.replace_parts(latest_polls(known), days).read(days)
         entries = disruptions.disrupted_journeys(current, cause_names)
         summary = _with_service_day(disruptions.traffic_status(current))
         run_together(
             batch.sparkSession,
-            lambda: board.replace_days(entries, days),
-            lambda: status.replace_days(summary, days),
+            lambda: board.replace_parts(entries, days),
+            lambda: status.replace_parts(summary, days),
         )
 
     return start(warehouse, "board", _with_service_day(_states(journeys)), apply_batch, every)
@@ -60,7 +60,7 @@ def maintain_alerts(
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         days = log_rows(log, batch, batch_id)
-        alerts.replace_days(_with_service_day(disruptions.disruption_alerts(log.read(days))), days)
+        alerts.replace_parts(_with_service_day(disruptions.disruption_alerts(log.read(days))), days)
 
     telling = (
         _states(journeys)
@@ -87,7 +87,7 @@ def locate_disrupted_trains(
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, days_in_reach(F.coalesce("poll.fetched_at", "report.observed_at")))
+        days = values_of(batch, days_in_reach(F.coalesce("poll.fetched_at", "report.observed_at")))
         new_polls = _side(batch, "poll", "fetched_at")
         new_reports = _side(batch, "report", "observed_at")
         run_together(
@@ -97,7 +97,7 @@ def locate_disrupted_trains(
         )
         adjoining = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
         found = positions.reports_near_polls(poll_log.read(days), report_log.read(adjoining))
-        matches.replace_days(found.withColumn("event_day", utc_date("fetched_at")), days)
+        matches.replace_parts(found.withColumn("event_day", utc_date("fetched_at")), days)
 
     poll = F.struct(*_POLL_KEY, "max_delay_minutes").alias("poll")
     report = F.struct("report_id", "train_number", "observed_at", "speed", "lat", "lon")

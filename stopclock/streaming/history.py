@@ -13,7 +13,7 @@ from stopclock.rules import LATE_ABOVE_MINUTES
 from stopclock.schemas import STOP_KEY
 from stopclock.session import use_all_cores
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Warehouse, days_of
+from stopclock.sources.warehouse import Warehouse, values_of
 from stopclock.streaming.batches import caching, log_rows, start
 
 
@@ -41,9 +41,9 @@ def maintain_daily_punctuality(
     fact, daily = warehouse[layout.MERGED_FACT], warehouse[layout.STREAMED_DAILY]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "departure_date")
+        days = values_of(batch, "departure_date")
         merge_loads(fact, batch, days)
-        daily.replace_days(gold.daily_punctuality(fact.read(days)), days)
+        daily.replace_parts(gold.daily_punctuality(fact.read(days)), days)
 
     rows = stops.keyed_rows(loads).select(*STOP_KEY, *MERGED_COLUMNS)
     return start(warehouse, "daily_punctuality", rows, apply_batch, every)
@@ -75,7 +75,7 @@ def maintain_station_hours(
             )
             .join(dim_stations.select("station_code", "station_name"), "station_code", "left")
         )
-        hours.replace_days(figures, days)
+        hours.replace_parts(figures, days)
 
     rows = (
         stops.served_arrivals(loads)

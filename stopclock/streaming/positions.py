@@ -14,7 +14,7 @@ from stopclock.operators import positions
 from stopclock.schemas import POSITION
 from stopclock.sources import layout
 from stopclock.sources.push import PushFeed, stream_messages
-from stopclock.sources.warehouse import Table, Warehouse, days_of, on_days
+from stopclock.sources.warehouse import Table, Warehouse, values_of, is_among
 from stopclock.streaming.batches import caching, log_unseen, start
 
 
@@ -63,11 +63,11 @@ def maintain_speed_windows(
         # Windows straddle midnight: a report can change the last ones of the day before.
         days = {
             *log_unseen(log, batch, batch_id, ["report_id"]),
-            *days_of(batch, utc_date(add_seconds("observed_at", -overlap_seconds))),
+            *values_of(batch, utc_date(add_seconds("observed_at", -overlap_seconds))),
         }
         needed = log.read(days | {day + timedelta(days=1) for day in days})
         figures = positions.speed_windows(needed).withColumn("event_day", utc_date("window_start"))
-        windows.replace_days(figures.filter(on_days("event_day", days)), days)
+        windows.replace_parts(figures.filter(is_among("event_day", days)), days)
 
     return start(warehouse, "speed_windows", _logged_fields(reports), apply_batch, every)
 
@@ -95,7 +95,7 @@ def maintain_tracking_sessions(
             merged = positions.tracking_sessions(log.read(days).filter(of_this_batch), stored)
             draft.replace(merged.withColumn("batch", F.lit(batch_id).cast("long")))
         current = draft.read().drop("batch").withColumn("end_day", utc_date("ended_at"))
-        sessions.replace_days(current, in_reach)
+        sessions.replace_parts(current, in_reach)
 
     placed = positions.flat_reports(reports).filter(has_coordinates())
     return start(warehouse, "tracking_sessions", _logged_fields(placed), apply_batch, every)

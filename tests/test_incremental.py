@@ -60,7 +60,7 @@ def test_the_fact_takes_corrections_but_no_later_forecast(apply_corrections):
 
 
 def test_the_daily_table_drops_a_date_that_loses_its_arrivals(apply_corrections):
-    folder = f"{layout.INCREMENTAL_DAILY.day_folder}={UNTOUCHED_DAY.replace(day=1)}"
+    folder = f"{layout.INCREMENTAL_DAILY.part_folder}={UNTOUCHED_DAY.replace(day=1)}"
     daily = apply_corrections(incremental.refresh_daily_gold, folder)
     assert values(daily, "departure_date", "punctuality_pct", "previous_pct") == [
         (UNTOUCHED_DAY, 100, None),

@@ -11,9 +11,9 @@ from stopclock.sources.warehouse import MissingTableError, TableSpec, Warehouse
 from tests.builders import DAY, day, frame
 from tests.comparing import data_files, values
 
-DAILY = TableSpec("layer", "daily", day="day")
-MONTHLY = TableSpec("layer", "monthly", day="day", monthly=True)
-LOG = TableSpec("layer", "log", day="day", batched=True)
+DAILY = TableSpec("layer", "daily", part="day")
+MONTHLY = TableSpec("layer", "monthly", part="day", monthly=True)
+LOG = TableSpec("layer", "log", part="day", batched=True)
 
 
 def rows(*pairs):
@@ -35,19 +35,20 @@ def test_an_empty_table_keeps_its_columns(warehouse):
 def test_replacing_days_empties_those_without_rows_and_keeps_the_rest(warehouse, spec):
     days = [None, DAY, day(1), day(40), day(80)]
     table = warehouse[spec].replace(rows(*((on, "old") for on in days)))
-    table.replace_days(rows((DAY, "new"), (day(2), "new")), [None, DAY, day(2), day(40)])
+    table.replace_parts(rows((DAY, "new"), (day(2), "new")), [None, DAY, day(2), day(40)])
     assert dict(values(table.read())) == {DAY: "new", day(1): "old", day(2): "new", day(80): "old"}
     assert table.read().count() == 4
     assert values(table.read([day(1), day(200)])) == [(day(1), "old")]
 
 
-def test_a_failed_write_leaves_the_stored_days(warehouse):
-    table = warehouse[DAILY].replace(rows((DAY, "old")))
+@pytest.mark.parametrize("spec", [DAILY, TableSpec("gold", "undivided")])
+def test_a_failed_write_leaves_what_is_stored(warehouse, spec):
+    table = warehouse[spec].replace(rows((DAY, "old")))
     failing = table.read().withColumn("text", F.raise_error("text").cast("string"))
     with pytest.raises(PySparkException):
-        table.replace_days(failing, [DAY])
+        table.replace_parts(failing, [DAY])
     with pytest.raises(PySparkException):
-        table.replace(failing, grouped_by_day=True)
+        table.replace(failing, grouped=True)
     assert values(table.read()) == [(DAY, "old")]
 
 
@@ -69,6 +70,16 @@ def test_a_table_can_be_replaced_with_other_columns(warehouse):
     assert values(table.read()) == [(day(1), 7)]
 
 
+def test_numbered_parts_are_replaced_one_by_one(warehouse):
+    def numbered(*pairs):
+        return frame(pairs, "bucket long, text string")
+
+    table = warehouse[TableSpec("layer", "buckets", part="bucket")]
+    table.replace(numbered((0, "old"), (1, "old"), (2, "old")))
+    table.replace_parts(numbered((1, "new")), [0, 1])
+    assert values(table.read()) == [(1, "new"), (2, "old")]
+
+
 def test_a_batch_that_is_written_again_replaces_itself(warehouse):
     log = warehouse[LOG].write_batch(rows((DAY, "first")), 0)
     log.write_batch(rows((DAY, "second")), 1).write_batch(rows((DAY, "second")), 1)
