@@ -1,8 +1,8 @@
 """Gradient-boosted trees for a yes-or-no label, trained and applied with SQL functions alone.
 
-Each level of a tree is one aggregation: histograms of the logistic loss's gradients by node, feature
-and bin. Only those histograms, whose size the bins bound, are collected. The fitted model is a sum
-of CASE expressions.
+Each level of a tree is one aggregation: histograms of the logistic loss's gradients by node,
+feature and bin. Only those histograms, whose size the bins bound, are collected. The fitted model
+is a sum of CASE expressions.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class BoostedTrees:
 
 def binned(features: dict[str, Column]) -> Column:
     """The column ``bins``: a struct with the bin of each feature."""
-    bins = (F.floor(F.log1p(value) * _BINS_PER_E_FOLD).alias(name) for name, value in features.items())
+    bins = (F.floor(F.log1p(x) * _BINS_PER_E_FOLD).alias(name) for name, x in features.items())
     return F.struct(*bins).alias("bins")
 
 
@@ -78,9 +78,9 @@ def fit_trees(
             splits = list(_best_splits(_histograms(counted, model, tree, level), features))
             if not splits:
                 break
-            for node, split, steps in splits:
+            for node, split, (left, right) in splits:
                 tree.splits[node] = split
-                tree.values[2 * node], tree.values[2 * node + 1] = (learning_rate * s for s in steps)
+                tree.values |= {2 * node: learning_rate * left, 2 * node + 1: learning_rate * right}
         if not tree.splits:
             break
         model.trees.append(tree)
@@ -90,9 +90,10 @@ def fit_trees(
 def _histograms(counted: DataFrame, model: BoostedTrees, tree: Tree, level: int) -> list[Row]:
     """Sorted rows of ``node``, ``feature``, ``bin``, ``pull`` and ``weight`` for one level."""
     node = F.expr(tree.sql({number: number for number in tree.values})).cast("int")
-    rows = counted.withColumns({"node": node, "p": model.probability()}).filter(f"node >= {2**level}")
     return sorted(
-        rows.selectExpr(
+        counted.withColumns({"node": node, "p": model.probability()})
+        .filter(F.col("node") >= 2**level)
+        .selectExpr(
             "node",
             "posexplode(array(bins.*)) AS (feature, bin)",
             "rows * (int(label) - p) AS pull",
@@ -111,7 +112,8 @@ def _best_splits(histograms: list[Row], features: Sequence[str]) -> Iterator[tup
         for feature, of_feature in groupby(of_node, lambda row: row.feature):
             _, _, bins, pulls, weights = zip(*of_feature)
             all_pull, all_weight = sum(pulls), sum(weights)
-            for last, following, pull, weight in zip(bins, bins[1:], *map(accumulate, (pulls, weights))):
+            cuts = zip(bins, bins[1:], accumulate(pulls), accumulate(weights))
+            for last, following, pull, weight in cuts:
                 left, right = pull / (weight + _L2), (all_pull - pull) / (all_weight - weight + _L2)
                 gain = left * pull + right * (all_pull - pull) - all_pull**2 / (all_weight + _L2)
                 split = features[feature], (last + following) // 2

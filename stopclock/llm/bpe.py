@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from stopclock.llm.joins import sparse_left_join, split_by_keys
@@ -27,6 +28,7 @@ from stopclock.session import checkpoint
 
 CHUNK_BYTES = 1024
 
+_CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
 _HASH_WINDOW = 32
 _GEAR = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
 _SLICE_BYTES = 6 * 2**20
@@ -76,12 +78,11 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def shared_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Each place (``row_key``, ``start``, ``end``) of a ``digest`` that recurs, and ``is_first``."""
+    """Each place (``row_key``, ``start``, ``end``) of a recurring ``digest``, and ``is_first``."""
 
-    @F.arrow_udf("array<struct<start: int, end: int, digest: binary>>")
+    @F.arrow_udf(from_arrow_type(_CHUNKS))
     def chunks_of(values: pa.Array) -> pa.Array:
-        fields = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
-        return pa.array((_chunks(text, chunk_bytes) for text in each_value(values)), pa.list_(fields))
+        return pa.array((_chunks(text, chunk_bytes) for text in each_value(values)), _CHUNKS)
 
     chunked = texts.select("row_key", chunks_of(F.col("text").cast("binary")).alias("chunks"))
     places = checkpoint(chunked).select("row_key", F.inline("chunks"))

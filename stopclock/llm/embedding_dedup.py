@@ -197,7 +197,7 @@ def _list_decode(
 
 
 def _verify(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """For each node with links in these tiles: how many rows they reach, and a node of its class."""
+    """For each node linked in these tiles: to how many rows, and a node of its class."""
     for rows, bounds in whole_tiles(batches, _BUCKET):
         forest, copies = Forest(rows["node"].to_numpy()), rows["copies"].to_numpy()
         links = np.zeros(len(forest.nodes), np.int64)

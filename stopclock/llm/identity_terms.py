@@ -28,7 +28,7 @@ def stand_ins(groups: Sequence[Sequence[str]]) -> dict[str, list[str]]:
 
 
 def counterfactuals(text: str, swaps: dict[str, list[str]]) -> Iterator[tuple[str, str]]:
-    """Each sentence that mentions a group, in lower case, beside each version with a term swapped."""
+    """Each sentence that names a group, in lower case, beside each version with a term swapped."""
     for sentence in _SENTENCES.findall(text.lower()):
         words = _WORDS.findall(sentence)
         for term in sorted(swaps.keys() & words):

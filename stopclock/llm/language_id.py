@@ -87,8 +87,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     """Set ``lang_pred``, its ``score`` from 0 to 1, the ``runner_up`` and ``ambiguous``.
 
     Only ``text`` is read, whole. A prediction is ambiguous if its score leads the runner-up's by
-    less than ``min_lead``; ties go to the first language in the alphabet. A text that is null or has
-    no letter is 'und' with score 0 and ambiguous, as is any text if the model knows no language.
+    less than ``min_lead``; ties go to the first language by name. A text that is null or has no
+    letter is 'und' with score 0 and ambiguous, as is any text if the model knows no language.
     Every row keeps its other columns, and those of these four names are replaced.
     """
     shared = PerWorker(docs.sparkSession, LanguageModel, *astuple(model))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from stopclock.llm.tables import whole_text
 from stopclock.llm.tasks import PerWorker, text_slices
@@ -61,7 +61,7 @@ def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFr
     Pieces of equal length are placed in order of ``doc_id``. Sequence ids need not be consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    placed = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards))
     return (
         pieces.select(shard.alias("shard"), F.struct("*").alias("piece"))

@@ -58,7 +58,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
     path = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
@@ -72,7 +74,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed: by ``URL_RULES``, or else by trees fitted to seed labels."""
+    """Whether each page's URL is allowed: by ``URL_RULES``, else by trees of seed labels."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     model = url_filter.train_url_model(url_filter.seed_labels(pages, URL_RULES))
     return url_filter.judge_urls(pages, model, URL_RULES).drop("url")
@@ -84,16 +86,20 @@ def warc_round_trip(
     """Archive all pages in ``folder`` or a new one, and describe each as it is read back."""
     folder = folder or scratch_folder(spark, "warc")
     index = warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder, captured_at)
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = warc.read_records(index, folder).withColumns(measures).drop("payload", "url")
     resolved = warc.resolve_revisits(records, list(measures))
     return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """For each document, the one that stays of its equals, by the index in ``index_dir`` or a new one."""
+    """Which of each document's equals stays, by the index in ``index_dir`` or a new one."""
     index = DigestIndex(spark, index_dir or scratch_folder(spark, "digests"))
-    return find_exact_copies(read_corpus_table(spark, data_dir, "documents"), index).drop("text_hash")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_exact_copies(docs, index).drop("text_hash")
 
 
 def sequence_packing(

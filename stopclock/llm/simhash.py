@@ -92,7 +92,7 @@ def find_near_copies(
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, segment_bits: int = 2) -> DataFrame:
-    """Links (``src``, ``dst``) that connect every two distinct ``node`` values within the distance."""
+    """Links (``src``, ``dst``) that connect all distinct ``node`` values within the distance."""
     if BITS % segment_bits or not 0 <= max_distance < BITS // segment_bits:
         raise ValueError("segments must divide 64 bits, and outnumber the bits that may differ")
     masks = grid_masks(nodes.count(), max_distance, segment_bits)

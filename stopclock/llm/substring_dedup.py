@@ -24,7 +24,7 @@ from stopclock.llm.tasks import code_points, each_value, runs_of
 from stopclock.session import checkpoint
 
 _SENTENCE_ENDS = code_points(".!?…。！？")
-_UNIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
+_UNITS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
@@ -115,9 +115,9 @@ def without_repeats(
 def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) -> DataFrame:
     """For each ``row_key`` that has any, the ``spans`` of its units that are not the first."""
 
-    @F.arrow_udf(from_arrow_type(pa.list_(_UNIT)))
+    @F.arrow_udf(from_arrow_type(_UNITS))
     def units_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([units.of(t)], pa.list_(_UNIT)) for t in each_value(texts)])
+        return pa.concat_arrays([pa.array([units.of(text)], _UNITS) for text in each_value(texts)])
 
     order = [row_key()] if rank is None else [rank.alias("rank"), row_key()]
     hashed = checkpoint(docs.select(*order, units_of(whole_text()).alias("units")))

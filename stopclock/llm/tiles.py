@@ -68,7 +68,7 @@ def whole_tiles(
 
 
 class Forest:
-    """Within a task: the distinct ``nodes`` of some rows, merged as links between rows are found."""
+    """Within a task: the distinct ``nodes`` of some rows, merged as rows turn out linked."""
 
     def __init__(self, node_of_row: np.ndarray):
         self.nodes, self.slot_of_row = np.unique(node_of_row, return_inverse=True)

@@ -167,7 +167,7 @@ def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count:
     """The terms that lean most surely towards the toxic texts, by the G-test."""
 
     def log_likelihood(hits: Column, texts: int) -> Column:
-        return sum(part * F.log(F.greatest(part, F.lit(1)) / texts) for part in (hits, texts - hits))
+        return sum(n * F.log(F.greatest(n, F.lit(1)) / texts) for n in (hits, texts - hits))
 
     toxic, clean = F.sum("in_toxic"), F.sum("in_clean")
     apart = log_likelihood(toxic, toxic_texts) + log_likelihood(clean, clean_texts)
@@ -186,10 +186,11 @@ def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         found = [np.unique_counts(text_terms(text)[0]).values for text in each_value(rows["text"])]
-        terms, slot, texts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        terms, slot = np.unique_inverse(np.concatenate(found))
         is_toxic = np.repeat(rows["toxic"].to_numpy() == 1, list(map(len, found)))
         in_toxic = np.bincount(slot[is_toxic], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "in_toxic": in_toxic, "in_clean": texts - in_toxic})
+        in_clean = np.bincount(slot[~is_toxic], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "in_toxic": in_toxic, "in_clean": in_clean})
 
 
 def _featurise(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:

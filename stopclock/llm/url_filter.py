@@ -58,8 +58,8 @@ def seed_labels(
 ) -> DataFrame:
     """Label each ``url`` as ``blocked`` or not, for those who have no labels made by hand.
 
-    A URL is blocked if its host has one of ``words``; the trees then learn what such URLs look like,
-    since they see no words. The URLs that ``rules`` decide are left out: the trees never judge them.
+    A URL is blocked if its host has one of ``words``. The trees see no words, so they learn what
+    such URLs look like. The URLs that ``rules`` decide are left out: the trees never judge them.
     """
     host_words = F.split("host", "[^a-z]+")
     blocked = F.arrays_overlap(host_words, F.lit(list(words)).cast("array<string>"))
@@ -84,7 +84,7 @@ def train_url_model(labelled: DataFrame, max_trees: int = 16, depth: int = 3) ->
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
-    """Set ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_score`` for each ``url``.
+    """Set ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_score`` from ``url``.
 
     The longest rule that fits decides, or of equally long ones the first. Without one, ``rule`` is
     null and a score from 0.5 blocks. A URL that is null or has no '://' has an empty host and path

@@ -92,15 +92,16 @@ class Vocabulary:
         return flat_map_distinct(words, self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list of byte-level ids. Unknown ids are skipped, broken bytes replaced."""
+        """The text of each list of byte-level ids. Unknown ids are skipped, bad bytes replaced."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         nothing = len(self._spellings) - 1
         tokens = self._spellings.take(np.where((flat < 0) | (flat > nothing), nothing, flat))
-        spelled = pc.binary_join(cut_lists(tokens, bounds_of(ids.value_lengths().fill_null(0))), b"")
-        return pa.array((text.decode(errors="replace") for text in each_value(spelled)), pa.string())
+        by_text = cut_lists(tokens, bounds_of(ids.value_lengths().fill_null(0)))
+        spelled = each_value(pc.binary_join(by_text, b""))
+        return pa.array((text.decode(errors="replace") for text in spelled), pa.string())
 
     def word_edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Places that no token spans: text bounds, and spaces or line feeds that surely end a word."""
+        """Places that no token spans: text bounds, and white space that surely ends a word."""
         before_space = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[before_space + 1] = ~self._may_end_space[data[before_space]]

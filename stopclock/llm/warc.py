@@ -67,12 +67,12 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return their index.
 
     A payload of at least ``min_revisit_bytes`` is stored once, with its largest ``page_id``; the
-    other pages that have it become revisits. The index is committed last, to ``folder/index``, which
-    must not exist. It alone says which archives count, so tasks can be lost and run again.
+    other pages that have it become revisits. The index is committed last, to ``folder/index``,
+    which must not exist. It alone says which archives count, so tasks can be lost and run again.
 
-    A null html is empty, a long one is stored whole, and a null id or URL is left out of the record.
-    Repeated rows give the same record again. Other columns are ignored, and an empty table gives
-    an empty index.
+    A null html is empty, a long one is stored whole, and a null id or URL is left out of the
+    record. Repeated rows give the same record again. Other columns are ignored, and an empty table
+    gives an empty index.
     """
     records = pages.select(
         F.col("page_id").cast("long"),
@@ -81,11 +81,12 @@ def write_archives(
     )
     records = records.withColumn("payload_digest", F.sha1("payload"))
     records = records.withColumn("record_id", _record_id())
+    last_page = F.max(F.struct("page_id", "record_id", "url"))
     originals = checkpoint(
         records.filter(F.length("payload") >= min_revisit_bytes)
         .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("n"))
-        .filter("n > 1")
+        .agg(last_page.alias("original"), F.count("*").alias("copies"))
+        .filter("copies > 1")
     )
     original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
     planned = sparse_left_join(records, originals, originals.select("payload_digest")).select(
@@ -140,8 +141,8 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     revisits = records.filter(is_revisit).drop(*inherited)
     wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
-    originals = records.join(lookup_side(wanted), "record_id", "left_semi").select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited
+    originals = records.join(lookup_side(wanted), "record_id", "left_semi").selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", *inherited
     )
     # Stored first, so that the revisits of one response can be split over tasks.
     resolved = revisits.join(checkpoint(originals.distinct()), "refers_to_record", "left")
@@ -167,7 +168,8 @@ def coalesce_ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:
 def _record_id() -> Column:
     """A UUID made from the record's content, so that every attempt gives it the same one."""
     digest = F.md5(F.to_json(F.struct("page_id", "url", "payload_digest")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
