@@ -20,7 +20,7 @@ from stopclock.sources.folders import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the folder's labels rejects. Null and empty texts score lowest."""
+    """Drop what the classifier of the folder's labels rejects. A null text scores as empty."""
     return without_toxic(docs, toxicity_model(spark, sf_dir))
 
 
