@@ -29,8 +29,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes a session setting for one test."""
+    changed = []
+
+    def change(name: str, value) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
