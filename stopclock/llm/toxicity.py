@@ -28,8 +28,8 @@ _PREFIX_LENGTHS = np.arange(3, 9)
 # A term's hash is the sum of its characters, each times the number for its place in the word.
 _PLACE_FACTORS = np.random.default_rng(0).integers(-(2**63), 2**63, size=64)
 _SIEVE_BITS = 16
-# The G statistic that a term must reach. One unrelated term in a few thousand does.
-_MIN_EVIDENCE = 12.0
+# The G statistic that a term must reach to be a candidate for the lexicon.
+_MIN_EVIDENCE = 5.0
 _STEPS = 400
 _FEATURES = "slots array<int>, values array<double>"
 
@@ -54,7 +54,7 @@ class Lexicon:
         terms = terms[self.sieve[terms >> (64 - _SIEVE_BITS)]]
         slots = np.searchsorted(self.terms, terms, side="right") - 1
         slots, counts = np.unique(slots[self.terms[slots] == terms], return_counts=True)
-        rate, presence = np.log1p(100 * counts / (words + 50)), np.minimum(counts, 2) / 2
+        rate, presence = _rate(counts, words), np.minimum(counts, 2) / 2
         return np.append(slots, slots + len(self.terms)).astype(np.int32), np.append(rate, presence)
 
 
@@ -76,7 +76,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     fairness: float = 1.0,
-    sparsity: float = 0.2,
+    sparsity: float = 0.05,
     max_per_class: int = 10_000,
     max_terms: int = 512,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -164,16 +164,20 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, d
 
 
 def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count: int) -> Lexicon:
-    """The terms that lean most surely towards the toxic texts, by the G-test."""
+    """The terms that lean most surely towards the toxic texts, by the G-test.
+
+    A text counts in full only for the terms that are frequent in it, since a long one holds
+    nearly every term by chance.
+    """
 
     def log_likelihood(hits: Column, texts: int) -> Column:
-        return sum(n * F.log(F.greatest(n, F.lit(1)) / texts) for n in (hits, texts - hits))
+        return sum(n * F.log(F.greatest(n / texts, F.lit(1e-12))) for n in (hits, texts - hits))
 
     toxic, clean = F.sum("in_toxic"), F.sum("in_clean")
     apart = log_likelihood(toxic, toxic_texts) + log_likelihood(clean, clean_texts)
     evidence = 2 * (apart - log_likelihood(toxic + clean, toxic_texts + clean_texts))
     best = (
-        sample.mapInArrow(_count_terms, "term long, in_toxic long, in_clean long")
+        sample.mapInArrow(_count_terms, "term long, in_toxic double, in_clean double")
         .groupBy("term")
         .agg(F.when(toxic / toxic_texts > clean / clean_texts, evidence).alias("evidence"))
         .filter(F.col("evidence") >= _MIN_EVIDENCE)
@@ -185,11 +189,14 @@ def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        found = [np.unique_counts(text_terms(text)[0]).values for text in each_value(rows["text"])]
+        found, hits = [], []
+        for terms, words in map(text_terms, each_value(rows["text"])):
+            distinct, counts = np.unique_counts(terms)
+            found.append(distinct)
+            hits.append(np.minimum(_rate(counts, words), 1))
         terms, slot = np.unique_inverse(np.concatenate(found))
-        is_toxic = np.repeat(rows["toxic"].to_numpy() == 1, list(map(len, found)))
-        in_toxic = np.bincount(slot[is_toxic], minlength=len(terms))
-        in_clean = np.bincount(slot[~is_toxic], minlength=len(terms))
+        toxic, hits = np.repeat(rows["toxic"], list(map(len, found))), np.concatenate(hits)
+        in_toxic, in_clean = np.bincount(slot, hits * toxic), np.bincount(slot, hits * (1 - toxic))
         yield pa.record_batch({"term": terms, "in_toxic": in_toxic, "in_clean": in_clean})
 
 
@@ -261,5 +268,10 @@ def _fit(
     return ToxicityModel(lexicon, fitted[:-1], float(fitted[-1]))
 
 
+def _rate(counts: np.ndarray, words: int) -> np.ndarray:
+    """Grows with a term's uses per hundred words, and is damped for very short texts."""
+    return np.log1p(100 * counts / (words + 50))
+
+
 def _sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
