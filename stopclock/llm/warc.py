@@ -37,6 +37,7 @@ from stopclock.llm.warc_format import (
 )
 from stopclock.session import checkpoint, lookup_side
 
+INDEX_FOLDER = "index"
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
 # One read covers at most about READ_BYTES, and skips gaps of up to GAP_BYTES rather than seek.
@@ -96,13 +97,13 @@ def write_archives(
     )
     date = f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_records, folder=folder, date=date, archive_bytes=archive_bytes)
-    planned.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    planned.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/{INDEX_FOLDER}")
     return read_index(pages.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index that ``write_archives`` stored."""
-    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/{INDEX_FOLDER}")
 
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
