@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 JOURNEY_KEY = ("train_number", "departure_date")
 STOP_KEY = (*JOURNEY_KEY, "station_code", "stop_type")
+FILE_KEY = ("feed_id", "file_name")
+POLL_KEY = ("feed_id", "polled_at")
 HEADER_COLUMNS = (
     "operator_code",
     "train_type",
@@ -26,6 +29,11 @@ _DATE = T.DateType()
 _INSTANT = T.TimestampType()
 
 
+def lookup_key(lookup: DataFrame, code: str) -> list[str]:
+    """The columns to join a code list on: its ``code``, and the poll if each has its own list."""
+    return [*(name for name in POLL_KEY if name in lookup.columns), code]
+
+
 class FeedType(NamedTuple):
     """One nested type under two sets of field names: the library's and the feed's JSON.
 
@@ -113,6 +121,14 @@ POSITION = _record(
     ("speed", "speed", _INT),
     ("geo_location", "location", _table(coordinates=T.ArrayType(_DOUBLE))),
 )
+# A position as the service sends it: without an id, and with a time that may not parse.
+POSITION_OBJECT = _record(
+    ("train_number", "trainNumber", _LONG),
+    ("departure_date", "departureDate", _TEXT),
+    ("observed_at", "timestamp", _TEXT),
+    ("speed", "speed", _INT),
+    ("geo_location", "location", _table(coordinates=T.ArrayType(_DOUBLE))),
+)
 CAUSE_CATEGORY = _record(
     ("category_code", "categoryCode", _TEXT),
     ("category_name", "categoryName", _TEXT),
@@ -129,6 +145,7 @@ SNAPSHOT_RECORDS = {
     "cause_categories": CAUSE_CATEGORY,
     "cause_details": CAUSE_DETAIL,
 }
+LIVE_RECORDS = SNAPSHOT_RECORDS | {"positions": POSITION_OBJECT, "today": JOURNEY}
 
 INPUT_TABLES = {
     "stop_events": _table(
@@ -152,6 +169,12 @@ INPUT_TABLES = {
         received_at=_INSTANT,
         body=_TEXT,
     ),
+    "snapshot_responses": _table(
+        feed_id=_LONG, polled_at=_INSTANT, endpoint=_TEXT, http_status=_INT, body=_TEXT
+    ),
+    "push_messages": _table(
+        channel_id=_LONG, connection_no=_INT, message_seq=_LONG, received_at=_INSTANT, payload=_TEXT
+    ),
     "staged_files": _table(feed_id=_LONG, file_name=_TEXT, written_at=_INSTANT, file_text=_TEXT),
     "weather_readings": _table(
         sensor_id=_LONG,
@@ -167,6 +190,13 @@ INPUT_TABLES = {
 }
 
 STAGED_PAYLOADS = T.StructType([*INPUT_TABLES["staged_files"], T.StructField("file_date", _DATE)])
+CONVERTED_FILES = _table(
+    feed_id=_LONG,
+    file_name=_TEXT,
+    file_date=_DATE,
+    written_at=_INSTANT,
+    departure_dates=T.ArrayType(_DATE),
+)
 
 DIM_STATIONS = _table(
     station_code=_TEXT,
@@ -212,7 +242,7 @@ FACT_TRAIN_STOPS = _table(
     commercial_stop=_FLAG,
     track=_TEXT,
 )
-INCREMENTAL_DAILY = _table(
+GOLD_DAILY = _table(
     departure_date=_DATE,
     day_name=_TEXT,
     is_weekend=_FLAG,
@@ -223,6 +253,7 @@ INCREMENTAL_DAILY = _table(
     cancelled_stops=_LONG,
     punctuality_pct=_DOUBLE,
     avg_delay_minutes=_DOUBLE,
-    previous_pct=_DOUBLE,
-    applied_through=_INSTANT,
+)
+INCREMENTAL_DAILY = T.StructType(
+    [*GOLD_DAILY, *_table(previous_pct=_DOUBLE, applied_through=_INSTANT)]
 )

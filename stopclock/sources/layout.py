@@ -10,6 +10,9 @@ LANDED_JOURNEYS = TableSpec("staging", "landed_journeys", part="feed_date", file
 
 BRONZE_STOPS = TableSpec("bronze", "bronze_stops", part="file_date")
 BRONZE_STATIONS = TableSpec("bronze", "bronze_stations")
+CONVERTED_FILES = TableSpec(
+    "bronze", "converted_files", part="file_date", monthly=True, schema=schemas.CONVERTED_FILES
+)
 BRONZE_POLLED_STOPS = TableSpec("bronze", "bronze_polled_stops", part="departure_date")
 BRONZE_STREAMED_STOPS = TableSpec("bronze", "bronze_streamed_stops", part="file_date", batched=True)
 
@@ -29,6 +32,7 @@ HEADER_HISTORY = TableSpec("silver", "train_header_history")
 
 GOLD_STATIONS = TableSpec("gold", "gold_station_punctuality")
 GOLD_DAILY = TableSpec("gold", "gold_daily_punctuality")
+DAILY_DELAY_COUNTS = TableSpec("gold", "daily_delay_counts", part="departure_date", monthly=True)
 GOLD_CAUSES = TableSpec("gold", "gold_delay_by_cause")
 INCREMENTAL_DAILY = TableSpec(
     "gold",
@@ -42,7 +46,7 @@ STATION_DELAY_COUNTS = TableSpec("gold", "station_delay_counts", batched=True)
 STATION_HISTORY = TableSpec("gold", "gold_station_history", part="batch_month")
 STATION_SKETCHES = TableSpec("gold", "station_month_sketches")
 
-LATEST_POSITIONS = TableSpec("live", "latest_positions")
+LATEST_POSITIONS = TableSpec("live", "latest_positions", part="train_bucket")
 JOURNEY_STATES = TableSpec("live", "journey_states", part="service_day")
 DISRUPTION_BOARD = TableSpec("live", "disruption_board", part="service_day")
 TRAFFIC_STATUS = TableSpec("live", "traffic_status", part="service_day")
@@ -57,13 +61,14 @@ TRACKING_DRAFT = TableSpec("live", "tracking_draft")
 TRACKING_SESSIONS = TableSpec("live", "tracking_sessions", part="end_day")
 DISRUPTED_POLLS = TableSpec("live", "disrupted_polls", part="event_day", batched=True)
 POSITION_REPORTS = TableSpec("live", "position_reports", part="event_day", batched=True)
-DISRUPTED_POSITIONS = TableSpec("live", "disrupted_positions", part="event_day")
+DISRUPTED_POSITIONS = TableSpec("live", "disrupted_positions", part="event_hour")
 PUSHED_POSITIONS = TableSpec("live", "pushed_positions", part="event_day", batched=True)
 
 FETCH_REPORT = TableSpec("audit", "fetch_report")
 JOURNEY_FILE_REPORT = TableSpec("audit", "journey_file_report")
 STATION_FILE_REPORT = TableSpec("audit", "station_file_report")
 STREAMED_FILE_REPORT = TableSpec("audit", "streamed_file_report", batched=True)
+UNREADABLE_MESSAGES = TableSpec("audit", "unreadable_messages", batched=True)
 MISDATED_JOURNEYS = TableSpec("audit", "misdated_journeys")
 REJECTED_STOPS = TableSpec("audit", "rejected_stops", part="departure_date", monthly=True)
 GATE_VIOLATIONS = TableSpec("audit", "gate_violations", part="departure_date", monthly=True)
@@ -79,7 +84,8 @@ REPORTS = {
     for dataset in ("daily", "weekday", "station_daily", "stations", "map", "best", "worst")
 }
 LIVE_VIEWS = {
-    view: TableSpec("reports", f"live_{view}") for view in ("board", "status", "markers", "routes")
+    view: TableSpec("reports", f"live_{view}", part="poll_slot")
+    for view in ("board", "status", "markers", "routes", "failures")
 }
 
 ALL_TABLES = (

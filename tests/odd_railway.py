@@ -7,6 +7,7 @@ times fall on a coarse grid so that they tie, and the days span a clock change a
 import json
 import math
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 from tests.builders import HEADER, answers, at, cause, staged, station
@@ -70,6 +71,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for category in ("Long-distance", "Cargo")
             for revision in (1, 2)
         ],
+        "push_messages": dice.repeated(list(_deliveries(dice))),
+        "snapshot_responses": list(_snapshot_responses(dice)),
     }
 
 
@@ -258,3 +261,76 @@ def _staged_files(dice: _Dice):
         for name, text in (texts | {"stations.json": station_text}).items():
             age = timedelta(days=dice.choice((-1, 1, 14, 30)), seconds=dice.choice((-1, 0)))
             yield staged(name, text, feed_id, written_at=at("13:00", date(2025, 3, 31)) - age)
+
+
+def _position(dice: _Dice, flaw_rate: float) -> dict:
+    """A position as the service sends it. Some fields are deliberately mistyped."""
+    lon, lat = 25 + dice.random(), 60 + dice.random()
+    observed = at("23:00", date(2025, 3, 30)) + timedelta(minutes=dice.randrange(120))
+    coordinates = dice.usually([lon, lat], None, [lon], [None, lat], [0, 0], rate=0.2)
+    flaws = ({"speed": "12"}, {"speed": 2**31}, {"departureDate": 1}, {"location": [lon, lat]})
+    return {
+        "trainNumber": dice.usually(dice.choice(TRAINS[:8]), None),
+        "timestamp": _time_text(dice, observed),
+        "speed": dice.usually(80, None),
+        "location": dice.usually({"coordinates": coordinates}, None),
+        **dice.usually({}, {"reportId": "unknown"}, *flaws, rate=flaw_rate),
+    }
+
+
+def _deliveries(dice: _Dice):
+    """Each connection ends with a payload that is deliberately cut off."""
+    for channel, number in enumerate((1, 2**33, -5)):
+        others = (None, "", "ping", '{"notice": "restart"}', "{},{}", "[]")
+        payloads = [dice.usually(json.dumps(_position(dice, 0.1)), *others) for _ in range(200)]
+        start = 0
+        for connection in range(1, 5):
+            end = start + dice.randint(5, 40)
+            for place in range(start, end + 1):
+                yield {
+                    "channel_id": channel,
+                    "connection_no": connection,
+                    "message_seq": number + place,
+                    "received_at": at("23:00", date(2025, 3, 30)),
+                    "payload": payloads[place] if place < end else '{"trainNumber": 1',
+                }
+            start = end + dice.choice((-3, 0, 1, 4))
+
+
+def _snapshot_responses(dice: _Dice):
+    def journey(number: int) -> dict:
+        progress = dice.choice((0, 0.8, 0.8, 1))
+        rows = [
+            {
+                "stationShortCode": row["station_code"],
+                "commercialStop": row["commercial_stop"],
+                "actualTime": _time_text(dice, row["actual_time"]),
+                "differenceInMinutes": row["difference_minutes"],
+            }
+            for row in _timetable(dice, number, date(2025, 3, 31), progress, True)
+        ]
+        return {
+            "trainNumber": dice.usually(number, None),
+            "trainType": dice.usually("IC", "HL", "ic", None, rate=0.3),
+            "timeTableRows": dice.usually(rows, None, []),
+        }
+
+    def listing(row: dict) -> dict:
+        code, latitude = dice.usually(row["station_code"], None), dice.usually(row["latitude"], 0)
+        return {"stationShortCode": code, "latitude": latitude, "longitude": row["longitude"]}
+
+    for feed_id, minute in product(range(1, 5), range(0, 12, 2)):
+        contents = dict.fromkeys(("running_trains", "cause_categories", "cause_details"), []) | {
+            "today": [journey(n) for n in dice.choices(TRAINS, k=dice.choice((0, 3, 25)))],
+            "positions": [_position(dice, 0.01) for _ in range(dice.choice((0, 12)))],
+            "stations": list(map(listing, dice.choices(STATIONS, k=20))),
+        }
+        for endpoint, content in dice.sample(list(contents.items()), dice.usually(6, 5, rate=0.2)):
+            text = json.dumps(content)
+            yield {
+                "feed_id": feed_id,
+                "polled_at": at("12:00", date(2025, 3, 31)) + timedelta(minutes=minute),
+                "endpoint": endpoint,
+                "http_status": dice.usually(200, None, 429, 500, rate=0.08),
+                "body": dice.usually(text, text[:-1], "{}", "[null]", None, rate=0.08),
+            }
