@@ -139,8 +139,11 @@ def _stop_tallies(archive: DataFrame) -> DataFrame:
 def field_census(files: DataFrame) -> DataFrame:
     """Count per day which fields the staged journeys and their stops have, to reveal drift.
 
-    The JSON is read as variants, without a schema, so that unknown fields show.
+    The JSON is read as variants, without a schema, so that unknown fields show. A field that an
+    object repeats counts once, with its last value. Spark allows that only by a session setting,
+    which is therefore turned on here.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     dated = files.select(file_date().alias("file_date"), "file_text").dropna(subset="file_date")
     parsed = with_records(dated, "file_text", FeedType(VariantType(), VariantType()))
 

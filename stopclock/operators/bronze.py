@@ -49,7 +49,7 @@ def split_misdated(journeys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_journey_files(files: DataFrame) -> DataFrame:
-    """Assess staged files: ``feed_id``, ``file_name``, ``file_date``, ``status`` and ``records``.
+    """Assess staged files, giving each its ``file_date``, ``status`` and ``records`` for its text.
 
     A file is 'skipped' unless it is named for a real day. It is 'rejected' whole if it is cut off,
     mistyped or holds an impossible departure date, since part of a day would pass for all of it.
@@ -57,12 +57,11 @@ def parse_journey_files(files: DataFrame) -> DataFrame:
     named = files.select(
         "feed_id",
         "file_name",
+        "written_at",
         file_date().alias("file_date"),
         F.when(file_date().isNotNull(), F.col("file_text")).alias("file_text"),
     )
-    is_sound = F.forall(
-        "records", lambda journey: journey.isNotNull() & ~is_bad_date(journey["departure_date"])
-    )
+    is_sound = ~F.exists("records.departure_date", is_bad_date)
     status = F.when(F.col("file_date").isNull(), SKIPPED).when(is_sound, CONVERTED)
     return _with_status(with_records(named, "file_text", schemas.JOURNEY), status)
 
@@ -81,7 +80,7 @@ def parse_station_files(files: DataFrame) -> DataFrame:
     Every feed with any staged file gets a row; its status is 'missing' if it has no station file.
     """
     texts = files.filter(F.col("file_name") == STATIONS_FILE).select("feed_id", "file_text")
-    status = F.when(F.forall("records", lambda station: station.isNotNull()), CONVERTED)
+    status = F.when(F.col("records").isNotNull(), CONVERTED)
     parsed = _with_status(with_records(texts, "file_text", schemas.STATION), status)
     feeds = files.select("feed_id").distinct()
     return feeds.join(parsed, "feed_id", "left").fillna({"status": MISSING})

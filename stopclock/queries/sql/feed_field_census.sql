@@ -12,5 +12,5 @@ SELECT file_date, level, field_name,
        count(*) FILTER (json_type(item, '$."' || field_name || '"') = 'NULL') AS null_values,
        max(total) - count(*) AS absent,
        min(file_date) OVER (PARTITION BY level, field_name) AS first_seen
-FROM (SELECT *, unnest(json_keys(item)) AS field_name FROM objects)
+FROM (SELECT *, unnest(list_distinct(json_keys(item))) AS field_name FROM objects)
 GROUP BY file_date, level, field_name

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stopclock.schemas import FeedType
 
-
-def read_feed_json(
-    spark: SparkSession, path: str, record: FeedType, multi_line: bool = True
-) -> DataFrame:
-    """Read files of feed records, one row each, under the library's column names.
-
-    The files are JSON arrays over many lines, or JSON Lines if not ``multi_line``. A malformed
-    file fails the read; ``with_records`` is for input that must be assessed file by file.
-    """
-    rows = spark.read.json(path, record.json, multiLine=multi_line, mode="FAILFAST")
-    return rows.select(F.struct("*").cast(record.table).alias("record")).select("record.*")
+_JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "malformed",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def with_records(payloads: DataFrame, text: str, record: FeedType) -> DataFrame:
@@ -26,19 +24,88 @@ def with_records(payloads: DataFrame, text: str, record: FeedType) -> DataFrame:
 
     ``records`` is null unless the text is one complete array of well-typed objects. On its own,
     ``from_json`` is too forgiving for that: it takes a lone object for an array, ignores trailing
-    text and blanks mistyped fields. Parsing the text inside an envelope exposes all three. A text
-    field takes any value, so a track given as the number 3 reads as '3'.
+    text and blanks mistyped fields. Parsing the text inside an envelope exposes all three.
     """
+    # As a generator's output, each parse runs once however many filters read it later.
+    parses = F.struct(
+        _in_envelope(text, record.json).alias("_envelope"),
+        _texts_are_strings(text, record.json).alias("_has_strings"),
+    )
+    records = F.get("_envelope.payloads", 0)
+    is_sound = _is_whole(F.col("_envelope")) & F.col("_has_strings")
+    if isinstance(record.json, T.StructType):
+        is_sound &= F.forall(records, lambda entry: entry.isNotNull())
+    return (
+        payloads.select("*", F.inline(F.array(parses)))
+        .withColumn("records", F.when(is_sound, records.cast(T.ArrayType(record.table))))
+        .drop(text, "_envelope", "_has_strings")
+    )
+
+
+def _in_envelope(text: str, element: T.DataType) -> Column:
     envelope = (
         T.StructType()
-        .add("payloads", T.ArrayType(T.ArrayType(record.json)))
+        .add("payloads", T.ArrayType(T.ArrayType(element)))
         .add("closed", T.BooleanType())
         .add("malformed", T.StringType())
     )
     wrapped = F.concat(F.lit('{"payloads":['), text, F.lit('],"closed":true}'))
-    options = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false"}
-    # As a generator's output, the parse runs once however many filters read it later.
-    parsed = payloads.select("*", F.inline(F.array(F.from_json(wrapped, envelope, options))))
-    is_whole = F.col("closed") & F.col("malformed").isNull() & (F.size("payloads") == 1)
-    records = F.get("payloads", 0).cast(T.ArrayType(record.table))
-    return parsed.withColumn("records", F.when(is_whole, records)).drop(text, *envelope.names)
+    return F.from_json(wrapped, envelope, _JSON_OPTIONS)
+
+
+def _is_whole(envelope: Column) -> Column:
+    return envelope["closed"] & envelope["malformed"].isNull() & (F.size(envelope["payloads"]) == 1)
+
+
+def _texts_are_strings(text: str, element: T.DataType) -> Column:
+    """Whether each text field holds a JSON string or null. Spark would take any value for text.
+
+    Telling takes a second parse, with those fields as variants. It is spared unless the text has an
+    escaped letter, or the name of such a field ahead of something other than a string or null.
+    """
+    names = "|".join(sorted(set(_text_fields(element))))
+    if not names:
+        return F.lit(True)
+    is_suspect = F.col(text).rlike(rf'"(?:{names})"\s*+:\s*+[^"n]')
+    is_suspect |= F.col(text).rlike(r"\\u00[4-7]")
+
+    def is_sound(envelope: Column) -> Column:
+        arrays = T.ArrayType(T.ArrayType(element))
+        return _is_whole(envelope) & _holds_strings(envelope["payloads"], arrays)
+
+    reparsed = F.array(_in_envelope(text, _texts_as_variants(element)))
+    return F.when(is_suspect, F.forall(reparsed, is_sound)).otherwise(True)
+
+
+def _text_fields(kind: T.DataType, name: str = "") -> Iterator[str]:
+    match kind:
+        case T.StringType():
+            yield name
+        case T.ArrayType():
+            yield from _text_fields(kind.elementType, name)
+        case T.StructType():
+            for field in kind:
+                yield from _text_fields(field.dataType, field.name)
+
+
+def _texts_as_variants(kind: T.DataType) -> T.DataType:
+    match kind:
+        case T.StringType():
+            return T.VariantType()
+        case T.ArrayType():
+            return T.ArrayType(_texts_as_variants(kind.elementType))
+        case T.StructType():
+            fields = (T.StructField(each.name, _texts_as_variants(each.dataType)) for each in kind)
+            return T.StructType(list(fields))
+    return kind
+
+
+def _holds_strings(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StringType():
+            return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+        case T.ArrayType():
+            return value.isNull() | F.forall(value, lambda x: _holds_strings(x, kind.elementType))
+        case T.StructType():
+            return reduce(operator.and_, (_holds_strings(value[x.name], x.dataType) for x in kind))
+    return F.lit(True)

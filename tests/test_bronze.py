@@ -4,13 +4,10 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
-from stopclock import schemas
 from stopclock.operators import bronze
 from stopclock.plans import bronze as jobs
 from stopclock.sources import layout
-from stopclock.sources.json_feeds import read_feed_json
 from stopclock.sources.staging import read_staging_folders
 from tests.builders import DAY, ahead, at, day, document, files, passed, poll, polls, staged
 from tests.comparing import data_files, only, values
@@ -32,12 +29,20 @@ UNSOUND = {
     "mistyped header": json.dumps([document(), document(number="one")]),
     "mistyped stop": json.dumps([document(), document(delay="late")]),
     "mistyped list": json.dumps([document(timeTableRows="none")]),
+    "list for a code": SOUND.replace('"AAA"', "[1, 2]"),
+    "flag for a code": SOUND.replace('"AAA"', "\n true"),
+    "number under an escaped name": SOUND.replace('"type": "ARRIVAL"', r'"t\u0079pe": 3'),
+    "object for a type": json.dumps([document(trainType={"a": 1})]),
+    "object with a repeated key for a type": '[{"trainType": {"a": 1, "a": 2}}]',
+    "number for a cause": '[{"timeTableRows": [null, {"causes": [null, {"categoryCode": 1}]}]}]',
+    "bare NaN": json.dumps([document(novel=float("nan"))]),
     "impossible date": json.dumps([document(), document(on="2024-02-30")]),
 }
 
 
 def test_a_file_with_any_flaw_is_rejected_whole():
-    texts = [*UNSOUND.values(), SOUND, "[]", json.dumps([document(on=None, novel={"a": 1}), {}])]
+    unusual = [document(on=None, trainType=None, novel={"type": 1}, operatorShortCode="[1]"), {}]
+    texts = [*UNSOUND.values(), SOUND, "[]", json.dumps(unusual)]
     parsed = bronze.parse_journey_files(files(*(staged(DAY, t, n) for n, t in enumerate(texts))))
     report = values(bronze.file_report(parsed), "feed_id", "status", "records")
     assert [row[1:] for row in report] == [
@@ -122,6 +127,12 @@ def test_stations_are_stored_unchanged_and_failed_feeds_reported(warehouse):
     ]
 
 
+def test_a_mistyped_station_list_is_rejected():
+    flaws = [{"latitude": "NaN"}, {"latitude": float("inf")}, {"latitude": "60"}, {"type": 1}, None]
+    staging = files(*(staged("stations.json", [flaw], n) for n, flaw in enumerate(flaws)))
+    assert values(bronze.parse_station_files(staging), "status") == ["rejected"] * len(flaws)
+
+
 def test_reconverting_one_day_of_polls_touches_no_other(warehouse):
     def polled(*rows: dict):
         return polls(*(poll(*rows, departure_date=str(on)) for on in (DAY, day(1))))
@@ -151,15 +162,3 @@ def test_folders_of_real_files_read_as_staged_files(spark, tmp_path):
     parsed = bronze.parse_journey_files(read_staging_folders(spark, str(tmp_path)))
     rows = values(bronze.journey_file_rows(parsed), "feed_id", "file_date", "station_code")
     assert rows == [(7, DAY, "AAA"), (7, DAY, "BBB")]
-
-
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_json_arrays_and_lines_read_alike(spark, tmp_path, multi_line):
-    journeys = [document(1), document(2, version=2**40)]
-    text = json.dumps(journeys, indent=2) if multi_line else "\n".join(map(json.dumps, journeys))
-    (tmp_path / "journeys.json").write_text(text)
-    rows = read_feed_json(spark, str(tmp_path), schemas.JOURNEY, multi_line)
-    assert values(rows, "train_number", "journey_version", "timetable_rows.station_code") == [
-        (1, None, ["AAA", "BBB"]),
-        (2, 2**40, ["AAA", "BBB"]),
-    ]
