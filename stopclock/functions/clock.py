@@ -16,7 +16,8 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 _ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_ISO_TIME_WITH_ZONE = r"\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}(?::?\d{2})?)"
+_ISO_MINUTE = rf"{_ISO_DATE}T\d{{2}}:\d{{2}}"
+_ISO_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -33,8 +34,10 @@ def is_bad_date(text: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """An ISO 8601 date-time with Z or an offset; any other text, a bare date too, gives null."""
     text = as_column(text)
-    is_instant = text.rlike(rf"\A{_ISO_DATE}T{_ISO_TIME_WITH_ZONE}\z")
-    return F.when(is_instant, text.try_cast("timestamp"))
+    to_the_second = text.rlike(rf"\A{_ISO_MINUTE}:\d{{2}}(?:\.\d+)?{_ISO_ZONE}\z")
+    to_the_minute = text.rlike(rf"\A{_ISO_MINUTE}{_ISO_ZONE}\z")
+    with_seconds = F.regexp_replace(text, _ISO_MINUTE, "$0:00")
+    return F.when(to_the_second, text).when(to_the_minute, with_seconds).try_cast("timestamp")
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

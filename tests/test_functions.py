@@ -23,6 +23,11 @@ def test_an_instant_needs_a_time_and_a_zone():
     assert parsed == [at("06:24:30")] * len(good) + [None] * len(bad)
 
 
+def test_an_instant_may_leave_out_its_seconds():
+    texts = ["2024-03-15T08:24+02:00", "2024-03-15T06:24Z", "2024-03-15T06:24"]
+    assert evaluate(clock.parse_instant("x"), texts, "string") == [at("06:24"), at("06:24"), None]
+
+
 @pytest.fixture(params=["UTC", "America/Los_Angeles"])
 def any_session_zone(spark, request):
     spark.conf.set("spark.sql.session.timeZone", request.param)
