@@ -67,9 +67,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_count: int, else_hint: str | None = None) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if their count allows; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_MAX_ROWS else rows
+    if row_count <= BROADCAST_MAX_ROWS:
+        return F.broadcast(rows)
+    return rows.hint(else_hint) if else_hint else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
