@@ -19,12 +19,23 @@ DELAY_COUNT_KEY = ("station_code", "difference_minutes", "is_late")
 def station_punctuality(
     stops: DataFrame, dim_stations: DataFrame, min_stops: int = GOLD_MIN_STOPS
 ) -> DataFrame:
-    """Punctuality and delay of each station's served arrivals, with its name and place.
+    """Punctuality and delay of each station's served arrivals, with its name and place."""
+    return placed_figures(delay_counts(stops), dim_stations, min_stops)
+
+
+def delay_counts(stops: DataFrame, *by: str) -> DataFrame:
+    """The number of served ``arrivals`` per station and delay, and per the columns ``by``."""
+    return served_arrivals(stops).groupBy(*by, *DELAY_COUNT_KEY).agg(F.count("*").alias("arrivals"))
+
+
+def placed_figures(
+    counts: DataFrame, dim_stations: DataFrame, min_stops: int = GOLD_MIN_STOPS
+) -> DataFrame:
+    """The station figures from ``delay_counts``, with each station's name and place.
 
     Stations that the dimension lacks stay, with nulls. The join follows the aggregation, so it
     sees one row per station however busy the hub is.
     """
-    counts = served_arrivals(stops).groupBy(*DELAY_COUNT_KEY).agg(F.count("*").alias("arrivals"))
     figures = station_figures(counts, min_stops)
     places = dim_stations.select("station_code", "station_name", "latitude", "longitude")
     return figures.join(places, "station_code", "left").select(
@@ -32,7 +43,7 @@ def station_punctuality(
     )
 
 
-def station_figures(delay_counts: DataFrame, min_stops: int = GOLD_MIN_STOPS) -> DataFrame:
+def station_figures(counts: DataFrame, min_stops: int = GOLD_MIN_STOPS) -> DataFrame:
     """The station figures from the number of ``arrivals`` per station and delay.
 
     Delays are whole minutes, so these counts are few. They give the exact median, and unlike a
@@ -46,7 +57,7 @@ def station_figures(delay_counts: DataFrame, min_stops: int = GOLD_MIN_STOPS) ->
     on_time = total(~F.col("is_late"))
     mean_delay = measures.ratio(total(delay > 0, delay * arrivals), total(delay > 0))
     return (
-        delay_counts.groupBy("station_code")
+        counts.groupBy("station_code")
         .agg(
             F.sum(arrivals).alias("stop_count"),
             on_time.alias("on_time_count"),

@@ -45,13 +45,15 @@ def keyless_rows(bronze: DataFrame) -> DataFrame:
     return with_all(bronze, "departure_date", "station_code").filter(lacks_part)
 
 
-def best_rows(rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:
+def best_rows(
+    rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER, key: Sequence[str] = STOP_KEY
+) -> DataFrame:
     """One row per journey, station and stop type: an outcome beats a forecast, then the later wins.
 
-    Two visits to one station therefore merge.
+    Two visits to one station therefore merge. ``key`` may add columns that these determine.
     """
     best_first = [F.col("actual_time").isNull(), *map(F.desc_nulls_last, load_order)]
-    return first_per_key(rows, STOP_KEY, best_first)
+    return first_per_key(rows, key, best_first)
 
 
 def current_stops(bronze: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER) -> DataFrame:

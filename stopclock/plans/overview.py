@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.plans.layers import RAW_TABLES
 from stopclock.sources import layout
 from stopclock.sources.staging import looks_like_journey_file
-from stopclock.sources.warehouse import Table, Warehouse
+from stopclock.sources.warehouse import Warehouse
 
 _COUNTED_LAYERS = {
     "raw_stops": layout.RAW_FACT,
@@ -20,6 +20,19 @@ _COUNTED_LAYERS = {
     "gold_stations": layout.GOLD_STATIONS,
     "gold_days": layout.GOLD_DAILY,
 }
+_PREVIEW_COLUMNS = (
+    "departure_date",
+    "train_number",
+    "scheduled_time",
+    "station_code",
+    "stop_type",
+    "actual_time",
+    "difference_minutes",
+    "cancelled",
+    "stop_id",
+    "train_key",
+    "is_late",
+)
 
 
 def layer_counts(warehouse: Warehouse, staged_files: DataFrame | None = None) -> DataFrame:
@@ -27,10 +40,11 @@ def layer_counts(warehouse: Warehouse, staged_files: DataFrame | None = None) ->
 
     The journey files are counted in the warehouse's own staging, or else among ``staged_files``.
     """
-    files = _stored(warehouse[layout.STAGED_FILES]) if staged_files is None else staged_files
+    staging = warehouse[layout.STAGED_FILES]
+    files = staging.read_if_stored() if staged_files is None else staged_files
     tables = {
         "staged_files": None if files is None else files.filter(looks_like_journey_file()),
-        **{layer: _stored(warehouse[spec]) for layer, spec in _COUNTED_LAYERS.items()},
+        **{layer: warehouse[spec].read_if_stored() for layer, spec in _COUNTED_LAYERS.items()},
     }
     unknown = warehouse.spark.range(1, numPartitions=1).select(F.lit(None).cast("long"))
     counts = [
@@ -59,5 +73,18 @@ def preview(rows: DataFrame, columns: Sequence[str], length: int = 8) -> DataFra
     return rows.select(present).orderBy(*map(F.asc_nulls_last, present)).limit(length)
 
 
-def _stored(table: Table) -> DataFrame | None:
-    return table.read() if table.exists() else None
+def layer_preview(warehouse: Warehouse, bronze: DataFrame | None = None) -> DataFrame:
+    """The first rows of the newest day in bronze, the raw fact and the silver fact, by ``layer``.
+
+    ``bronze`` takes the place of the warehouse's own. A column that a layer lacks is null there.
+    """
+    newest = {
+        "bronze": warehouse[layout.BRONZE_STOPS].read_newest() if bronze is None else bronze,
+        "raw": warehouse[layout.RAW_FACT].read_newest(),
+        "silver": warehouse[layout.SILVER_FACT].read_newest(),
+    }
+    previews = (
+        preview(rows, _PREVIEW_COLUMNS).select(F.lit(layer).alias("layer"), "*")
+        for layer, rows in newest.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), previews)

@@ -1,15 +1,21 @@
 """The shapes of plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from stopclock import session
 from stopclock.operators import gold, journeys, stops
+from stopclock.plans import layers
 from stopclock.queries.catalog import QUERIES
+from stopclock.sources import layout
 from stopclock.sources.inputs import read_table
-from tests.builders import archive, arrival, frame
+from stopclock.sources.service import RecordedService
+from tests.builders import DAY, archive, arrival, day, frame, stations, trains_arriving
+from tests.comparing import data_files, values
 
 
 @pytest.fixture
@@ -72,3 +78,39 @@ def test_a_lookup_is_broadcast_only_if_counted_small(monkeypatch, plan_of, size,
     lookup = session.lookup_side(frame([(number,) for number in range(size)], "number long"))
     joined = archive(arrival()).join(lookup, F.col("train_number") == F.col("number"))
     assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_broadcast
+
+
+def test_the_fact_is_shuffled_once_and_a_huge_day_spreads(warehouse, monkeypatch, setting, plan_of):
+    monkeypatch.setattr(layers, "BUCKET_ROWS", 50)
+    small_day = trains_arriving([0] * 9, departure_date=day(1))
+    rows = archive(*trains_arriving([0] * 200) * 2, *small_day)
+    plan = plan_of(layers.fact_by_day(rows, layers.day_sizes(rows)), "simple")
+    assert plan.count("Exchange") == 1
+
+    # Spark would otherwise merge partitions as tiny as these.
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    layers.load_star(warehouse, rows, stations())
+    fact = warehouse[layout.RAW_FACT]
+    files_per_day = Counter(name.split("/")[0] for name in data_files(fact.path))
+    assert files_per_day[f"departure_date={DAY}"] > files_per_day[f"departure_date={day(1)}"] == 1
+    assert fact.read().count() == 209
+
+
+def test_the_silver_dimensions_do_not_read_the_archive(spark, warehouse, odd_dir):
+    silver = layers.build_silver(warehouse, read_table(spark, odd_dir, "stop_events"), stations())
+    for dimension in (silver.dim_date, silver.dim_trains):
+        assert {warehouse.root in file for file in dimension.inputFiles()} == {True}
+
+
+@pytest.mark.parametrize("broadcast_max_rows", [0, 100])
+def test_a_fetch_reads_only_its_days_and_broadcasts_no_body(
+    spark, odd_dir, monkeypatch, plan_of, broadcast_max_rows
+):
+    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", broadcast_max_rows)
+    service = RecordedService(read_table(spark, odd_dir, "feed_responses"))
+    wanted = frame([(n, "trains/2025-03-02") for n in range(5)], "feed_id long, resource string")
+    results = service.for_days([date(2025, 3, 2)]).fetch(wanted)
+    assert "landed" in values(results, "outcome") and results.collect()
+    plan = plan_of(results)
+    assert "EqualTo(feed_date,2025-03-02)" in plan
+    assert not re.search(r"BroadcastExchange\nInput.*body", plan)

@@ -12,9 +12,11 @@ from stopclock.operators.checks import (
     run_checks,
 )
 from stopclock.plans import layers, overview, quality
+from stopclock.queries.layers import star_schema_load
 from stopclock.sources import layout
 from tests.builders import (
     DAY,
+    add_file,
     archive,
     arrival,
     at,
@@ -83,7 +85,7 @@ def test_a_failing_day_keeps_what_was_published(warehouse):
     ]
 
 
-def test_the_star_survives_empty_input_and_a_broken_key(warehouse):
+def test_the_star_survives_empty_or_absent_input_and_a_broken_key(warehouse, tmp_path):
     rows = archive(*load(arrival(), arrival(stop_type=None)))
     layers.load_star(warehouse, rows, stations(station("AAA")))
     loaded = values(overview.star_summary(warehouse))
@@ -96,6 +98,11 @@ def test_the_star_survives_empty_input_and_a_broken_key(warehouse):
     ]
 
     layers.load_star(warehouse, archive(), stations())
+    add_file(tmp_path, "stations", [])
+    star_schema_load(warehouse.spark, str(tmp_path), warehouse)
+    one_key = load(arrival("A_B", stop_type="C"), arrival("A", stop_type="B_C"), train_number=2)
+    with pytest.raises(QualityError, match="2_2024-03-15_A_B_C"):
+        layers.load_star(warehouse, archive(*one_key, arrival(departure_date=day(1))), None)
     listed_twice = stations(station("AAA", "One"), station("AAA", "Other"))
     with pytest.raises(QualityError, match="dim_stations.station_code unique"):
         layers.load_star(warehouse, archive(arrival(departure_date=day(1))), listed_twice)
