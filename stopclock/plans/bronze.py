@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from stopclock.functions.clock import parse_date
 from stopclock.operators import bronze
 from stopclock.operators.polls import on_service_date
-from stopclock.session import checkpoint, run_together, use_all_cores
+from stopclock.plans import changes
+from stopclock.schemas import FILE_KEY
+from stopclock.session import broadcast_if_small, checkpoint, run_together, use_all_cores
 from stopclock.sources import layout
 from stopclock.sources.staging import journey_file_name
-from stopclock.sources.warehouse import Table, Warehouse, values_of
+from stopclock.sources.warehouse import Days, Table, Warehouse, values_of
 
 
 def convert_journey_files(warehouse: Warehouse, files: DataFrame, day: date | None = None) -> Table:
@@ -21,22 +23,63 @@ def convert_journey_files(warehouse: Warehouse, files: DataFrame, day: date | No
 
     A converted file replaces the rows of its feed and day. All other rows stay, also those of a
     file that is now rejected or has left staging. What became of each file is stored as
-    ``journey_file_report``.
+    ``journey_file_report``, and the departure dates that it holds or held go to the journal.
     """
     if day:
         files = files.filter(F.col("file_name") == journey_file_name(F.lit(day)))
     parsed = checkpoint(bronze.parse_journey_files(use_all_cores(files)))
-    converted = parsed.filter(F.col("status") == bronze.CONVERTED).select("feed_id", "file_date")
-    table = warehouse[layout.BRONZE_STOPS]
-    rows = bronze.journey_file_rows(parsed)
+    is_converted = F.col("status") == bronze.CONVERTED
+    converted = parsed.filter(is_converted).select("feed_id", "file_date")
+    dates = F.transform(F.array_distinct("records.departure_date"), parse_date)
+    entries = parsed.withColumn("departure_dates", F.array_compact(dates)).drop("records")
+    file_days, converted_days, departures = (
+        entries.withColumn("departure", F.explode_outer("departure_dates"))
+        .withColumn("converted_date", F.when(is_converted, F.col("file_date")))
+        .agg(*map(F.collect_set, ("file_date", "converted_date", "departure")))
+        .first()
+    )
+
+    table, ledger = warehouse[layout.BRONZE_STOPS], warehouse[layout.CONVERTED_FILES]
+    if ledger.exists():
+        earlier = ledger.read(file_days).select(*FILE_KEY, F.col("departure_dates").alias("held"))
+        entries = entries.join(earlier, list(FILE_KEY), "left")
+        departures += values_of(entries.filter(is_converted), F.explode("held"))
+        entries = entries.withColumn("departure_dates", F.coalesce("departure_dates", "held"))
+    changes.record(warehouse, set(departures))
     run_together(
         warehouse.spark,
-        lambda: table.upsert(rows, values_of(converted, "file_date"), converted),
+        lambda: table.upsert(bronze.journey_file_rows(parsed), converted_days, converted),
         lambda: warehouse[layout.JOURNEY_FILE_REPORT].replace(bronze.file_report(parsed)),
     )
+    # Written last, so that the files of a job that stops still count as new.
+    ledger.upsert(entries.to(ledger.spec.schema), [None, *file_days], parsed.select(*FILE_KEY))
     return table
 
 
+def convert_new_files(warehouse: Warehouse) -> bool:
+    """Convert the staged files written since their last conversion. False if there are none."""
+    staging, version = warehouse[layout.STAGED_FILES], [*FILE_KEY, "written_at"]
+    new = staging.read().select(*version, "file_date")
+    converted = warehouse[layout.CONVERTED_FILES].read_if_stored([None, *staging.days()])
+    new = checkpoint(new if converted is None else new.join(converted, version, "left_anti"))
+    days = values_of(new, "file_date")
+    if None in days:
+        convert_station_files(warehouse, staging.read())
+    if days:
+        wanted = broadcast_if_small(new, new.count())
+        convert_journey_files(warehouse, staging.read(days).join(wanted, version, "left_semi"))
+    return bool(days)
+
+
+def stored_stops(warehouse: Warehouse, departures: Days | None = None) -> DataFrame | None:
+    """Bronze, or its days of files that hold those departure dates. None before any conversion."""
+    ledger, file_days = warehouse[layout.CONVERTED_FILES], None
+    if departures is not None and ledger.exists():
+        holds_any = F.arrays_overlap("departure_dates", F.lit(list(departures)).cast("array<date>"))
+        file_days = values_of(ledger.read().filter(holds_any), "file_date")
+    return warehouse[layout.BRONZE_STOPS].read_if_stored(file_days)
+
+
 def convert_station_files(warehouse: Warehouse, files: DataFrame) -> Table:
     """Replace the bronze stations. Missing and unreadable files go to ``station_file_report``."""
     parsed = checkpoint(bronze.parse_station_files(files))

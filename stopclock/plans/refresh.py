@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,38 @@ from stopclock.algorithms.ranking import first_per_key
 from stopclock.functions.columns import ColumnOrName
 from stopclock.operators.checks import Verdict
 from stopclock.operators.stops import FILE_ORDER
-from stopclock.plans import bronze, fetch, layers, quality
+from stopclock.plans import bronze, changes, fetch, layers, quality
 from stopclock.rules import DAYS_BACK
 from stopclock.session import run_together
 from stopclock.sources import layout
 from stopclock.sources.service import FeedService
+from stopclock.sources.transport import CONNECTION_ERROR
 from stopclock.sources.warehouse import Days, Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("fetch", "bronze", "star", "silver", "gold", "checks")
+STAGES = ("fetch", *changes.LAYER_STAGES)
+
+
+@dataclass
+class RunVerdict:
+    """How a run went: how many feeds lost their connection, and what the checks found if run."""
+
+    lost_connections: int = 0
+    checks: Verdict | None = None
+
+    @property
+    def checks_passed(self) -> bool:
+        """Whether no check failed."""
+        return self.checks is None or self.checks.passed
+
+    @property
+    def passed(self) -> bool:
+        """Whether every feed was reached and no check failed."""
+        return self.checks_passed and not self.lost_connections
+
+    def __str__(self) -> str:
+        return f"lost connections: {self.lost_connections}; {self.checks or 'no checks were run'}"
 
 
 def refresh(
@@ -34,64 +57,76 @@ def refresh(
     only: str | None = None,
     start_at: str = STAGES[0],
     recent_only: bool = False,
-) -> Verdict | None:
-    """Run the stages from ``start_at`` on, or ``only`` one, and return the checks' verdict if run.
+) -> RunVerdict:
+    """Run the stages from ``start_at`` on, or ``only`` one.
 
     Each stage reads nothing but what the stage before it stored. The first to fail raises and ends
-    the run, which can then start again at that stage. ``stations`` takes the place of the feeds'
-    own station lists.
+    the run, which can then start again at that stage. A lost connection fails only the verdict, so
+    that what did land still gets through. ``stations`` takes the place of the feeds' own lists.
 
-    The star and silver are rebuilt from all of bronze, unless ``recent_only`` limits that to the
-    departure dates fetched. That is the routine run for a long history.
+    Every layer is rebuilt whole, unless ``recent_only`` limits that to the files staged since the
+    last conversion and the departure dates that they hold or held. That is the routine run for a
+    long history, and gives the same tables.
     """
     if (only or start_at) not in STAGES:
         raise ValueError(f"unknown stage {only or start_at!r}; the stages are {', '.join(STAGES)}")
-    days = fetch.lookback_window(as_of, days_back) if recent_only else None
-    steps = {
-        "fetch": lambda: _fetch(warehouse, service, feeds, as_of, days_back),
-        "bronze": lambda: _convert_staging(warehouse),
-        "star": lambda: _load_star(warehouse, stations, days),
-        "silver": lambda: layers.publish_silver(warehouse, days=days),
-        "gold": lambda: layers.publish_gold(warehouse),
-        "checks": lambda: _check(warehouse, days),
-    }
-    results = {}
+    verdict = RunVerdict()
     for stage in [only] if only else STAGES[STAGES.index(start_at) :]:
         log.info("stage %s begins", stage)
-        results[stage] = steps[stage]()
-    return results.get("checks")
+        if stage == "fetch":
+            verdict.lost_connections = _fetch(warehouse, service, feeds, as_of, days_back)
+        elif stage == "bronze":
+            _convert_staging(warehouse, recent_only)
+        else:
+            backlog = changes.backlog(warehouse, stage)
+            days = backlog.days if recent_only else None
+            match stage:
+                case "star":
+                    _load_star(warehouse, stations, days)
+                case "silver":
+                    layers.publish_silver(warehouse, days=days)
+                case "gold":
+                    layers.publish_gold(warehouse, days)
+                case "checks":
+                    verdict.checks = quality.check_warehouse(warehouse, days)
+            # Dates that fail a check are checked again until they pass.
+            if verdict.checks_passed:
+                backlog.clear()
+    log.log(logging.INFO if verdict.passed else logging.ERROR, "%s", verdict)
+    return verdict
 
 
 def _fetch(
     warehouse: Warehouse, service: FeedService, feeds: DataFrame, as_of: datetime, days_back: int
-) -> None:
+) -> int:
     report = fetch.refresh_staging(warehouse, service, feeds, as_of, days_back)
     stored = warehouse[layout.FETCH_REPORT].replace(report).read()
-    log.info("wanted files: %s", _tally(stored, F.coalesce("outcome", "state")))
-
-
-def _convert_staging(warehouse: Warehouse) -> None:
-    files = warehouse[layout.STAGED_FILES].read()
-    run_together(
-        warehouse.spark,
-        lambda: bronze.convert_journey_files(warehouse, files),
-        lambda: bronze.convert_station_files(warehouse, files),
-    )
+    outcomes = _tally(stored, F.coalesce("outcome", "state"))
+    log.info("wanted files: %s", outcomes)
+    return outcomes.get(CONNECTION_ERROR, 0)
+
+
+def _convert_staging(warehouse: Warehouse, recent_only: bool) -> None:
+    if recent_only:
+        if not bronze.convert_new_files(warehouse):
+            return
+    else:
+        files = warehouse[layout.STAGED_FILES].read()
+        run_together(
+            warehouse.spark,
+            lambda: bronze.convert_journey_files(warehouse, files),
+            lambda: bronze.convert_station_files(warehouse, files),
+        )
     log.info("staged files: %s", _tally(warehouse[layout.JOURNEY_FILE_REPORT].read(), "status"))
 
 
 def _load_star(warehouse: Warehouse, stations: DataFrame | None, days: Days | None) -> None:
-    if stations is None:
+    listings = warehouse[layout.BRONZE_STATIONS]
+    if stations is None and listings.exists():
         # Feeds may list the same station; the last listing wins, as it does for stops.
-        listed = warehouse[layout.BRONZE_STATIONS].read().dropna(subset="station_code")
+        listed = listings.read().dropna(subset="station_code")
         stations = first_per_key(listed, ["station_code"], [F.desc("feed_id"), F.desc("entry_seq")])
-    layers.load_star(warehouse, warehouse[layout.BRONZE_STOPS].read(), stations, FILE_ORDER, days)
-
-
-def _check(warehouse: Warehouse, days: Days | None) -> Verdict:
-    verdict = quality.check_warehouse(warehouse, days)
-    log.log(logging.INFO if verdict.passed else logging.ERROR, "%s", verdict)
-    return verdict
+    layers.load_star(warehouse, bronze.stored_stops(warehouse, days), stations, FILE_ORDER, days)
 
 
 def _tally(report: DataFrame, status: ColumnOrName) -> dict[str, int]:

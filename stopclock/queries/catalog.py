@@ -43,7 +43,8 @@ def stores_tables(query: Query) -> bool:
 
 def option_parsers(query: Query) -> dict[str, Callable[[str], Any]]:
     """The query's optional parameters that can be given as text, each with how to read it."""
-    by_type = {str: str, int: int, bool: _flag, date: date.fromisoformat, datetime: parse_instant}
+    by_type = {str: str, int: int, float: float, bool: _flag}
+    by_type |= {date: date.fromisoformat, datetime: parse_instant}
     return {
         name: by_type[kind]
         for name, hint in get_type_hints(query).items()
