@@ -3,12 +3,15 @@
 Each job records the latest ``ingested_at`` that it has applied, and does so after its writes. A job
 that stops therefore repeats its unfinished batch, and repeating a batch changes nothing.
 
-Loads must reach the archive in the order of that time. Where they do not, use the streaming jobs,
-which follow the archive's files instead.
+Loads must reach the archive in the order of that time. A job notices rows that arrive behind its
+mark, applies what it can and then raises. Where that happens, use the streaming jobs, which follow
+the archive's files instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import utc_date
 from stopclock.operators import gold, stops
+from stopclock.operators.checks import QualityError
 from stopclock.schemas import STOP_KEY
 from stopclock.sources import layout
-from stopclock.sources.warehouse import Days, Table, Warehouse, is_among
+from stopclock.sources.warehouse import Days, Progress, Table, Warehouse, is_among
 
 MERGED_COLUMNS = (
     "scheduled_time",
@@ -33,12 +37,16 @@ MERGED_COLUMNS = (
 
 
 class Batch(NamedTuple):
-    """The loads between two times, in epoch microseconds, and the dates that they touch."""
+    """The loads between two times, in epoch microseconds, and the dates that they touch.
+
+    ``rows_so_far`` counts the rows of this batch and of those applied before it.
+    """
 
     month: date | None
     after: int | None
     through: int | None
     days: list[date]
+    rows_so_far: int
 
     def is_earlier(self) -> Column:
         """Whether a row belongs to a batch before this one."""
@@ -50,30 +58,40 @@ class Batch(NamedTuple):
 
 
 # Applying this creates a job's tables, empty, when there is no input yet.
-_NO_LOADS = Batch(month=None, after=None, through=None, days=[])
+_NO_LOADS = Batch(month=None, after=None, through=None, days=[], rows_so_far=0)
 
 
-def pending_batches(archive: DataFrame, applied: int | None) -> list[Batch]:
-    """The loads after ``applied`` as one batch per UTC month, oldest first."""
+@contextmanager
+def pending_batches(archive: DataFrame, progress: Progress) -> Iterator[list[Batch]]:
+    """The loads beyond ``progress`` as one batch per UTC month, oldest first.
+
+    Leaving the block raises ``QualityError`` if the archive has more rows than have been applied.
+    """
+    applied = progress.reached()
+    rows_so_far = 0 if applied is None else progress.note(applied)
     months = (
         archive.filter(~_ingested_by(applied))
         .groupBy(F.trunc(utc_date("ingested_at"), "month"))
-        .agg(F.max(F.unix_micros("ingested_at")), F.collect_set("departure_date"))
+        .agg(F.max(F.unix_micros("ingested_at")), F.collect_set("departure_date"), F.count("*"))
     )
     batches = []
-    for month, through, days in sorted(months.collect()):
-        batches.append(Batch(month, applied, through, days))
+    for month, through, days, rows in sorted(months.collect()):
+        rows_so_far += rows
+        batches.append(Batch(month, applied, through, days, rows_so_far))
         applied = through
-    return batches
+    yield batches
+    if (missed := archive.count() - rows_so_far) > 0:
+        raise QualityError(f"{missed} rows reached the archive after later loads had been applied")
 
 
 def upsert_fact(warehouse: Warehouse, archive: DataFrame) -> Table:
     """Merge the pending loads into the stored fact, a month at a time."""
     fact, progress = warehouse[layout.MERGED_FACT], warehouse.progress("fact_upsert")
-    for batch in pending_batches(archive, progress.reached()):
-        loads = archive.filter(batch.is_included() & ~batch.is_earlier())
-        merge_loads(fact, loads, batch.days)
-        progress.advance(batch.through)
+    with pending_batches(archive, progress) as pending:
+        for batch in pending:
+            loads = archive.filter(batch.is_included() & ~batch.is_earlier())
+            merge_loads(fact, loads, batch.days)
+            progress.advance(batch.through, batch.rows_so_far)
     if not fact.exists():
         merge_loads(fact, archive, _NO_LOADS.days)
     return fact
@@ -129,12 +147,15 @@ def refresh_daily_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
     """
     daily, progress = warehouse[layout.INCREMENTAL_DAILY], warehouse.progress("daily_gold")
     daily.create_if_absent()
-    pending = pending_batches(archive, progress.reached())
-    if not pending:
-        return daily
-    through = pending[-1].through
-    days = sorted({day for batch in pending for day in batch.days})
+    with pending_batches(archive, progress) as pending:
+        if pending:
+            days = sorted({day for batch in pending for day in batch.days})
+            _recompute_days(daily, archive, days, pending[-1].through)
+            progress.advance(pending[-1].through, pending[-1].rows_so_far)
+    return daily
+
 
+def _recompute_days(daily: Table, archive: DataFrame, days: Days, through: int) -> None:
     touched = archive.filter(is_among("departure_date", days) & _ingested_by(through))
     figures = gold.daily_punctuality(stops.current_arrivals(touched))
     is_replay = F.col("applied_through") == _instant(through)
@@ -142,8 +163,6 @@ def refresh_daily_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
     previous = daily.read(days).select("departure_date", earlier_pct.alias("previous_pct"))
     rows = figures.join(previous, "departure_date", "left")
     daily.replace_parts(rows.withColumn("applied_through", _instant(through)), days)
-    progress.advance(through)
-    return daily
 
 
 def refresh_station_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
@@ -154,9 +173,10 @@ def refresh_station_gold(warehouse: Warehouse, archive: DataFrame) -> Table:
     only the dates that it touches.
     """
     history, progress = warehouse[layout.STATION_HISTORY], warehouse.progress("station_gold")
-    for batch in pending_batches(archive, progress.reached()):
-        _apply_to_stations(warehouse, archive, batch)
-        progress.advance(batch.through)
+    with pending_batches(archive, progress) as pending:
+        for batch in pending:
+            _apply_to_stations(warehouse, archive, batch)
+            progress.advance(batch.through, batch.rows_so_far)
     if not history.exists():
         _apply_to_stations(warehouse, archive, _NO_LOADS)
     return history

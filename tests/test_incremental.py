@@ -2,6 +2,7 @@
 
 import pytest
 
+from stopclock.operators.checks import QualityError
 from stopclock.plans import incremental
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Progress
@@ -28,7 +29,7 @@ CORRECTIONS = [
 def apply_corrections(warehouse, monkeypatch):
     """Run a job on the first loads, then on the corrections with a stop after their writes."""
 
-    def stop(progress: Progress, point: int) -> None:
+    def stop(progress: Progress, point: int, note: int) -> None:
         raise InterruptedError
 
     def run(job, untouched_folder: str):
@@ -74,3 +75,14 @@ def test_station_figures_take_back_what_a_correction_replaces(apply_corrections)
         (MARCH, 10, 90, 60),
         (APRIL, 10, 100, 2),
     ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [incremental.upsert_fact, incremental.refresh_daily_gold, incremental.refresh_station_gold],
+)
+def test_loads_that_arrive_behind_the_mark_are_reported_on_every_run(warehouse, job):
+    job(warehouse, archive(*FIRST_LOADS[2:]))
+    for _ in range(2):
+        with pytest.raises(QualityError, match="^2 rows reached the archive"):
+            job(warehouse, archive(*FIRST_LOADS, *CORRECTIONS))
