@@ -19,7 +19,7 @@ from stopclock.operators.journeys import (
     route_ends,
     summarise_journeys,
 )
-from stopclock.schemas import CAUSE, JOURNEY_KEY
+from stopclock.schemas import CAUSE, JOURNEY_KEY, lookup_key
 from stopclock.session import checkpoint
 
 
@@ -38,8 +38,8 @@ def with_cause_name(rows: DataFrame, names: CauseNames) -> DataFrame:
     detail, category = non_empty("detailed_category_name"), non_empty("category_name")
     source = F.when(detail.isNotNull(), "detail").when(category.isNotNull(), "category")
     return (
-        rows.join(names.details, "detailed_category_code", "left")
-        .join(names.categories, "category_code", "left")
+        rows.join(names.details, lookup_key(names.details, "detailed_category_code"), "left")
+        .join(names.categories, lookup_key(names.categories, "category_code"), "left")
         .select(
             *rows.columns,
             or_empty(detail, category).alias("cause_name"),

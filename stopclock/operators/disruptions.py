@@ -23,7 +23,7 @@ from stopclock.schemas import JOURNEY_KEY
 _TRAINS_PER_RANK_BAND = 100_000
 
 
-def poll_states(journeys: DataFrame) -> DataFrame:
+def poll_states(journeys: DataFrame, carried: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """What each poll says about its journey: whether it runs, where, how late and why.
 
     ``max_delay_minutes`` is the worst measured delay so far, and ``worst_station_code`` the first
@@ -42,7 +42,7 @@ def poll_states(journeys: DataFrame) -> DataFrame:
         .select(
             "departure_date",
             "train_number",
-            "fetched_at",
+            *carried,
             timetable.is_running(delays).alias("is_running"),
             timetable.has_finished(delays).alias("has_finished"),
             train_label().alias("label"),
@@ -89,12 +89,15 @@ def disrupted_journeys(states: DataFrame, cause_names: CauseNames) -> DataFrame:
 
 
 def disruption_board(
-    states: DataFrame, station_names: DataFrame, cause_names: CauseNames
+    states: DataFrame,
+    station_names: DataFrame,
+    cause_names: CauseNames,
+    per: Sequence[str] = ("departure_date",),
 ) -> DataFrame:
-    """The disrupted trains of each service date, with ``board_rank`` 1 for the latest."""
+    """The disrupted trains ``per`` service date or poll, with ``board_rank`` 1 for the latest."""
+    key = [*per, "train_number"]
     entries = disrupted_journeys(states, cause_names).select(
-        "departure_date",
-        "train_number",
+        *key,
         "label",
         "max_delay_minutes",
         "cause",
@@ -106,8 +109,8 @@ def disruption_board(
     # Nearly all running trains share today's date, so one date must not be one sort.
     worst_first, number = -F.col("max_delay_minutes"), F.col("train_number")
     bands = [worst_first, F.floor(number / _TRAINS_PER_RANK_BAND)]
-    board = with_rank(named, "board_rank", ["departure_date"], [worst_first, number], bands)
-    return board.select(*entries.columns[:2], "board_rank", *entries.columns[2:])
+    board = with_rank(named, "board_rank", per, [worst_first, number], bands)
+    return board.select(*key, "board_rank", *entries.drop(*key).columns)
 
 
 def traffic_status(states: DataFrame, service_date: date | None = None) -> DataFrame:
@@ -115,24 +118,29 @@ def traffic_status(states: DataFrame, service_date: date | None = None) -> DataF
 
     If a ``service_date`` is asked for there is always one row, 'unknown' without any journey.
     """
+    figures = status_figures(is_unknown=F.count("*") == 0)
+    if service_date is None:
+        return states.groupBy("departure_date").agg(*figures)
+    asked = F.lit(service_date.isoformat()).alias("departure_date")
+    return on_service_date(states, service_date).agg(asked, *figures)
+
+
+def status_figures(is_unknown: Column) -> list[Column]:
+    """Aggregates over one state per train: how many run, how many are late, and the ``status``."""
     is_severe = F.col("max_delay_minutes") >= SEVERE_MINUTES
     severe, mild = F.count_if(is_disrupted() & is_severe), F.count_if(is_disrupted() & ~is_severe)
     status = (
-        F.when(F.count("*") == 0, "unknown")
+        F.when(is_unknown, "unknown")
         .when(severe >= ALERT_SEVERE_TRAINS, "alert")
         .when(severe + mild > 0, "warning")
         .otherwise("ok")
     )
-    figures = [
+    return [
         F.count_if("is_running").alias("running_trains"),
         severe.alias("severe_count"),
         mild.alias("mild_count"),
         status.alias("status"),
     ]
-    if service_date is None:
-        return states.groupBy("departure_date").agg(*figures)
-    asked = F.lit(service_date.isoformat()).alias("departure_date")
-    return on_service_date(states, service_date).agg(asked, *figures)
 
 
 def disruption_alerts(

@@ -17,7 +17,7 @@ from stopclock.functions.timetable import first_of, last_of
 from stopclock.operators.polls import latest_polls, on_service_date, with_station_names
 from stopclock.operators.positions import latest_reports
 from stopclock.rules import LONG_DISTANCE_TYPES
-from stopclock.schemas import JOURNEY_KEY
+from stopclock.schemas import JOURNEY_KEY, lookup_key
 from stopclock.session import checkpoint, lookup_side
 
 # Half of the eight cells around a cell; each of the others has this one among its own half.
@@ -31,38 +31,43 @@ def live_positions(
 
     A train without such a journey stays, labelled by its number alone.
     """
+    of_the_day = on_service_date(journeys, service_date)
+    polled = of_the_day.select(*JOURNEY_KEY, "fetched_at", "train_type", *journey_ends())
+    ends = latest_polls(polled)
+    return labelled_markers(_markers(positions), ends, station_names, ["train_number"])
+
+
+def journey_ends() -> list[Column]:
+    """A document's ``origin`` and ``destination`` codes, and when it is ``due`` there."""
     stations = F.col("timetable_rows.station_code")
-    plans = latest_polls(
-        on_service_date(journeys, service_date).select(
-            *JOURNEY_KEY,
-            "fetched_at",
-            "train_type",
-            first_of(stations).alias("origin"),
-            last_of(stations).alias("destination"),
-            last_of("timetable_rows.scheduled_time").alias("due"),
-        )
-    )
-    named = with_station_names(plans, station_names, "origin", "destination")
-    return (
-        _markers(positions)
-        .join(named, "train_number", "left")
-        .select(
-            "train_number",
-            labels.train_label().alias("label"),
-            "speed",
-            or_empty("origin").alias("origin"),
-            or_empty("destination").alias("destination"),
-            or_empty(local_clock(parse_instant("due"))).alias("arrival"),
-            "lat",
-            "lon",
-        )
+    return [
+        first_of(stations).alias("origin"),
+        last_of(stations).alias("destination"),
+        last_of("timetable_rows.scheduled_time").alias("due"),
+    ]
+
+
+def labelled_markers(
+    markers: DataFrame, ends: DataFrame, station_names: DataFrame, key: list[str]
+) -> DataFrame:
+    """Markers with what the ``journey_ends`` of the same ``key`` say, or '' for lack of any."""
+    named = with_station_names(ends, station_names, "origin", "destination")
+    return markers.join(named, key, "left").select(
+        *key,
+        labels.train_label().alias("label"),
+        "speed",
+        or_empty("origin").alias("origin"),
+        or_empty("destination").alias("destination"),
+        or_empty(local_clock(parse_instant("due"))).alias("arrival"),
+        "lat",
+        "lon",
     )
 
 
-def station_coordinates(stations: DataFrame) -> DataFrame:
+def station_coordinates(stations: DataFrame, *carried: str) -> DataFrame:
     """``lat`` and ``lon`` of the stations of any country that have real ones."""
     return stations.filter((F.col("latitude") != 0) & (F.col("longitude") != 0)).select(
-        "station_code", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+        *carried, "station_code", F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
     )
 
 
@@ -73,12 +78,32 @@ def route_stops(
     service_date: date | None = None,
 ) -> DataFrame:
     """The drawable passenger stops of long-distance journeys, with local times and delay bands."""
-    calls = _first_calls(_latest_routes(journeys, service_date), stations)
+    routes, places = _latest_routes(journeys, service_date), station_coordinates(stations)
+    return timed_calls(routes, places, station_names, ["departure_date", "train_number"])
+
+
+def route_rows() -> Column:
+    """The slimmed timetable ``rows`` of a long-distance document; null for any other."""
+    fields = (
+        "station_code",
+        "commercial_stop",
+        "scheduled_time",
+        "actual_time",
+        "difference_minutes",
+    )
+    rows = F.arrays_zip(*(F.col("timetable_rows")[name].alias(name) for name in fields))
+    return F.when(F.col("train_type").isin(*LONG_DISTANCE_TYPES), rows).alias("rows")
+
+
+def timed_calls(
+    routes: DataFrame, places: DataFrame, station_names: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """The stops to draw for each ``key``, from its ``route_rows`` and ``station_coordinates``."""
+    calls = _first_calls(routes, places, key)
     timed = with_station_names(
         calls.withColumn("station_name", F.col("station_code")), station_names, "station_name"
     ).select(
-        "departure_date",
-        "train_number",
+        *key,
         "stop_seq",
         "station_code",
         "station_name",
@@ -113,7 +138,7 @@ def train_routes(
     routes = _latest_routes(journeys, service_date)
     points = F.sort_array(F.collect_list(F.struct("stop_seq", F.array("lat", "lon").alias("at"))))
     lines = (
-        _first_calls(routes, stations)
+        _first_calls(routes, station_coordinates(stations), JOURNEY_KEY)
         .groupBy(*JOURNEY_KEY)
         .agg(F.when(F.count("*") >= 2, points["at"]).alias("route_line"))
     )
@@ -169,31 +194,16 @@ def _markers(positions: DataFrame) -> DataFrame:
 
 
 def _latest_routes(journeys: DataFrame, service_date: date | None) -> DataFrame:
-    """Each journey's latest type and, if that is a long-distance one, its slimmed ``rows``."""
-    fields = (
-        "station_code",
-        "commercial_stop",
-        "scheduled_time",
-        "actual_time",
-        "difference_minutes",
-    )
-    rows = F.arrays_zip(*(F.col("timetable_rows")[name].alias(name) for name in fields))
-    return latest_polls(
-        on_service_date(journeys, service_date).select(
-            *JOURNEY_KEY,
-            "fetched_at",
-            "train_type",
-            F.when(F.col("train_type").isin(*LONG_DISTANCE_TYPES), rows).alias("rows"),
-        )
-    )
+    of_the_day = on_service_date(journeys, service_date)
+    return latest_polls(of_the_day.select(*JOURNEY_KEY, "fetched_at", "train_type", route_rows()))
 
 
-def _first_calls(routes: DataFrame, stations: DataFrame) -> DataFrame:
+def _first_calls(routes: DataFrame, places: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first passenger row of each route at each station that has coordinates."""
     calls = (
-        routes.select(*JOURNEY_KEY, F.posexplode("rows").alias("stop_seq", "row"))
-        .select(*JOURNEY_KEY, "stop_seq", "row.*")
+        routes.select(*key, F.posexplode("rows").alias("stop_seq", "row"))
+        .select(*key, "stop_seq", "row.*")
         .filter("commercial_stop")
     )
-    first = first_per_key(calls, [*JOURNEY_KEY, "station_code"], ["stop_seq"])
-    return first.join(station_coordinates(stations), "station_code")
+    first = first_per_key(calls, [*key, "station_code"], ["stop_seq"])
+    return first.join(places, lookup_key(places, "station_code"))

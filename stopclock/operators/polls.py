@@ -11,7 +11,7 @@ from stopclock.algorithms.intervals import find_runs
 from stopclock.algorithms.ranking import first_per_key, with_rank
 from stopclock.functions.clock import SECONDS_PER_HOUR, parse_date, time_slot
 from stopclock.functions.columns import or_empty, or_zero
-from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY
+from stopclock.schemas import HEADER_COLUMNS, JOURNEY_KEY, lookup_key
 
 
 def on_service_date(journeys: DataFrame, service_date: date | None) -> DataFrame:
@@ -34,12 +34,13 @@ def with_station_names(rows: DataFrame, station_names: DataFrame, *columns: str)
     """Show the station codes in ``columns`` by name; by code if there is none, and null as ''.
 
     ``station_names`` is any table with a unique ``station_code`` and a ``station_name``, such as
-    the station dimension or the gold table.
+    the station dimension, the gold table, or the lists that polls brought.
     """
-    names = station_names.select("station_code", "station_name")
+    *poll, code = lookup_key(station_names, "station_code")
+    names = station_names.select(*poll, code, "station_name")
     named = rows
     for column in columns:
-        joined = named.join(names.toDF(column, "_name"), column, "left")
+        joined = named.join(names.toDF(*poll, column, "_name"), [*poll, column], "left")
         named = joined.withColumn(column, or_empty("_name", column)).drop("_name")
     return named.select(rows.columns)
 

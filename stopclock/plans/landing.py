@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.clock import local_date
-from stopclock.operators.causes import CauseNames
 from stopclock.schemas import SNAPSHOT_RECORDS
 from stopclock.session import checkpoint, run_together
 from stopclock.sources import layout
@@ -58,11 +57,6 @@ def land_snapshots(
     return dict(zip(names, run_together(warehouse.spark, *landings)))
 
 
-def landed_cause_names(warehouse: Warehouse) -> CauseNames:
-    """The cause lists as last landed."""
-    return CauseNames(*(warehouse[layout.SNAPSHOTS[feed]].read() for feed in OPTIONAL_FEEDS))
-
-
 def _land_snapshot(warehouse: Warehouse, pages: DataFrame, feed: str) -> DataFrame:
     own_pages = pages.filter(F.col("feed") == feed).select("body")
     parsed = checkpoint(with_records(own_pages, "body", SNAPSHOT_RECORDS[feed]))

@@ -1,54 +1,69 @@
-"""The job behind the live page: poll the service once, and store what the board and map show."""
+"""The job behind the live page: poll the service, and store what the board and map show."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.algorithms.ranking import first_per_key
-from stopclock.operators import disruptions, live_map, star
-from stopclock.plans import fetch, landing
-from stopclock.schemas import JOURNEY
-from stopclock.session import checkpoint
+from stopclock.functions.clock import time_slot
+from stopclock.operators.live_page import live_views
+from stopclock.schemas import LIVE_RECORDS, POLL_KEY
+from stopclock.session import checkpoint, checkpoint_together, run_together
 from stopclock.sources import layout
 from stopclock.sources.json_feeds import with_records
-from stopclock.sources.service import FeedService, journeys_resource
-from stopclock.sources.warehouse import Warehouse
+from stopclock.sources.service import JOURNEYS_RESOURCE, SNAPSHOT_RESOURCES, FeedService
+from stopclock.sources.transport import LANDED
+from stopclock.sources.warehouse import Warehouse, values_of
 
-_SNAPSHOTS = ("positions", "stations", *landing.OPTIONAL_FEEDS)
+UNREADABLE = "unreadable"
 
-
-def poll_journeys(service: FeedService, feeds: DataFrame, as_of: datetime) -> DataFrame:
-    """Today's journey documents as polled at ``as_of``. A feed that fails gives none."""
-    today = fetch.today(as_of)
-    wanted = feeds.select("feed_id", journeys_resource(F.lit(today)).alias("resource")).distinct()
-    payloads = with_records(service.fetch(wanted).select("body"), "body", JOURNEY)
-    return payloads.select(F.inline("records"), F.lit(as_of).alias("fetched_at"))
+# Polls are stored in folders of this many seconds, so a new one rewrites only its neighbours.
+_SLOT_SECONDS = 300
 
 
 def refresh_live_views(
-    warehouse: Warehouse, service: FeedService, feeds: DataFrame, as_of: datetime
-) -> None:
-    """Replace the board, the traffic status, the markers and the routes, all from one poll.
+    warehouse: Warehouse,
+    service: FeedService,
+    polls: DataFrame,
+    service_date: date,
+    station_names: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Make each poll (``feed_id``, ``polled_at``), and return its views as stored, by name.
 
-    If no journeys come, the board is empty and the status 'unknown'.
+    An answer that is absent, refused or unreadable counts as empty, and is listed in the view
+    ``failures``. Making a poll again replaces what it stored and nothing else.
     """
-    today = fetch.today(as_of)
-    pages = landing.fetch_snapshots(service, feeds, _SNAPSHOTS)
-    snapshots = landing.land_snapshots(warehouse, pages, _SNAPSHOTS)
-    journeys = checkpoint(poll_journeys(service, feeds, as_of))
-
-    # Feeds may list the same station, and the lookups need it once.
-    listed = snapshots["stations"]
-    stations = first_per_key(listed, ["station_code"], [F.desc(name) for name in listed.columns])
-    names, cause_names = star.dim_stations(stations), landing.landed_cause_names(warehouse)
-    states = disruptions.journey_states(journeys, today)
-    views = {
-        "board": disruptions.disruption_board(states, names, cause_names),
-        "status": disruptions.traffic_status(states, today),
-        "markers": live_map.live_positions(snapshots["positions"], journeys, names, today),
-        "routes": live_map.route_stops(journeys, stations, names, today),
-    }
-    warehouse.replace_all({layout.LIVE_VIEWS[name]: rows for name, rows in views.items()})
+    slot = time_slot("polled_at", _SLOT_SECONDS)
+    polls = checkpoint(polls.select(*POLL_KEY).distinct())
+    answers = _ask(service, polls, service_date)
+    reason = F.when(F.col("outcome") == LANDED, UNREADABLE).otherwise(F.col("outcome"))
+    failures = (
+        rows.filter(F.col("records").isNull()).select(*POLL_KEY, "endpoint", reason.alias("reason"))
+        for rows in answers.values()
+    )
+    views = live_views(answers, station_names) | {"failures": reduce(DataFrame.union, failures)}
+    slots = values_of(polls, slot)
+
+    def store(name: str) -> DataFrame:
+        rows = views[name].withColumn("poll_slot", slot)
+        stored = warehouse[layout.LIVE_VIEWS[name]].upsert(rows, slots, polls).read(slots)
+        return stored.join(polls, list(POLL_KEY), "left_semi").drop("poll_slot")
+
+    writes = [partial(store, name) for name in views]
+    return dict(zip(views, run_together(warehouse.spark, *writes)))
+
+
+def _ask(service: FeedService, polls: DataFrame, service_date: date) -> dict[str, DataFrame]:
+    """By endpoint, each poll's ``outcome`` and ``records``."""
+    resources = SNAPSHOT_RESOURCES | {"today": f"{JOURNEYS_RESOURCE}{service_date}"}
+    by_endpoint = F.map_from_arrays(F.lit(list(resources)), F.lit(list(resources.values())))
+    wanted = polls.select("*", F.explode(by_endpoint).alias("endpoint", "resource"))
+    results = service.fetch(wanted, in_order=False).select(*POLL_KEY, "endpoint", "outcome", "body")
+    parsed = (
+        with_records(results.filter(F.col("endpoint") == endpoint), "body", record)
+        for endpoint, record in LIVE_RECORDS.items()
+    )
+    return dict(zip(LIVE_RECORDS, checkpoint_together(*parsed)))

@@ -6,9 +6,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.operators import disruptions, live_map, polls, positions
+from stopclock.operators import disruptions, live_map, live_page, polls, positions
+from stopclock.plans.live import refresh_live_views
 from stopclock.queries import inputs
 from stopclock.sources.inputs import read_table
+from stopclock.sources.service import RecordedPolls
+from stopclock.sources.warehouse import Warehouse
+
+
+def live_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    service_date: date = inputs.SERVICE_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Run the live page for every recorded poll, and return its late and located trains.
+
+    Each poll stands on its own answers, and shows what it can if some of them fail. The failed ones
+    are stored as ``live_failures``.
+    """
+    warehouse = inputs.or_scratch(spark, warehouse)
+    responses = read_table(spark, data_dir, "snapshot_responses")
+    views = refresh_live_views(warehouse, RecordedPolls(responses), responses, service_date)
+    return live_page.page_summary(views)
 
 
 def running_journeys(

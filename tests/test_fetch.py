@@ -4,6 +4,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopclock.plans import fetch, landing, live
 from stopclock.sources import layout
@@ -68,19 +69,28 @@ def test_a_refresh_fetches_only_what_is_missing_or_stale(warehouse):
     assert data_files(fresh_folder) == fresh_files
 
 
-def test_a_backfill_stops_at_an_outage_and_resumes_where_it_stopped(warehouse):
-    days = fetch.day_range(DAY, day(5))
+def test_a_backfill_gets_past_a_gap_and_resumes_with_what_is_missing(warehouse):
+    days = fetch.day_range(DAY, day(64))
+    available, gap = days[:3] + days[60:], days[3:60]
 
-    def backfill(available: list) -> list[tuple]:
-        service = recorded(*(answers(on, 200) for on in available))
-        report = fetch.backfill(warehouse, *service, days, NOW, days_per_step=2)
-        return values(report, "feed_date", "outcome")
+    def backfill(answered: list) -> dict:
+        service = recorded(*(answers(on, 200) for on in answered))
+        return dict(values(fetch.backfill(warehouse, *service, days, NOW), "feed_date", "outcome"))
 
-    assert backfill(days[:2]) == list(zip(days, ["landed"] * 2 + ["connection_error"] * 2))
-    assert backfill(days) == [(on, "landed") for on in days[2:]]
+    failed = dict.fromkeys(gap, "connection_error")
+    assert backfill(available) == dict.fromkeys(available, "landed") | failed
+    assert backfill(days) == dict.fromkeys(gap, "landed")
     assert list(staged_texts(warehouse)) == days
 
 
+def test_a_resumed_backfill_is_not_held_up_by_the_dead_days_of_many_feeds(warehouse):
+    days = fetch.day_range(DAY, day(3))
+    service = recorded(*(answers(on, 200, feed_id=feed) for on in days[1:] for feed in range(30)))
+    fetch.backfill(warehouse, *service, days[:2], NOW, days_per_step=2)
+    report = fetch.backfill(warehouse, *service, days, NOW, days_per_step=2)
+    assert values(report.groupBy("outcome").count()) == [("connection_error", 30), ("landed", 60)]
+
+
 def test_landed_journeys_read_back_exactly(spark, warehouse, odd_dir):
     awkward = poll(train_type='"\\\n\t 𝐳', fetched_at=at("12:00:00.000001"))
     journeys = read_table(spark, odd_dir, "journeys").union(polls(awkward))
@@ -126,26 +136,38 @@ def snapshot_pages(station_code: str, failing: str):
 def test_snapshots_survive_a_failed_cause_feed_but_not_a_failed_position_feed(warehouse):
     landed = landing.land_snapshots(warehouse, snapshot_pages("OLD", failing="cause_categories"))
     assert values(landed["stations"], "station_code") == ["OLD"]
-    assert landing.landed_cause_names(warehouse).categories.isEmpty()
+    assert landed["cause_categories"].isEmpty()
 
     with pytest.raises(landing.FeedError, match="positions"):
         landing.land_snapshots(warehouse, snapshot_pages("NEW", failing="positions"))
     assert values(warehouse[layout.SNAPSHOTS["stations"]].read(), "station_code") == ["NEW"]
-    assert values(landing.landed_cause_names(warehouse).categories) == [("A", "Track")]
+    assert values(warehouse[layout.SNAPSHOTS["cause_categories"]].read()) == [("A", "Track")]
     kept = warehouse[layout.SNAPSHOTS["positions"]].read()
     assert values(kept, "geo_location.coordinates") == [[25, 60]]
 
 
-def test_one_poll_fills_the_live_views_and_a_failed_one_leaves_the_status_unknown(warehouse):
-    def shown(view: str, *columns: str) -> list:
-        return values(warehouse[layout.LIVE_VIEWS[view]].read(), *columns)
+def test_each_poll_stores_its_own_views_and_reports_what_failed(warehouse):
+    def poll_at(clock: str, failing: str | None = None) -> None:
+        service, feeds = live_service(failing=failing)
+        names = frame([("AAA", "Aala")], "station_code string, station_name string")
+        polled = feeds.withColumn("polled_at", F.lit(at(clock)))
+        live.refresh_live_views(warehouse, service, polled, DAY, names)
 
-    live.refresh_live_views(warehouse, *live_service(), as_of=at("07:00"))
-    assert shown("board", "label", "cause", "origin") == [("IC1", "Track", "Aala")]
-    assert shown("status", "status") == ["warning"]
-    assert shown("markers", "label", "destination", "arrival") == [("IC1", "BBB", "10:00")]
-    assert shown("routes", "station_name", "time_text") == [("Aala", "08:00 (+12 min)")]
-
-    live.refresh_live_views(warehouse, *live_service(failing="journeys"), as_of=at("07:02"))
-    assert (shown("board"), shown("status", "status")) == ([], ["unknown"])
-    assert shown("markers", "label") == ["1"]
+    def shown(view: str, *columns: str) -> list:
+        stored = values(warehouse[layout.LIVE_VIEWS[view]].read(), "polled_at", *columns)
+        return [(polled_at.minute, *rest) for polled_at, *rest in stored]
+
+    poll_at("07:00")
+    poll_at("07:02", failing="cause_categories")
+    assert shown("board", "label", "cause", "origin") == [
+        (0, "IC1", "Track", "Aala"),
+        (2, "IC1", "", "Aala"),
+    ]
+    assert shown("failures", "endpoint", "reason") == [(2, "cause_categories", "http_error")]
+
+    poll_at("07:02", failing="journeys")
+    assert shown("status", "status") == [(0, "warning"), (2, "unknown")]
+    assert shown("board", "label") == [(0, "IC1")]
+    assert shown("markers", "label", "destination", "arrival") == [(0, "IC1", "BBB", "10:00")]
+    assert shown("routes", "station_name", "time_text") == [(0, "Aala", "08:00 (+12 min)")]
+    assert shown("failures", "endpoint") == [(2, "today")]
