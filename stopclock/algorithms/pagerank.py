@@ -1,68 +1,45 @@
-"""Weighted PageRank, by pushing score through blocks of the graph."""
+"""Weighted PageRank by joins and aggregations."""
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.session import checkpoint
+from stopclock.session import checkpoint, lookup_side
 
-BLOCK_EDGES = 500_000
+STEPS_PER_CHECKPOINT = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    block_edges: int = BLOCK_EDGES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``node`` of a graph of distinct edges (``src``, ``dst``, ``weight``).
 
     A node passes its score on in proportion to the weights of its edges, or to all nodes alike if
     it has none. Scores sum to 1, and their errors to at most ``tolerance``.
 
-    The nodes are hashed into blocks of about ``block_edges`` edges. In each pass every block pushes
-    its nodes' pending score along their edges until all of it has faded or left the block, and a
-    shuffle delivers what has left. Score spread evenly only rescales the solution, so it is not
-    pushed but put back by normalising.
+    Score that is spread evenly only rescales the solution, so it is not passed on but put back by
+    normalising. Each step shrinks the error by ``damping``, which bounds it by the last change.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     share = (F.col("weight") / F.col("leaving") * damping).alias("share")
-    flows = checkpoint(edges.join(leaving, "src").select("src", "dst", share))
-    blocks = flows.count() // block_edges + 1
-
-    def by_block(rows: DataFrame, node: str) -> GroupedData:
-        return rows.withColumn("block", F.pmod(F.xxhash64(node), blocks)).groupBy("block")
-
-    nodes = flows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = nodes.withColumns({"score": F.lit(0.0), "pending": F.lit(1.0)})
-    negligible = tolerance * (1 - damping) / 2
-    push = partial(_push_through_block, negligible / 2)
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # A loop without a share keeps every node in each step's result, with its earlier score.
+    loops = nodes.select("node", "node", F.lit(None))
+    shares = edges.join(lookup_side(leaving), "src").select("src", "dst", share)
+    flows = lookup_side(shares.union(loops))
+
+    inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
+    own_earlier = F.max(F.when(F.col("share").isNull(), F.col("earlier")))
+    shrinkage = damping**STEPS_PER_CHECKPOINT
+    state = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        together = by_block(flows, "src").cogroup(by_block(state, "node"))
-        pushed = together.applyInArrow(push, state.schema)
-        state = checkpoint(pushed.groupBy("node").sum("score", "pending").toDF(*state.columns))
-        total, mean_pending = state.agg(F.sum("score"), F.avg("pending")).first()
-        if total is None or mean_pending <= negligible:
+        state = state.withColumn("earlier", F.col("score"))
+        for _ in range(STEPS_PER_CHECKPOINT):
+            state = (
+                state.join(flows, F.col("node") == F.col("src"))
+                .groupBy(F.col("dst").alias("node"))
+                .agg((1 + inflow).alias("score"), own_earlier.alias("earlier"))
+            )
+        state = checkpoint(state)
+        total, change = state.agg(F.sum("score"), F.expr("sum(abs(score - earlier))")).first()
+        if total is None or 2 * change * shrinkage / (1 - shrinkage) <= tolerance * total:
             return state.select("node", (F.col("score") / total).alias("score"))
-
-
-def _push_through_block(negligible: float, flows: pa.Table, state: pa.Table) -> pa.Table:
-    """The new state of a block's own nodes, and what it hands to the nodes of other blocks."""
-    own = len(state)
-    ids = pa.concat_arrays([*state["node"].chunks, *flows["src"].chunks, *flows["dst"].chunks])
-    encoded = ids.dictionary_encode()
-    size = len(encoded.dictionary)
-    src, dst = np.split(encoded.indices.to_numpy()[own:], 2)
-    share = flows["share"].to_numpy()
-    score, pending = (np.pad(state[name], (0, size - own)) for name in ("score", "pending"))
-    while pending[:own].mean() > negligible:
-        inflow = np.bincount(dst, weights=pending[src] * share, minlength=size)
-        score[:own] += pending[:own]
-        pending[:own] = 0
-        pending += inflow
-    return pa.table({"node": encoded.dictionary, "score": score, "pending": pending})

@@ -2,81 +2,48 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Hashable, Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.session import checkpoint
+from stopclock.session import checkpoint, lookup_side
 
-BROADCAST_MAX_EDGES = 200_000
+STEPS_PER_CHECKPOINT = 6
 
 
-def shortest_paths(edges: DataFrame, broadcast_max_edges: int = BROADCAST_MAX_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``cost`` from each ``src`` to every other ``dst`` that it can reach.
 
     Edges are distinct (``src``, ``dst``) pairs with a positive ``cost``. ``hops`` is the fewest
     edges among the cheapest paths.
 
-    If the edges are counted to be at most ``broadcast_max_edges``, they are broadcast and the
-    start nodes are shared out among the tasks. A larger graph is searched by joins.
+    This is Bellman-Ford from all nodes at once: each step extends the paths that the step before
+    improved, until there are none. The paths are shared out by their start, so as long as the edges
+    are few enough to broadcast, the steps between two checkpoints need no shuffle.
     """
     edges = checkpoint(edges.filter(F.col("src") != F.col("dst")).select("src", "dst", "cost"))
-    if edges.count() > broadcast_max_edges:
-        return _search_by_joins(edges)
-    return _search_per_start(edges)
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford: each pass extends only the paths that the pass before improved."""
-    best = edges.withColumn("hops", F.lit(1))
-    for hops in count(1):
-        improved = best.filter(F.col("hops") == hops).toDF("src", "via", "cost_so_far", "hops")
-        if improved.isEmpty():
-            return best
-        extended = improved.join(edges.toDF("via", "dst", "cost"), "via").select(
-            "src", "dst", F.col("cost_so_far") + F.col("cost"), F.col("hops") + 1
-        )
-        best = checkpoint(
-            best.union(extended.filter(F.col("src") != F.col("dst")))
+    onward = lookup_side(edges.toDF("via", "next", "step_cost"))
+    # A path beats its equal if it is not new, so that no path is extended twice.
+    kept = F.struct("dst", "cost", "hops", F.lit(False).alias("is_new"))
+    extended = F.struct(
+        F.col("next").alias("dst"),
+        (F.col("cost") + F.col("step_cost")).alias("cost"),
+        (F.col("hops") + 1).alias("hops"),
+        F.lit(True).alias("is_new"),
+    )
+    best = edges.withColumns({"hops": F.lit(1), "is_new": F.lit(True)}).repartition("src")
+    for step in count(1):
+        best = (
+            best.join(onward, (F.col("dst") == F.col("via")) & F.col("is_new"), "left")
+            .select("src", F.inline(F.array(kept, extended)))
+            .filter(F.col("src") != F.col("dst"))
             .groupBy("src", "dst")
-            .agg(F.min(F.struct("cost", "hops")).alias("path"))
+            .agg(F.min(F.struct("cost", "hops", "is_new")).alias("path"))
             .select("src", "dst", "path.*")
         )
-
-
-def _search_per_start(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    shared_edges = context.broadcast(edges.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = shared_edges.value.schema.append(pa.field("hops", pa.int32()))
-        onward = defaultdict(list)
-        for edge in shared_edges.value.to_pylist():
-            onward[edge["src"]].append((edge["dst"], edge["cost"]))
-        for batch in batches:
-            for start in batch["src"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_paths_from(start, onward)), schema)
-
-    starts = edges.select("src").distinct().repartition(context.defaultParallelism)
-    return starts.mapInArrow(search, edges.withColumn("hops", F.lit(1)).schema)
-
-
-def _paths_from(start: Hashable, onward: dict[Hashable, list[tuple]]) -> Iterator[dict]:
-    """Dijkstra's search, with fewer hops breaking ties in cost."""
-    settled = set()
-    queue = [(0, 0, start)]
-    while queue:
-        cost, hops, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled.add(node)
-        if hops:
-            yield {"src": start, "dst": node, "cost": cost, "hops": hops}
-        for neighbour, step_cost in onward[node]:
-            if neighbour not in settled:
-                heapq.heappush(queue, (cost + step_cost, hops + 1, neighbour))
+        if step % STEPS_PER_CHECKPOINT == 0:
+            best = checkpoint(best)
+            if best.filter("is_new").isEmpty():
+                return best.drop("is_new")
+            best = best.repartition("src")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -107,9 +107,9 @@ def earliest_arrivals(
     """How early a passenger really could reach each station on each day, and in how few rides.
 
     Trips start at ``start_station``, by default the busiest, at the local ``start_hour``. All days
-    are searched together, and each pass allows one more ride. A departure that has been boarded
-    and an arrival that has been beaten can never matter again, so every pass sheds them and leaves
-    the next less to read. The search ends with a pass that improves nothing.
+    are searched together, and each pass allows one more ride. It boards only the departures that
+    the pass before brought within reach, and shuffles only the arrivals of those journeys. The
+    search ends with a pass that has nothing to board.
     """
     calls = checkpoint(_calls(archive))
     busiest, has_long_journeys = _busiest_and_longest(calls)
@@ -117,32 +117,35 @@ def earliest_arrivals(
 
     # The first ride needs no time to change, as if the passenger had arrived that much earlier.
     opening = clock.local_instant("departure_date", start_hour)
-    reached = checkpoint(
-        calls.filter(F.col("station_code") == start)
-        .select(*_PLACE, clock.add_seconds(opening, -transfer_seconds).alias("reached_at"))
-        .distinct()
+    arrivals = calls.filter(F.col("station_code") == start).select(
+        *_PLACE, clock.add_seconds(opening, -transfer_seconds).alias("arrival")
     )
-    trips = [reached.withColumn("rides", F.lit(0))]
+    best = arrivals.limit(0).selectExpr(*_PLACE, "arrival AS known", "0 AS rides")
+    is_sooner = F.col("known").isNull() | (F.col("arrival") < F.col("known"))
     is_there = (F.col("departure_date") == F.col("day")) & (F.col("station_code") == F.col("at"))
-    can_board = F.col("departure") >= clock.add_seconds("reached_at", transfer_seconds)
-    is_beaten = F.col("arrival") >= F.col("reached_at")
-    calls = calls.filter(F.coalesce("arrival", "departure").isNotNull())
-    while size := reached.count():
-        # Semi and anti joins, since any other would square Spark's size estimate on every pass.
-        waiting = broadcast_if_small(reached.toDF("day", "at", "reached_at"), size)
-        boardings = calls.join(waiting, is_there & can_board, "left_semi")
-        calls = checkpoint(calls.join(waiting, is_there & (can_board | is_beaten), "left_anti"))
-        arrivals = _ride_once(boardings, calls, has_long_journeys)
-        reached = checkpoint(arrivals.groupBy(_PLACE).agg(F.min("arrival").alias("reached_at")))
-        trips.append(reached.withColumn("rides", F.lit(len(trips))))
-
-    # A pass reports a place only if it got there sooner than all passes before it.
-    return (
-        reduce(DataFrame.union, trips)
-        .filter(F.col("station_code") != start)
-        .groupBy(_PLACE)
-        .agg(F.min("reached_at").alias("earliest_arrival"), F.max("rides").alias("rides"))
-    )
+    can_board = F.col("departure") >= clock.add_seconds("reached", transfer_seconds)
+    could_before = F.col("departure") >= clock.add_seconds("known", transfer_seconds)
+    is_new_boarding = is_there & can_board & ~could_before.eqNullSafe(True)
+    for rides in count():
+        places = checkpoint(
+            best.unionByName(arrivals.select(*_PLACE, "arrival"), allowMissingColumns=True)
+            .groupBy(_PLACE)
+            .agg(*(F.min(name).alias(name) for name in ("arrival", "known", "rides")))
+        )
+        best = places.select(
+            *_PLACE,
+            F.least("arrival", "known").alias("known"),
+            F.when(is_sooner, rides).otherwise(F.col("rides")).alias("rides"),
+        )
+        improved = places.filter(is_sooner).drop("rides").toDF("day", "at", "reached", "known")
+        # Semi joins, since any other would square Spark's size estimate on every pass.
+        waiting = broadcast_if_small(improved, improved.count())
+        boardings = checkpoint(calls.join(waiting, is_new_boarding, "left_semi"))
+        if not (size := boardings.count()):
+            break
+        boarded = calls.join(broadcast_if_small(boardings, size), list(JOURNEY_KEY), "left_semi")
+        arrivals = _ride_once(boardings, boarded, has_long_journeys)
+    return best.filter(F.col("station_code") != start).toDF(*_PLACE, "earliest_arrival", "rides")
 
 
 def _calls(archive: DataFrame) -> DataFrame:
