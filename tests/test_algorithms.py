@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stopclock import session
 from stopclock.algorithms import components, ranking
 from stopclock.algorithms.asof import asof_join
 from stopclock.algorithms.intervals import find_runs, slot_spans, with_session
@@ -125,19 +126,24 @@ def test_connected_components(dice, any_partitioning):
     assert len(labels) == len(dict(labels))
 
 
-@pytest.mark.parametrize("block_edges, damping", [(10, 0.3), (1000, 0.85)])
-def test_pagerank_with_dead_ends(dice, block_edges, damping):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_join(monkeypatch, setting, request):
+    if request.param == "shuffled":
+        monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 0)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def test_pagerank_with_dead_ends(dice, any_join):
     weights = {(dice.randrange(12), dice.randrange(16)): dice.randint(1, 9) for _ in range(40)}
     edges = frame([(*edge, n) for edge, n in weights.items()], "src int, dst int, weight long")
-    scores = dict(values(pagerank(edges, damping, 1e-6, block_edges)))
-    assert scores == pytest.approx(brute_force.pagerank(weights, damping), abs=1e-6)
+    assert dict(values(pagerank(edges))) == pytest.approx(brute_force.pagerank(weights), abs=1e-12)
 
 
-@pytest.mark.parametrize("broadcast_max_edges", [0, 1000])
-def test_shortest_paths_prefer_fewer_hops(dice, broadcast_max_edges):
+def test_shortest_paths_prefer_fewer_hops(dice, any_join):
     costs = {(dice.randrange(12), dice.randrange(14)): dice.randint(1, 3) for _ in range(36)}
+    costs |= dict.fromkeys(pairwise(range(13, 22)), 1)
     edges = frame([(*edge, cost) for edge, cost in costs.items()], "src int, dst int, cost long")
-    assert values(shortest_paths(edges, broadcast_max_edges)) == brute_force.shortest_paths(costs)
+    assert values(shortest_paths(edges)) == brute_force.shortest_paths(costs)
 
 
 def test_nearest_site_anywhere_on_the_globe(dice):
