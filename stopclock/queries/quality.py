@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.operators import audits, trains
+from stopclock.operators import audits, push_feed, trains
 from stopclock.plans import quality
 from stopclock.queries import inputs
 from stopclock.session import use_all_cores
@@ -82,3 +82,11 @@ def monthly_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     published = read_table(spark, data_dir, "published_stats")
     return trains.monthly_vs_published(inputs.current_arrivals(spark, data_dir), published)
+
+
+def push_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each push channel's drops, and its messages that came twice, never, or as no report.
+
+    Missed messages are gaps on the map that no reconnection has filled.
+    """
+    return push_feed.channel_health(read_table(spark, data_dir, "push_messages"))

@@ -114,7 +114,7 @@ def stream_disrupted_positions(
     journeys = stream_table(spark, data_dir, "journeys")
     reports = stream_table(spark, data_dir, "train_positions")
     disruptions.locate_disrupted_trains(warehouse, journeys, reports).awaitTermination()
-    return warehouse[layout.DISRUPTED_POSITIONS].read().drop("event_day")
+    return warehouse[layout.DISRUPTED_POSITIONS].read().drop("event_hour")
 
 
 def stream_latest_positions(
@@ -124,7 +124,7 @@ def stream_latest_positions(
     warehouse = inputs.or_scratch(spark, warehouse)
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_latest_positions(warehouse, reports).awaitTermination()
-    return warehouse[layout.LATEST_POSITIONS].read()
+    return warehouse[layout.LATEST_POSITIONS].read().drop("train_bucket")
 
 
 def stream_speed_windows(
@@ -137,7 +137,7 @@ def stream_speed_windows(
     warehouse = inputs.or_scratch(spark, warehouse)
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_speed_windows(warehouse, reports).awaitTermination()
-    return warehouse[layout.SPEED_WINDOWS].read().drop("event_day")
+    return warehouse[layout.SPEED_WINDOWS].read().drop("event_day", "slot")
 
 
 def stream_tracking_sessions(
@@ -151,3 +151,17 @@ def stream_tracking_sessions(
     reports = stream_table(spark, data_dir, "train_positions")
     positions.maintain_tracking_sessions(warehouse, reports).awaitTermination()
     return warehouse[layout.TRACKING_SESSIONS].read().drop("end_day")
+
+
+def stream_push_feed(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream what the push feed delivered, and return each of its position reports once.
+
+    A drop cuts a message off, and the next connection delivers some again. Neither shows here.
+    """
+    warehouse = inputs.or_scratch(spark, warehouse)
+    deliveries = stream_table(spark, data_dir, "push_messages")
+    positions.store_pushed_reports(warehouse, deliveries).awaitTermination()
+    stored = warehouse[layout.PUSHED_POSITIONS].read()
+    return stored.drop("payload_hash", "slot", "event_day", "batch")

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 MAX_RECONNECTS = 6
+MESSAGES_PER_TASK = 500_000
 
-_MESSAGE_COLUMNS = "sequence long, message string"
-_MESSAGE_FIELDS = pa.schema({"sequence": pa.int64(), "message": pa.string()})
+_MESSAGE_COLUMNS = "channel_id long, message_seq long, payload string"
+_MESSAGE_FIELDS = pa.schema(
+    {"channel_id": pa.int64(), "message_seq": pa.int64(), "payload": pa.string()}
+)
 _MESSAGES_PER_BATCH = 10_000
 
 
@@ -25,18 +28,23 @@ class PushFeed(Protocol):
     An implementation is sent to the executors, so it must be picklable and connect lazily.
     """
 
-    def heads(self) -> dict[str, int]:
-        """The number of the newest message in each channel that has any."""
+    def retained(self) -> dict[int, tuple[int, int]]:
+        """The numbers of the oldest and the newest message in each channel that has any."""
 
-    def subscribe(self, channel: str, after: int | None) -> Iterator[tuple[int, str]]:
-        """The numbered messages after ``after``, or all retained. A drop is a ConnectionError."""
+    def subscribe(self, channel: int, after: int) -> Iterator[tuple[int, str]]:
+        """The numbered messages after ``after``. A drop is a ConnectionError."""
 
 
-def stream_messages(spark: SparkSession, feed: PushFeed, backoff_seconds: float = 0.5) -> DataFrame:
-    """The feed's messages as a stream of ``sequence`` and ``message``, one task per channel.
+def stream_messages(
+    spark: SparkSession,
+    feed: PushFeed,
+    backoff_seconds: float = 0.5,
+    messages_per_task: int = MESSAGES_PER_TASK,
+) -> DataFrame:
+    """The feed's messages as a stream of ``channel_id``, ``message_seq`` and ``payload``.
 
     The numbers are the stream's offsets, so a lost task or a restart reads the same messages again
-    and none is skipped.
+    and none is skipped. A channel's backlog is cut into ranges, each read by a task of its own.
     """
     name = f"push_feed_{uuid.uuid4().hex}"
 
@@ -49,14 +57,14 @@ def stream_messages(spark: SparkSession, feed: PushFeed, backoff_seconds: float
             return _MESSAGE_COLUMNS
 
         def streamReader(self, schema) -> DataSourceStreamReader:
-            return _ChannelReader(feed, backoff_seconds)
+            return _ChannelReader(feed, backoff_seconds, messages_per_task)
 
     spark.dataSource.register(Source)
     return spark.readStream.format(name).load()
 
 
 def read_range(
-    feed: PushFeed, channel: str, after: int | None, through: int, backoff_seconds: float
+    feed: PushFeed, channel: int, after: int, through: int, backoff_seconds: float
 ) -> Iterator[tuple[int, str]]:
     """A channel's messages in a range, each once, reconnecting from the last one received.
 
@@ -68,7 +76,7 @@ def read_range(
         fruitless += 1
         try:
             for sequence, message in feed.subscribe(channel, after):
-                if sequence <= through and (after is None or sequence > after):
+                if after < sequence <= through:
                     yield sequence, message
                     after, fruitless = sequence, 0
                 if sequence >= through:
@@ -79,26 +87,29 @@ def read_range(
 
 
 class _ChannelReader(DataSourceStreamReader):
-    def __init__(self, feed: PushFeed, backoff_seconds: float):
+    def __init__(self, feed: PushFeed, backoff_seconds: float, messages_per_task: int):
         self._feed = feed
         self._backoff_seconds = backoff_seconds
+        self._messages_per_task = messages_per_task
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        return dict(sorted(self._feed.heads().items()))
+        return {str(channel): ends for channel, ends in sorted(self._feed.retained().items())}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [
-            InputPartition((channel, start.get(channel), head))
-            for channel, head in end.items()
-            if head != start.get(channel)
-        ]
+        ranges = []
+        for channel, (oldest, newest) in end.items():
+            read_through = start[channel][1] if channel in start else oldest - 1
+            for after in range(read_through, newest, self._messages_per_task):
+                ranges.append((int(channel), after, min(after + self._messages_per_task, newest)))
+        return list(map(InputPartition, ranges))
 
     def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        messages = read_range(self._feed, *partition.value, self._backoff_seconds)
+        channel, after, through = partition.value
+        messages = read_range(self._feed, channel, after, through, self._backoff_seconds)
         while batch := list(islice(messages, _MESSAGES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*batch)), schema=_MESSAGE_FIELDS)
+            yield pa.record_batch([[channel] * len(batch), *zip(*batch)], schema=_MESSAGE_FIELDS)

@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Reports come up to days late and corrections weeks late, and all of them must count. So these jobs
-set no watermark, which would drop rows, and keep no state that grows with history. A batch is
-merged into tables laid out by day, and only the days that it touches are read and rewritten. Every
-write can be repeated, so the results do not depend on batching, order or restarts.
+set no watermark, which would drop rows. A batch is logged by the time of its events, and only the
+time slots, trains or days that it touches are worked out anew. Every write can be repeated, so the
+results do not depend on batching, order or restarts.
 
 Each job returns its running ``StreamingQuery``. It takes what has arrived and stops, or keeps
 running if given an interval such as ``every="5 seconds"``.

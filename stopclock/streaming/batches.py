@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopclock.functions.clock import time_slot, utc_date
 from stopclock.sources.warehouse import Table, Warehouse, values_of
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -49,23 +51,54 @@ def start(
     )
 
 
-def log_rows(log: Table, batch: DataFrame, batch_id: int) -> list[date | None]:
-    """Append a batch to a log by day, and return the days that it touches."""
-    log.write_batch(batch, batch_id)
-    return values_of(batch, log.spec.part)
+@dataclass(frozen=True)
+class Slots:
+    """Equal slots of event time, numbered from the epoch, in tables with a folder per day.
 
+    The rows of one batch lie close together in time, so a filter on their ``slot`` lets Parquet
+    skip the files of nearly all other batches.
+    """
 
-def log_unseen(
-    log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]
-) -> list[date | None]:
-    """Append the rows that no earlier batch brought, and return the days that the batch touches.
+    seconds: int
 
-    Rows with one key are copies and so share their day; only those days need to be looked at.
-    """
-    days = values_of(batch, log.spec.part)
-    unseen = batch.distinct()
-    if log.exists():
-        seen = log.read(days).filter(F.col("batch") < batch_id)
-        unseen = unseen.join(seen, list(key), "left_anti")
-    log.write_batch(unseen, batch_id)
-    return days
+    def stamp(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the ``slot`` and ``event_day`` of the column ``time``."""
+        slot = time_slot(time, self.seconds)
+        return rows.withColumns({"slot": slot, "event_day": utc_date(time)})
+
+    def read(self, table: Table, slots: Collection[int]) -> DataFrame:
+        """The table's rows in those slots."""
+        return table.read(self.days(slots)).filter(_in_slots(slots))
+
+    def replace(self, table: Table, rows: DataFrame, slots: Collection[int]) -> None:
+        """Make those of ``rows`` that lie in ``slots`` the table's content there."""
+        rows, days = rows.filter(_in_slots(slots)), self.days(slots)
+        if table.exists():
+            rows = rows.unionByName(table.read(days).filter(~_in_slots(slots)))
+        table.replace_parts(rows, days)
+
+    def log_unseen(
+        self, log: Table, batch: DataFrame, batch_id: int, key: Sequence[str]
+    ) -> list[int]:
+        """Append the stamped rows that no earlier batch brought, and return the batch's slots.
+
+        Rows with one key are copies and so share their slot; only those need to be looked at.
+        """
+        slots, unseen = values_of(batch, "slot"), batch.distinct()
+        if log.exists():
+            seen = self.read(log, slots).filter(F.col("batch") < batch_id)
+            unseen = unseen.join(seen, list(key), "left_anti")
+        log.write_batch(unseen, batch_id)
+        return slots
+
+    def days(self, slots: Collection[int]) -> set[date]:
+        """The UTC days that the slots lie in."""
+        return {datetime.fromtimestamp(slot * self.seconds, timezone.utc).date() for slot in slots}
+
+
+FIVE_MINUTES = Slots(300)
+
+
+def _in_slots(slots: Collection[int]) -> Column:
+    # As text, since a backlog has thousands of slots and each literal would be a call to the JVM.
+    return F.expr(f"slot IN ({', '.join(map(str, slots))})") if slots else F.lit(False)

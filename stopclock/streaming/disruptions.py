@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopclock.functions.clock import add_seconds, parse_date, utc_date
+from stopclock.functions.clock import SECONDS_PER_HOUR, add_seconds, parse_date, time_slot
 from stopclock.operators import disruptions, positions
 from stopclock.operators.causes import CauseNames
 from stopclock.operators.polls import latest_polls, on_service_date
 from stopclock.schemas import JOURNEY_KEY
-from stopclock.session import run_together
+from stopclock.session import checkpoint, run_together
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse, values_of
-from stopclock.streaming.batches import caching, log_rows, log_unseen, start
+from stopclock.streaming.batches import FIVE_MINUTES, caching, start
 
 _POLL_KEY = (*JOURNEY_KEY, "fetched_at")
 
@@ -59,8 +57,9 @@ def maintain_alerts(
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = log_rows(log, batch, batch_id)
-        alerts.replace_parts(_with_service_day(disruptions.disruption_alerts(log.read(days))), days)
+        days = values_of(batch, "service_day")
+        polls = log.write_batch(batch, batch_id).read(days)
+        alerts.replace_parts(_with_service_day(disruptions.disruption_alerts(polls)), days)
 
     telling = (
         _states(journeys)
@@ -76,28 +75,35 @@ def locate_disrupted_trains(
     """Match every disrupted poll with its train's position reports from around the same time.
 
     Spark's own outer join of streams must give up on a row at a watermark. Here both sides are
-    logged instead, so a poll shows as unlocated until a report for it arrives, however late.
+    logged instead, so a poll shows as unlocated until a report for it arrives, however late. A
+    batch redoes only the polls of its own trains and minutes.
     """
     poll_log, report_log = warehouse[layout.DISRUPTED_POLLS], warehouse[layout.POSITION_REPORTS]
     matches = warehouse[layout.DISRUPTED_POSITIONS]
-
-    def days_in_reach(instant: Column) -> Column:
-        reach = (-positions.MATCH_SECONDS, positions.MATCH_SECONDS)
-        return F.explode(F.array([utc_date(add_seconds(instant, step)) for step in reach]))
+    event_time = F.coalesce("poll.fetched_at", "report.observed_at")
+    reach = [add_seconds(event_time, sign * positions.MATCH_SECONDS) for sign in (-1, 1)]
+    slots_in_reach = F.explode(F.array([time_slot(end, FIVE_MINUTES.seconds) for end in reach]))
+    train = F.coalesce("poll.train_number", "report.train_number")
+    hour = time_slot("fetched_at", SECONDS_PER_HOUR)
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = values_of(batch, days_in_reach(F.coalesce("poll.fetched_at", "report.observed_at")))
         new_polls = _side(batch, "poll", "fetched_at")
         new_reports = _side(batch, "report", "observed_at")
         run_together(
             batch.sparkSession,
-            lambda: log_unseen(poll_log, new_polls, batch_id, _POLL_KEY),
-            lambda: log_unseen(report_log, new_reports, batch_id, ["report_id"]),
+            lambda: FIVE_MINUTES.log_unseen(poll_log, new_polls, batch_id, _POLL_KEY),
+            lambda: FIVE_MINUTES.log_unseen(report_log, new_reports, batch_id, ["report_id"]),
+        )
+        touched = batch.select(train.alias("train_number"), slots_in_reach.alias("slot")).distinct()
+        nearby = FIVE_MINUTES.read(poll_log, values_of(touched, "slot"))
+        polls = checkpoint(nearby.join(touched, touched.columns, "left_semi"))
+        around = {slot + step for slot in values_of(polls, "slot") for step in (-1, 0, 1)}
+        reported = FIVE_MINUTES.read(report_log, around)
+        found = positions.reports_near_polls(polls.drop("slot"), reported)
+        matches.upsert(
+            found.withColumn("event_hour", hour), values_of(polls, hour), polls.select(*_POLL_KEY)
         )
-        adjoining = {day + timedelta(days=step) for day in days for step in (-1, 0, 1)}
-        found = positions.reports_near_polls(poll_log.read(days), report_log.read(adjoining))
-        matches.replace_parts(found.withColumn("event_day", utc_date("fetched_at")), days)
 
     poll = F.struct(*_POLL_KEY, "max_delay_minutes").alias("poll")
     report = F.struct("report_id", "train_number", "observed_at", "speed", "lat", "lon")
@@ -117,5 +123,4 @@ def _with_service_day(rows: DataFrame) -> DataFrame:
 
 
 def _side(batch: DataFrame, side: str, time: str) -> DataFrame:
-    rows = batch.filter(F.col(side).isNotNull()).select(f"{side}.*")
-    return rows.withColumn("event_day", utc_date(time))
+    return FIVE_MINUTES.stamp(batch.filter(F.col(side).isNotNull()).select(f"{side}.*"), time)

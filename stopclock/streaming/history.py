@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopclock.functions.clock import SECONDS_PER_HOUR, time_slot, utc_date
+from stopclock.functions.clock import SECONDS_PER_HOUR
 from stopclock.operators import bronze, gold, stops
 from stopclock.plans.incremental import MERGED_COLUMNS, merge_loads
 from stopclock.rules import LATE_ABOVE_MINUTES
@@ -14,7 +14,7 @@ from stopclock.schemas import STOP_KEY
 from stopclock.session import use_all_cores
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse, values_of
-from stopclock.streaming.batches import caching, log_rows, start
+from stopclock.streaming.batches import Slots, caching, start
 
 
 def ingest_files(
@@ -58,16 +58,16 @@ def maintain_station_hours(
     once, with the greatest delay reported for it.
     """
     log, hours = warehouse[layout.REPORTED_ARRIVALS], warehouse[layout.STATION_HOURS]
-    arrival = ["event_day", "station_code", "actual_time", "train_number"]
-    hour = F.timestamp_seconds(time_slot("actual_time", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
+    arrival = ["event_day", "slot", "station_code", "actual_time", "train_number"]
+    hourly, hour = Slots(SECONDS_PER_HOUR), F.timestamp_seconds(F.col("slot") * SECONDS_PER_HOUR)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = log_rows(log, batch, batch_id)
+        touched = values_of(batch, "slot")
         figures = (
-            log.read(days)
+            hourly.read(log.write_batch(batch, batch_id), touched)
             .groupBy(arrival)
             .agg(F.max("difference_minutes").alias("delay"))
-            .groupBy("event_day", "station_code", hour.alias("window_start"))
+            .groupBy("event_day", "slot", "station_code", hour.alias("window_start"))
             .agg(
                 F.count("*").alias("arrivals"),
                 F.count_if(F.col("delay") > LATE_ABOVE_MINUTES).alias("late_arrivals"),
@@ -75,12 +75,8 @@ def maintain_station_hours(
             )
             .join(dim_stations.select("station_code", "station_name"), "station_code", "left")
         )
-        hours.replace_parts(figures, days)
-
-    rows = (
-        stops.served_arrivals(loads)
-        .filter(F.col("station_code").isNotNull())
-        .withColumn("event_day", utc_date("actual_time"))
-        .select(*arrival, "difference_minutes")
-    )
+        hourly.replace(hours, figures, touched)
+
+    served = stops.served_arrivals(loads).filter(F.col("station_code").isNotNull())
+    rows = hourly.stamp(served, "actual_time").select(*arrival, "difference_minutes")
     return start(warehouse, "station_hours", rows, apply_batch, every)

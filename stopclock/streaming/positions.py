@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,65 +11,77 @@ from pyspark.sql.streaming import StreamingQuery
 from stopclock.functions.clock import add_seconds, utc_date
 from stopclock.functions.geo import has_coordinates
 from stopclock.operators import positions
-from stopclock.schemas import POSITION
+from stopclock.operators.push_feed import parse_deliveries
+from stopclock.session import checkpoint
 from stopclock.sources import layout
-from stopclock.sources.push import PushFeed, stream_messages
-from stopclock.sources.warehouse import Table, Warehouse, values_of, is_among
-from stopclock.streaming.batches import caching, log_unseen, start
+from stopclock.sources.warehouse import Table, Warehouse, values_of
+from stopclock.streaming.batches import FIVE_MINUTES, Slots, caching, start
+
+# Fixed for the life of a stored snapshot of the latest positions.
+_TRAIN_BUCKETS = 32
 
 
 def store_pushed_reports(
-    warehouse: Warehouse, feed: PushFeed, every: str | None = "2 seconds"
+    warehouse: Warehouse, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Subscribe to the push feed of positions and append its reports by day, each once.
+    """Append the reports that the push feed delivers, each once however often it comes.
 
-    A message that is no report is kept too, as ``unreadable`` text under the null day.
+    ``deliveries`` streams ``channel_id``, ``message_seq`` and ``payload``, from a subscriber's log
+    or straight from ``sources.push.stream_messages``. What is no report, such as a message cut off
+    by a drop, is kept as ``unreadable_messages``.
     """
-    report = F.from_json("message", POSITION.json).cast(POSITION.table)
-    is_readable = F.col("train_number").isNotNull() & F.col("observed_at").isNotNull()
-    rows = (
-        stream_messages(warehouse.spark, feed)
-        .select("message", F.inline(F.array(report)))
-        .withColumn("unreadable", F.when(~is_readable, F.col("message")))
-        .withColumn("event_day", F.when(is_readable, utc_date("observed_at")))
-        .drop("message")
-    )
-    stored = warehouse[layout.PUSHED_POSITIONS]
-    return start(warehouse, "push_feed", rows, stored.write_batch, every)
+    stored, refused = warehouse[layout.PUSHED_POSITIONS], warehouse[layout.UNREADABLE_MESSAGES]
+    message = ["channel_id", "message_seq"]
+
+    @caching
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        reports = batch.filter("is_report").withColumn("payload_hash", F.xxhash64("payload"))
+        reports = FIVE_MINUTES.stamp(reports.drop("payload", "is_report"), "observed_at")
+        FIVE_MINUTES.log_unseen(stored, reports, batch_id, [*message, "payload_hash"])
+        refused.write_batch(batch.filter("NOT is_report").select(*message, "payload"), batch_id)
+
+    parsed = parse_deliveries(deliveries.select(*message, "payload"))
+    return start(warehouse, "push_feed", parsed, apply_batch, every)
 
 
 def maintain_latest_positions(
     warehouse: Warehouse, reports: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a snapshot of every train's latest report. The state is one report per train."""
+    """Keep a snapshot of every train's latest report. The state is one report per train.
+
+    The snapshot is laid out in buckets of trains, and a batch rewrites only its own buckets.
+    """
     snapshot = warehouse[layout.LATEST_POSITIONS]
 
-    def apply_batch(latest: DataFrame, batch_id: int) -> None:
-        snapshot.replace(latest)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        moved = checkpoint(batch)
+        snapshot.upsert(moved, values_of(moved, "train_bucket"), moved.select("train_number"))
 
-    latest = positions.latest_reports(reports)
-    return start(warehouse, "latest_positions", latest, apply_batch, every, "complete")
+    bucket = F.pmod(F.hash("train_number"), F.lit(_TRAIN_BUCKETS))
+    latest = positions.latest_reports(reports).withColumn("train_bucket", bucket)
+    return start(warehouse, "latest_positions", latest, apply_batch, every, "update")
 
 
 def maintain_speed_windows(
     warehouse: Warehouse, reports: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the sliding windows of reporting trains and their speeds current."""
+    """Keep the sliding windows of reporting trains and their speeds current.
+
+    A batch recomputes the windows that its reports fall in, from the reports logged for those.
+    """
     log, windows = warehouse[layout.SPEED_REPORTS], warehouse[layout.SPEED_WINDOWS]
-    overlap_seconds = positions.SPEED_WINDOW_SECONDS - positions.SPEED_SLIDE_SECONDS
+    slides = Slots(positions.SPEED_SLIDE_SECONDS)
+    steps = range(positions.SPEED_WINDOW_SECONDS // slides.seconds)
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # Windows straddle midnight: a report can change the last ones of the day before.
-        days = {
-            *log_unseen(log, batch, batch_id, ["report_id"]),
-            *values_of(batch, utc_date(add_seconds("observed_at", -overlap_seconds))),
-        }
-        needed = log.read(days | {day + timedelta(days=1) for day in days})
-        figures = positions.speed_windows(needed).withColumn("event_day", utc_date("window_start"))
-        windows.replace_parts(figures.filter(is_among("event_day", days)), days)
+        slots = slides.log_unseen(log, batch, batch_id, ["report_id"])
+        starts = {slot - step for slot in slots for step in steps}
+        covered = slides.read(log, {slot + step for slot in starts for step in steps})
+        figures = slides.stamp(positions.speed_windows(covered), "window_start")
+        slides.replace(windows, figures, starts)
 
-    return start(warehouse, "speed_windows", _logged_fields(reports), apply_batch, every)
+    return start(warehouse, "speed_windows", _logged_fields(reports, slides), apply_batch, every)
 
 
 def maintain_tracking_sessions(
@@ -77,38 +89,54 @@ def maintain_tracking_sessions(
 ) -> StreamingQuery:
     """Keep each train's periods of unbroken tracking current.
 
-    Only reports never seen before are folded into the stored sessions. Those are kept by the day on
-    which they end, so the ones that a batch can reach are found however long ago they began.
+    Only reports never seen before are folded in, and only into the stored sessions that they reach.
+    Sessions are kept by the day on which they end, so those are found however long ago they began.
 
-    Folding a batch in twice would double its counts. Its outcome is therefore stored as a draft
-    first, and a replay that finds the draft only copies it again.
+    Folding a batch in twice would double its counts. The sessions that it replaces and makes are
+    therefore stored as a draft first, and a replay that finds the draft only applies it again.
     """
     log, sessions = warehouse[layout.TRACKED_REPORTS], warehouse[layout.TRACKING_SESSIONS]
     draft = warehouse[layout.TRACKING_DRAFT]
 
     @caching
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = log_unseen(log, batch, batch_id, ["report_id"])
-        in_reach, of_this_batch = _days_in_reach(sessions, days), F.col("batch") == batch_id
+        slots = FIVE_MINUTES.log_unseen(log, batch, batch_id, ["report_id"])
+        of_this_batch = F.col("batch") == batch_id
         if not draft.exists() or draft.read().filter(of_this_batch).isEmpty():
-            stored = sessions.read(in_reach) if sessions.exists() else None
-            merged = positions.tracking_sessions(log.read(days).filter(of_this_batch), stored)
-            draft.replace(merged.withColumn("batch", F.lit(batch_id).cast("long")))
-        current = draft.read().drop("batch").withColumn("end_day", utc_date("ended_at"))
-        sessions.replace_parts(current, in_reach)
-
-    placed = positions.flat_reports(reports).filter(has_coordinates())
-    return start(warehouse, "tracking_sessions", _logged_fields(placed), apply_batch, every)
-
-
-def _logged_fields(reports: DataFrame) -> DataFrame:
-    day = utc_date("observed_at").alias("event_day")
-    return reports.select("report_id", "train_number", "observed_at", "speed", day)
-
-
-def _days_in_reach(sessions: Table, report_days: list[date]) -> set[date]:
-    """The end days of the sessions that reports of these days can start, extend or merge."""
-    if not report_days:
-        return set()
-    earliest = min(report_days) - timedelta(days=1)
-    return {*report_days, *(day for day in sessions.days() if day >= earliest)}
+            unseen = FIVE_MINUTES.read(log, slots).filter(of_this_batch)
+            reached = _sessions_in_reach(sessions, unseen, FIVE_MINUTES.days(slots))
+            rows = positions.tracking_sessions(unseen, reached).withColumn("is_new", F.lit(True))
+            if reached is not None:
+                rows = rows.unionByName(reached.withColumn("is_new", F.lit(False)))
+            draft.replace(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+        drafted = draft.read().drop("batch").withColumn("end_day", utc_date("ended_at"))
+        sessions.upsert(
+            drafted.filter("is_new").drop("is_new"),
+            values_of(drafted, "end_day"),
+            drafted.select("train_number", "started_at"),
+        )
+
+    placed = _logged_fields(positions.flat_reports(reports).filter(has_coordinates()), FIVE_MINUTES)
+    return start(warehouse, "tracking_sessions", placed, apply_batch, every)
+
+
+def _logged_fields(reports: DataFrame, slots: Slots) -> DataFrame:
+    fields = reports.select("report_id", "train_number", "observed_at", "speed")
+    return slots.stamp(fields, "observed_at")
+
+
+def _sessions_in_reach(sessions: Table, reports: DataFrame, days: set[date]) -> DataFrame | None:
+    """The stored sessions that come within a gap of the time that their train's reports span."""
+    if not days or not sessions.exists():
+        return None
+    gap = positions.TRACKING_GAP_SECONDS
+    spans = reports.groupBy(F.col("train_number").alias("reporter")).agg(
+        add_seconds(F.min("observed_at"), -gap).alias("earliest"),
+        add_seconds(F.max("observed_at"), gap).alias("latest"),
+    )
+    end_days = [day for day in sessions.days() if day >= min(days) - timedelta(days=1)]
+    # As a literal, this bound lets the scan skip the days whose sessions all began later.
+    horizon = datetime.combine(max(days) + timedelta(days=2), time(), timezone.utc)
+    stored = sessions.read(end_days).drop("end_day").filter(F.col("started_at") < horizon)
+    overlaps = F.expr("train_number = reporter AND ended_at >= earliest AND started_at <= latest")
+    return stored.join(spans, overlaps, "left_semi")

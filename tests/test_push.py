@@ -4,50 +4,63 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopclock.sources import layout
-from stopclock.sources.push import PushFeed, read_range
+from stopclock.sources.push import PushFeed, read_range, stream_messages
+from stopclock.streaming.batches import start
 from stopclock.streaming.positions import store_pushed_reports
 from tests.builders import DAY
 from tests.comparing import values
 
 
-def flaky_feed(channels: dict[str, list[str]], per_connection: int = 3) -> PushFeed:
+def flaky_feed(channels: dict[int, list[str]], per_connection: int = 3) -> PushFeed:
     """Each connection starts one message too early, and drops after a few."""
 
-    def heads() -> dict[str, int]:
-        return {channel: len(messages) - 1 for channel, messages in channels.items()}
+    def retained() -> dict[int, tuple[int, int]]:
+        return {channel: (0, len(messages) - 1) for channel, messages in channels.items()}
 
-    def subscribe(channel: str, after: int | None):
-        yield from list(enumerate(channels[channel]))[after or 0 :][:per_connection]
+    def subscribe(channel: int, after: int):
+        yield from list(enumerate(channels[channel]))[max(after, 0) :][:per_connection]
         raise ConnectionError
 
-    return SimpleNamespace(heads=heads, subscribe=subscribe)
+    return SimpleNamespace(retained=retained, subscribe=subscribe)
 
 
 def test_a_range_is_read_once_across_drops():
-    feed = flaky_feed({"north": list("abcdefghij")})
-    messages = read_range(feed, "north", after=1, through=8, backoff_seconds=0)
+    feed = flaky_feed({1: list("abcdefghij")})
+    messages = read_range(feed, 1, after=1, through=8, backoff_seconds=0)
     assert "".join(text for _, text in messages) == "cdefghi"
 
 
 def test_a_silent_channel_is_given_up():
-    feed = flaky_feed({"north": ["a"]}, per_connection=0)
-    with pytest.raises(ConnectionError, match="north"):
-        list(read_range(feed, "north", after=None, through=0, backoff_seconds=0))
+    feed = flaky_feed({7: ["a"]}, per_connection=0)
+    with pytest.raises(ConnectionError, match="channel 7"):
+        list(read_range(feed, 7, after=-1, through=0, backoff_seconds=0))
 
 
-def test_a_restarted_subscription_goes_on_where_it_stopped(warehouse):
-    def messages(*ids: int) -> list[str]:
-        fields = {"trainNumber": 1, "timestamp": f"{DAY}T12:00:00.000Z"}
-        return [json.dumps({"reportId": report_id, **fields}) for report_id in ids]
+def test_a_backlog_is_shared_out_over_tasks(spark, warehouse):
+    messages = stream_messages(spark, flaky_feed({1: list("abcdefghij")}), 0, messages_per_task=4)
+    per_task = []
 
-    earlier = {"north": messages(1, 2, 3, 4)}
-    later = {"north": messages(1, 2, 3, 4, 5), "south": [*messages(6), "no report"]}
+    def count(batch, batch_id):
+        per_task.extend(values(batch.groupBy(F.spark_partition_id()).count(), "count"))
+
+    start(warehouse, "count", messages, count).awaitTermination()
+    assert per_task == [2, 4, 4]
+
+
+def test_a_restarted_subscription_goes_on_where_it_stopped(spark, warehouse):
+    def messages(*trains: int) -> list[str]:
+        return [json.dumps({"trainNumber": n, "timestamp": f"{DAY}T12:00:00Z"}) for n in trains]
+
+    earlier = {1: messages(1, 2, 3, 4)}
+    later = {1: messages(1, 2, 3, 4, 5), 2: [*messages(6), "no report"]}
     for channels in (earlier, later):
-        subscription = store_pushed_reports(warehouse, flaky_feed(channels), "100 milliseconds")
+        deliveries = stream_messages(spark, flaky_feed(channels))
+        subscription = store_pushed_reports(warehouse, deliveries, "100 milliseconds")
         subscription.processAllAvailable()
         subscription.stop()
-    reports = warehouse[layout.PUSHED_POSITIONS].read()
-    stored = values(reports, "report_id", "event_day", "unreadable")
-    assert stored == [(None, None, "no report"), *((number, DAY, None) for number in range(1, 7))]
+    stored = values(warehouse[layout.PUSHED_POSITIONS].read(), "train_number", "event_day")
+    assert stored == [(number, DAY) for number in range(1, 7)]
+    assert values(warehouse[layout.UNREADABLE_MESSAGES].read(), "payload") == ["no report"]

@@ -8,16 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from stopclock.cli import main
 from stopclock.queries import sql, streams
 from stopclock.sources import layout
-from stopclock.sources.staging import stream_staging_folders
 from stopclock.sources.warehouse import Warehouse
-from stopclock.streaming.history import ingest_files
 from tests.builders import DAY, add_file, after, ahead, at, day, document, passed, poll, report
-from tests.comparing import assert_same_rows, records, run_sql, values
+from tests.comparing import assert_same_rows, data_files, records, run_sql, values
 
 STREAMS = [name for name in sql.names() if hasattr(streams, name)]
-STREAMED_TABLES = ("stop_events", "journeys", "train_positions", "staged_files")
+STREAMED_TABLES = ("stop_events", "journeys", "train_positions", "staged_files", "push_messages")
 MIDNIGHT = 12 * 3600
 
 
@@ -97,13 +96,36 @@ def test_a_report_after_midnight_locates_a_poll_from_before(spark, warehouse, tm
     assert matches_after(report(2, MIDNIGHT + 60)) == [2]
 
 
+@pytest.mark.parametrize(
+    "query, spec",
+    [
+        (streams.stream_latest_positions, layout.LATEST_POSITIONS),
+        (streams.stream_tracking_sessions, layout.TRACKING_SESSIONS),
+        (streams.stream_speed_windows, layout.SPEED_WINDOWS),
+        (streams.stream_disrupted_positions, layout.DISRUPTED_POSITIONS),
+    ],
+)
+def test_a_late_report_rewrites_one_folder(spark, warehouse, tmp_path, query, spec):
+    times = dict(enumerate([0, 7200, 86_400, 40 * 86_400], start=1))
+    late = (passed("AAA", 10), ahead("BBB"))
+    add_file(tmp_path, "journeys", [poll(*late, fetched_at=after(t)) for t in times.values()])
+    add_file(tmp_path, "train_positions", [report(n, t, train_number=n) for n, t in times.items()])
+    query(spark, str(tmp_path), warehouse)
+    before = data_files(warehouse[spec].path)
+
+    add_file(tmp_path, "train_positions", [report(9, 60)])
+    query(spark, str(tmp_path), warehouse)
+    rewritten = before.keys() - data_files(warehouse[spec].path).keys()
+    assert len(rewritten) == 1 < len(before)
+
+
 def test_files_that_land_in_folders_are_ingested_once(spark, warehouse, tmp_path):
     feed = tmp_path / "staging" / "1"
     feed.mkdir(parents=True)
     # The second text is deliberately cut off.
     for offset, text in enumerate([json.dumps([document()], indent=2), "[{"]):
         (feed / f"trains_{day(offset)}.json").write_text(text)
-        ingest_files(warehouse, stream_staging_folders(spark, str(feed.parent))).awaitTermination()
+        assert main(["watch", "--warehouse", warehouse.root, str(feed.parent)]) == 0
     assert values(warehouse[layout.BRONZE_STREAMED_STOPS].read(), "file_date") == [DAY, DAY]
     outcomes = values(warehouse[layout.STREAMED_FILE_REPORT].read(), "file_date", "status")
     assert outcomes == [(DAY, "converted"), (day(1), "rejected")]
