@@ -8,20 +8,24 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock import rules
 from stopclock.operators.checks import QualityError
-from stopclock.plans import bronze, fetch, layers, live, overview, reports
+from stopclock.operators.journeys import as_archive
+from stopclock.plans import bronze, fetch, landing, layers, live, overview, reports
 from stopclock.plans.landing import FeedError
 from stopclock.plans.refresh import STAGES, refresh
 from stopclock.queries import catalog
+from stopclock.schemas import INPUT_TABLES
 from stopclock.session import build_session
 from stopclock.sources import layout
 from stopclock.sources.inputs import has_table, read_table
 from stopclock.sources.service import FeedService, RecordedService
-from stopclock.sources.staging import read_staging_folders
+from stopclock.sources.staging import read_staging_folders, stream_staging_folders
 from stopclock.sources.transport import LANDED, HttpTransport, RequestPolicy
 from stopclock.sources.warehouse import MissingTableError, Warehouse
+from stopclock.streaming.history import ingest_files
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +45,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run_refresh(args: argparse.Namespace) -> int:
-    """Fetch recent days and rebuild every layer. Fails if a declared check does."""
+    """Fetch recent days and rebuild every layer. Fails if a connection or a check does."""
     warehouse = _warehouse(args)
     service, feeds = _service(warehouse.spark, args)
     scope = {"only": args.only, "start_at": args.start_at, "recent_only": args.recent_only}
     stations = _recorded_stations(warehouse.spark, args.recorded)
     verdict = refresh(warehouse, service, feeds, args.as_of, args.days_back, stations, **scope)
-    return FAILURE if verdict and not verdict.passed else SUCCESS
+    return SUCCESS if verdict.passed else FAILURE
 
 
 def run_refetch(args: argparse.Namespace) -> int:
@@ -59,17 +63,43 @@ def run_refetch(args: argparse.Namespace) -> int:
 
 
 def run_backfill(args: argparse.Namespace) -> int:
-    """Fetch the days of a long range that staging lacks. Fails if some are still missing."""
+    """Fetch and convert the days of a long range that staging lacks. Fails if some stay missing."""
     warehouse = _warehouse(args)
     service, feeds = _service(warehouse.spark, args)
     days = fetch.day_range(args.first_day, args.last_day or fetch.yesterday(args.as_of))
-    return _fetch_status(fetch.backfill(warehouse, service, feeds, days, args.as_of))
+    report = fetch.backfill(warehouse, service, feeds, days, args.as_of)
+    bronze.convert_new_files(warehouse)
+    return _fetch_status(report)
 
 
 def run_import(args: argparse.Namespace) -> int:
-    """Take over JSON files that were fetched elsewhere, from one folder per feed."""
+    """Take over and convert JSON files that were fetched elsewhere, from one folder per feed."""
     warehouse = _warehouse(args)
     fetch.import_files(warehouse, read_staging_folders(warehouse.spark, args.folder))
+    bronze.convert_new_files(warehouse)
+    return SUCCESS
+
+
+def run_watch(args: argparse.Namespace) -> int:
+    """Append the journey files that arrive in one folder per feed to streamed bronze, each once."""
+    warehouse = _warehouse(args)
+    files = stream_staging_folders(warehouse.spark, args.folder)
+    ingest_files(warehouse, files, args.every).awaitTermination()
+    return SUCCESS
+
+
+def run_export(args: argparse.Namespace) -> int:
+    """Write bronze as the table stop_events of a data folder, for the ready-made queries."""
+    converted = _warehouse(args)[layout.BRONZE_STOPS].read()
+    archive = as_archive(converted).to(INPUT_TABLES["stop_events"])
+    archive.write.parquet(f"{args.folder}/stop_events.parquet", compression="zstd")
+    return SUCCESS
+
+
+def run_snapshots(args: argparse.Namespace) -> int:
+    """Fetch the five undated feeds and land their current snapshots."""
+    warehouse = _warehouse(args)
+    landing.land_snapshots(warehouse, landing.fetch_snapshots(*_service(warehouse.spark, args)))
     return SUCCESS
 
 
@@ -82,10 +112,15 @@ def run_reports(args: argparse.Namespace) -> int:
 
 
 def run_live(args: argparse.Namespace) -> int:
-    """Poll the service, store the live board and map, and show the disrupted trains."""
+    """Poll the service, store the live views and show the board. Fails if an answer does."""
     warehouse = _warehouse(args)
-    live.refresh_live_views(warehouse, *_service(warehouse.spark, args), args.as_of)
-    return _deliver(warehouse[layout.LIVE_VIEWS["board"]].read().orderBy("board_rank"), args)
+    service, feeds = _service(warehouse.spark, args)
+    polls = feeds.select("feed_id", F.lit(args.as_of).alias("polled_at"))
+    views = live.refresh_live_views(warehouse, service, polls, fetch.today(args.as_of))
+    _deliver(views["board"].orderBy("board_rank", "feed_id"), args)
+    if failures := dict(views["failures"].groupBy("endpoint").count().collect()):
+        raise FeedError(f"failed answers: {failures}; live_failures lists them")
+    return SUCCESS
 
 
 def run_status(args: argparse.Namespace) -> int:
@@ -135,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("refresh", run_refresh, _warehouse_option, _service_options)
     command.add_argument("--days-back", type=int, default=rules.DAYS_BACK, help="days to fetch")
-    command.add_argument("--recent-only", action="store_true", help="rebuild only those days")
+    command.add_argument("--recent-only", action="store_true", help="redo only what has changed")
     stages = command.add_mutually_exclusive_group()
     stages.add_argument("--only", choices=STAGES, help="run this stage alone")
     stages.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="skip earlier stages")
@@ -150,6 +185,13 @@ def _parser() -> argparse.ArgumentParser:
     command = add("import", run_import, _warehouse_option)
     command.add_argument("folder", help="holds <feed id>/trains_<date>.json and stations.json")
 
+    command = add("watch", run_watch, _warehouse_option)
+    command.add_argument("folder", help="receives <feed id>/trains_<date>.json")
+    command.add_argument("--every", help="such as '5 minutes'; by default take what is there")
+
+    add("export", run_export, _warehouse_option).add_argument("folder", help="a data folder")
+    add("snapshots", run_snapshots, _warehouse_option, _service_options)
+
     command = add("reports", run_reports, _warehouse_option, _output_options)
     command.add_argument("--min-stops", type=int, default=rules.REPORT_MIN_STOPS)
     command.add_argument("--ranking-length", type=int, default=rules.RANKING_LENGTH)

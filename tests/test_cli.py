@@ -8,9 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from stopclock.cli import main
-from stopclock.operators.journeys import as_archive
-from stopclock.operators.routes import route_punctuality
-from stopclock.plans import overview
 from stopclock.queries.catalog import QUERIES
 from stopclock.sources import layout
 from stopclock.sources.warehouse import Warehouse
@@ -90,14 +87,18 @@ def test_reports_take_the_stop_floor(loaded, output_of):
     assert totals["map"] == [0, 0, 0]
 
 
-def test_a_preview_shows_the_newest_day_and_skips_absent_columns(loaded):
-    newest = loaded[layout.BRONZE_STOPS].read_newest()
-    shown = overview.preview(newest, ["file_date", "absent", "station_code"], length=1)
-    assert values(shown) == [(day(1), "AAA")]
+def test_a_preview_shows_the_newest_day_of_each_stored_layer(spark, loaded, empty_dir):
+    shown = QUERIES["table_preview"](spark, empty_dir, loaded).filter("station_code = 'BBB'")
+    assert values(shown, "layer", "departure_date", "stop_id", "cancelled", "is_late") == [
+        ("bronze", day(1), None, False, None),
+        ("raw", day(1), "1_2024-03-16_BBB_ARRIVAL", False, None),
+        ("silver", day(1), "1_2024-03-16_BBB_ARRIVAL", False, True),
+    ]
 
 
-def test_the_route_analyses_read_converted_bronze(loaded):
-    found = route_punctuality(as_archive(loaded[layout.BRONZE_STOPS].read()))
+def test_the_ready_made_queries_read_exported_bronze(spark, loaded, tmp_path):
+    assert run("export", loaded, str(tmp_path)) == 0
+    found = QUERIES["route_punctuality"](spark, str(tmp_path))
     assert values(found, "origin", "destination", "arrived") == [("AAA", "BBB", 11)]
 
 
@@ -110,16 +111,30 @@ def test_checks_fail_the_run_until_it_is_restarted_at_the_broken_stage(loaded, s
     assert values(daily.read()) == sound
 
 
-def test_a_recent_refresh_gives_the_same_tables_and_rewrites_no_older_day(loaded, service):
-    def contents() -> list:
-        specs = [layout.RAW_TRAINS, layout.RAW_DATES, layout.SILVER_FACT, layout.GOLD_STATIONS]
-        return [values(loaded[spec].read()) for spec in specs]
+def test_a_recent_refresh_that_lands_nothing_rewrites_no_layer(loaded, service):
+    def files() -> list:
+        return [data_files(f"{loaded.root}/{name}") for name in ("bronze", "raw", "silver", "gold")]
 
-    before, files = contents(), data_files(loaded[layout.SILVER_FACT].path)
+    before = files()
     assert run("refresh", loaded, *service, "--days-back", "2", "--recent-only") == 0
-    assert contents() == before
-    kept = files.keys() & data_files(loaded[layout.SILVER_FACT].path).keys()
-    assert [name.split("/")[0] for name in kept] == [f"departure_date={DAY}"]
+    assert files() == before
+
+
+def test_an_outage_fails_the_command(warehouse, service):
+    long_after = [*service[:-1], str(day(100))]
+    assert run("refresh", warehouse, *long_after) == 1
+    assert values(warehouse[layout.CHECK_RESULTS].read(), "passed") == [True] * 27
+
+
+def test_a_poll_with_failed_answers_fails_the_command(warehouse, service, caplog):
+    assert run("live", warehouse, *service[:-1], str(DAY)) == 1
+    assert "'positions': 1" in caplog.text and "'today'" not in caplog.text
+    assert run("snapshots", warehouse, *service) == 1
+
+
+def test_the_star_is_skipped_without_bronze(warehouse, service):
+    assert run("refresh", warehouse, *service, "--only", "star") == 0
+    assert warehouse[layout.RAW_FACT].read().isEmpty()
 
 
 def test_a_failed_stage_ends_the_run(warehouse, service, caplog):
