@@ -19,6 +19,7 @@ def flat_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds_of(pc.binary_length(texts))
     if not bounds[-1]:
         return np.empty(0, np.uint8), bounds
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     first = np.frombuffer(offsets, np.int32)[texts.offset]
     return np.frombuffer(data, np.uint8)[first : first + bounds[-1]], bounds

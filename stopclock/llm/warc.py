@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -39,7 +39,9 @@ from stopclock.session import checkpoint, lookup_side
 
 INDEX_FOLDER = "index"
 MIN_REVISIT_BYTES = 1000
+# An archive ends at so many bytes, or records: a task holds their entries until it is named.
 ARCHIVE_BYTES = 2**30
+ARCHIVE_RECORDS = 200_000
 # One read covers at most about READ_BYTES, and skips gaps of up to GAP_BYTES rather than seek.
 READ_BYTES = 2**20
 GAP_BYTES = 2**16
@@ -198,7 +200,7 @@ def _write_records(
 
     def fill(draft: str, first: dict, content) -> Iterator[dict]:
         with files.open_output_stream(draft, compression=None, buffer_size=READ_BYTES) as stream:
-            for page in chain([first], pages):
+            for page in islice(chain([first], pages), ARCHIVE_RECORDS):
                 record = build_record(page, date)
                 member = compress(record)
                 place = {"archive": None, "offset": stream.tell(), "length": len(member)}
