@@ -109,8 +109,9 @@ class Table:
         return self.read(parts) if self.exists() else None
 
     def read_newest(self) -> DataFrame:
-        """The rows in the newest folder of a table that is laid out by date."""
-        return self._load_folders(self._stored_folders(self.days()[-1:]))
+        """The rows of the newest day that has any, in a table that is laid out by day."""
+        newest_first = (self.read([day]) for day in reversed(self.days()))
+        return next((rows for rows in newest_first if not rows.isEmpty()), self.read([]))
 
     def holds(self, rows: DataFrame) -> bool:
         """Whether the table has exactly these rows already. Meant for small tables."""

@@ -96,6 +96,14 @@ def test_the_fact_is_shuffled_once_and_a_huge_day_spreads(warehouse, monkeypatch
     assert fact.read().count() == 209
 
 
+def test_the_many_copies_of_one_stop_are_thinned_where_they_are_read(monkeypatch, plan_of):
+    monkeypatch.setattr(layers, "BUCKET_ROWS", 50)
+    rows = archive(*trains_arriving([0] * 20), *[arrival("HOT")] * 500)
+    fact = layers.fact_by_day(rows, layers.day_sizes(rows))
+    assert "Partial" in plan_of(fact, "simple").split("ENSURE_REQUIREMENTS")[1]
+    assert fact.count() == 21
+
+
 def test_the_silver_dimensions_do_not_read_the_archive(spark, warehouse, odd_dir):
     silver = layers.build_silver(warehouse, read_table(spark, odd_dir, "stop_events"), stations())
     for dimension in (silver.dim_date, silver.dim_trains):

@@ -70,6 +70,11 @@ def test_a_table_can_be_replaced_with_other_columns(warehouse):
     assert values(table.read()) == [(day(1), 7)]
 
 
+def test_the_newest_day_is_one_that_still_has_rows(warehouse):
+    table = warehouse[DAILY].replace(rows((DAY, "kept"), (day(1), "withdrawn")))
+    assert values(table.replace_parts(rows(), [day(1)]).read_newest()) == [(DAY, "kept")]
+
+
 def test_numbered_parts_are_replaced_one_by_one(warehouse):
     def numbered(*pairs):
         return frame(pairs, "bucket long, text string")
