@@ -13,6 +13,8 @@ from stopclock.session import checkpoint
 
 # A task contracts at most about this many edges at a time, however large its partition is.
 CHUNK_EDGES = 1_000_000
+# A task with a handful of edges merges next to nothing, so the last passes use fewer tasks.
+MIN_TASK_EDGES = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(_links(edges).distinct())
     labels = edges.toDF("node", "component").limit(0)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
-        sightings = checkpoint(_contract(edges, seed=len(merges)))
+    while remaining := edges.count():
+        tasks = max(remaining // MIN_TASK_EDGES, 1)
+        sightings = checkpoint(_contract(edges, tasks, seed=len(merges)).coalesce(tasks))
         merges.append(sightings.filter("is_first").select("node", "leader"))
         edges = _links(sightings.select("local_leader", "leader").toDF("src", "dst"))
 
@@ -52,7 +55,7 @@ def _links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One row per ``node`` and task that saw it, with its ``local_leader`` and overall ``leader``.
 
     The draws are hashes, so a task that is run again chooses the same leaders.
@@ -64,6 +67,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     best_first = Window.partitionBy("node").orderBy(draw("local_leader"), "local_leader")
     return (
         edges.repartitionByRange("src", "dst")
+        .coalesce(tasks)
         .withColumns({"src_draw": draw("src"), "dst_draw": draw("dst")})
         .mapInArrow(_local_leaders, edges.toDF("node", "local_leader").schema)
         .withColumn("leader", F.first("local_leader").over(best_first))

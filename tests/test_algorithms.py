@@ -107,6 +107,7 @@ def any_partitioning(spark, monkeypatch, request):
         "small chunks": {"spark.sql.execution.arrow.maxRecordsPerBatch": 20},
     }.get(request.param, {})
     monkeypatch.setattr(components, "CHUNK_EDGES", 40)
+    monkeypatch.setattr(components, "MIN_TASK_EDGES", 1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
