@@ -93,8 +93,8 @@ def find_near_copies(
 
 def hamming_links(nodes: DataFrame, max_distance: int, segment_bits: int = 2) -> DataFrame:
     """Links (``src``, ``dst``) that connect all distinct ``node`` values within the distance."""
-    if BITS % segment_bits or not 0 <= max_distance < BITS // segment_bits:
-        raise ValueError("segments must divide 64 bits, and outnumber the bits that may differ")
+    if BITS % segment_bits or not 0 <= max_distance <= BITS // segment_bits - 2:
+        raise ValueError("segments must divide 64 bits, and be two more than the distance")
     masks = grid_masks(nodes.count(), max_distance, segment_bits)
     cells = F.array(*(F.col("point").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
     points = nodes.withColumn("point", popcount_point("node", segment_bits))
@@ -127,7 +127,8 @@ def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
 
     The axes are dealt into groups, and there is a grid for each way to leave ``max_distance``
     groups uncut. Any number of groups finds the same pairs. More of them give more grids with
-    emptier cells, so the number is the one with the least work for this many points.
+    emptier cells, so the number is the one with the least work for this many points. A grid cuts
+    at least two groups: one alone has so few cells that each holds a fixed share of the corpus.
     """
     axes = BITS // segment_bits
     equal_by_chance = comb(2 * segment_bits, segment_bits) / 4**segment_bits
@@ -136,7 +137,7 @@ def grid_masks(points: int, max_distance: int, segment_bits: int) -> list[int]:
         cell_mates = points * equal_by_chance ** (axes * (1 - max_distance / groups))
         return comb(groups, max_distance) * (_PAIRS_PER_ROW + cell_mates)
 
-    groups = min(range(max_distance + 1, axes + 1), key=work)
+    groups = min(range(max_distance + 2, axes + 1), key=work)
     axis_masks = [(2**segment_bits - 1) << at for at in range(0, BITS, segment_bits)]
     group_masks = [sum(axis_masks[group::groups]) for group in range(groups)]
     masks = map(sum, combinations(group_masks, groups - max_distance))

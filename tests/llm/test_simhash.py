@@ -86,7 +86,7 @@ def test_points_are_as_far_apart_as_their_segment_counts():
         assert distance(points[a], points[b]) == manhattan <= distance(numbers[a], numbers[b])
 
 
-@pytest.mark.parametrize("points, grids", [(10**3, 5), (10**7, 15), (10**9, 70)])
+@pytest.mark.parametrize("points, grids", [(10**3, 15), (10**7, 15), (10**9, 70)])
 def test_some_grid_ignores_any_four_axes_at_every_size(points, grids):
     masks = grid_masks(points, max_distance=4, segment_bits=2)
     assert len(masks) == grids
