@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -21,11 +22,13 @@ from stopclock.schemas import INPUT_TABLES
 from stopclock.session import build_session
 from stopclock.sources import layout
 from stopclock.sources.inputs import has_table, read_table
+from stopclock.sources.push import stream_messages
 from stopclock.sources.service import FeedService, RecordedService
 from stopclock.sources.staging import read_staging_folders, stream_staging_folders
 from stopclock.sources.transport import LANDED, HttpTransport, RequestPolicy
 from stopclock.sources.warehouse import MissingTableError, Warehouse
 from stopclock.streaming.history import ingest_files
+from stopclock.streaming.positions import store_pushed_reports
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +91,14 @@ def run_watch(args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def run_subscribe(args: argparse.Namespace) -> int:
+    """Store the position reports of the push feed, reconnecting after drops."""
+    warehouse = _warehouse(args)
+    deliveries = stream_messages(warehouse.spark, pkgutil.resolve_name(args.client)())
+    store_pushed_reports(warehouse, deliveries, args.every).awaitTermination()
+    return SUCCESS
+
+
 def run_export(args: argparse.Namespace) -> int:
     """Write bronze as the table stop_events of a data folder, for the ready-made queries."""
     converted = _warehouse(args)[layout.BRONZE_STOPS].read()
@@ -185,9 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("import", run_import, _warehouse_option)
     command.add_argument("folder", help="holds <feed id>/trains_<date>.json and stations.json")
 
-    command = add("watch", run_watch, _warehouse_option)
+    command = add("watch", run_watch, _warehouse_option, _stream_option)
     command.add_argument("folder", help="receives <feed id>/trains_<date>.json")
-    command.add_argument("--every", help="such as '5 minutes'; by default take what is there")
+
+    command = add("subscribe", run_subscribe, _warehouse_option, _stream_option)
+    command.add_argument("client", help="module:name of what makes your broker's PushFeed")
 
     add("export", run_export, _warehouse_option).add_argument("folder", help="a data folder")
     add("snapshots", run_snapshots, _warehouse_option, _service_options)
@@ -214,6 +227,10 @@ def _warehouse_option(command: argparse.ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the folder that holds all layers")
 
 
+def _stream_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--every", help="such as '5 seconds'; by default take what is there")
+
+
 def _service_options(command: argparse.ArgumentParser) -> None:
     defaults = RequestPolicy()
     source = command.add_mutually_exclusive_group(required=True)

@@ -1,11 +1,13 @@
 """The push feed's subscriber, against a broker that keeps dropping and repeating itself."""
 
 import json
+import sys
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from stopclock.cli import main
 from stopclock.sources import layout
 from stopclock.sources.push import PushFeed, read_range, stream_messages
 from stopclock.streaming.batches import start
@@ -50,17 +52,20 @@ def test_a_backlog_is_shared_out_over_tasks(spark, warehouse):
     assert per_task == [2, 4, 4]
 
 
-def test_a_restarted_subscription_goes_on_where_it_stopped(spark, warehouse):
+def test_a_restarted_subscription_goes_on_where_it_stopped(spark, warehouse, monkeypatch):
     def messages(*trains: int) -> list[str]:
         return [json.dumps({"trainNumber": n, "timestamp": f"{DAY}T12:00:00Z"}) for n in trains]
 
     earlier = {1: messages(1, 2, 3, 4)}
     later = {1: messages(1, 2, 3, 4, 5), 2: [*messages(6), "no report"]}
-    for channels in (earlier, later):
-        deliveries = stream_messages(spark, flaky_feed(channels))
-        subscription = store_pushed_reports(warehouse, deliveries, "100 milliseconds")
-        subscription.processAllAvailable()
-        subscription.stop()
+    monkeypatch.setitem(sys.modules, "broker", SimpleNamespace(client=lambda: flaky_feed(earlier)))
+    assert main(["subscribe", "--warehouse", warehouse.root, "broker:client"]) == 0
+    assert warehouse[layout.PUSHED_POSITIONS].read().count() == 4
+
+    deliveries = stream_messages(spark, flaky_feed(later))
+    subscription = store_pushed_reports(warehouse, deliveries, "100 milliseconds")
+    subscription.processAllAvailable()
+    subscription.stop()
     stored = values(warehouse[layout.PUSHED_POSITIONS].read(), "train_number", "event_day")
     assert stored == [(number, DAY) for number in range(1, 7)]
     assert values(warehouse[layout.UNREADABLE_MESSAGES].read(), "payload") == ["no report"]
