@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.columns import ColumnOrName, or_empty
+from stopclock.llm.tasks import bound_batches
 from stopclock.session import shared_folder
 
 CORPUS_TABLES = {
@@ -20,7 +21,8 @@ _LAST_ID = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` with its declared schema."""
+    """Read ``<name>.parquet`` with its declared schema, and prepare the session for long rows."""
+    bound_batches(spark)
     return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,6 +14,18 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 10 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send Python about ``BATCH_BYTES`` of texts at a time, unless told otherwise.
+
+    Both sides buffer a batch more than once, outside the heap. No result depends on its size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 class PerWorker(Generic[T]):
@@ -42,6 +54,8 @@ def text_slices(
         part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+            # A worker outlives its task, and Arrow would sit on the freed memory until next used.
+            pa.default_memory_pool().release_unused()
 
 
 def each_value(values: pa.Array) -> Iterator[Any]:

@@ -14,6 +14,7 @@ import unicodedata
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -43,6 +44,7 @@ _LOWER_CASE_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 ]
 _LONGEST_PLAIN_WORD = 96
+_MERGED_AT_ONCE = 2**15
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -133,15 +135,16 @@ class _Merges:
         pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         self._inner = np.array([ids[symbol] for symbol in _byte_alphabet()])
         self._final = np.array([ids[symbol + suffix] for symbol in _byte_alphabet()])
-        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in pairs], pa.int64())
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs])
         self._merged = np.array([ids[left + right] for left, right in pairs])
 
     def apply(self, pieces: pa.StringArray) -> pa.ListArray:
-        """Merge each piece's best-ranked pair until no rule fits.
+        """Merge each piece's best-ranked pair until no rule fits."""
+        starts = range(0, len(pieces) + 1, _MERGED_AT_ONCE)
+        return pa.concat_arrays([self._merge(pieces.slice(at, _MERGED_AT_ONCE)) for at in starts])
 
-        Pieces of one width form a matrix. A merge narrows it by one, and it then takes in the
-        pieces that start at that width.
-        """
+    def _merge(self, pieces: pa.StringArray) -> pa.ListArray:
+        """Pieces of one width form a matrix, which each merge narrows and shorter ones join."""
         data, bounds = flat_bytes(pieces)
         starts, widths = bounds[:-1], np.diff(bounds)
         widest, no_rule = widths.max(initial=0), len(self._merged)
@@ -152,8 +155,8 @@ class _Merges:
             letters = data[entering[:, None] + columns]
             symbols = np.hstack([self._inner[letters[:, :-1]], self._final[letters[:, -1:]]])
             places, ids = np.concatenate([places, entering]), np.concatenate([ids, symbols])
-            ranks = pc.index_in((ids[:, :-1] << 32 | ids[:, 1:]).ravel(), self._pairs)
-            ranks = ranks.fill_null(no_rule).to_numpy().reshape(len(ids), width - 1)
+            ranks = self._pairs.get_indexer((ids[:, :-1] << 32 | ids[:, 1:]).ravel())
+            ranks = np.where(ranks < 0, no_rule, ranks).reshape(len(ids), width - 1)
             ranks = np.pad(ranks, ((0, 0), (0, 1)), constant_values=no_rule)
             at = ranks.argmin(axis=1)
             rule = ranks[np.arange(len(ids)), at]
@@ -179,6 +182,7 @@ def _follows(settings: dict, expected: list[dict]) -> bool:
         model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and model["vocab"].keys() >= set(_byte_alphabet())
+        and len(set(map(str, model["merges"]))) == len(model["merges"]) > 0
         and not reaches_over_space
         and len(steps) == len(expected)
         and all(wanted.items() <= step.items() for step, wanted in zip(steps, expected))
