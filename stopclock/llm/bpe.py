@@ -31,7 +31,7 @@ CHUNK_BYTES = 1024
 _CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
 _HASH_WINDOW = 32
 _GEAR = np.random.default_rng(0).integers(2**32, size=256, dtype=np.uint32)
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
 
 
 def encode_documents(
@@ -52,11 +52,7 @@ def encode_documents(
     encoded = _first_copies(texts, uses).mapInArrow(
         partial(_encode_chunks, vocabulary=vocabulary), "digest binary, ids binary"
     )
-    reused = (
-        uses.join(encoded, "digest")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("reused"))
-    )
+    reused = _by_document(uses.join(encoded, "digest"), "ids")
     return sparse_left_join(texts, reused, uses.select("row_key")).mapInArrow(
         partial(_assemble, vocabulary=vocabulary, decoded=decoded),
         "doc_id long, ids array<int>, reused_bytes long" + (", decoded string" if decoded else ""),
@@ -90,11 +86,9 @@ def shared_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     firsts = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     recurring = checkpoint(firsts.filter("uses > 1"))
     candidates, _ = split_by_keys(places, recurring.select("digest"))
-    return (
-        candidates.join(recurring, "digest")
-        .select("row_key", "start", "end", "digest", (place == F.col("first")).alias("is_first"))
-        .distinct()
-    )
+    # Repeated rows go ahead of the join, which leaves Spark free to split a hot digest.
+    uses = candidates.distinct().join(recurring, "digest")
+    return uses.select(*places.columns, (place == F.col("first")).alias("is_first"))
 
 
 def chunk_bounds(text: bytes, chunk_bytes: int) -> list[int]:
@@ -124,51 +118,52 @@ def _chunks(text: bytes, chunk_bytes: int) -> list[tuple[int, int, bytes]]:
 
 
 def _first_copies(texts: DataFrame, uses: DataFrame) -> DataFrame:
-    """The ``text`` of each shared ``digest``, cut from the first document that holds it."""
+    """Each ``text`` that is the first to hold some shared chunks, with their ``spans``."""
     firsts = uses.filter("is_first")
-    spans = F.collect_list(F.struct("start", "end", "digest")).alias("spans")
     holders, _ = split_by_keys(texts, firsts.select("row_key"))
-    data = F.col("text").cast("binary")
-    chunks = F.transform(
-        "spans",
-        lambda span: F.struct(
-            span.digest.alias("digest"),
-            F.substring(data, span.start + 1, span.end - span.start).cast("string").alias("text"),
-        ),
-    )
-    return holders.join(firsts.groupBy("row_key").agg(spans), "row_key").select(F.inline(chunks))
+    return holders.dropDuplicates(["row_key"]).join(_by_document(firsts, "digest"), "row_key")
+
+
+def _by_document(uses: DataFrame, content: str) -> DataFrame:
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", content)))
+    return uses.groupBy("row_key").agg(spans.alias("spans"))
+
+
+class _Stretches:
+    """A batch's texts as one run of bytes, cut at the ``joins`` where texts and ``spans`` end."""
+
+    def __init__(self, docs: pa.RecordBatch):
+        self.data, self.bounds = flat_bytes(docs["text"])
+        counts = docs["spans"].value_lengths().fill_null(0).to_numpy()
+        start, end, self.span_content = docs["spans"].flatten().flatten()
+        starts, ends = np.repeat(self.bounds[:-1], counts) + np.array([start, end], np.int64)
+        self.span_bytes_of_text = np.diff(bounds_of(ends - starts)[bounds_of(counts)])
+        self.joins = np.unique(np.concatenate([self.bounds, starts, ends]))
+        self.is_span = np.isin(self.joins[:-1], starts)
+        self.texts = cut_texts(self.data, self.joins)
 
 
 def _encode_chunks(
     batches: Iterator[pa.RecordBatch], vocabulary: PerWorker[Vocabulary]
 ) -> Iterator[pa.RecordBatch]:
     """The ids travel packed as tightly as the vocabulary allows."""
-    for chunks in text_slices(batches, size=_SLICE_BYTES):
+    for cut in map(_Stretches, text_slices(batches, size=_SLICE_BYTES)):
         encoder = vocabulary.get()
-        ids = encoder.encode(chunks["text"])
+        ids = encoder.encode(cut.texts.filter(cut.is_span))
         packed = [row.values.to_numpy().astype(encoder.smallest_id_type).tobytes() for row in ids]
-        yield pa.record_batch({"digest": chunks["digest"], "ids": pa.array(packed, pa.binary())})
+        yield pa.record_batch({"digest": cut.span_content, "ids": pa.array(packed, pa.binary())})
 
 
 def _assemble(
     batches: Iterator[pa.RecordBatch], vocabulary: PerWorker[Vocabulary], decoded: bool
 ) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches, size=_SLICE_BYTES):
-        encoder = vocabulary.get()
-        data, bounds = flat_bytes(docs["text"])
-        counts = docs["reused"].value_lengths().fill_null(0).to_numpy()
-        start, end, packed = docs["reused"].flatten().flatten()
-        starts, ends = np.repeat(bounds[:-1], counts) + np.array([start, end], np.int64)
-
-        joins = np.unique(np.concatenate([bounds, starts, ends]))
-        is_reused = np.isin(joins[:-1], starts)
-        fresh = encoder.encode(cut_texts(data, joins).filter(~is_reused))
-        draft = interleave(is_reused, _unpack(packed, encoder.smallest_id_type), fresh)
-        tokens = _repair(encoder, data, bounds, draft.flatten().to_numpy(), joins)
-
-        ids = cut_lists(tokens, np.searchsorted(bounds_of(encoder.token_bytes[tokens]), bounds))
-        reused_bytes = np.diff(bounds_of(ends - starts)[bounds_of(counts)])
-        result = {"doc_id": docs["doc_id"], "ids": ids, "reused_bytes": reused_bytes}
+        encoder, cut = vocabulary.get(), _Stretches(docs)
+        reused = _unpack(cut.span_content, encoder.smallest_id_type)
+        draft = interleave(cut.is_span, reused, encoder.encode(cut.texts.filter(~cut.is_span)))
+        tokens = _repair(encoder, cut.data, cut.bounds, draft.flatten().to_numpy(), cut.joins)
+        ids = cut_lists(tokens, np.searchsorted(bounds_of(encoder.token_bytes[tokens]), cut.bounds))
+        result = {"doc_id": docs["doc_id"], "ids": ids, "reused_bytes": cut.span_bytes_of_text}
         yield pa.record_batch(result | ({"decoded": encoder.decode(ids)} if decoded else {}))
 
 
