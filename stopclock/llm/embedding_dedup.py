@@ -133,17 +133,10 @@ def _members_to_compare(passes: DataFrame) -> DataFrame:
     """
     sizes = passes.groupBy("filter").agg(F.count("*").alias("size")).filter("size > 1")
     fullest_first = F.sort_array(F.collect_list(F.struct("size", "filter")), asc=False)
-    members = checkpoint(
-        passes.join(lookup_side(sizes), "filter")
-        .groupBy("node")
-        .agg(fullest_first.alias("filters"))
-        .select("node", "filters", F.posexplode("filters.filter").alias("place", "filter"))
-        .select(
-            "node",
-            "filter",
-            F.col("filters")[0].alias("home"),
-            F.slice("filters.filter", 1, F.col("place")).alias("earlier"),
-        )
+    shared = passes.join(lookup_side(sizes), "filter")
+    ranked = checkpoint(shared.groupBy("node").agg(fullest_first.alias("filters")))
+    members = ranked.selectExpr(
+        "node", "filters[0] AS home", "posexplode(filters.filter) AS (place, filter)"
     )
     is_elsewhere = F.col("foremost.filter") != F.col("filter")
     settled = F.when(is_elsewhere, F.col("from_foremost")).otherwise(0)
@@ -166,10 +159,11 @@ def _members_to_compare(passes: DataFrame) -> DataFrame:
     )
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     is_open = (settled_blocks == 0) | (F.col("home") != F.col("foremost"))
-    return members.join(lookup_side(layouts), "filter").select(
+    needed = members.join(lookup_side(layouts), "filter")
+    return needed.join(ranked, "node").select(
         "node",
         "filter",
-        "earlier",
+        F.slice("filters.filter", 1, F.col("place")).alias("earlier"),
         F.when(is_open, block_of("node", open_blocks))
         .otherwise(open_blocks + block_of("node", settled_blocks))
         .alias("block"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stopclock.algorithms.components import connected_components, merge_roots
 from stopclock.session import checkpoint, lookup_side
 
-MIN_BLOCK_ROWS = 128
+MIN_BLOCK_ROWS = 64
 MAX_BLOCK_ROWS = 1024
 
 
@@ -27,7 +27,7 @@ def block_count(members: Column) -> Column:
     Blocks grow with the root of the bucket: a modest bucket is already spread over several tasks,
     and the members of a huge one are copied no more often than memory demands.
     """
-    rows = F.least(F.greatest(4 * F.sqrt(members), F.lit(MIN_BLOCK_ROWS)), F.lit(MAX_BLOCK_ROWS))
+    rows = F.least(F.greatest(2 * F.sqrt(members), F.lit(MIN_BLOCK_ROWS)), F.lit(MAX_BLOCK_ROWS))
     return F.ceil(members / rows).cast("int")
 
 
