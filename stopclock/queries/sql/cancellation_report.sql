@@ -1,7 +1,8 @@
 WITH latest AS (
     SELECT departure_date,
            first(train_category ORDER BY stop_seq DESC NULLS LAST) AS train_category,
-           coalesce(first(train_cancelled ORDER BY stop_seq DESC NULLS LAST), false) AS is_cancelled,
+           coalesce(first(train_cancelled ORDER BY stop_seq DESC NULLS LAST), false)
+               AS is_cancelled,
            count(*) FILTER (cancelled) AS cancelled_rows,
            count(station_code) AS stops
     FROM $latest_loads
