@@ -32,6 +32,8 @@ from stopclock.session import checkpoint, lookup_side
 
 # Codes grow with the table, so that a filter holds about this many vectors by mere chance.
 _CHANCE_MEMBERS = 0.02
+# How often close vectors share a filter hardly depends on their length, so short ones are tried.
+_TRIAL_DIMENSIONS = 128
 _DECODED_AT_ONCE = 2048
 _BUCKET = ("dimensions", "filter")
 
@@ -51,7 +53,8 @@ class FilterPlan:
     ) -> FilterPlan:
         """The plan that finds a pair right at ``min_cosine`` with probability ``recall``."""
         directions = math.ceil(vectors * FILTERS_PER_VECTOR / _CHANCE_MEMBERS)
-        rate = ProductCode(dimensions, directions, (seed, 0)).collision_rate(min_cosine)
+        trial = ProductCode(min(dimensions, _TRIAL_DIMENSIONS), directions, (seed, 0))
+        rate = trial.collision_rate(min_cosine)
         if not rate:
             raise ValueError(f"a cosine of {min_cosine} is too low for cap filters")
         return cls(dimensions, directions, math.ceil(math.log(1 - recall, 1 - rate)), seed)

@@ -78,13 +78,13 @@ def test_list_decoding_gives_exactly_the_directions_that_pass(directions):
     assert sorted(zip(*code.decode(vectors))) == sorted(expected)
 
 
-@pytest.mark.parametrize("table_size", [10**3, 10**8])
-def test_pairs_at_the_very_threshold_are_found_as_often_as_asked(table_size):
+@pytest.mark.parametrize("length, table_size", [(64, 10**3), (64, 10**8), (768, 10**5)])
+def test_pairs_at_the_very_threshold_are_found_as_often_as_asked(length, table_size):
     random = np.random.default_rng(3)
-    first = unit(random.normal(size=(2000, 64)))
+    first = unit(random.normal(size=(2000, length)))
     second = turned(first, 0.95, random)
     found = set()
-    for code in FilterPlan.reaching(0.999, 0.95, 64, table_size, seed=0).build():
+    for code in FilterPlan.reaching(0.999, 0.95, length, table_size, seed=0).build():
         shared = set(zip(*code.decode(first))) & set(zip(*code.decode(second)))
         found |= {row for row, _ in shared}
     assert len(found) >= 0.997 * len(first)
