@@ -75,9 +75,9 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out of each text the units that occur earlier, in it or in another document.
 
-    Earlier means a lower ``rank`` if one is given, then a lower ``doc_id``, then further up in the
-    text. Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed`` spans
-    (``start`` and exclusive ``end`` in the original's characters, and ``words``),
+    Earlier means a lower or null ``rank`` if one is given, then a lower ``doc_id``, then further up
+    in the text. Returns one row per input row: ``doc_id``, the remaining ``text``, the ``removed``
+    spans (``start`` and exclusive ``end`` in the original's characters, and ``words``),
     ``removed_chars``, ``removed_words``, and ``has_passage``: whether a span is a passage long.
 
     Null and blank texts stay as they are, and long ones are searched whole. Rows without an id
@@ -180,12 +180,14 @@ def _cut_rows(docs: DataFrame, units: Units, rank: Column | None, carried: list[
         rows = zip(each_value(texts), each_value(starts), each_value(ends))
         return pa.array((cut_spans(text, list(zip(a or [], b or []))) for text, a, b in rows), _CUT)
 
+    # Otherwise Spark copies the call into any later filter, and runs it in a second worker.
+    cut_once = cut.asNondeterministic()
     spans = checkpoint(repeated_units(docs, units, rank))
     touched, untouched = split_by_keys(keyed_rows(docs.select(carried)), spans.select("row_key"))
     remaining = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
     return (
         touched.join(spans, "row_key", "left")
-        .withColumn("cut", cut(whole_text("row.text"), "spans.start", "spans.end"))
+        .withColumn("cut", cut_once(whole_text("row.text"), "spans.start", "spans.end"))
         .select("row", remaining.alias("text"), "cut.removed")
         .unionByName(untouched.select("row", "row.text", F.array().alias("removed")))
     )

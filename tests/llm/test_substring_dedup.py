@@ -75,7 +75,7 @@ def test_paragraphs_by_another_rank():
     assert values(found, "doc_id", "text") == [(1, "End"), (2, f"{NOTICE}\nDaily"), (3, paragraph)]
 
 
-def test_odd_rows():
+def test_odd_rows(capsys):
     long = prose(3, 100_000)
     rows = [(None, f"{NOTICE}\nno id"), (1, None), (2, ""), (3, " \n"), *[(4, NOTICE)] * 2]
     docs = documents([*rows, (5, long), (6, f"{long} more"), (7, NOTICE)])
@@ -84,6 +84,8 @@ def test_odd_rows():
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "text") == [(None, "no id"), *rows[1:], (5, long), (6, "more")]
     assert values(remove_repeats(docs), "doc_id", "text")[-1] == (7, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_an_empty_table_gives_no_rows():
