@@ -1,8 +1,14 @@
 """Removal of repeated lines, paragraphs and passages, by grouping their digests over the corpus.
 
 Every unit of text is normalised and hashed. Of the units with one digest, the first in rank stays
-and the others are cut out of their documents. Only digests are shuffled, and the texts that lose
-something.
+and the others are cut out of their documents. Only digests are shuffled, and the texts concerned.
+
+A passage can start at any word, and a digest for every word would outweigh the corpus. So each
+passage gets an anchor, the phrase in it with the least hash, and the neighbouring passages that
+share an anchor are hashed together as one run (winnowing; Schleimer, Wilkerson and Aiken, 2003).
+Equal passages have equal anchors. Within a copied stretch the runs are equal too, and go whole.
+Passages are hashed one by one only where different runs share an anchor, as at the ends of a copy.
+The result is that of comparing every passage.
 """
 
 from __future__ import annotations
@@ -15,18 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from stopclock.functions.columns import or_zero
 from stopclock.llm.joins import keyed_rows, split_by_keys
 from stopclock.llm.tables import row_key, whole_text
 from stopclock.llm.tasks import code_points, each_value, runs_of
-from stopclock.session import checkpoint
+from stopclock.session import checkpoint, lookup_side
 
-_SENTENCE_ENDS = code_points(".!?…。！？")
-_UNITS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
+# ``head_end`` is where a run's first passage ends, and the ``end`` of any other unit.
+_OFFSETS = dict.fromkeys(("start", "end", "head_end"), pa.int32())
+_UNITS = pa.list_(pa.struct(_OFFSETS | {"anchor": pa.int64(), "digest": pa.binary()}))
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
+_POSITION_BITS = 2**32 - 1
+# This bit is set in the anchor of a run, and not in that of a line, which hashes all its words.
+_RUN_BIT = 1
 
 
 @dataclass(frozen=True)
@@ -34,40 +44,78 @@ class Units:
     """What is compared. Units are equal if their words are, after NFC and case folding.
 
     ``line_breaks`` between two words start a new unit: 1 gives lines and 2 paragraphs. One of
-    fewer than ``min_chars`` characters, such as "Yes.", recurs by chance and always stays.
+    fewer than ``min_chars`` characters, such as "Yes.", recurs by chance and is no unit.
 
-    A passage pasted into the middle of a line makes that line unique. So the ``passage_words``
-    words up to the end of each sentence or line are a unit too; None turns that off.
+    A passage pasted into the middle of a line makes that line unique. So any ``passage_words``
+    consecutive words are a unit too, whatever lies between them; None turns that off.
     """
 
     line_breaks: int = 1
     min_chars: int = 20
     passage_words: int | None = 50
 
-    def of(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The start and end of each unit in the original text, in characters, and its digest."""
-        points = code_points(text)
-        starts, ends = runs_of(~np.strings.isspace(points.view("<U1")))
-        if not len(starts):
-            return []
-        line = np.searchsorted(np.flatnonzero(points == ord("\n")), starts)
-        last = np.flatnonzero(np.append(np.diff(line) >= self.line_breaks, True))
+    def of(self, text: str) -> list[tuple]:
+        """The lines of a text that are shorter than a passage, and its runs of passages."""
+        words = _Words(text)
+        return self._lines(words) + self._runs(words) if len(words) else []
+
+    def passages_of(self, text: str, runs: list[dict]) -> list[tuple]:
+        """Every single passage in some runs (``start``, ``end``, ``anchor``) of a text."""
+        words, passages = _Words(text), []
+        for run in runs:
+            begin, end = np.searchsorted(words.starts, [run["start"], run["end"]])
+            first = np.arange(begin, end - self.passage_words + 1)
+            last = first + self.passage_words - 1
+            passages += words.units(first, last, last, np.full(len(first), run["anchor"]))
+        return passages
+
+    def _lines(self, words: _Words) -> list[tuple]:
+        last = np.flatnonzero(np.append(np.diff(words.lines) >= self.line_breaks, True))
         first = np.append(0, last[:-1] + 1)
-        normal_end = np.cumsum(ends - starts + 1)
-        is_long = np.diff(normal_end[last], prepend=0) > self.min_chars
-        first, last = first[is_long], last[is_long]
+        normal_end = np.cumsum(words.ends - words.starts + 1)
+        is_unit = np.diff(normal_end[last], prepend=0) > self.min_chars
         if self.passage_words:
-            ends_sentence = (points[ends - 1, None] == _SENTENCE_ENDS).any(axis=1)
-            closing = np.flatnonzero(ends_sentence | np.append(np.diff(line) > 0, True))
-            closing = closing[closing >= self.passage_words - 1]
-            first = np.append(first, closing - self.passage_words + 1)
-            last = np.append(last, closing)
+            is_unit &= last - first + 1 < self.passage_words
+        first, last = first[is_unit], last[is_unit]
+        anchors = (words.sums[last + 1] - words.sums[first]) & ~_RUN_BIT
+        return words.units(first, last, last, anchors)
+
+    def _runs(self, words: _Words) -> list[tuple]:
+        size = self.passage_words
+        if not size or len(words) < size:
+            return []
+        phrase_words = max(size // 3, 1)
+        phrases = words.sums[phrase_words:] - words.sums[:-phrase_words]
+        anchor_at = _least_in_windows(phrases, size - phrase_words + 1)
+        first = np.flatnonzero(np.diff(anchor_at, prepend=-1))
+        last = np.append(first[1:], len(anchor_at)) + size - 2
+        return words.units(first, last, first + size - 1, phrases[anchor_at[first]] | _RUN_BIT)
 
-        normal = " ".join(["", *unicodedata.normalize("NFC", text).casefold().split(), ""]).encode()
-        gaps = np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" "))
-        spans = map(slice, gaps[first].tolist(), gaps[last + 1].tolist())
-        digests = map(xxh3_128_digest, map(normal.__getitem__, spans))
-        return list(zip(starts[first].tolist(), ends[last].tolist(), digests))
+
+class _Words:
+    """A text's words: their ``starts``, ``ends`` and ``lines``, and running ``sums`` of hashes."""
+
+    def __init__(self, text: str):
+        points = code_points(text)
+        self.starts, self.ends = runs_of(~np.strings.isspace(points.view("<U1")))
+        self.lines = np.searchsorted(np.flatnonzero(points == ord("\n")), self.starts)
+        normal = unicodedata.normalize("NFC", text).casefold()
+        self._normal = " ".join(["", *normal.split(), ""]).encode()
+        self._gaps = np.flatnonzero(np.frombuffer(self._normal, np.uint8) == ord(" "))
+        hashes = map(xxh3_64_intdigest, self._normal.split(b" "))
+        self.sums = np.fromiter(hashes, np.uint64, len(self) + 1).cumsum().view(np.int64)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def units(
+        self, first: np.ndarray, last: np.ndarray, head_last: np.ndarray, anchors: np.ndarray
+    ) -> list[tuple]:
+        """The units from each ``first`` to each ``last`` word, at their original offsets."""
+        spans = map(slice, self._gaps[first].tolist(), self._gaps[last + 1].tolist())
+        digests = map(xxh3_128_digest, map(self._normal.__getitem__, spans))
+        fields = self.starts[first], self.ends[last], self.ends[head_last], anchors
+        return list(zip(*(field.tolist() for field in fields), digests))
 
 
 def remove_repeats(
@@ -119,23 +167,17 @@ def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) ->
     def units_of(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([units.of(text)], _UNITS) for text in each_value(texts)])
 
-    order = [row_key()] if rank is None else [rank.alias("rank"), row_key()]
-    hashed = checkpoint(docs.select(*order, units_of(whole_text()).alias("units")))
-    ranked_by = hashed.columns[:-1]
-    places = hashed.select(*ranked_by, F.inline("units"))
-    firsts = checkpoint(
-        places.groupBy("digest")
-        .agg(F.min(F.struct(*ranked_by, "end")).alias("first"), F.count("*").alias("occurrences"))
-        .filter("occurrences > 1")
-    )
-    candidates, _ = split_by_keys(places, firsts.select("digest"))
-    # Passages overlap, and a later one must not cut into the first.
-    beside_first = F.col("row_key") == F.col("first.row_key")
-    start = F.greatest("start", F.when(beside_first, F.col("first.end")))
+    owner = F.struct(row_key()) if rank is None else F.struct(rank.alias("rank"), row_key())
+    hashed = checkpoint(docs.select(owner.alias("owner"), units_of(whole_text()).alias("units")))
+    places = hashed.select("owner", F.inline("units"))
+    recurring = checkpoint(places.groupBy("anchor").count().filter("count > 1").select("anchor"))
+    candidates, _ = split_by_keys(places, recurring)
+    firsts = checkpoint(_first_places(candidates))
+    passages = _passages_in_doubt(docs, units, firsts)
+    first_passages = checkpoint(_first_places(passages).filter("occurrences > 1"))
     return (
-        candidates.join(firsts, "digest")
-        .select("row_key", start.alias("start"), "end")
-        .filter("start < end")
+        _later_spans(candidates, firsts.filter("occurrences > 1"))
+        .union(_later_spans(passages, first_passages))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
@@ -172,6 +214,56 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[
     return "".join([*kept, text[position:]]), removed
 
 
+def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` consecutive hashes is, by upper halves and then place."""
+    least, reach = hashes & ~_POSITION_BITS | np.arange(len(hashes)), 1
+    while step := min(reach, width - reach):
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    return least & _POSITION_BITS
+
+
+def _first_places(places: DataFrame) -> DataFrame:
+    """The ``first`` place of each distinct unit, and its number of ``occurrences``."""
+    return places.groupBy("anchor", "digest").agg(
+        F.min(F.struct("owner", *_OFFSETS)).alias("first"), F.count("*").alias("occurrences")
+    )
+
+
+def _passages_in_doubt(docs: DataFrame, units: Units, firsts: DataFrame) -> DataFrame:
+    """The places of the passages in each first run that shares its anchor with a different run."""
+
+    @F.arrow_udf(from_arrow_type(_UNITS))
+    def passages_of(values: pa.Array, runs: pa.Array) -> pa.Array:
+        found = map(units.passages_of, each_value(values), each_value(runs))
+        return pa.concat_arrays([pa.array([passages], _UNITS) for passages in found])
+
+    runs = firsts.filter(F.col("anchor").bitwiseAND(_RUN_BIT) != 0).select("anchor", "first.*")
+    shared = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    doubts = checkpoint(
+        runs.join(lookup_side(shared), "anchor")
+        .groupBy("owner")
+        .agg(F.collect_list(F.struct("start", "end", "anchor")).alias("runs"))
+        .withColumn("row_key", F.col("owner.row_key"))
+    )
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    holders, _ = split_by_keys(texts, doubts.select("row_key"))
+    holders = holders.dropDuplicates(["row_key"]).join(doubts, "row_key")
+    hashed = checkpoint(holders.select("owner", passages_of("text", "runs").alias("units")))
+    return hashed.select("owner", F.inline("units"))
+
+
+def _later_spans(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``row_key``, ``start`` and ``end`` of the places that repeat one of ``firsts``."""
+    beside_first = F.col("owner.row_key") == F.col("first.owner.row_key")
+    # Passages overlap, and a later one must not cut into the first.
+    start = F.greatest("start", F.when(beside_first, F.col("first.head_end")))
+    return (
+        places.join(firsts.select("digest", "first"), "digest")
+        .filter(~beside_first | (F.col("start") != F.col("first.start")))
+        .select("owner.row_key", start.alias("start"), "end")
+    )
+
+
 def _cut_rows(docs: DataFrame, units: Units, rank: Column | None, carried: list[str]) -> DataFrame:
     """Each document's ``carried`` columns as ``row``, its remaining ``text`` and ``removed``."""
 

@@ -1,5 +1,6 @@
 """Repeated lines, paragraphs and passages go, and their first occurrence stays."""
 
+import random
 import re
 import unicodedata
 
@@ -23,7 +24,7 @@ def repeated_words(texts: dict[int, str]) -> dict[int, set[int]]:
             own = list(re.compile(r"\S+").finditer(text, *line.span()))
             for word in own:
                 words.append(word)
-                if len(words) >= 50 and (word[0][-1] in ".!?" or word is own[-1]):
+                if len(words) >= 50:
                     units.append(words[-50:])
             if len(" ".join(word[0] for word in own)) >= 20 and len(own) != 50:
                 units.append(own)
@@ -64,6 +65,24 @@ def test_a_passage_inside_a_line_goes_from_fifty_words_on():
     assert found == [(0, texts[0], False), (1, f"second two {short} close", True)]
 
 
+def test_passages_go_wherever_they_start_and_end():
+    dice, source, texts = random.Random(0), prose(4, 600).replace(".", "").split(), {}
+    for number in range(120):
+        words = []
+        for part in range(dice.randint(1, 4)):
+            start, refrain = dice.randrange(len(source)), dice.random() < 0.2
+            excerpt = source[start : start + dice.choice([1, 7, 30, 49, 50, 51, 64, 130])]
+            words += excerpt * (dice.randint(2, 12) if refrain else 1)
+            words += prose(1000 + 10 * number + part, dice.choice([0, 1, 20])).split()
+        texts[number] = "".join(word + dice.choice(" " * 40 + "\n") for word in words)
+    found = {}
+    for row in records(remove_repeats(documents(texts.items()))):
+        gone = {at for span in row["removed"] for at in range(span["start"], span["end"])}
+        starts = {word.start() for word in re.finditer(r"\S+", texts[row["doc_id"]])}
+        found[row["doc_id"]] = starts & gone
+    assert found == repeated_words(texts)
+
+
 def test_a_text_that_repeats_itself_keeps_its_first_passage():
     assert values(remove_repeats(documents([(1, "Ha! " * 400)])), "text") == ["Ha! " * 49 + "Ha!"]
 
