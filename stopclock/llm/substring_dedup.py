@@ -14,22 +14,25 @@ The result is that of comparing every passage.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from stopclock.functions.columns import or_zero
 from stopclock.llm.joins import keyed_rows, split_by_keys
 from stopclock.llm.tables import row_key, whole_text
-from stopclock.llm.tasks import code_points, each_value, runs_of
+from stopclock.llm.tasks import code_points, each_value, runs_of, text_slices
 from stopclock.session import checkpoint, lookup_side
 
-# ``head_end`` is where a run's first passage ends, and the ``end`` of any other unit.
+# ``head_end`` is where a run's first passage ends, and the ``end`` of a line.
 _OFFSETS = dict.fromkeys(("start", "end", "head_end"), pa.int32())
 _UNITS = pa.list_(pa.struct(_OFFSETS | {"anchor": pa.int64(), "digest": pa.binary()}))
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()})
@@ -60,14 +63,11 @@ class Units:
         return self._lines(words) + self._runs(words) if len(words) else []
 
     def passages_of(self, text: str, runs: list[dict]) -> list[tuple]:
-        """Every single passage in some runs (``start``, ``end``, ``anchor``) of a text."""
-        words, passages = _Words(text), []
-        for run in runs:
-            begin, end = np.searchsorted(words.starts, [run["start"], run["end"]])
-            first = np.arange(begin, end - self.passage_words + 1)
-            last = first + self.passage_words - 1
-            passages += words.units(first, last, last, np.full(len(first), run["anchor"]))
-        return passages
+        """The start, end and digest of every passage in some runs (``start``, ``end``)."""
+        words, size = _Words(text), self.passage_words
+        bounds = np.searchsorted(words.starts, [(run["start"], run["end"]) for run in runs])
+        first = np.concatenate([np.arange(begin, end - size + 1) for begin, end in bounds])
+        return words.units(first, first + size - 1)
 
     def _lines(self, words: _Words) -> list[tuple]:
         last = np.flatnonzero(np.append(np.diff(words.lines) >= self.line_breaks, True))
@@ -78,7 +78,7 @@ class Units:
             is_unit &= last - first + 1 < self.passage_words
         first, last = first[is_unit], last[is_unit]
         anchors = (words.sums[last + 1] - words.sums[first]) & ~_RUN_BIT
-        return words.units(first, last, last, anchors)
+        return words.units(first, last, words.ends[last], anchors)
 
     def _runs(self, words: _Words) -> list[tuple]:
         size = self.passage_words
@@ -89,7 +89,8 @@ class Units:
         anchor_at = _least_in_windows(phrases, size - phrase_words + 1)
         first = np.flatnonzero(np.diff(anchor_at, prepend=-1))
         last = np.append(first[1:], len(anchor_at)) + size - 2
-        return words.units(first, last, first + size - 1, phrases[anchor_at[first]] | _RUN_BIT)
+        anchors = phrases[anchor_at[first]] | _RUN_BIT
+        return words.units(first, last, words.ends[first + size - 1], anchors)
 
 
 class _Words:
@@ -108,13 +109,11 @@ class _Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def units(
-        self, first: np.ndarray, last: np.ndarray, head_last: np.ndarray, anchors: np.ndarray
-    ) -> list[tuple]:
-        """The units from each ``first`` to each ``last`` word, at their original offsets."""
+    def units(self, first: np.ndarray, last: np.ndarray, *details: np.ndarray) -> list[tuple]:
+        """From each ``first`` to each ``last`` word: original offsets, ``details`` and digest."""
         spans = map(slice, self._gaps[first].tolist(), self._gaps[last + 1].tolist())
         digests = map(xxh3_128_digest, map(self._normal.__getitem__, spans))
-        fields = self.starts[first], self.ends[last], self.ends[head_last], anchors
+        fields = self.starts[first], self.ends[last], *details
         return list(zip(*(field.tolist() for field in fields), digests))
 
 
@@ -170,14 +169,17 @@ def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) ->
     owner = F.struct(row_key()) if rank is None else F.struct(rank.alias("rank"), row_key())
     hashed = checkpoint(docs.select(owner.alias("owner"), units_of(whole_text()).alias("units")))
     places = hashed.select("owner", F.inline("units"))
+    # An anchor is a fraction of a place's size, and most places are ruled out by it alone.
     recurring = checkpoint(places.groupBy("anchor").count().filter("count > 1").select("anchor"))
     candidates, _ = split_by_keys(places, recurring)
-    firsts = checkpoint(_first_places(candidates))
-    passages = _passages_in_doubt(docs, units, firsts)
-    first_passages = checkpoint(_first_places(passages).filter("occurrences > 1"))
+    firsts = checkpoint(
+        candidates.groupBy("anchor", "digest").agg(
+            F.min(F.struct("owner", *_OFFSETS)).alias("first"), F.count("*").alias("occurrences")
+        )
+    )
     return (
-        _later_spans(candidates, firsts.filter("occurrences > 1"))
-        .union(_later_spans(passages, first_passages))
+        _later_units(candidates, firsts.filter("occurrences > 1"))
+        .union(_later_passages(docs, units, _runs_in_doubt(firsts)))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
@@ -222,48 +224,72 @@ def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return least & _POSITION_BITS
 
 
-def _first_places(places: DataFrame) -> DataFrame:
-    """The ``first`` place of each distinct unit, and its number of ``occurrences``."""
-    return places.groupBy("anchor", "digest").agg(
-        F.min(F.struct("owner", *_OFFSETS)).alias("first"), F.count("*").alias("occurrences")
+def _later_units(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``row_key``, ``start`` and ``end`` of the places that repeat one of ``firsts``."""
+    beside_first = F.col("owner.row_key") == F.col("first.owner.row_key")
+    # Passages overlap, and a later one must not cut into the first.
+    start = F.greatest("start", F.when(beside_first, F.col("first.head_end")))
+    return (
+        places.join(firsts.select("digest", "first"), "digest")
+        .filter(~beside_first | (F.col("start") != F.col("first.start")))
+        .select("owner.row_key", start.alias("start"), "end")
     )
 
 
-def _passages_in_doubt(docs: DataFrame, units: Units, firsts: DataFrame) -> DataFrame:
-    """The places of the passages in each first run that shares its anchor with a different run."""
-
-    @F.arrow_udf(from_arrow_type(_UNITS))
-    def passages_of(values: pa.Array, runs: pa.Array) -> pa.Array:
-        found = map(units.passages_of, each_value(values), each_value(runs))
-        return pa.concat_arrays([pa.array([passages], _UNITS) for passages in found])
-
+def _runs_in_doubt(firsts: DataFrame) -> DataFrame:
+    """By ``owner`` and its ``row_key``: the first ``runs`` whose anchor a different run has too."""
     runs = firsts.filter(F.col("anchor").bitwiseAND(_RUN_BIT) != 0).select("anchor", "first.*")
     shared = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
-    doubts = checkpoint(
+    return checkpoint(
         runs.join(lookup_side(shared), "anchor")
         .groupBy("owner")
-        .agg(F.collect_list(F.struct("start", "end", "anchor")).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
         .withColumn("row_key", F.col("owner.row_key"))
     )
-    texts = docs.select(row_key(), whole_text().alias("text"))
-    holders, _ = split_by_keys(texts, doubts.select("row_key"))
-    holders = holders.dropDuplicates(["row_key"]).join(doubts, "row_key")
-    hashed = checkpoint(holders.select("owner", passages_of("text", "runs").alias("units")))
-    return hashed.select("owner", F.inline("units"))
 
 
-def _later_spans(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``row_key``, ``start`` and ``end`` of the places that repeat one of ``firsts``."""
-    beside_first = F.col("owner.row_key") == F.col("first.owner.row_key")
-    # Passages overlap, and a later one must not cut into the first.
-    start = F.greatest("start", F.when(beside_first, F.col("first.head_end")))
+def _later_passages(docs: DataFrame, units: Units, doubts: DataFrame) -> DataFrame:
+    """The ``row_key``, ``start`` and ``end`` of the passages in doubt that are not the first."""
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    holders, _ = split_by_keys(texts, doubts.select("row_key"))
+    schema = StructType([doubts.schema["owner"]]).add("start", "integer").add("end", "integer")
+    settled = F.col("digest").isNull()
+    equals = Window.partitionBy("digest", F.when(settled, F.xxhash64("owner"))).orderBy("owner")
     return (
-        places.join(firsts.select("digest", "first"), "digest")
-        .filter(~beside_first | (F.col("start") != F.col("first.start")))
-        .select("owner.row_key", start.alias("start"), "end")
+        holders.dropDuplicates(["row_key"])
+        .join(doubts, "row_key")
+        .sortWithinPartitions("owner")
+        .mapInArrow(partial(_hash_passages, units=units), schema.add("digest", "binary"))
+        .withColumn("is_later", settled | (F.row_number().over(equals) > 1))
+        .filter("is_later")
+        .select("owner.row_key", "start", "end")
     )
 
 
+def _hash_passages(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """The passages of texts in order of rank. A repeat within a slice is settled: it has no digest.
+
+    So a slice sends each digest on once, however many of its documents share the passage.
+    """
+    for rows in text_slices(batches):
+        seen, found = {}, []
+        by_text = map(units.passages_of, each_value(rows["text"]), each_value(rows["runs"]))
+        for row, passages in enumerate(by_text):
+            for start, end, digest in passages:
+                first_row, first_end = seen.setdefault(digest, (row, end))
+                if first_row < row:
+                    found.append((row, start, end, None))
+                elif first_end < end:
+                    found.append((row, max(start, first_end), end, None))
+                else:
+                    found.append((row, start, end, digest))
+        types = pa.int32(), pa.int32(), pa.int32(), pa.binary()
+        owners, starts, ends, digests = map(pa.array, zip(*found), types)
+        yield pa.record_batch(
+            {"owner": rows["owner"].take(owners), "start": starts, "end": ends, "digest": digests}
+        )
+
+
 def _cut_rows(docs: DataFrame, units: Units, rank: Column | None, carried: list[str]) -> DataFrame:
     """Each document's ``carried`` columns as ``row``, its remaining ``text`` and ``removed``."""
 
