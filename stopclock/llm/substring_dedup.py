@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from stopclock.functions.columns import or_zero
 from stopclock.llm.joins import keyed_rows, split_by_keys
-from stopclock.llm.tables import row_key, whole_text
+from stopclock.llm.tables import row_key, store_hashes, whole_text
 from stopclock.llm.tasks import code_points, each_value, runs_of, text_slices
 from stopclock.session import checkpoint, lookup_side
 
@@ -167,7 +167,7 @@ def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) ->
         return pa.concat_arrays([pa.array([units.of(text)], _UNITS) for text in each_value(texts)])
 
     owner = F.struct(row_key()) if rank is None else F.struct(rank.alias("rank"), row_key())
-    hashed = checkpoint(docs.select(owner.alias("owner"), units_of(whole_text()).alias("units")))
+    hashed = store_hashes(docs.select(owner.alias("owner"), units_of(whole_text()).alias("units")))
     places = hashed.select("owner", F.inline("units"))
     # An anchor is a fraction of a place's size, and most places are ruled out by it alone.
     recurring = checkpoint(places.groupBy("anchor").count().filter("count > 1").select("anchor"))

@@ -18,6 +18,12 @@ CORPUS_TABLES = {
     "labels": "doc_id long, quality int, toxic int",
 }
 _LAST_ID = 2**63 - 1
+# Hashes do not repeat enough for a dictionary, and small row groups bound what a task buffers.
+_HASH_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(8 * 2**20),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +37,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def store_hashes(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, this adds no padding to each hash and lets a reader skip columns.
+    """
+    folder = scratch_folder(rows.sparkSession, "hashes")
+    rows.write.options(**_HASH_TABLE_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as the operators see it: '' for null, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))
