@@ -32,10 +32,9 @@ from stopclock.llm.tables import row_key, store_hashes, whole_text
 from stopclock.llm.tasks import code_points, each_value, runs_of, text_slices
 from stopclock.session import checkpoint, lookup_side
 
-# ``head_end`` is where a run's first passage ends, and the ``end`` of a line.
-_OFFSETS = dict.fromkeys(("start", "end", "head_end"), pa.int32())
+_OFFSETS = dict.fromkeys(("start", "end"), pa.int32())
 _UNITS = pa.list_(pa.struct(_OFFSETS | {"anchor": pa.int64(), "digest": pa.binary()}))
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "words": pa.int32()})
+_SPAN = pa.struct(_OFFSETS | {"words": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 _POSITION_BITS = 2**32 - 1
 # This bit is set in the anchor of a run, and not in that of a line, which hashes all its words.
@@ -78,7 +77,7 @@ class Units:
             is_unit &= last - first + 1 < self.passage_words
         first, last = first[is_unit], last[is_unit]
         anchors = (words.sums[last + 1] - words.sums[first]) & ~_RUN_BIT
-        return words.units(first, last, words.ends[last], anchors)
+        return words.units(first, last, anchors)
 
     def _runs(self, words: _Words) -> list[tuple]:
         size = self.passage_words
@@ -90,7 +89,12 @@ class Units:
         first = np.flatnonzero(np.diff(anchor_at, prepend=-1))
         last = np.append(first[1:], len(anchor_at)) + size - 2
         anchors = phrases[anchor_at[first]] | _RUN_BIT
-        return words.units(first, last, words.ends[first + size - 1], anchors)
+        head_ends, runs, first_head_end = words.ends[first + size - 1], [], {}
+        for start, end, head_end, anchor, digest in words.units(first, last, head_ends, anchors):
+            # Runs overlap, and a repeat must not cut into the first passage of its original.
+            runs.append((max(start, first_head_end.get(digest, 0)), end, anchor, digest))
+            first_head_end.setdefault(digest, head_end)
+        return runs
 
 
 class _Words:
@@ -160,7 +164,11 @@ def without_repeats(
 
 
 def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) -> DataFrame:
-    """For each ``row_key`` that has any, the ``spans`` of its units that are not the first."""
+    """For each ``row_key`` that has any, the sorted ``spans`` of its units that are not the first.
+
+    A span is one number, ``start * 2**32 + end``. Digests are only ever aggregated and never
+    joined on, so a unit that most documents share costs each task a single row.
+    """
 
     @F.arrow_udf(from_arrow_type(_UNITS))
     def units_of(texts: pa.Array) -> pa.Array:
@@ -173,15 +181,19 @@ def repeated_units(docs: DataFrame, units: Units, rank: Column | None = None) ->
     recurring = checkpoint(places.groupBy("anchor").count().filter("count > 1").select("anchor"))
     candidates, _ = split_by_keys(places, recurring)
     firsts = checkpoint(
-        candidates.groupBy("anchor", "digest").agg(
-            F.min(F.struct("owner", *_OFFSETS)).alias("first"), F.count("*").alias("occurrences")
-        )
+        candidates.groupBy("anchor", "digest")
+        .agg(F.min(F.struct("owner", *_OFFSETS)).alias("first"))
+        .select("anchor", "first.*")
     )
+    passages = _later_passages(docs, units, _runs_in_doubt(firsts))
+    later_units = F.array_except(F.collect_set("candidate"), F.collect_set("first"))
     return (
-        _later_units(candidates, firsts.filter("occurrences > 1"))
-        .union(_later_passages(docs, units, _runs_in_doubt(firsts)))
+        _as_spans(candidates, "candidate")
+        .unionByName(_as_spans(firsts, "first"), allowMissingColumns=True)
+        .unionByName(_as_spans(passages, "passage"), allowMissingColumns=True)
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.array_union(later_units, F.collect_set("passage"))).alias("spans"))
+        .filter("size(spans) > 0")
     )
 
 
@@ -224,21 +236,15 @@ def _least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return least & _POSITION_BITS
 
 
-def _later_units(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``row_key``, ``start`` and ``end`` of the places that repeat one of ``firsts``."""
-    beside_first = F.col("owner.row_key") == F.col("first.owner.row_key")
-    # Passages overlap, and a later one must not cut into the first.
-    start = F.greatest("start", F.when(beside_first, F.col("first.head_end")))
-    return (
-        places.join(firsts.select("digest", "first"), "digest")
-        .filter(~beside_first | (F.col("start") != F.col("first.start")))
-        .select("owner.row_key", start.alias("start"), "end")
-    )
+def _as_spans(places: DataFrame, name: str) -> DataFrame:
+    """The ``row_key`` of each place, and its offsets as one number in the column ``name``."""
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    return places.select("owner.row_key", span.alias(name))
 
 
 def _runs_in_doubt(firsts: DataFrame) -> DataFrame:
     """By ``owner`` and its ``row_key``: the first ``runs`` whose anchor a different run has too."""
-    runs = firsts.filter(F.col("anchor").bitwiseAND(_RUN_BIT) != 0).select("anchor", "first.*")
+    runs = firsts.filter(F.col("anchor").bitwiseAND(_RUN_BIT) != 0)
     shared = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
     return checkpoint(
         runs.join(lookup_side(shared), "anchor")
@@ -249,7 +255,7 @@ def _runs_in_doubt(firsts: DataFrame) -> DataFrame:
 
 
 def _later_passages(docs: DataFrame, units: Units, doubts: DataFrame) -> DataFrame:
-    """The ``row_key``, ``start`` and ``end`` of the passages in doubt that are not the first."""
+    """The ``owner``, ``start`` and ``end`` of the passages in doubt that are not the first."""
     texts = docs.select(row_key(), whole_text().alias("text"))
     holders, _ = split_by_keys(texts, doubts.select("row_key"))
     schema = StructType([doubts.schema["owner"]]).add("start", "integer").add("end", "integer")
@@ -262,7 +268,7 @@ def _later_passages(docs: DataFrame, units: Units, doubts: DataFrame) -> DataFra
         .mapInArrow(partial(_hash_passages, units=units), schema.add("digest", "binary"))
         .withColumn("is_later", settled | (F.row_number().over(equals) > 1))
         .filter("is_later")
-        .select("owner.row_key", "start", "end")
+        .select("owner", "start", "end")
     )
 
 
@@ -294,9 +300,9 @@ def _cut_rows(docs: DataFrame, units: Units, rank: Column | None, carried: list[
     """Each document's ``carried`` columns as ``row``, its remaining ``text`` and ``removed``."""
 
     @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(each_value(texts), each_value(starts), each_value(ends))
-        return pa.array((cut_spans(text, list(zip(a or [], b or []))) for text, a, b in rows), _CUT)
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        offsets = ([divmod(span, 2**32) for span in row or []] for row in each_value(spans))
+        return pa.array(map(cut_spans, each_value(texts), offsets), _CUT)
 
     # Otherwise Spark copies the call into any later filter, and runs it in a second worker.
     cut_once = cut.asNondeterministic()
@@ -305,7 +311,7 @@ def _cut_rows(docs: DataFrame, units: Units, rank: Column | None, carried: list[
     remaining = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.col("cut.text"))
     return (
         touched.join(spans, "row_key", "left")
-        .withColumn("cut", cut_once(whole_text("row.text"), "spans.start", "spans.end"))
+        .withColumn("cut", cut_once(whole_text("row.text"), "spans"))
         .select("row", remaining.alias("text"), "cut.removed")
         .unionByName(untouched.select("row", "row.text", F.array().alias("removed")))
     )

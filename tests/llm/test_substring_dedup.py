@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopclock.llm import queries
-from stopclock.llm.substring_dedup import Units, cut_spans, remove_repeats, without_repeats
+from stopclock.llm.substring_dedup import (
+    Units,
+    cut_spans,
+    remove_repeats,
+    repeated_units,
+    without_repeats,
+)
 from tests.comparing import records, values
 from tests.llm.corpus import documents, prose, with_clashing
 
@@ -87,6 +93,18 @@ def test_a_text_that_repeats_itself_keeps_its_first_passage():
     assert values(remove_repeats(documents([(1, "Ha! " * 400)])), "text") == ["Ha! " * 49 + "Ha!"]
 
 
+def test_a_later_copy_of_such_a_text_goes_whole():
+    docs = documents([(1, "Ha! " * 60), (2, "Ha! " * 400)])
+    assert values(remove_repeats(docs), "doc_id", "text") == [(1, "Ha! " * 49 + "Ha!"), (2, "")]
+
+
+def test_a_line_that_all_documents_share_is_not_joined_on(capsys):
+    found = repeated_units(documents((n, f"{NOTICE}\n{n}") for n in range(300)), Units())
+    assert values(found, "row_key.id", "spans") == [(n, [len(NOTICE)]) for n in range(1, 300)]
+    found.explain()
+    assert not re.search(r"Join\S* \[digest", capsys.readouterr().out)
+
+
 def test_paragraphs_by_another_rank():
     paragraph = f"{NOTICE}\nEvery week"
     docs = documents([(1, f"{paragraph}\n\nEnd"), (2, f"{NOTICE}\nDaily"), (3, paragraph)])
