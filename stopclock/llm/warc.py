@@ -4,7 +4,8 @@ The index has the archive, offset, length, URL and digest of every record. Recor
 there, with any filter or join. Their byte ranges are then sorted, and neighbouring ones fetched in
 one read, so a selection costs what it holds and a large archive is read by many tasks.
 
-Tasks reach the archives through Arrow's file systems: a shared mount, HDFS, S3 or GCS.
+Tasks reach the archives through Arrow's file systems: a shared mount, HDFS, S3 or GCS. A folder
+that names none is on the cluster's default file system, as it is for Spark.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from stopclock.llm.warc_format import (
     scan_members,
 )
 from stopclock.session import checkpoint, lookup_side
+from stopclock.sources.folders import Folder
 
 INDEX_FOLDER = "index"
 MIN_REVISIT_BYTES = 1000
@@ -77,6 +79,7 @@ def write_archives(
     record. Repeated rows give the same record again. Other columns are ignored, and an empty table
     gives an empty index.
     """
+    folder = Folder(pages.sparkSession, folder).full_path()
     records = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
@@ -110,6 +113,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Index the ``*.warc.gz`` files of a folder that came without an index, by streaming each."""
+    folder = Folder(spark, folder).full_path()
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.gz")
     names = files.select(F.substring_index("path", "/", -1).alias("archive"))
     return names.mapInArrow(partial(_scan_archives, folder=folder), from_arrow_schema(_INDEX))
@@ -127,6 +131,7 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
 
     Everything comes from the archive. A revisit's payload is null, and a damaged record raises.
     """
+    folder = Folder(selection.sparkSession, folder).full_path()
     return (
         selection.select(*_PLACE_FIELDS)
         .repartition("archive", whole_quotient(F.col("offset"), READ_BYTES))
@@ -176,7 +181,7 @@ def _record_id() -> Column:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith(("/", "file:")):
+    if folder.startswith("file:"):
         return LocalFileSystem(), re.sub("^file:/+", "/", folder)
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 

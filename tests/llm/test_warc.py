@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import zlib
 from pathlib import Path
 
@@ -107,3 +108,11 @@ def test_damage_is_noticed():
         warc_format.parse_record(record)
     with pytest.raises(zlib.error):
         warc_format.decompress(warc_format.compress(record)[:-3])
+
+
+def test_a_relative_folder_means_the_same_to_all_tasks(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "crawl")
+    pages = frame([(1, "http://a.test/", "made up")], "page_id long, url string, html string")
+    warc.write_archives(pages, folder, at("12:00"))
+    records = warc.read_records(warc.index_archives(spark, folder), folder)
+    assert values(records, "page_id", "payload") == [(1, b"made up")]
