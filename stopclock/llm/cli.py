@@ -8,6 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.llm import bpe, packing, queries, warc
+from stopclock.llm.exact_dedup import DigestIndex, find_exact_copies
+from stopclock.llm.joins import keep_documents
+from stopclock.llm.tasks import bound_batches
 from stopclock.session import build_session, checkpoint
 from stopclock.sources.folders import Folder
 
@@ -32,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(args.master)
+    bound_batches(spark)
     args.run(spark, args).write.parquet(args.output, compression="zstd")
 
 
@@ -40,6 +44,12 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.input)
 
 
+def run_admit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the documents whose text is new to a digest index, and add them to it."""
+    docs, index = spark.read.parquet(args.input), DigestIndex(spark, args.index, args.buckets)
+    return keep_documents(docs, find_exact_copies(docs, index))
+
+
 def run_encode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Encode the doc_id and text of a Parquet table to ids."""
     return bpe.encode_documents(spark.read.parquet(args.input), args.tokenizer)
@@ -86,6 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     add("encode", run_encode, needs_tokenizer=True)
     add("decode", run_decode, needs_tokenizer=True)
 
+    command = add("admit", run_admit)
+    command.add_argument("--index", required=True, help="the index's folder, created if need be")
+    command.add_argument("--buckets", type=int, help="of a new index")
+
     command = add("pack", run_pack, needs_tokenizer=True)
     command.add_argument("--window", type=int, default=packing.WINDOW)
     command.add_argument("--end-id", type=int, default=queries.END_OF_DOCUMENT)

@@ -31,6 +31,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         files = Folder(spark, folder)
+        folder = files.full_path()
         wanted = buckets or spark.conf.get("spark.sql.shuffle.partitions")
         files.write_text(_BUCKETS_FILE, str(wanted))
         self.buckets = int(files.read_text(_BUCKETS_FILE))
@@ -58,6 +59,16 @@ class DigestIndex:
         unseen = self.merge_join(groups.select("digest", "first_id"), "left_anti")
         unseen.write.insertInto(self._name)
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the entries to a new index with one file per bucket, and leave this one as it is.
+
+        Every batch adds a file to each bucket, so do this now and then, and give more ``buckets``
+        once the corpus has outgrown them. A copy that was stopped can be started again.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy.add(self.read().withColumnRenamed("keep_id", "first_id"))
+        return copy
+
 
 def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Deduplicate a batch of documents within itself and against ``index``, and add it there.

@@ -5,6 +5,7 @@ import pytest
 
 from stopclock.llm import queries, warc
 from stopclock.llm.cli import main
+from stopclock.llm.exact_dedup import DigestIndex, find_exact_copies
 from stopclock.llm.vocabulary import tokenizer_file
 from tests.builders import at, frame
 from tests.llm.corpus import documents, prose
@@ -28,6 +29,12 @@ def test_a_query_runs_by_name(run):
     assert run("query", ".", "exact_dedup")["keep_id"] == [0, 0, 2]
 
 
+def test_only_unseen_texts_are_admitted(run, spark, tmp_path):
+    index = str(tmp_path / "index")
+    find_exact_copies(documents([(9, TEXTS[2])]), DigestIndex(spark, index, buckets=2))
+    assert run("admit", "documents.parquet", "--index", index) == {"doc_id": [0], "text": TEXTS[:1]}
+
+
 def test_encoded_texts_decode_and_pack(run):
     tokenizer = ("--tokenizer", tokenizer_file(queries.ENCODING_TOKENIZER))
     encoded = run("encode", "documents.parquet", *tokenizer)

@@ -1,6 +1,7 @@
 """Exact deduplication and its persistent index."""
 
 import hashlib
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,3 +74,21 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, folder, capsys
     index.merge_join(docs.select(text_digest().alias("digest")), "left_anti").explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_a_compacted_index_has_a_file_per_bucket_and_the_same_entries(spark, folder, tmp_path):
+    index, target = DigestIndex(spark, folder, buckets=2), tmp_path / "compacted"
+    for batch in (range(60), range(40, 100)):
+        find_exact_copies(documents((number, str(number)) for number in batch), index)
+    for _ in range(2):
+        compacted = index.compact_into(str(target), buckets=3)
+    assert [len(list(Path(path).glob("part-*"))) for path in (folder, target)] == [4, 3]
+    assert values(compacted.read(), "keep_id") == list(range(100))
+    found = find_exact_copies(documents([(500, "7"), (501, "new")]), compacted)
+    assert values(found, *VERDICT) == [(500, 7, 1, False), (501, 501, 1, True)]
+
+
+def test_a_relative_folder_holds_the_whole_index(spark, tmp_path):
+    folder = tmp_path / "index"
+    find_exact_copies(documents([(1, "a")]), DigestIndex(spark, os.path.relpath(folder), buckets=1))
+    assert values(DigestIndex(spark, str(folder)).read(), "keep_id") == [1]
