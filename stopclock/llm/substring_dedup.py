@@ -45,15 +45,14 @@ _RUN_BIT = 1
 class Units:
     """What is compared. Units are equal if their words are, after NFC and case folding.
 
-    ``line_breaks`` between two words start a new unit: 1 gives lines and 2 paragraphs. One of
-    fewer than ``min_chars`` characters, such as "Yes.", recurs by chance and is no unit.
+    ``line_breaks`` between two words start a new unit: 1 gives lines and 2 paragraphs. Each one
+    that is not blank counts, since boilerplate can be as short as a single word.
 
     A passage pasted into the middle of a line makes that line unique. So any ``passage_words``
     consecutive words are a unit too, whatever lies between them; None turns that off.
     """
 
     line_breaks: int = 1
-    min_chars: int = 20
     passage_words: int | None = 50
 
     def of(self, text: str) -> list[tuple]:
@@ -71,11 +70,9 @@ class Units:
     def _lines(self, words: _Words) -> list[tuple]:
         last = np.flatnonzero(np.append(np.diff(words.lines) >= self.line_breaks, True))
         first = np.append(0, last[:-1] + 1)
-        normal_end = np.cumsum(words.ends - words.starts + 1)
-        is_unit = np.diff(normal_end[last], prepend=0) > self.min_chars
         if self.passage_words:
-            is_unit &= last - first + 1 < self.passage_words
-        first, last = first[is_unit], last[is_unit]
+            is_unit = last - first + 1 < self.passage_words
+            first, last = first[is_unit], last[is_unit]
         anchors = (words.sums[last + 1] - words.sums[first]) & ~_RUN_BIT
         return words.units(first, last, anchors)
 

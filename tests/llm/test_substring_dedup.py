@@ -32,7 +32,7 @@ def repeated_words(texts: dict[int, str]) -> dict[int, set[int]]:
                 words.append(word)
                 if len(words) >= 50:
                     units.append(words[-50:])
-            if len(" ".join(word[0] for word in own)) >= 20 and len(own) != 50:
+            if own and len(own) != 50:
                 units.append(own)
         for unit in units:
             normal = unicodedata.normalize("NFC", " ".join(word[0] for word in unit)).casefold()
@@ -55,12 +55,21 @@ def test_the_query_matches_brute_force_and_its_offsets_restore_the_text(
     assert found == expected
 
 
-def test_lines_match_after_normalising_and_short_ones_stay():
+def test_lines_of_any_length_match_after_normalising():
     variant = unicodedata.normalize("NFD", NOTICE.upper()).replace(" ", " \t")
     docs = documents([(2, f"😀 Yes.\r\n{variant}\r\nYes."), (1, f"Yes.\n{NOTICE}\n{NOTICE}")])
     assert values(remove_repeats(docs), "doc_id", "text", "removed.start", "has_passage") == [
         (1, f"Yes.\n{NOTICE}", [5 + len(NOTICE)], False),
-        (2, "😀 Yes.\r\nYes.", [8], False),
+        (2, "😀 Yes.", [6], False),
+    ]
+
+
+@pytest.mark.parametrize("line", ["Read more.", "Advertisement", "*"])
+def test_a_short_line_that_hundreds_of_documents_share_stays_only_in_the_first(line):
+    docs = documents((n, f"Top {n}\n{line}\nEnd {n}\n\n{line} {n}") for n in range(300))
+    assert values(remove_repeats(docs), "doc_id", "text") == [
+        (0, f"Top 0\n{line}\nEnd 0\n\n{line} 0"),
+        *((n, f"Top {n}\nEnd {n}\n\n{line} {n}") for n in range(1, 300)),
     ]
 
 
