@@ -78,7 +78,6 @@ def train_toxicity_model(
     fairness: float = 1.0,
     sparsity: float = 0.05,
     max_per_class: int = 10_000,
-    max_terms: int = 512,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
@@ -86,6 +85,7 @@ def train_toxicity_model(
     It learns from a repeatable sample of at most ``max_per_class`` documents of each label, and as
     many distinct effects of swaps. ``fairness`` weighs the mean squared change under a swap against
     the mean loss; ``sparsity`` is what a unit of weight costs, in the loss of single documents.
+    Every term that leans towards the sample's toxic texts is fitted, however many there are.
 
     Null labels and ids are ignored, and a document labelled both ways is toxic. Without examples of
     both labels, every text scores the smoothed share of toxic ones, which is low if there are none.
@@ -95,7 +95,7 @@ def train_toxicity_model(
     if len(sampled) < 2:
         odds = (totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 1)
         return ToxicityModel(Lexicon.of([]), np.zeros(0), float(np.log(odds)))
-    lexicon = _telling_terms(sample, sampled[1], sampled[0], max_terms)
+    lexicon = _telling_terms(sample, sampled[1], sampled[0])
     examples = sample.mapInArrow(partial(_featurise, lexicon=lexicon), f"toxic int, {_FEATURES}")
     swap = partial(_swap_effects, lexicon=lexicon, swaps=stand_ins(identity_terms))
     effects = sample.mapInArrow(swap, _FEATURES).groupBy("slots", "values").count()
@@ -163,8 +163,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[DataFrame, d
     return checkpoint(drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))), totals
 
 
-def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count: int) -> Lexicon:
-    """The terms that lean most surely towards the toxic texts, by the G-test.
+def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int) -> Lexicon:
+    """All terms that lean towards the toxic texts, by the G-test.
 
     A text counts in full only for the terms that are frequent in it, since a long one holds
     nearly every term by chance.
@@ -176,15 +176,13 @@ def _telling_terms(sample: DataFrame, toxic_texts: int, clean_texts: int, count:
     toxic, clean = F.sum("in_toxic"), F.sum("in_clean")
     apart = log_likelihood(toxic, toxic_texts) + log_likelihood(clean, clean_texts)
     evidence = 2 * (apart - log_likelihood(toxic + clean, toxic_texts + clean_texts))
-    best = (
+    telling = (
         sample.mapInArrow(_count_terms, "term long, in_toxic double, in_clean double")
         .groupBy("term")
         .agg(F.when(toxic / toxic_texts > clean / clean_texts, evidence).alias("evidence"))
         .filter(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(count)
     )
-    return Lexicon.of([row.term for row in best.collect()])
+    return Lexicon.of(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,16 @@ def test_a_bounded_sample_still_learns():
     assert train(BIASED, max_per_class=30).probability("You grobnik.") > 0.5
 
 
+def test_every_word_of_a_wide_abusive_vocabulary_is_learned():
+    # Random letters made up for the test stand for 300 insults, of seven terms each.
+    letters = np.random.default_rng(0).choice(list("cghjqvwxyz"), (300, 10))
+    insults = list(map("".join, letters))
+    toxic = [(f"{word} {prose(n, 8)} {word}", 1) for n, word in enumerate(insults * 5)]
+    wide = train([*toxic, *((prose(n, 10), 0) for n in range(3000))])
+    assert [word for word in insults if wide.probability(f"{word} {word}") < 0.5] == []
+    assert max(wide.probability(prose(n, 10)) for n in range(3000, 3300)) < 0.5
+
+
 def test_only_whole_identity_words_are_swapped():
     swaps = stand_ins([("man", "woman", "person")])
     assert list(counterfactuals("Many came. A Man left!", swaps)) == [
