@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.labels import train_key
 from stopclock.operators import gold, star, stops
+from stopclock.operators.buckets import Buckets
 from stopclock.operators.checks import AcceptedValues, NotNull, Relationship, Verdict, run_checks
 from stopclock.plans.layers import PRIMARY_KEYS, Star, key_checks, stored_star
 from stopclock.rules import STOP_TYPES
@@ -87,9 +88,8 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     with their ``reasons``. The report has a row per date.
     """
     rows = stops.valid_rows(archive)
-    candidates, conflicts = checkpoint_together(
-        star.fact_stops(stops.best_rows(rows)), _header_conflicts(rows)
-    )
+    best = stops.best_rows(rows, buckets=Buckets.fitting(archive))
+    candidates, conflicts = checkpoint_together(star.fact_stops(best), _header_conflicts(rows))
     report = checkpoint(_assess_days(candidates, conflicts))
     verdicts = dict(report.select("departure_date", "published").collect())
     passing = [day for day, published in verdicts.items() if published]
@@ -100,7 +100,7 @@ def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
     fact = warehouse[layout.SILVER_FACT]
     run_together(
         warehouse.spark,
-        lambda: fact.replace_parts(stops.with_late_flag(accepted), passing),
+        lambda: fact.replace_parts(stops.with_late_flag(accepted), passing, grouped=True),
         lambda: warehouse[layout.GATE_VIOLATIONS].replace_parts(violations, list(verdicts)),
     )
     stored = fact.read(list(verdicts)).groupBy("departure_date")
