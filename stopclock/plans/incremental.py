@@ -10,6 +10,7 @@ the archive's files instead.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.clock import utc_date
 from stopclock.operators import gold, stops
+from stopclock.operators.buckets import BUCKET, Buckets, day_sizes
 from stopclock.operators.checks import QualityError
 from stopclock.schemas import STOP_KEY
 from stopclock.sources import layout
@@ -34,6 +36,7 @@ MERGED_COLUMNS = (
     "commercial_track",
     *stops.ARCHIVE_ORDER,
 )
+_MERGE_KEY = (*STOP_KEY, BUCKET)
 
 
 class Batch(NamedTuple):
@@ -90,35 +93,46 @@ def upsert_fact(warehouse: Warehouse, archive: DataFrame) -> Table:
     with pending_batches(archive, progress) as pending:
         for batch in pending:
             loads = archive.filter(batch.is_included() & ~batch.is_earlier())
-            merge_loads(fact, loads, batch.days)
+            merge_loads(fact, loads)
             progress.advance(batch.through, batch.rows_so_far)
     if not fact.exists():
-        merge_loads(fact, archive, _NO_LOADS.days)
+        merge_loads(fact, archive)
     return fact
 
 
-def merge_loads(fact: Table, loads: DataFrame, days: Days) -> None:
-    """Merge one batch of bronze rows into ``fact``, rewriting only their departure dates ``days``.
+def merge_loads(fact: Table, loads: DataFrame) -> Days:
+    """Merge one batch of bronze rows into ``fact``; rewrite and return only their dates.
 
     An outcome replaces a forecast and a correction an outcome, but never the other way about. Each
     stop records in ``first_batch`` the month of the load that inserted it, and in ``updates`` how
     many later batches replaced it. A stored row wins a tie, which makes a replay harmless.
+
+    New and stored rows are shuffled once, into the same buckets, and are merged and written there.
     """
-    rows = stops.with_late_flag(stops.current_stops(loads)).select(
-        *STOP_KEY,
+    sizes = Counter(day_sizes(stops.keyed_rows(loads)))
+    days = list(sizes)
+    stored = fact.read_if_stored(days)
+    if stored is not None:
+        sizes.update(day_sizes(stored))
+    buckets = Buckets.for_days(fact.spark, sizes)
+    rows = stops.with_late_flag(stops.current_stops(loads, buckets=buckets)).select(
+        *_MERGE_KEY,
         *MERGED_COLUMNS,
         "is_late",
         F.trunc(utc_date("ingested_at"), "month").alias("first_batch"),
         F.lit(0).alias("updates"),
     )
-    fact.replace_parts(_merged(fact.read(days), rows) if fact.exists() else rows, days)
+    if stored is not None:
+        rows = _merged(buckets.deal(stored), rows)
+    fact.replace_parts(rows.drop(BUCKET), days, grouped=True)
+    return days
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Both sides have one row per stop, so their join has no hot key."""
 
     def as_version(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*STOP_KEY, F.struct(incoming.drop(*STOP_KEY).columns).alias(name))
+        return rows.select(*_MERGE_KEY, F.struct(incoming.drop(*_MERGE_KEY).columns).alias(name))
 
     def standing(version: Column) -> Column:
         is_outcome = version["actual_time"].isNotNull()
@@ -133,7 +147,7 @@ def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     return (
         as_version(stored, "old")
-        .join(as_version(incoming, "new"), list(STOP_KEY), "full")
+        .join(as_version(incoming, "new"), list(_MERGE_KEY), "full")
         .withColumn("winner", winner)
         .select(*STOP_KEY, "winner.*")
     )

@@ -41,8 +41,7 @@ def maintain_daily_punctuality(
     fact, daily = warehouse[layout.MERGED_FACT], warehouse[layout.STREAMED_DAILY]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = values_of(batch, "departure_date")
-        merge_loads(fact, batch, days)
+        days = merge_loads(fact, batch)
         daily.replace_parts(gold.daily_punctuality(fact.read(days)), days)
 
     rows = stops.keyed_rows(loads).select(*STOP_KEY, *MERGED_COLUMNS)
