@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.labels import train_key
 from stopclock.operators import gold, star, stops
-from stopclock.operators.buckets import Buckets
+from stopclock.operators.buckets import Buckets, day_sizes
 from stopclock.operators.checks import AcceptedValues, NotNull, Relationship, Verdict, run_checks
 from stopclock.plans.layers import PRIMARY_KEYS, Star, key_checks, stored_star
 from stopclock.rules import STOP_TYPES
@@ -41,11 +41,13 @@ def check_warehouse(warehouse: Warehouse, days: Days | None = None) -> Verdict:
 
     With ``days``, only those departure dates of the star are checked.
     """
+    raw = stored_star(warehouse, days)
     verdict = _check_layers(
-        stored_star(warehouse, days),
+        raw,
         warehouse[layout.SILVER_FACT].read(days),
         warehouse[layout.GOLD_STATIONS].read(),
         warehouse[layout.GOLD_DAILY].read(),
+        raw.fact_train_stops.count(),
     )
     warehouse[layout.CHECK_RESULTS].replace(verdict.results)
     return verdict
@@ -57,7 +59,10 @@ def check_archive(archive: DataFrame, stations: DataFrame) -> Verdict:
     Stops without a type stay in the fact and every header of a journey stays in its dimension, so
     the results show the state of the feed rather than that of the warehouse.
     """
-    unscreened = stops.with_late_flag(star.fact_stops(stops.best_rows(stops.valid_rows(archive))))
+    sizes = day_sizes(archive)
+    buckets = Buckets.for_days(archive.sparkSession, sizes)
+    best = stops.best_rows(stops.valid_rows(archive), buckets=buckets)
+    unscreened = stops.with_late_flag(star.fact_stops(best))
     fact, trains = checkpoint_together(
         unscreened.drop("scheduled_time", "track"),
         star.header_versions(archive).select(train_key().alias("train_key"), "departure_date"),
@@ -67,17 +72,21 @@ def check_archive(archive: DataFrame, stations: DataFrame) -> Verdict:
         gold.station_punctuality(fact, raw.dim_stations).select("station_code"),
         gold.daily_punctuality(fact).select("departure_date"),
     )
-    return _check_layers(raw, fact, gold_stations, gold_daily)
+    return _check_layers(raw, fact, gold_stations, gold_daily, sum(sizes.values()))
 
 
 def _check_layers(
-    raw: Star, silver_fact: DataFrame, gold_stations: DataFrame, gold_daily: DataFrame
+    raw: Star,
+    silver_fact: DataFrame,
+    gold_stations: DataFrame,
+    gold_daily: DataFrame,
+    stop_count: int,
 ) -> Verdict:
     tables = {(layer, name): rows for layer in _STAR_LAYERS for name, rows in raw._asdict().items()}
     tables["silver", _FACT] = silver_fact
     tables["gold", layout.GOLD_STATIONS.name] = gold_stations
     tables["gold", layout.GOLD_DAILY.name] = gold_daily
-    return run_checks(tables, WAREHOUSE_CHECKS)
+    return run_checks(tables, WAREHOUSE_CHECKS, {PRIMARY_KEYS[_FACT]: stop_count})
 
 
 def publish_valid_days(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
