layer_counts: hold one bucket of stops per task, and only once

Symptom: The tasks that write the raw and silver facts hold far more rows than they need, so they spill on a large archive.
Evidence: At 5.8 million rows the raw write peaked at 369 MB a task, as it sorted each bucket twice: to deduplicate and to verify stop_id. The silver write sorted all the files of its input split together.
Fix: One sort by day, bucket and stop_id now serves deduplication, the key check and the write. Silver is copied one file, so one bucket at most, to a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 1057 s, shuffle 3.06 -> 3.06 GB, spill 2.03 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 4842 -> 4681 s, shuffle 18.22 -> 18.23 GB, spill 14.25 -> 0.00 GB, read 14.13 -> 14.01 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 1226 -> 973 s, shuffle 3.06 -> 3.06 GB, spill 2.03 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.algorithms.ranking import first_per_key
+from stopclock.functions.labels import stop_id
 from stopclock.operators.buckets import BUCKET, Buckets
 from stopclock.rules import ARRIVAL, LATE_ABOVE_MINUTES
 from stopclock.schemas import JOURNEY_KEY, STOP_KEY
@@ -47,7 +48,10 @@ def keyless_rows(bronze: DataFrame) -> DataFrame:
 
 
 def best_rows(
-    rows: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER, buckets: Buckets | None = None
+    rows: DataFrame,
+    load_order: Sequence[str] = ARCHIVE_ORDER,
+    buckets: Buckets | None = None,
+    id_grouping: Sequence[str] = (),
 ) -> DataFrame:
     """One row per journey, station and stop type: an outcome beats a forecast, then the later wins.
 
@@ -56,6 +60,9 @@ def best_rows(
     Without ``buckets`` a task sorts its whole input split, which can be ten million rows of an
     archive. With them it sorts one bucket, and the result stays grouped by its column ``bucket``.
     A bucket that copies swell is thinned first, where its rows are read.
+
+    ``id_grouping`` goes with ``buckets``, and names the bucket and parts of the key. The rows then
+    get their ``stop_id`` and come sorted by those columns and it, ready for counting the ids.
     """
     best_first = [F.col("actual_time").isNull(), *map(F.desc_nulls_last, load_order)]
     if buckets is None:
@@ -63,14 +70,22 @@ def best_rows(
     if crowded := buckets.crowded(rows):
         is_crowded = buckets.number().isin(crowded)
         rows = rows.filter(~is_crowded).unionByName(best_rows(rows.filter(is_crowded), load_order))
-    return first_per_key(buckets.deal(rows), [*STOP_KEY, BUCKET], best_first)
+    dealt, key = buckets.deal(rows), [*STOP_KEY, BUCKET]
+    if id_grouping:
+        dealt = dealt.withColumn("stop_id", stop_id())
+        # The parts stay in the key, since different stops can spell one id or have none.
+        key = [*id_grouping, "stop_id", *(name for name in key if name not in id_grouping)]
+    return first_per_key(dealt, key, best_first)
 
 
 def current_stops(
-    bronze: DataFrame, load_order: Sequence[str] = ARCHIVE_ORDER, buckets: Buckets | None = None
+    bronze: DataFrame,
+    load_order: Sequence[str] = ARCHIVE_ORDER,
+    buckets: Buckets | None = None,
+    id_grouping: Sequence[str] = (),
 ) -> DataFrame:
-    """The best row of every stop that has a whole key. See ``best_rows`` for ``buckets``."""
-    return best_rows(keyed_rows(bronze), load_order, buckets)
+    """The best row of every stop that has a whole key. See ``best_rows`` for the options."""
+    return best_rows(keyed_rows(bronze), load_order, buckets, id_grouping)
 
 
 def current_stops_where(archive: DataFrame, condition: Column) -> DataFrame:

@@ -94,6 +94,18 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def file_per_task(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans never pack several files into one task.
+
+    Spark has no such option for a single read, and jobs running beside it must keep their splits.
+    Unlike ``newSession``, a clone keeps the settings that were made at run time.
+    """
+    clone = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    whole_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    clone.conf.set("spark.sql.files.openCostInBytes", whole_split)
+    return clone
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -96,6 +96,24 @@ def test_the_fact_is_shuffled_once_and_a_huge_day_spreads(warehouse, monkeypatch
     assert fact.read().count() == 209
 
 
+def test_one_sort_serves_to_deduplicate_verify_and_write_the_fact(plan_of):
+    rows = archive(*trains_arriving([0] * 20), arrival(departure_date=day(1)))
+    plan = plan_of(layers.fact_by_day(rows, layers.day_sizes(rows)), "simple")
+    assert re.findall(r"Sort \[(\w+)", plan) == ["departure_date"]
+    assert "stop_id" not in plan.split("Exchange")[1]
+
+
+def test_silver_is_copied_one_file_to_a_task(spark, warehouse, setting):
+    setting("spark.sql.files.minPartitionNum", 1)
+    rows = archive(*[arrival(delay=offset, departure_date=day(offset)) for offset in range(6)])
+    layers.load_star(warehouse, rows, None)
+    settings = spark.conf.getAll
+    silver = layers.publish_silver(warehouse).fact_train_stops
+    assert len({re.search(r"part-\d+", file)[0] for file in silver.inputFiles()}) == 6
+    assert values(spark.table("fact_train_stops"), "is_late") == [False] * 4 + [True] * 2
+    assert spark.conf.getAll == settings
+
+
 def test_the_many_copies_of_one_stop_are_thinned_where_they_are_read(monkeypatch, plan_of):
     monkeypatch.setattr(layers, "BUCKET_ROWS", 50)
     rows = archive(*trains_arriving([0] * 20), *[arrival("HOT")] * 500)
