@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.labels import train_key
-from stopclock.operators import gold, star, stops
-from stopclock.operators.buckets import Buckets, day_sizes
-from stopclock.operators.checks import AcceptedValues, NotNull, Relationship, Verdict, run_checks
+from stopclock.operators import buckets, gold, star, stops
+from stopclock.operators.buckets import BUCKET, Buckets, day_sizes
+from stopclock.operators.checks import (
+    AcceptedValues,
+    NotNull,
+    Relationship,
+    Verdict,
+    run_checks,
+    uses_of,
+    with_uses,
+)
 from stopclock.plans.layers import PRIMARY_KEYS, Star, key_checks, stored_star
 from stopclock.rules import STOP_TYPES
 from stopclock.schemas import JOURNEY_KEY
@@ -58,11 +66,16 @@ def check_archive(archive: DataFrame, stations: DataFrame) -> Verdict:
 
     Stops without a type stay in the fact and every header of a journey stays in its dimension, so
     the results show the state of the feed rather than that of the warehouse.
+
+    A stop's id begins with its journey, so equal ids share a bucket and are counted there.
     """
     sizes = day_sizes(archive)
-    buckets = Buckets.for_days(archive.sparkSession, sizes)
-    best = stops.best_rows(stops.valid_rows(archive), buckets=buckets)
-    unscreened = stops.with_late_flag(star.fact_stops(best))
+    # The ids make the sorted rows about half as wide again, so a task takes fewer of them.
+    shares = Buckets.for_days(archive.sparkSession, sizes, buckets.BUCKET_ROWS * 2 // 3)
+    grouping = [*JOURNEY_KEY, BUCKET]
+    best = stops.best_rows(stops.valid_rows(archive), buckets=shares, id_grouping=grouping)
+    counted = with_uses(best, "stop_id", grouping)
+    unscreened = stops.with_late_flag(star.fact_stops(counted, uses_of("stop_id")))
     fact, trains = checkpoint_together(
         unscreened.drop("scheduled_time", "track"),
         star.header_versions(archive).select(train_key().alias("train_key"), "departure_date"),

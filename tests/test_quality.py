@@ -64,6 +64,29 @@ def test_sound_data_passes_all_declared_checks():
     assert values(verdict.results, "failures") == [0] * 27
 
 
+def test_the_report_shuffles_only_the_stop_ids_that_repeat(monkeypatch):
+    shuffled, violations = [], Unique.violations
+
+    def recorded(check, value_counts, tables):
+        if check.column == "stop_id":
+            shuffled.extend(values(value_counts))
+        return violations(check, value_counts, tables)
+
+    monkeypatch.setattr(Unique, "violations", recorded)
+    one_id = [arrival("A_B", stop_type="C"), arrival("A", stop_type="B_C")]
+    no_id = [arrival("A", stop_type=None), arrival("B", stop_type=None)]
+    invalid = [arrival(None), arrival(departure_date=None), arrival(train_number=None)]
+    rows = archive(*trains_arriving([0] * 10), *load(*one_id, *no_id, *invalid, arrival("")) * 2)
+    results = quality.check_archive(rows, stations()).results
+    assert values(results.filter("NOT passed"), "column_name", "check_name", "failures") == [
+        *[("stop_id", "not_null", 2)] * 2,
+        *[("stop_id", "unique", 1)] * 2,
+        *[("stop_type", "accepted_values", 2)] * 2,
+        *[("stop_type", "not_null", 2)] * 2,
+    ]
+    assert shuffled == [("1_2024-03-15_A_B_C", 2)]
+
+
 def test_a_failing_day_keeps_what_was_published(warehouse):
     days = [day(offset) for offset in range(4)]
     first_load = [arrival("OLD", departure_date=on) for on in days]
