stop_revision_audit: sort stops in buckets instead of hashing them all

Symptom: A task's memory grows with its input split or shuffle partition, so the audit spills on a large archive.
Evidence: Two aggregations, per load and per stop, kept a hash entry for nearly every row: 5.76 million rows became 5.67 and then 5.60 million. Their three stages peaked at 117, 151 and 84 MB a task.
Fix: Rows go once into buckets of about a million at most, sized by the audit's own daily counts, and one sort per bucket yields all the tallies. A bucket that one journey swells is still aggregated, which suits hot keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 284 s, shuffle 3.19 -> 1.27 GB, spill 1.35 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 1897 -> 1207 s, shuffle 19.29 -> 7.60 GB, spill 8.20 -> 0.00 GB, read 2.96 -> 3.35 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 385 -> 303 s, shuffle 2.79 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 671 -> 134 MB.

@@ -9,10 +9,12 @@ from pyspark.sql.types import VariantType
 from stopclock.functions.bitmaps import count_in_word, word_of
 from stopclock.functions.clock import seconds_between
 from stopclock.functions.columns import or_zero
+from stopclock.operators.buckets import BUCKET, Buckets
 from stopclock.operators.journeys import LOAD_KEY, measured_delay
 from stopclock.operators.stops import current_stops_where, keyed_rows, valid_rows
 from stopclock.rules import HOME_COUNTRY, PLAUSIBLE_RANGE
 from stopclock.schemas import JOURNEY, JOURNEY_KEY, STOP_KEY, FeedType
+from stopclock.session import checkpoint
 from stopclock.sources.json_feeds import with_records
 from stopclock.sources.staging import file_date
 
@@ -90,7 +92,10 @@ def daily_volume(
 
 def revision_audit(archive: DataFrame) -> DataFrame:
     """Account per departure date for every bronze row, whether or not it becomes a fact row."""
-    tallies = _row_tallies(archive).unionByName(_stop_tallies(archive), allowMissingColumns=True)
+    days = checkpoint(_row_tallies(archive))
+    sizes = dict(days.select("departure_date", "all_rows").collect())
+    buckets = Buckets.for_days(archive.sparkSession, sizes)
+    tallies = days.unionByName(_stop_tallies(archive, buckets), allowMissingColumns=True)
 
     def total(tally: str) -> Column:
         return or_zero(F.sum(tally))
@@ -108,25 +113,56 @@ def revision_audit(archive: DataFrame) -> DataFrame:
 
 
 def _row_tallies(archive: DataFrame) -> DataFrame:
-    """The rows of each load. Those at one position are copies, so positions count distinct rows."""
+    """The rows of each day. Those at one position of a load are copies, and count as one row."""
     has_key = F.least(*(F.col(name).isNotNull() for name in STOP_KEY))
-    return archive.groupBy(*LOAD_KEY, word_of("stop_seq").alias("word")).agg(
+    loads = archive.groupBy(*LOAD_KEY, word_of("stop_seq").alias("word")).agg(
         F.count("*").alias("all_rows"),
         F.count_if(has_key).alias("keyed_rows"),
         count_in_word("stop_seq", where=has_key).alias("distinct_rows"),
     )
+    totals = (F.sum(name).alias(name) for name in ("all_rows", "keyed_rows", "distinct_rows"))
+    return loads.groupBy("departure_date").agg(*totals)
 
 
-def _stop_tallies(archive: DataFrame) -> DataFrame:
-    """For each stop, why it has more than one row."""
-    loads = (
-        keyed_rows(archive)
-        .groupBy(*STOP_KEY, "ingested_at")
-        .agg(
-            (F.min("stop_seq") < F.max("stop_seq")).alias("is_revisited"),
-            F.min(measured_delay()).alias("least_delay"),
-            F.max(measured_delay()).alias("greatest_delay"),
-        )
+def _stop_tallies(archive: DataFrame, buckets: Buckets) -> DataFrame:
+    """For each stop, why it has more than one row.
+
+    Most stops have few rows, so an aggregation would hold an entry for nearly every row that a
+    task reads. The rows are sorted a bucket at a time instead, unless one journey swells theirs.
+    """
+    rows = keyed_rows(archive).withColumn("delay", measured_delay())
+    if crowded := buckets.crowded(rows):
+        is_crowded = buckets.number().isin(crowded)
+        others = _tally_by_sorting(buckets.deal(rows.filter(~is_crowded)))
+        return others.unionByName(_tally_by_grouping(rows.filter(is_crowded)))
+    return _tally_by_sorting(buckets.deal(rows))
+
+
+def _tally_by_sorting(dealt: DataFrame) -> DataFrame:
+    """The stop tallies of rows in buckets, each taken from a row of the stop's first load.
+
+    The windows share one sort and need no shuffle.
+    """
+    load = Window.partitionBy(*STOP_KEY, BUCKET, "ingested_at")
+    in_order = Window.partitionBy(*STOP_KEY, BUCKET).orderBy("ingested_at")
+    stop = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    visits_twice = F.min("stop_seq").over(load) < F.max("stop_seq").over(load)
+    tallies = dealt.withColumn("visits_twice", visits_twice).select(
+        *STOP_KEY,
+        F.row_number().over(in_order).alias("position"),
+        (~F.col("ingested_at").eqNullSafe(F.max("ingested_at").over(stop))).alias("is_reloaded"),
+        F.bool_or("visits_twice").over(stop).alias("is_revisited"),
+        (F.min("delay").over(stop) < F.max("delay").over(stop)).alias("is_disputed"),
+    )
+    return tallies.filter(F.col("position") == 1).drop("position").withColumn("stops", F.lit(1))
+
+
+def _tally_by_grouping(rows: DataFrame) -> DataFrame:
+    """The same tallies for hot journeys: copies shrink where they are read, and loads spread."""
+    loads = rows.groupBy(*STOP_KEY, "ingested_at").agg(
+        (F.min("stop_seq") < F.max("stop_seq")).alias("is_revisited"),
+        F.min("delay").alias("least_delay"),
+        F.max("delay").alias("greatest_delay"),
     )
     return loads.groupBy(*STOP_KEY).agg(
         F.lit(1).alias("stops"),
